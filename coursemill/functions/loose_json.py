@@ -5,93 +5,93 @@ numbers may be quoted, codes may be bare numbers, something that is not a list h
 something that is not an object has no members. One odd value never spoils its neighbours.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cache
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def parse(column: str) -> Column:
-    """The VARIANT in a text column, or null unless the whole text is valid JSON.
-
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
-    first element of a list that ends with the text's length, which only clean text reaches.
-    """
-    return F.expr(f"""
-        transform(
-            array(try_cast(
-                try_parse_json(concat('[', `{column}`, ',', octet_length(`{column}`), ']'))
-                AS array<variant>)),
-            framed -> CASE
-                WHEN size(framed) = 2 AND try_cast(framed[1] AS int) = octet_length(`{column}`)
-                THEN framed[0] END
-        )[0]""")
-
-
-def _with_text_leaves(data_type: DataType) -> DataType:
-    if isinstance(data_type, StructType):
-        return StructType([StructField(f.name, _with_text_leaves(f.dataType)) for f in data_type])
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_with_text_leaves(data_type.elementType))
-    return data_type if isinstance(data_type, VariantType) else StringType()
-
-
 @cache
-def _declared_type(ddl: str) -> DataType:
+def data_type(ddl: str) -> DataType:
+    """The type that a DDL text declares, such as ``"id bigint, tags array<string>"``."""
     return DataType.fromDDL(ddl)
 
 
-def typed(value: Column, ddl: str) -> Column:
-    """A VARIANT as the given type, such as ``"id bigint, tags array<string>"``.
+def _text_leaves(target: DataType) -> DataType:
+    if isinstance(target, StructType):
+        return StructType([StructField(f.name, _text_leaves(f.dataType)) for f in target])
+    if isinstance(target, ArrayType):
+        return ArrayType(_text_leaves(target.elementType))
+    return target if isinstance(target, VariantType) else StringType()
 
-    Leaves go through their text, so ``"7"`` is 7 while ``true`` and ``1.5`` are not integers.
-    """
-    target = _declared_type(ddl)
-    return value.try_cast(_with_text_leaves(target)).try_cast(target)
 
+@dataclass(frozen=True)
+class Json:
+    """A place inside a VARIANT.
 
-def records(column: str, members: str) -> Column:
-    """The JSON list in a text column as structs of the given members; null if it is no list."""
-    return typed(parse(column), f"array<struct<{members}>>")
+    Stepping into a member or an element only extends a path. That matters because Spark rebuilds
+    a whole subtree whenever it extracts one VARIANT from another.
+    """
+
+    root: Column
+    path: str | Column = "$"
 
+    @classmethod
+    def parsed(cls, result: Column) -> Self:
+        """The value in a result of :func:`parse`."""
+        return cls(result, "$[0]")
 
-def member(value: Column, name: str) -> Column:
-    """One member of an object, still a VARIANT."""
-    quote = "'" if '"' in name else '"'
-    return F.try_variant_get(value, f"$[{quote}{name}{quote}]", "variant")
+    def __getitem__(self, step: str | Column) -> "Json":
+        """A member by its name, or an element by a column of positions."""
+        if isinstance(step, Column):
+            return Json(self.root, F.format_string("%s[%d]", F.lit(self.path), step))
+        named = f"['{step}']" if '"' in step else f'["{step}"]'
+        is_fixed = isinstance(self.path, str)
+        return Json(self.root, self.path + named if is_fixed else F.concat(self.path, F.lit(named)))
 
+    def read(self, target: DataType | str) -> Column:
+        """The value as a type. Scalars go through their text: ``"7"`` is 7, ``1.5`` no integer."""
+        target = data_type(target) if isinstance(target, str) else target
+        return F.try_variant_get(self.root, self.path, _text_leaves(target).json()).try_cast(target)
 
-def elements(value: Column) -> Column:
-    """The elements of a list as VARIANTs; null if the value is no list."""
-    return value.try_cast("array<variant>")
+    def records(self, members: str) -> Column:
+        """A list as structs of the given members; null if the value is no list."""
+        return self.read(f"array<struct<{members}>>")
 
+    def elements(self) -> Column:
+        """The elements of a list as VARIANTs; null if the value is no list."""
+        return F.try_variant_get(self.root, self.path, "array<variant>")
 
-def members(value: Column) -> Column:
-    """The members of an object as a map of VARIANTs; null if the value is no object."""
-    return value.try_cast("map<string,variant>")
+    def length(self) -> Column:
+        """The length of a list, found without reading its objects; null if it is no list."""
+        return F.array_size(F.try_variant_get(self.root, self.path, "array<boolean>"))
 
+    def has_content(self) -> Column:
+        """Whether the value is an object with a member that is not null. Null counts as false."""
+        members = F.try_variant_get(self.root, self.path, "map<string,string>")
+        return F.size(F.array_compact(F.map_values(members))) > 0
 
-def list_length(value: Column) -> Column:
-    """The length of a list; null if the value is no list."""
-    return F.array_size(elements(value))
 
+def parse(column: str) -> Column:
+    """A text column parsed for :meth:`Json.parsed`; null unless the whole text is valid JSON.
 
-def objects(value: Column) -> Column:
-    """The objects in a value that may be either one object or a list of them."""
-    candidates = F.coalesce(elements(value), F.array(value))
-    return F.filter(candidates, lambda candidate: members(candidate).isNotNull())
+    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
+    first element of a list that ends with the text's length, which only clean text reaches.
+    """
+    return F.expr(f"""
+        transform(
+            array(try_parse_json(concat('[', `{column}`, ',', octet_length(`{column}`), ']'))),
+            framed -> CASE WHEN try_variant_get(framed, '$[1]', 'int') = octet_length(`{column}`)
+                            AND try_variant_get(framed, '$[2]') IS NULL THEN framed END
+        )[0]""")
 
 
-def has_content(value: Column) -> Column:
-    """Whether a value is an object with some member that is not null. Null counts as false."""
-    return F.exists(F.map_values(members(value)), lambda item: ~F.is_variant_null(item))
+def json_in(column: str) -> Json:
+    """The JSON in a text column. Text that is not valid JSON holds nothing."""
+    return Json.parsed(parse(column))
 
 
 def json_text(value: Column) -> Column:

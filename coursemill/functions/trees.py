@@ -1,4 +1,4 @@
-"""Walks over recursive JSON.
+"""Walking recursive JSON.
 
 A tree lives in one document, so it is unfolded inside its row: no shuffle, no job per level.
 """
@@ -8,92 +8,39 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coursemill.functions.loose_json import elements, member, members
+from coursemill.functions.loose_json import Json
 
-# Spark's JSON parser refuses text nested deeper than 1,000 levels, so 32 strides of 32 steps
-# reach the bottom of any parsed value. A finished walk skips a whole stride with one test.
-STRIDE = 32
+# Spark's JSON parser refuses text nested deeper than 1,000 levels, and each level of a tree takes
+# two of them. So 23 strides of 23 steps reach the bottom of any parsed tree, and a finished walk
+# skips a whole stride with one test.
+STRIDE = 23
+NODES = "array<struct<depth: int, node: variant>>"
 
 
-def unfold(roots: Column, children: Callable[[Column], Column], node_type: str) -> Column:
-    """All nodes under an array of roots, level by level, each level in document order.
+def tree_nodes(roots: Column, nested_in: str) -> Column:
+    """Every node of a forest as ``struct<depth, node>``: level by level, in document order.
 
-    ``children`` maps a node of type ``node_type`` to an array of nodes, or to null for a leaf.
+    ``roots`` is an array of VARIANTs, at depth 0. A node lists its children in ``nested_in``.
     """
-    steps = F.expr(f"sequence(1, {STRIDE})")
-
-    def repeat(walk: Column, advance: Callable[[Column], Column]) -> Column:
-        return F.aggregate(
-            steps,
-            walk,
-            lambda state, _: F.when(F.size(state["next"]) > 0, advance(state)).otherwise(state),
-        )
 
     def descend(walk: Column) -> Column:
-        below = F.flatten(F.array_compact(F.transform(walk["next"], children)))
-        return F.struct(F.concat(walk["seen"], walk["next"]).alias("seen"), below.alias("next"))
-
-    start = F.struct(F.array(), roots).cast(
-        f"struct<seen: array<{node_type}>, next: array<{node_type}>>"
-    )
-    return repeat(start, lambda walk: repeat(walk, descend))["seen"]
-
-
-def tree_nodes(roots: Column, nested_in: str) -> Column:
-    """Every node of a forest as ``struct<depth, node>``, shallowest first; roots have depth 0.
+        level, depth = walk["level"], walk["depth"]
+        placed = F.transform(level, lambda node: F.struct(depth.alias("depth"), node.alias("node")))
+        below = F.transform(level, lambda node: Json(node)[nested_in].elements())
+        return F.struct(
+            F.concat(walk["seen"], placed).alias("seen"),
+            F.flatten(F.array_compact(below)).alias("level"),
+            (depth + 1).alias("depth"),
+        )
 
-    ``roots`` is an array of VARIANTs, and each node lists its children in member ``nested_in``.
-    """
+    start = F.struct(F.array(), roots, F.lit(0))
+    start = start.cast(f"struct<seen: {NODES}, level: array<variant>, depth: int>")
+    return _stride(start, lambda walk: _stride(walk, descend))["seen"]
 
-    def at_depth(nodes: Column, depth: Column) -> Column:
-        return F.transform(nodes, lambda node: F.struct(depth.alias("depth"), node.alias("node")))
 
-    return unfold(
-        at_depth(roots, F.lit(0)),
-        lambda parent: at_depth(elements(member(parent["node"], nested_in)), parent["depth"] + 1),
-        "struct<depth: int, node: variant>",
+def _stride(walk: Column, advance: Callable[[Column], Column]) -> Column:
+    return F.aggregate(
+        F.expr(f"sequence(1, {STRIDE})"),
+        walk,
+        lambda state, _: F.when(F.size(state["level"]) > 0, advance(state)).otherwise(state),
     )
-
-
-def value_kinds(document: Column, nested_in: str) -> Column:
-    """Every value inside a document as ``struct<path, listed, kind>``.
-
-    ``path`` is the array of member names that lead to the value, without list positions and without
-    enclosing names equal to ``nested_in``, so that all depths of a tree share their paths.
-    ``listed`` is 0 for a member, 1 for an element of the member's list, and so on. ``kind`` is
-    OBJECT, ARRAY, or the SQL type of a scalar (VOID for null).
-    """
-
-    def node(path: Column, prefix: Column, listed: Column, value: Column) -> Column:
-        parts = {"path": path, "prefix": prefix, "listed": listed, "value": value}
-        return F.struct(*(part.alias(name) for name, part in parts.items()))
-
-    def members_of(value: Column, prefix: Column) -> Column:
-        def named(entry: Column) -> Column:
-            path = F.array_append(prefix, entry["key"])
-            inner = F.when(entry["key"] == nested_in, prefix).otherwise(path)
-            return node(path, inner, F.lit(0), entry["value"])
-
-        return F.transform(F.map_entries(members(value)), named)
-
-    def inside(parent: Column) -> Column:
-        listed = F.transform(
-            elements(parent["value"]),
-            lambda value: node(parent["path"], parent["prefix"], parent["listed"] + 1, value),
-        )
-        return F.coalesce(members_of(parent["value"], parent["prefix"]), listed)
-
-    def described(found: Column) -> Column:
-        value = found["value"]
-        kind = (
-            F.when(members(value).isNotNull(), "OBJECT")
-            .when(elements(value).isNotNull(), "ARRAY")
-            .otherwise(F.schema_of_variant(value))
-        )
-        return F.struct(
-            found["path"].alias("path"), found["listed"].alias("listed"), kind.alias("kind")
-        )
-
-    node_type = "struct<path: array<string>, prefix: array<string>, listed: int, value: variant>"
-    top = members_of(document, F.array().cast("array<string>"))
-    return F.transform(unfold(top, inside, node_type), described)

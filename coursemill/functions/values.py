@@ -1,7 +1,7 @@
 """Scalar and list expressions shared by many jobs."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def decode(code: Column, labels: Mapping, default: object = None) -> Column:
     """The label of a code. Unknown and null codes get ``default``."""
     cases = (F.when(code == value, label) for value, label in labels.items())

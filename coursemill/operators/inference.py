@@ -15,18 +15,19 @@ Path = tuple[str, ...]
 Kinds = Mapping[tuple[Path, int], set[str]]
 
 
-def infer_entities(found: DataFrame, root_table: str, nested_in: str) -> Entity:
-    """The entities of a collection, from the exploded ``value_kinds`` of all its documents.
+def infer_entities(census: DataFrame, root_table: str, nested_in: str) -> Entity:
+    """The entities of a collection, from the ``field_census`` of all its documents.
 
     A list of objects with ids is an entity, and its table is named after the path to it. Any
     other member is a column; one of mixed kinds is text. Only the distinct fields are collected.
     """
-    fields = found.select("path", "listed", "kind").distinct().limit(MAX_FIELDS + 1).collect()
+    fields = census.selectExpr("path", "listed", "if(whole, 'integer', json_type)").distinct()
+    fields = fields.take(MAX_FIELDS + 1)
     if len(fields) > MAX_FIELDS:
         raise ValueError(f"The documents have more than {MAX_FIELDS} distinct fields.")
     kinds = defaultdict(set)
     for path, listed, kind in fields:
-        kinds[tuple(path), listed] |= {kind.partition("(")[0]} - {"VOID"}
+        kinds[tuple(path), listed] |= {kind} - {"null"}
     return _entity(dict(kinds), (), root_table, nested_in)
 
 
@@ -35,7 +36,7 @@ def _member_names(kinds: Kinds, path: Path) -> list[str]:
 
 
 def _holds_entities(kinds: Kinds, path: Path) -> bool:
-    return "OBJECT" in kinds.get((path, 1), ()) and "BIGINT" in kinds.get(((*path, "id"), 0), ())
+    return "object" in kinds.get((path, 1), ()) and "integer" in kinds.get(((*path, "id"), 0), ())
 
 
 def _entity(kinds: Kinds, path: Path, table: str, nested_in: str) -> Entity:
@@ -60,10 +61,12 @@ def _column(kinds: Kinds, path: Path) -> str:
 
 def _data_type(kinds: Kinds, path: Path, listed: int) -> str:
     seen = kinds.get((path, listed), set())
-    if seen == {"ARRAY"}:
+    if seen == {"array"}:
         return f"array<{_data_type(kinds, path, listed + 1)}>"
-    if seen == {"OBJECT"} and (names := _member_names(kinds, path)):
+    if seen == {"object"} and (names := _member_names(kinds, path)):
         return f"struct<{', '.join(_column(kinds, (*path, name)) for name in names)}>"
-    if seen in ({"BIGINT"}, {"BOOLEAN"}):
-        return min(seen).lower()
-    return "double" if seen and seen <= {"BIGINT", "DECIMAL", "DOUBLE"} else "string"
+    if seen == {"boolean"}:
+        return "boolean"
+    if seen == {"integer"}:
+        return "bigint"
+    return "double" if seen and seen <= {"integer", "number"} else "string"

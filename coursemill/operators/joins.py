@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BAND_ROWS = 250
 REPEAT_CHUNK = 10_000
 
 
@@ -38,6 +39,35 @@ def null_safe_join(
     return skew_join(left.withColumn("_key", key), right, ["_key"], how).drop("_key")
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join for keys that are frequent on both sides.
+
+    Adaptive execution judges a partition by its input, and misses one whose small inputs multiply
+    into a huge output. Here the matches of such a key form a grid: each side is hashed into bands
+    of about ``BAND_ROWS`` rows, and each cell, where two bands cross, is joined on its own.
+    """
+    sides = left.selectExpr(key, "1 AS on_left").union(right.selectExpr(key, "0"))
+    grids = (
+        sides.groupBy(key)
+        .agg(F.expr("sum(on_left) AS lefts"), F.expr("sum(1 - on_left) AS rights"))
+        .where(f"double(lefts) * rights > {BAND_ROWS**2}")
+        .selectExpr(key, *(f"ceil({n} / {BAND_ROWS}) AS _{n}_bands" for n in ("lefts", "rights")))
+    )
+
+    def cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = skew_join(rows, grids, [key], "left").fillna(1, ["_lefts_bands", "_rights_bands"])
+        return sized.select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), f"{own}_bands").alias(own),
+            F.expr(f"explode(sequence(0, {other}_bands - 1)) AS {other}"),
+        )
+
+    cell = [key, "_lefts", "_rights"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = cells(left, "_lefts", "_rights").repartition(tasks, *cell)
+    return spread.join(cells(right, "_rights", "_lefts"), cell, how).drop("_lefts", "_rights")
+
+
 def not_in(rows: DataFrame, key: str, excluded: DataFrame) -> DataFrame:
     """SQL's ``key NOT IN (excluded)``, without the unbounded broadcast that Spark plans for it.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from coursemill.functions.loose_json import json_text
 from coursemill.functions.values import column, id_list, quoted
 
 
@@ -54,6 +55,12 @@ def replace_by_ids(rows: DataFrame, columns: Sequence[str], drop: bool = True) -
     return rows.withColumns(ids).drop(*(columns if drop else ()))
 
 
+def variants_as_text(rows: DataFrame) -> DataFrame:
+    """Turn every VARIANT column into JSON text."""
+    texts = {name: json_text(column(name)) for name, kind in rows.dtypes if kind == "variant"}
+    return rows.withColumns(texts) if texts else rows
+
+
 def zip_lists(lists: Mapping[str, Column]) -> Column:
     """Named arrays as one array of structs, paired by position and padded with nulls."""
     return F.arrays_zip(*(F.coalesce(items, F.array()).alias(n) for n, items in lists.items()))

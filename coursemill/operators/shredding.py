@@ -14,13 +14,13 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
-from coursemill.functions.loose_json import elements, has_content, member, typed
+from coursemill.functions.loose_json import Json, data_type
 from coursemill.functions.trees import tree_nodes
-from coursemill.functions.values import quoted
+from coursemill.functions.values import bind, id_list, quoted
 from coursemill.operators.dedupe import first_per_key
-from coursemill.operators.nested import replace_by_ids
-from coursemill.runtime import materialize
+from coursemill.runtime import checkpoint
 
 
 @dataclass(frozen=True)
@@ -62,33 +62,66 @@ class Entity:
         return [child for child in self.children if any(e.table in wanted for e in child.walk())]
 
 
-def pack(node: Column, entity: Entity, wanted: Collection[str]) -> Column:
-    """A VARIANT as a struct: its ``row``, and a list of packs for each child that is needed."""
-    members = ["id bigint"]
+def pack(node: Json, entity: Entity, wanted: Collection[str]) -> Column:
+    """One copy of an entity as a struct: its ``row``, its id lists and its needed children.
+
+    Each child is a list of ``struct<depth, pack>``. An element without content is null there, and
+    a tree is laid out flat.
+    """
+    value = node.read(_shape(entity, wanted))
+    return bind(value, lambda read: _packed(read, node, entity, wanted))
+
+
+def _own_part(entity: Entity, wanted: Collection[str]) -> tuple[StructType, tuple[str, ...]]:
+    """The columns and id lists to read: all of them for a wanted table, else just the id."""
     if entity.table in wanted:
-        members = [entity.columns]
-        members += [f"{quoted(name)} array<struct<id bigint>>" for name in entity.id_lists]
-    lists = [
-        _pack_list(node, child, wanted).alias(f"child_{index}")
-        for index, child in enumerate(entity.children_towards(wanted))
-    ]
-    return F.struct(typed(node, ", ".join(members)).alias("row"), *lists)
+        return data_type(entity.columns), entity.id_lists
+    return data_type("id bigint"), ()
 
 
-def _pack_list(parent: Column, entity: Entity, wanted: Collection[str]) -> Column:
-    held = member(parent, entity.member)
-    nodes = F.array(held) if entity.held_as == "object" else elements(held)
-    if entity.held_as == "first":
-        nodes = F.slice(nodes, 1, 1)
+def _shape(entity: Entity, wanted: Collection[str]) -> StructType:
+    """The type that reads an entity and all levels under it at once, down to the next tree."""
+    columns, id_lists = _own_part(entity, wanted)
+    members = {field.name: field.dataType for field in columns}
+    members |= dict.fromkeys(id_lists, data_type("array<struct<id bigint>>"))
+    for child in entity.children_towards(wanted):
+        one = VariantType() if child.nested_in else _shape(child, wanted)
+        members[child.member] = one if child.held_as == "object" else ArrayType(one)
+    return StructType([StructField(name, kind) for name, kind in members.items()])
 
-    def placed(node: Column, depth: Column) -> Column:
-        packed = F.struct(depth.alias("depth"), pack(node, entity, wanted).alias("pack"))
-        return packed if entity.keep_blank else F.when(has_content(node), packed)
+
+def _packed(value: Column, node: Json, entity: Entity, wanted: Collection[str]) -> Column:
+    columns, id_lists = _own_part(entity, wanted)
+    children = entity.children_towards(wanted)
+    nested = {*id_lists, *(child.member for child in children)} - set(columns.names)
+    trees = {child.member for child in children if child.nested_in}
+    parts = {"row": value.dropFields(*map(quoted, sorted(nested))) if nested else value}
+    for name in id_lists:
+        listed = node[name].records("id bigint") if name in trees else value[name]
+        parts[f"{name}_id"] = id_list(listed)
+    for index, child in enumerate(children):
+        parts[f"child_{index}"] = _copies(value[child.member], node[child.member], child, wanted)
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+
+def _copies(held: Column, place: Json, entity: Entity, wanted: Collection[str]) -> Column:
+    def copy(value: Column, node: Json, depth: Column | int = 0) -> Column:
+        packed = _packed(value, node, entity, wanted)
+        placed = F.struct(F.lit(depth).alias("depth"), packed.alias("pack"))
+        if entity.keep_blank:
+            return placed
+        return F.when(value["id"].isNotNull() | node.has_content(), placed)
+
+    def tree_copy(found: Column) -> Column:
+        node = Json(found["node"])
+        return bind(node.read(_shape(entity, wanted)), lambda read: copy(read, node, found["depth"]))
 
     if entity.nested_in:
-        tree = tree_nodes(nodes, entity.nested_in)
-        return F.transform(tree, lambda found: placed(found["node"], found["depth"]))
-    return F.transform(nodes, lambda node: placed(node, F.lit(0)))
+        return F.transform(tree_nodes(held, entity.nested_in), tree_copy)
+    if entity.held_as == "object":
+        return F.array(copy(held, place))
+    counted = F.slice(held, 1, 1) if entity.held_as == "first" else held
+    return F.transform(counted, lambda value, position: copy(value, place[position]))
 
 
 def shred(
@@ -105,14 +138,16 @@ def shred(
     compete (such as a crawl date). ``stored`` says that these rows need no parsing to be re-read.
     """
     children = entity.children_towards(wanted)
-    readers = len(children) + (entity.table in wanted)
     # Store at the first fork, so that bodies are parsed once, and again only at wide forks.
-    if readers > 1 and not stored:
-        packs, stored = materialize(packs), True
-    tables = {entity.table: _table(packs, entity, scope)} if entity.table in wanted else {}
+    if len(children) + (entity.table in wanted) > 1 and not stored:
+        packs, stored = checkpoint(packs), True
+    tables = {}
+    if entity.table in wanted:
+        id_lists = (quoted(f"{name}_id") for name in entity.id_lists)
+        tables[entity.table] = packs.select(*scope, "row.*", *id_lists)
     for index, child in enumerate(children):
         survivors = _survivors(packs, f"child_{index}", child, scope)
-        forks_widely = child.first_per_id and len(child.children_towards(wanted)) > 1
+        forks_widely = len(child.children_towards(wanted)) > 1
         tables |= shred(survivors, child, wanted, scope, stored and not forks_widely)
     return tables
 
@@ -123,8 +158,4 @@ def _survivors(parents: DataFrame, held_in: str, entity: Entity, scope: Sequence
         copies = copies.where("copy IS NOT NULL")
     above = "array_prepend(place, copy.depth)" if entity.nested_in else "place"
     copies = copies.selectExpr(*scope, f"array_append({above}, position) AS place", "copy.pack.*")
-    return first_per_key(copies, [*scope, "row.id"], ["place"]) if entity.first_per_id else copies
-
-
-def _table(packs: DataFrame, entity: Entity, scope: Sequence[str]) -> DataFrame:
-    return replace_by_ids(packs.select(*scope, "row.*"), entity.id_lists)
+    return first_per_key(copies, ["row.id", *scope], ["place"]) if entity.first_per_id else copies

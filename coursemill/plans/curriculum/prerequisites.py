@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.functions.loose_json import records
+from coursemill.functions.loose_json import json_in
 from coursemill.operators.graphs import earliest_stages
 from coursemill.operators.joins import skew_join
 from coursemill.sources.tables import read_table
@@ -11,7 +11,7 @@ from coursemill.sources.tables import read_table
 
 def item_ids(json_list: str) -> Column:
     """The distinct ids in a markup list. Text that is not a valid JSON list has none."""
-    ids = records(json_list, "id bigint")["id"]
+    ids = json_in(json_list).records("id bigint")["id"]
     return F.coalesce(F.array_distinct(F.array_compact(ids)), F.array())
 
 

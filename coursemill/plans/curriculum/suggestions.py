@@ -9,8 +9,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.functions.loose_json import bind, records
-from coursemill.functions.values import word_pairs, words
+from coursemill.functions.loose_json import json_in
+from coursemill.functions.values import bind, word_pairs, words
 from coursemill.operators.joins import skew_join, union_all
 from coursemill.operators.recommending import association_rules, suggest
 from coursemill.operators.text_models import classify, word_sets
@@ -66,7 +66,7 @@ def _phrases(text: str) -> Column:
 
 def _outcome_evidence(training: DataFrame) -> DataFrame:
     """What points to each taught item: its own name, and its teachers' needs and titles."""
-    names = training.select(F.inline(records("outcomes", "id bigint, name string")))
+    names = training.select(F.inline(json_in("outcomes").records("id bigint, name string")))
     phrases = bind(
         words(F.col("name")),
         lambda found: F.when(F.size(found) > 1, word_pairs(found)).otherwise(found),

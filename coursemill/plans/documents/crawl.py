@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.functions.loose_json import elements, member, typed
+from coursemill.functions.loose_json import Json
 from coursemill.functions.trees import tree_nodes
 from coursemill.operators.dedupe import last_per_key
 from coursemill.operators.rejects import REASON, accepted, reject_missing
@@ -18,7 +18,7 @@ from coursemill.plans.documents.layout import BLOCKS, MODULES, SLOTS, WORK_PROGR
 from coursemill.sources.answers import parse_attempts
 from coursemill.sources.tables import latest_date, read_crawl_log, read_table
 
-Reader = Callable[[Column], Column]
+Reader = Callable[[Json], Column]
 
 
 def all_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,8 @@ def one_crawl(spark: SparkSession, data_dir: str, crawl_date: date | None = None
 def documents_and_rejects(log: DataFrame, read: Reader) -> DataFrame:
     """The rows of :func:`documents`, plus each status-200 ``body`` that is invalid or has no id."""
     parsed = parse_attempts(log.where("http_status = 200"))
-    identified = parsed.withColumn("plan_id", typed(member(F.col("json"), "id"), "bigint"))
+    plan = Json.parsed(F.col("json"))
+    identified = parsed.withColumn("plan_id", plan["id"].read("bigint"))
     candidates = reject_missing(identified, "plan_id").select(
         "crawl_date",
         "plan_id",
@@ -43,10 +44,10 @@ def documents_and_rejects(log: DataFrame, read: Reader) -> DataFrame:
         "fetch_id",
         REASON,
         F.expr("nvl2(plan_id, NULL, body) AS body"),
-        read(F.col("json")).alias("content"),
+        read(plan).alias("content"),
     )
     broken_attempt = F.expr("nvl2(plan_id, NULL, fetch_id)")
-    return last_per_key(candidates, ["crawl_date", "plan_id", broken_attempt], ["fetch_id"])
+    return last_per_key(candidates, ["plan_id", "crawl_date", broken_attempt], ["fetch_id"])
 
 
 def documents(log: DataFrame, read: Reader) -> DataFrame:
@@ -62,21 +63,19 @@ def document_texts(log: DataFrame) -> DataFrame:
     return documents(log, lambda _: F.col("body"))
 
 
-def slots_by_module(plan: Column, members: str) -> Column:
+def slots_by_module(plan: Json, members: str) -> Column:
     """Every module of a plan, at any depth, as ``struct<depth, slots>`` with the slots' members."""
-    top_modules = F.transform(
-        elements(member(plan, BLOCKS.member)), lambda block: elements(member(block, MODULES.member))
-    )
+    top_modules = plan[BLOCKS.member].records(f"{MODULES.member} array<variant>")[MODULES.member]
 
     def with_slots(module: Column) -> Column:
-        slots = typed(member(module["node"], SLOTS.member), f"array<struct<{members}>>")
+        slots = Json(module["node"])[SLOTS.member].records(members)
         return F.struct(module["depth"].alias("depth"), slots.alias("slots"))
 
     modules = tree_nodes(F.flatten(F.array_compact(top_modules)), MODULES.nested_in)
     return F.transform(modules, with_slots)
 
 
-def placements(plan: Column) -> Column:
+def placements(plan: Json) -> Column:
     """Every work program with an id in any slot of a plan, as ``struct<wp_id, depth>``."""
 
     def placed_in(module: Column) -> Column:
@@ -90,6 +89,6 @@ def placements(plan: Column) -> Column:
     return F.flatten(F.array_compact(F.transform(modules, placed_in)))
 
 
-def work_program_ids(plan: Column) -> Column:
+def work_program_ids(plan: Json) -> Column:
     """The distinct ids of a plan's work programs; never null."""
     return F.coalesce(F.array_distinct(placements(plan)["wp_id"]), F.array())

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from coursemill.functions.loose_json import elements, typed
+from coursemill.functions.loose_json import Json
 from coursemill.functions.values import id_list, joined, utc_time
 from coursemill.operators.cleaning import drop_blank_rows
 from coursemill.operators.rejects import REASON, accepted
 from coursemill.operators.shredding import Entity, pack, shred
 from coursemill.operators.table_sets import summarize_tables
 from coursemill.plans.documents import crawl, layout
-from coursemill.runtime import map_concurrently, materialize, output_folder
+from coursemill.runtime import checkpoint, map_concurrently, output_folder
 from coursemill.sources.store import Table
 
 # Partner names may hold commas, so their list is shown with another separator.
@@ -58,11 +58,11 @@ def _finished(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def _plan_rows(plans: DataFrame) -> DataFrame:
     """A plan names its first profile and its first programme only."""
     profile = F.col("educational_profile")
-    first_profile = F.get(F.coalesce(elements(profile), F.array(profile)), 0)
+    first_profile = F.get(F.coalesce(Json(profile).elements(), F.array(profile)), 0)
     programmes = layout.PROGRAMMES.member
     return plans.withColumns(
         {
-            "educational_profile": typed(first_profile, "string"),
+            "educational_profile": Json(first_profile).read("string"),
             f"{programmes}_id": F.get(programmes, 0)["id"],
         }
     ).drop(programmes)
@@ -177,7 +177,7 @@ def extract_all_tables(
     """
     folder = output_folder(spark, "entities", folder)
     log = crawl.one_crawl(spark, data_dir, load_date)
-    parsed = materialize(
+    parsed = checkpoint(
         crawl.documents_and_rejects(log, lambda plan: pack(plan, layout.PLANS, layout.TABLES))
     )
     shredded = _finished(shred_plans(accepted(parsed), layout.PLANS, layout.TABLES, stored=True))

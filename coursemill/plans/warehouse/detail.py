@@ -62,8 +62,8 @@ def staged_units(transport: Transport) -> DataFrame:
 
 def staged_details(transport: Transport) -> DataFrame:
     """The rows that ``stg_plan_detail`` would hold."""
-    work_list = work_lists.listed_plan_requests(staged_plans(transport))
-    return accepted(endpoints.plan_details(transport, work_list))
+    listed = accepted(endpoints.listed_plans(transport, lists=()))
+    return accepted(endpoints.plan_details(transport, work_lists.listed_plan_requests(listed)))
 
 
 def _catch_up(

@@ -1,14 +1,14 @@
 """From staged rows to the rows of the detail layer.
 
-The staged inputs carry ``crawl_date``. Where it matters these functions keep crawls apart, so they
-serve the daily load and a rebuild from all crawls alike.
+The staged inputs carry ``crawl_date`` and hold their nested lists as VARIANTs. Where it matters
+these functions keep crawls apart, so they serve the daily load and a full rebuild alike.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.codes import UNKNOWN_UNIT, state_id_of_name, state_name_of_code
-from coursemill.functions.loose_json import records
+from coursemill.functions.loose_json import Json
 from coursemill.operators.dedupe import first_per_key, most_frequent
 from coursemill.operators.history import History
 from coursemill.operators.joins import null_safe_join, skew_join
@@ -20,6 +20,10 @@ PROGRAMME_HISTORY = History()
 WORK_PROGRAM_HISTORY = History(one_row_per_key=True)
 
 
+def _records(nested_list: str, members: str) -> Column:
+    return Json(F.col(nested_list)).records(members)
+
+
 def last_editor_copy_first() -> list[Column]:
     """The order in which the copies of an editor compete."""
     return [F.desc("crawl_date"), F.desc("plan_id"), F.desc("position")]
@@ -27,7 +31,7 @@ def last_editor_copy_first() -> list[Column]:
 
 def editor_copies(details: DataFrame) -> DataFrame:
     """Every editor of every programme, with its ``plan_id`` and its ``position`` in the plan."""
-    programmes = records(PROGRAMMES, f"editors array<struct<{EDITOR_COLUMNS}>>")
+    programmes = _records(PROGRAMMES, f"editors array<struct<{EDITOR_COLUMNS}>>")
     editors = F.posexplode(F.flatten(F.array_compact(programmes["editors"])))
     return details.select("crawl_date", "id", editors.alias("position", "editor")).selectExpr(
         "crawl_date", "id AS plan_id", "position", "editor.*"
@@ -41,7 +45,7 @@ def plan_editors(details: DataFrame) -> DataFrame:
 
 def states(listed: DataFrame) -> DataFrame:
     """The approval states in use. Of the codes that share a label, the smallest stands for it."""
-    codes = listed.select("crawl_date", F.inline(records(LISTED_WORK_PROGRAMS, "status string")))
+    codes = listed.select("crawl_date", F.inline(_records(LISTED_WORK_PROGRAMS, "status string")))
     return (
         codes.distinct()
         .groupBy("crawl_date", state_name_of_code(F.col("status")).alias("state_name"))
@@ -65,7 +69,7 @@ def programme_snapshots(details: DataFrame) -> DataFrame:
     members = """
         id bigint, title string, qualification string, year int,
         structural_unit struct<id bigint>"""
-    programmes = F.inline(records(PROGRAMMES, members))
+    programmes = F.inline(_records(PROGRAMMES, members))
     return details.select("crawl_date", "on_check", "laboriousness", programmes).selectExpr(
         "id",
         "title",
@@ -86,13 +90,13 @@ def work_program_snapshots(listed: DataFrame, staged_units: DataFrame) -> DataFr
     """
     owners = (
         staged_units.select(
-            "crawl_date", "id", F.inline(records("work_programs", "discipline_code string"))
+            "crawl_date", "id", F.inline(_records("work_programs", "discipline_code string"))
         )
         .groupBy("crawl_date", "discipline_code")
         .agg(F.min("id").alias("unit_id"))
     )
     members = "id bigint, discipline_code string, title string, description string, status string"
-    copies = listed.select("crawl_date", F.inline(records(LISTED_WORK_PROGRAMS, members))).distinct()
+    copies = listed.select("crawl_date", F.inline(_records(LISTED_WORK_PROGRAMS, members))).distinct()
     rows = null_safe_join(copies, owners, ["crawl_date", "discipline_code"], "left").select(
         "id",
         "discipline_code",
@@ -105,7 +109,7 @@ def work_program_snapshots(listed: DataFrame, staged_units: DataFrame) -> DataFr
     values = ("unit_id", "discipline_code", "wp_title", "wp_status", "wp_description")
     nameless_copy = F.when(F.isnull("id"), F.struct(*values))
     smallest = [F.asc_nulls_last(name) for name in values]
-    return first_per_key(rows, ["effective_date", "id", nameless_copy], smallest)
+    return first_per_key(rows, ["id", "effective_date", nameless_copy], smallest)
 
 
 def discipline_plans(listed: DataFrame) -> DataFrame:
@@ -115,8 +119,8 @@ def discipline_plans(listed: DataFrame) -> DataFrame:
     programme is in the bridge even when its plan lists no work program. Repeats are kept.
     """
     plans = listed.where("id IS NOT NULL")
-    programme_ids = records(PROGRAMMES, "id bigint")["id"]
-    lists = {"wp_id": records(LISTED_WORK_PROGRAMS, "id bigint")["id"], "beside": programme_ids}
+    programme_ids = _records(PROGRAMMES, "id bigint")["id"]
+    lists = {"wp_id": _records(LISTED_WORK_PROGRAMS, "id bigint")["id"], "beside": programme_ids}
     work_programs = plans.select("id", F.inline(zip_lists(lists)))
     programmes = plans.select("id", F.explode(programme_ids).alias("up_id"))
     return skew_join(work_programs, programmes, ["id"]).select("wp_id", "up_id")

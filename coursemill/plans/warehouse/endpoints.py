@@ -1,16 +1,16 @@
 """The portal's endpoints as staging rows.
 
-Nested members are kept as JSON text. Requests without an answer, and answers that cannot be used,
-stay in the result with a reject reason. Rows from list endpoints keep their ``crawl_date``, so one
-pass can stage several crawls.
+Nested members stay VARIANTs, which the staging tables store as JSON text. Requests without an
+answer, and answers that cannot be used, stay in the result with a reject reason. Rows from list
+endpoints keep their ``crawl_date``, so one pass can stage several crawls.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.functions.loose_json import json_text, list_length, objects, typed
+from coursemill.functions.loose_json import Json
 from coursemill.functions.values import joined
 from coursemill.operators.rejects import REASON, reject, reject_missing
 from coursemill.plans.warehouse.catalog import DESCRIPTION_COLUMNS, INTERNSHIP_COLUMNS
@@ -19,25 +19,23 @@ from coursemill.sources.transport import PLAN_DETAIL, Transport
 
 PROGRAMMES = "academic_plan_in_field_of_study"
 LISTED_WORK_PROGRAMS = "wp_in_academic_plan"
-DESCRIPTION_ANSWER = "result variant"
+# The lists inside a listed plan, and the columns that hold their lengths.
+PLAN_LISTS = {PROGRAMMES: "programmes", LISTED_WORK_PROGRAMS: "work_programs"}
 
 
-def _nested_as_text(rows: DataFrame, lengths: Mapping[str, str] | None = None) -> DataFrame:
-    """VARIANT columns become JSON text. ``lengths`` names new columns for the lengths of lists."""
-    counts = {name: list_length(F.col(listed)) for name, listed in (lengths or {}).items()}
-    texts = {name: json_text(F.col(name)) for name, kind in rows.dtypes if kind == "variant"}
-    return rows.withColumns(counts | texts)
+def _length(nested_list: str) -> Column:
+    return Json(F.col(nested_list)).length()
 
 
 def _answer_fields(fetched: DataFrame) -> DataFrame:
     return fetched.select("*", "answer.*").drop("answer")
 
 
-def listed_plans(transport: Transport) -> DataFrame:
-    """The paged plan list: each plan with its programmes and work programs."""
-    members = f"id bigint, {PROGRAMMES} variant, {LISTED_WORK_PROGRAMS} variant"
-    lengths = {"programmes": PROGRAMMES, "work_programs": LISTED_WORK_PROGRAMS}
-    return _nested_as_text(fetch_list(transport, "plan_list", members), lengths)
+def listed_plans(transport: Transport, lists: Collection[str] = PLAN_LISTS) -> DataFrame:
+    """The paged plan list. Each plan has its programmes and work programs, or only ``lists``."""
+    members = ", ".join(["id bigint", *(f"{name} variant" for name in lists)])
+    rows = fetch_list(transport, "plan_list", members)
+    return rows.withColumns({PLAN_LISTS[name]: _length(name) for name in lists})
 
 
 def listed_internships(transport: Transport) -> DataFrame:
@@ -49,14 +47,14 @@ def listed_internships(transport: Transport) -> DataFrame:
 def listed_units(transport: Transport) -> DataFrame:
     """Each portal's units, with their work programs."""
     rows = fetch_list(transport, "units", "id bigint, title string, work_programs variant")
-    return _nested_as_text(rows, {"listed": "work_programs"})
+    return rows.withColumn("listed", _length("work_programs"))
 
 
 def plan_details(transport: Transport, work_list: DataFrame) -> DataFrame:
     """The head of each plan's document. Plans that the registry does not know are rejected."""
     members = f"ap_isu_id bigint, on_check string, laboriousness int, {PROGRAMMES} variant"
     rows = _answer_fields(fetch_each(transport, PLAN_DETAIL, work_list, members))
-    return _nested_as_text(reject_missing(rows, "ap_isu_id"), {"programmes": PROGRAMMES})
+    return reject_missing(rows, "ap_isu_id").withColumn("programmes", _length(PROGRAMMES))
 
 
 def syllabi(transport: Transport, work_list: DataFrame) -> DataFrame:
@@ -66,7 +64,7 @@ def syllabi(transport: Transport, work_list: DataFrame) -> DataFrame:
         structural_unit variant, prerequisites variant, discipline_sections variant,
         bibliographic_reference variant, outcomes variant, certification_evaluation_tools variant,
         expertise_status string"""
-    return _nested_as_text(_answer_fields(fetch_each(transport, "wp_detail", work_list, members)))
+    return _answer_fields(fetch_each(transport, "wp_detail", work_list, members))
 
 
 def year_programs(transport: Transport, work_list: DataFrame) -> DataFrame:
@@ -74,16 +72,14 @@ def year_programs(transport: Transport, work_list: DataFrame) -> DataFrame:
     members = "id bigint, ap_isu_id bigint, title string, work_programs variant"
     rows = _answer_fields(fetch_each(transport, "wp_by_year", work_list, members))
     rows = reject_missing(reject_missing(rows, "id"), "title")
-    teaches_nothing = F.coalesce(list_length(F.col("work_programs")), F.lit(0)) == 0
-    return _nested_as_text(reject(rows, teaches_nothing, "no work programs"))
+    return reject(rows, F.coalesce(_length("work_programs"), F.lit(0)) == 0, "no work programs")
 
 
 def markup(transport: Transport, work_list: DataFrame) -> DataFrame:
     """The prerequisites and outcomes of each discipline code."""
     members = """
         id bigint, title string, discipline_code string, prerequisites variant, outcomes variant"""
-    rows = _answer_fields(fetch_each(transport, "markup", work_list, members))
-    return _nested_as_text(reject_missing(rows))
+    return reject_missing(_answer_fields(fetch_each(transport, "markup", work_list, members)))
 
 
 def registry_descriptions(transport: Transport, work_list: DataFrame) -> DataFrame:
@@ -91,9 +87,11 @@ def registry_descriptions(transport: Transport, work_list: DataFrame) -> DataFra
 
     An answer holds one description or a list of them.
     """
-    answers = fetch_each(transport, "plan_description", work_list, DESCRIPTION_ANSWER)
-    found = F.posexplode_outer(objects(F.col("answer.result"))).alias("position", "found")
-    rows = answers.select("*", found).where(f"position IS NOT NULL OR {REASON} IS NOT NULL")
-    fields = typed(F.col("found"), f"{DESCRIPTION_COLUMNS}, disciplines_blocks variant")
-    described = _answer_fields(rows.withColumn("answer", fields).drop("found"))
-    return _nested_as_text(described, {"blocks": "disciplines_blocks"})
+    answers = fetch_each(transport, "plan_description", work_list, "result variant")
+    result = Json(F.col("answer.result"))
+    members = f"{DESCRIPTION_COLUMNS}, disciplines_blocks variant"
+    found = F.array_compact(F.coalesce(result.records(members), F.array(result.read(members))))
+    rows = answers.select("*", F.posexplode_outer(found).alias("position", "found"))
+    rows = rows.where(f"position IS NOT NULL OR {REASON} IS NOT NULL")
+    described = rows.select("*", "found.*").drop("answer", "found")
+    return described.withColumn("blocks", _length("disciplines_blocks"))

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.codes import state_name_of_code
-from coursemill.functions.loose_json import parse, records, typed
+from coursemill.functions.loose_json import json_in
 from coursemill.functions.values import spaced
 from coursemill.operators.dedupe import first_per_key
 from coursemill.operators.joins import skew_join, union_all
 from coursemill.plans.warehouse import detail, detail_rows, staging
 from coursemill.plans.warehouse.catalog import Warehouse
-from coursemill.runtime import map_concurrently, materialize
+from coursemill.runtime import checkpoint, map_concurrently, materialize
 from coursemill.sources.transport import RecordedTransport
 
 
@@ -59,11 +59,11 @@ def year_mart(year_programs: DataFrame, syllabi: DataFrame) -> DataFrame:
     taught = year_programs.select(
         "ap_isu_id",
         F.col("title").alias("op_title"),
-        F.inline(records("work_programs", "id bigint")),
+        F.inline(json_in("work_programs").records("id bigint")),
     )
     described = syllabi.withColumnRenamed("title", "disc_title").withColumns(
         {
-            "su_title": typed(parse("structural_unit"), "title string")["title"],
+            "su_title": json_in("structural_unit")["title"].read("string"),
             "state_name": state_name_of_code(F.col("expertise_status")),
         }
     )
@@ -74,7 +74,7 @@ def mart_plans(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     """Reload the mart of programme versions with their units and editors."""
     crawls = RecordedTransport(spark, data_dir)
     latest = crawls.on()
-    details = materialize(detail.staged_details(crawls))
+    details = checkpoint(detail.staged_details(crawls))
     snapshots = detail_rows.programme_snapshots(details)
     editors = detail_rows.editor_copies(details)
     rows = plan_mart(

@@ -74,10 +74,13 @@ def _refresh_staging(warehouse: Warehouse, transport: Transport, day: date) -> N
 
 
 def _refresh_detail(warehouse: Warehouse, day: date) -> None:
-    listed, units, details = (
-        warehouse[name].read(day).withColumn("crawl_date", F.lit(day))
-        for name in ("stg_work_programs", "stg_units", "stg_plan_detail")
-    )
+    def staged(name: str, *lists: str) -> DataFrame:
+        parsed = {column: F.parse_json(column) for column in lists}
+        return warehouse[name].read(day).withColumns({"crawl_date": F.lit(day), **parsed})
+
+    listed = staged("stg_work_programs", *endpoints.PLAN_LISTS)
+    units = staged("stg_units", "work_programs")
+    details = staged("stg_plan_detail", endpoints.PROGRAMMES)
     sources = {
         "dds_editors": lambda: detail_rows.editor_copies(details),
         "dds_states": lambda: detail_rows.states(listed),

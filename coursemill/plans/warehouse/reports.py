@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coursemill.functions import codes
 from coursemill.functions.values import decode
-from coursemill.operators.joins import repeat_rows, skew_join
+from coursemill.operators.joins import fan_out_join, repeat_rows, skew_join
 from coursemill.plans.curriculum.assessment import current_tools
 from coursemill.plans.warehouse.catalog import Warehouse
 from coursemill.plans.warehouse.work_lists import unmarked_codes
@@ -185,7 +185,7 @@ def mart_evaluation_tools(
 
     rows = skew_join(plans, read_table(spark, data_dir, "wp_up"), ["up_id"], "left")
     rows = skew_join(rows, disciplines.withColumn("owner", F.col("wp_id")), ["wp_id"], "left")
-    rows = skew_join(rows, tools, ["owner"], "left").withColumn(
+    rows = fan_out_join(rows, tools, "owner", "left").withColumn(
         "times", F.expr("coalesce(wp_editor_rows, 1) * coalesce(wp_markup_rows, 1)")
     )
     table = Warehouse(spark, folder)["mart_evaluation_tools"]

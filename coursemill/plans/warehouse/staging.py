@@ -10,13 +10,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.functions.loose_json import records
+from coursemill.functions.loose_json import json_in
 from coursemill.functions.values import joined
+from coursemill.operators.nested import variants_as_text
 from coursemill.operators.rejects import accepted
 from coursemill.operators.upsert import with_action
 from coursemill.plans.warehouse import endpoints, work_lists
 from coursemill.plans.warehouse.catalog import Warehouse
-from coursemill.runtime import materialize
+from coursemill.runtime import checkpoint, materialize
 from coursemill.sources.tables import read_table
 from coursemill.sources.transport import RecordedTransport
 
@@ -24,7 +25,7 @@ SECOND_TOOL_BATCH = date(2023, 11, 1)
 
 
 def _ids_as_text(json_list: str) -> Column:
-    return joined(records(json_list, "id bigint")["id"])
+    return joined(json_in(json_list).records("id bigint")["id"])
 
 
 def stg_work_programs(
@@ -60,7 +61,7 @@ def stg_plan_detail(
 ) -> DataFrame:
     """Replace the details of the listed plans, optionally only of those with ids above a bound."""
     transport = RecordedTransport(spark, data_dir).on(load_date)
-    listed = accepted(endpoints.listed_plans(transport))
+    listed = accepted(endpoints.listed_plans(transport, lists=()))
     rows = endpoints.plan_details(transport, work_lists.listed_plan_requests(listed, above))
     return Warehouse(spark, folder)["stg_plan_detail"].replace(rows).read()
 
@@ -112,7 +113,7 @@ def stg_markup(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     before = table.reload(read_table(spark, data_dir, "wp_markup"), load="initial copy").read()
     work_list = work_lists.requests(work_lists.codes_to_refresh(spark, data_dir), "discipline_code")
     transport = RecordedTransport(spark, data_dir)
-    fetched = materialize(endpoints.markup(transport, work_list.select("request_key")))
+    fetched = checkpoint(endpoints.markup(transport, work_list.select("request_key")))
     after = table.upsert(fetched, prefer=["request_key"]).read()
     return with_action(after, before, accepted(fetched), ["id"]).select(
         "id",
@@ -145,7 +146,8 @@ def stg_plan_blocks(spark: SparkSession, data_dir: str, folder: str | None = Non
     pending = [day for day in transport.crawl_dates() if not table.holds(day)]
     work_list = work_lists.recorded_requests(transport, "plan_description", "crawl_date")
     work_list = work_list.where(F.col("crawl_date").isin(pending))
-    described = materialize(endpoints.registry_descriptions(transport, work_list), "crawl_date")
+    described = variants_as_text(endpoints.registry_descriptions(transport, work_list))
+    described = materialize(described, split_by="crawl_date")
     for day in pending:
         table.append(described.where(F.col("crawl_date") == day), load=day)
     return table.read().select(

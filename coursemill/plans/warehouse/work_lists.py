@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.codes import APPROVED
-from coursemill.functions.loose_json import is_empty_list, records
+from coursemill.functions.loose_json import Json, is_empty_list
 from coursemill.functions.values import decode
 from coursemill.operators.dedupe import last_per_key
 from coursemill.operators.joins import skew_join
@@ -41,9 +41,10 @@ def listed_plan_requests(listed: DataFrame, above: int | None = None) -> DataFra
     return requests(keys if above is None else keys.where(F.col("id") > above), "id")
 
 
-def registry_ids(listed: DataFrame) -> DataFrame:
-    """Each staged plan's ``id`` with the registry id of each of its programmes."""
-    programmes = records(endpoints.PROGRAMMES, "ap_isu_id bigint")
+def registry_ids(transport: Transport) -> DataFrame:
+    """Each listed plan's ``id`` with the registry id of each of its programmes."""
+    listed = accepted(endpoints.listed_plans(transport, lists=[endpoints.PROGRAMMES]))
+    programmes = Json(F.col(endpoints.PROGRAMMES)).records("ap_isu_id bigint")
     return listed.select("id", F.inline(programmes))
 
 
@@ -59,7 +60,7 @@ def keys_active_plans(
 ) -> DataFrame:
     """The listed plans whose students are still enrolled, once per such programme."""
     transport = RecordedTransport(spark, data_dir)
-    programmes = materialize(registry_ids(accepted(endpoints.listed_plans(transport.on()))))
+    programmes = materialize(registry_ids(transport.on()))
     described = accepted(described_programmes(transport, programmes))
     enrolled = F.col("selection_year") > decode(F.col("training_period"), last_graduated)
     active = last_per_key(described, ["id"], DESCRIPTION_ORDER).where(enrolled)
@@ -107,12 +108,11 @@ def keys_markup_refresh(
 
 def keys_above(spark: SparkSession, data_dir: str, above: int | None = None) -> DataFrame:
     """The ids of the listed plans in ascending order, optionally only those above a bound."""
-    listed = accepted(endpoints.listed_plans(RecordedTransport(spark, data_dir).on()))
+    listed = accepted(endpoints.listed_plans(RecordedTransport(spark, data_dir).on(), lists=()))
     return listed_plan_requests(listed, above).select("id").orderBy("id")
 
 
 def keys_external_ids(spark: SparkSession, data_dir: str, only: int | None = None) -> DataFrame:
     """The registry id of every programme of every listed plan, or ``only`` one of them."""
-    listed = accepted(endpoints.listed_plans(RecordedTransport(spark, data_dir).on()))
-    found = registry_ids(listed)
+    found = registry_ids(RecordedTransport(spark, data_dir).on())
     return found if only is None else found.where(F.col("ap_isu_id") == only)

@@ -60,6 +60,18 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but rows are kept as they are in memory, not as columns.
+
+    That is much cheaper for deeply nested rows that every reader needs most of.
+    """
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Submit one Spark action per item at once, so that small ones do not idle the cluster.
 

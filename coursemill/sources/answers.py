@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.functions.loose_json import parse, typed
+from coursemill.functions.loose_json import Json, parse
 from coursemill.operators.dedupe import first_per_key
 from coursemill.operators.joins import skew_join
 from coursemill.operators.rejects import REASON, reject
@@ -36,7 +36,7 @@ def parse_attempts(attempts: DataFrame) -> DataFrame:
 
 def best_answers(attempts: DataFrame, request: Sequence[str], schema: str) -> DataFrame:
     """One row per request, with its ``answer``. Only what ``schema`` names is shuffled."""
-    answer = typed(F.col("json"), schema).alias("answer")
+    answer = Json.parsed(F.col("json")).read(schema).alias("answer")
     read = parse_attempts(attempts).select(*request, "fetch_id", "http_status", REASON, answer)
     return first_per_key(read, request, [F.isnotnull(REASON), F.desc("fetch_id")])
 

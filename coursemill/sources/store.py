@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from coursemill.functions.values import column, quoted
 from coursemill.operators.dedupe import repeated_keys
+from coursemill.operators.nested import variants_as_text
 from coursemill.operators.rejects import REASON, accepted, with_rejects_of
 from coursemill.operators.table_sets import empty_frame
 from coursemill.operators.upsert import upsert
@@ -33,7 +34,7 @@ class Table(CommitLog):
 
     Each write takes an optional ``load`` name, such as a date or a batch number. A load that the
     table already holds is skipped, which makes a restart safe. Rows with a reject reason are set
-    aside in the same commit.
+    aside in the same commit. VARIANT columns are stored as JSON text.
     """
 
     declared: str | None = None
@@ -96,6 +97,7 @@ class Table(CommitLog):
         Of a key's rows, the first in the ``prefer`` order wins. Without such an order, a repeated
         key is an error.
         """
+        rows = variants_as_text(rows)
         batch = accepted(rows)
         target = self.read() if self.commits() else empty_frame(self.spark, batch.schema)
         return self.reload(with_rejects_of(upsert(target, batch, self.unique, prefer), rows), load)
@@ -116,6 +118,7 @@ class Table(CommitLog):
     def _commit(self, rows: DataFrame, mode: str, load: object, schema: StructType | None) -> Self:
         if self.holds(load):
             return self
+        rows = variants_as_text(rows)
         schema = schema or rows.drop(REASON).schema.toNullable()
         folder = self.new_folder()
         self._write(_conformed(rows, schema), folder)

@@ -10,6 +10,7 @@ from coursemill.sources.store import KEPT, Table
 from coursemill.sources.tables import SCHEMAS, read_table, table_path
 
 BATCHES = 3
+SMALLEST_PART_BYTES = 256 * 1024
 # No row is ever too late, so state has no watermark. RocksDB keeps it on disk, off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,7 +31,8 @@ def table_stream(
     source = table_path(data_dir, name)
     if not files.is_folder(spark, source):
         rows = read_table(spark, data_dir, name)
-        per_batch = max(spark.sparkContext.defaultParallelism // 2, 1)
+        worthwhile = files.total_bytes(spark, source) // (batches * SMALLEST_PART_BYTES) + 1
+        per_batch = min(worthwhile, spark.sparkContext.defaultParallelism)
         parts = Table(spark, f"{folder}/parts")
         parts.replace(rows.repartition(batches * per_batch, rows.columns[0]), load=name)
         source = f"{parts.commits()[-1].folder}/{KEPT}"
