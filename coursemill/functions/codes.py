@@ -28,6 +28,10 @@ OPEN_STATES = (IN_WORK, IN_EXPERTISE, IN_REWORK)
 # Degree levels: the warehouse's id and the label that reports show.
 BACHELOR, MASTER, SPECIALIST = 1, 2, 3
 LEVEL_NAMES = {BACHELOR: "бакалавриат", MASTER: "магистратура", SPECIALIST: "специалитет"}
+# By level, the last intake that has graduated. Specialists of every intake count as studying.
+LAST_GRADUATED_INTAKE = {BACHELOR: 2018, MASTER: 2020}
+
+WORK_PROGRAM_LINK = "portal.example/work-program/"
 
 # The detail layer's key for a unit that is not known.
 UNKNOWN_UNIT = -1
@@ -53,6 +57,17 @@ def level_name(level_id: Column) -> Column:
     return decode(level_id, LEVEL_NAMES)
 
 
+def is_still_studying(years_later: int = 0) -> Column:
+    """Whether a study plan's cohort is enrolled in 2022/2023, or some years later."""
+    last_graduated = decode(F.col("level_id"), LAST_GRADUATED_INTAKE) + years_later
+    return (F.col("selection_year") > last_graduated) | (F.col("level_id") == SPECIALIST)
+
+
+def work_program_link(wp_id: Column, prefix: str = WORK_PROGRAM_LINK) -> Column:
+    """The address of a work program on the portal; null for a null id."""
+    return F.concat(F.lit(prefix), wp_id.cast("string"))
+
+
 def semester_credits(text: Column) -> Column:
     """Comma-separated credits per semester as numbers. Junk keeps its place and counts 0."""
 

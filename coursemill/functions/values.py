@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 # Texts that exports write in place of a missing value.
 MISSING_TEXTS = ("", "None", "nan")
+# How a day is written in the name of its copy, and how a load's time is stamped.
+DAY_LABEL = "dd_MM_yyyy"
+SECOND_STAMP = "yyyy-MM-dd HH:mm:ss"
 
 
 def quoted(name: str) -> str:

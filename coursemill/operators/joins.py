@@ -46,26 +46,28 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner"
     into a huge output. Here the matches of such a key form a grid: each side is hashed into bands
     of about ``BAND_ROWS`` rows, and each cell, where two bands cross, is joined on its own.
     """
-    sides = left.selectExpr(key, "1 AS on_left").union(right.selectExpr(key, "0"))
+    sides = left.selectExpr(key, "1 AS on_left").union(right.selectExpr(key, "0")).dropna()
     grids = (
         sides.groupBy(key)
         .agg(F.expr("sum(on_left) AS lefts"), F.expr("sum(1 - on_left) AS rights"))
         .where(f"double(lefts) * rights > {BAND_ROWS**2}")
-        .selectExpr(key, *(f"ceil({n} / {BAND_ROWS}) AS _{n}_bands" for n in ("lefts", "rights")))
+        .selectExpr(key, f"ceil(lefts / {BAND_ROWS}) AS _rows", f"ceil(rights / {BAND_ROWS}) AS _columns")
     )
 
-    def cells(rows: DataFrame, own: str, other: str) -> DataFrame:
-        sized = skew_join(rows, grids, [key], "left").fillna(1, ["_lefts_bands", "_rights_bands"])
-        return sized.select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), f"{own}_bands").alias(own),
-            F.expr(f"explode(sequence(0, {other}_bands - 1)) AS {other}"),
+    def in_cells(side: DataFrame, own: str, crossed: str) -> DataFrame:
+        return skew_join(side, grids, [key], "left").select(
+            "*",
+            F.pmod(F.xxhash64(*side.columns), F.expr(f"coalesce({own}s, 1)")).alias(own),
+            F.expr(f"explode(sequence(0, coalesce({crossed}s, 1) - 1)) AS {crossed}"),
         )
 
-    cell = [key, "_lefts", "_rights"]
+    cell = [key, "_row", "_column"]
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = cells(left, "_lefts", "_rights").repartition(tasks, *cell)
-    return spread.join(cells(right, "_rights", "_lefts"), cell, how).drop("_lefts", "_rights")
+    lefts = in_cells(left, "_row", "_column").repartition(tasks, *cell)
+    rights = in_cells(right, "_column", "_row").drop("_rows", "_columns")
+    joined = lefts.join(rights.withColumn("_matched", F.lit(True)), cell, how)
+    # A key with a grid has matches, so a cell that happens to be empty must not add a null row.
+    return joined.where("_matched OR _rows IS NULL").drop("_rows", "_columns", "_matched", *cell[1:])
 
 
 def not_in(rows: DataFrame, key: str, excluded: DataFrame) -> DataFrame:

@@ -63,16 +63,20 @@ def document_texts(log: DataFrame) -> DataFrame:
     return documents(log, lambda _: F.col("body"))
 
 
+def modules(plan: Json) -> Column:
+    """Every module of a plan as ``struct<depth, node>``. A block's own modules have depth 0."""
+    by_block = plan[BLOCKS.member].records(f"{MODULES.member} array<variant>")[MODULES.member]
+    return tree_nodes(F.flatten(F.array_compact(by_block)), MODULES.nested_in)
+
+
 def slots_by_module(plan: Json, members: str) -> Column:
     """Every module of a plan, at any depth, as ``struct<depth, slots>`` with the slots' members."""
-    top_modules = plan[BLOCKS.member].records(f"{MODULES.member} array<variant>")[MODULES.member]
 
     def with_slots(module: Column) -> Column:
         slots = Json(module["node"])[SLOTS.member].records(members)
         return F.struct(module["depth"].alias("depth"), slots.alias("slots"))
 
-    modules = tree_nodes(F.flatten(F.array_compact(top_modules)), MODULES.nested_in)
-    return F.transform(modules, with_slots)
+    return F.transform(modules(plan), with_slots)
 
 
 def placements(plan: Json) -> Column:
@@ -85,8 +89,8 @@ def placements(plan: Json) -> Column:
             lambda wp_id: F.struct(wp_id.alias("wp_id"), module["depth"].alias("depth")),
         )
 
-    modules = slots_by_module(plan, f"{WORK_PROGRAMS.member} array<struct<id bigint>>")
-    return F.flatten(F.array_compact(F.transform(modules, placed_in)))
+    found = slots_by_module(plan, f"{WORK_PROGRAMS.member} array<struct<id bigint>>")
+    return F.flatten(F.array_compact(F.transform(found, placed_in)))
 
 
 def work_program_ids(plan: Json) -> Column:

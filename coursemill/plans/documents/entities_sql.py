@@ -3,7 +3,8 @@
 from coursemill.plans.sql_snippets import ids, items, joined, joined_member, union, value, values
 
 
-def _id_list(name: str) -> str:
+def id_list(name: str) -> str:
+    """The id list of a member of ``e``, as a named column of text."""
     found = ids(items("e", name))
     complete = f"len({found}) > 0 AND list_count({found}) = len({found})"
     return f"if({complete}, {joined(found)}, NULL) AS {name}_id"
@@ -76,7 +77,7 @@ _TABLES = {
             {values("e", "year INT, education_form, qualification, author BIGINT")},
             {values("e", "ap_isu_id BIGINT, on_check, laboriousness INT, can_edit BOOLEAN")},
             {values("e", "can_validate BOOLEAN, was_send_to_isu BOOLEAN, rating BOOLEAN")},
-            {_id_list("discipline_blocks_in_academic_plan")},
+            {id_list("discipline_blocks_in_academic_plan")},
             {value("e", "academic_plan_in_field_of_study[0].id", "BIGINT")}
                 AS academic_plan_in_field_of_study_id
         FROM plan_copies""",
@@ -89,7 +90,7 @@ _TABLES = {
                 {joined_member("e", "university_partner", "; ")} AS university_partner,
                 unnest(coalesce(nullif({ids(items("e", "field_of_study"))}, []), [NULL]))
                     AS field_of_study_id,
-                {_id_list("editors")},
+                {id_list("editors")},
                 {value("e", "structural_unit.id", "BIGINT")} AS structural_unit_id
             FROM programme_copies)
         WHERE len(list_distinct([UNPACK(COLUMNS(* EXCLUDE crawl_date)::VARCHAR)])) > 0""",
@@ -106,22 +107,22 @@ _TABLES = {
         FROM editor_copies""",
     "blocks": f"""
         SELECT crawl_date, {values("e", "id BIGINT, name, laboriousness INT")},
-            {_id_list("modules_in_discipline_block")}
+            {id_list("modules_in_discipline_block")}
         FROM block_copies""",
     "modules": f"""
         SELECT crawl_date, {values("e", "id BIGINT, name, type, selection_rule")},
             {values("e", "selection_parametr INT, laboriousness INT")},
-            {_id_list("childs")}, {_id_list("change_blocks_of_work_programs_in_modules")}
+            {id_list("childs")}, {id_list("change_blocks_of_work_programs_in_modules")}
         FROM module_copies""",
     "change_blocks_of_work_programs_in_modules": f"""
         SELECT crawl_date, {values("e", "id BIGINT, change_type, discipline_block_module BIGINT")},
             {joined_member("e", "semester_start")} AS semester_start,
-            {_id_list("practice")}, {_id_list("gia")}, {_id_list("work_program")}
+            {id_list("practice")}, {id_list("gia")}, {id_list("work_program")}
         FROM slot_copies""",
     "work_programs": f"""
         SELECT crawl_date, {values("e", "id BIGINT, wp_in_fs_id BIGINT")}, {_APPROVAL_DATE},
             {values("e", "authors, discipline_code, title, qualification, ze_v_sem")},
-            {values("e", "number_of_semesters INT, wp_status")}, {_id_list("zuns_for_wp")}
+            {values("e", "number_of_semesters INT, wp_status")}, {id_list("zuns_for_wp")}
         FROM work_program_copies""",
     "gia": f"""
         SELECT crawl_date,
@@ -135,7 +136,7 @@ _TABLES = {
             {values("e", "language, qualification, kind_of_practice, format_practice, ze_v_sem")}
         FROM internship_copies""",
     "zuns_for_wp": f"""
-        SELECT crawl_date, {values("e", "id BIGINT")}, {_id_list("zun_in_wp")}
+        SELECT crawl_date, {values("e", "id BIGINT")}, {id_list("zun_in_wp")}
         FROM skill_set_copies""",
     "zuns_in_wp": f"SELECT crawl_date, {values('e', 'id BIGINT, knowledge')} FROM skill_copies",
 }
@@ -145,23 +146,24 @@ WITH_ENTITIES = f"WITH RECURSIVE {DOCUMENTS}, {_SURVIVORS}, " + ", ".join(
 )
 
 
-def _latest(table: str) -> str:
+def latest_rows(table: str) -> str:
+    """A query for one table of the latest crawl."""
     return f"{WITH_ENTITIES} SELECT * EXCLUDE crawl_date FROM {table} WHERE {IN_LATEST_CRAWL}"
 
 
-PLANS = _latest("academic_plans")
-PROGRAMMES = _latest("academic_plans_in_field_of_study")
-UNITS = _latest("structural_units")
-FIELDS_OF_STUDY = _latest("fields_of_study")
-EDITORS = _latest("editors")
-BLOCKS = _latest("blocks")
-MODULES = _latest("modules")
-SLOTS = _latest("change_blocks_of_work_programs_in_modules")
-WORK_PROGRAMS = _latest("work_programs")
-FINAL_EXAMS = _latest("gia")
-INTERNSHIPS = _latest("practice")
-SKILL_SETS = _latest("zuns_for_wp")
-SKILLS = _latest("zuns_in_wp")
+PLANS = latest_rows("academic_plans")
+PROGRAMMES = latest_rows("academic_plans_in_field_of_study")
+UNITS = latest_rows("structural_units")
+FIELDS_OF_STUDY = latest_rows("fields_of_study")
+EDITORS = latest_rows("editors")
+BLOCKS = latest_rows("blocks")
+MODULES = latest_rows("modules")
+SLOTS = latest_rows("change_blocks_of_work_programs_in_modules")
+WORK_PROGRAMS = latest_rows("work_programs")
+FINAL_EXAMS = latest_rows("gia")
+INTERNSHIPS = latest_rows("practice")
+SKILL_SETS = latest_rows("zuns_for_wp")
+SKILLS = latest_rows("zuns_in_wp")
 
 TABLE_SUMMARY = WITH_ENTITIES + union(
     f"""SELECT '{name}' AS table_name, count(*) AS row_count, count(DISTINCT id) AS distinct_ids,

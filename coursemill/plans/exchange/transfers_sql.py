@@ -2,7 +2,7 @@
 
 from coursemill.plans.documents.entities_sql import DOCUMENTS, IN_LATEST_CRAWL
 from coursemill.plans.quality.profiles_sql import REGISTER_COLUMNS
-from coursemill.plans.sql_snippets import items, present, value, values
+from coursemill.plans.sql_snippets import ids, items, present, value, values
 
 LOADED_DISCIPLINES = f"""
     SELECT wp_id, {present("discipline_code")} AS discipline_code, {present("wp_title")} AS wp_title,
@@ -28,3 +28,14 @@ IMPORTED_PLANS = f"""
            len({items("e", "discipline_blocks_in_academic_plan")})::INT AS blocks,
            {value("e", "academic_plan_in_field_of_study[0].title")} AS first_title
     FROM plan_copies WHERE {IN_LATEST_CRAWL}"""
+
+EXPORTED_MARKUP = f"""
+    SELECT id, to_json(coalesce(list_filter(found, lambda x, n: x IS NOT NULL
+               AND list_position(found, x) = n), []))::VARCHAR AS outcome_ids
+    FROM (SELECT id, {ids("json_extract(try(json(outcomes)), '$[*]')")} AS found FROM wp_markup)"""
+
+EXPORTED_LINKS = "SELECT * FROM wp_up"
+
+EXPORTED_DOCUMENTS = f"""
+    WITH {DOCUMENTS}
+    SELECT plan_id, {values("e", "on_check")} FROM plan_copies WHERE {IN_LATEST_CRAWL}"""

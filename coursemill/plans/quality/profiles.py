@@ -18,6 +18,7 @@ CURATED_TABLES = (
     "online_courses",
     "org_units",
 )
+ENTITY_KEYS = {"study_plans": "id", "disciplines": "wp_id", "online_courses": "id", "org_units": "id"}
 # Columns of the register exports that describe the load and not the work program.
 LOAD_COLUMNS = ("row_id", "snapshot_date")
 
@@ -60,3 +61,9 @@ def dq_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that make register records change over time, and by how much."""
     exports = null_sentinels(read_table(spark, data_dir, "wp_snapshots")).drop(*LOAD_COLUMNS)
     return profiling.stability({"wp_snapshots": exports}, "id").drop("table_name")
+
+
+def duplicates_per_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each curated entity table equal another in everything but their id."""
+    tables = {name: read_table(spark, data_dir, name).drop(key) for name, key in ENTITY_KEYS.items()}
+    return profiling.completeness_and_uniqueness(tables).select("table_name", "duplicate_rows")

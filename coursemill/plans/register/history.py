@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill.operators.dedupe import flag_last
 from coursemill.operators.history import History, unmerged_dates
 from coursemill.operators.timeline import Timeline
 from coursemill.runtime import output_folder
 from coursemill.sources.store import Table
-from coursemill.sources.tables import distinct_dates, read_table
+from coursemill.sources.tables import distinct_dates, latest_date, read_table
 
 # ``lang`` is not tracked: early exports lack it, and its arrival is no change to a record.
 TRACKED = (
@@ -26,13 +27,13 @@ HISTORY_SCHEMA = f"{RECORD_SCHEMA}, lang string, effective_date date, version in
 REGISTER_HISTORY = History(carried=("lang",), arrival="row_id")
 
 
-def dated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All exports, with their date as ``effective_date``."""
+def _dated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = read_table(spark, data_dir, "wp_snapshots")
     return exports.withColumnRenamed("snapshot_date", "effective_date")
 
 
-def _timeline(spark: SparkSession, data_dir: str) -> Timeline:
+def register_timeline(spark: SparkSession, data_dir: str) -> Timeline:
+    """The exports as a timeline of work programs."""
     return Timeline(read_table(spark, data_dir, "wp_snapshots"), "id", "snapshot_date", "row_id")
 
 
@@ -43,7 +44,7 @@ def scd_merge(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     together, so catching up after a pause rewrites the history once, not once per export.
     """
     table = Table(spark, output_folder(spark, "register-history", folder), HISTORY_SCHEMA)
-    exports = dated_exports(spark, data_dir)
+    exports = _dated_exports(spark, data_dir)
     pending = unmerged_dates(table, distinct_dates(exports, "effective_date"))
     batches = [pending] if table.commits() else [pending[:1], pending[1:]]
     for days in filter(None, batches):
@@ -57,17 +58,17 @@ def scd_validity_intervals(
 ) -> DataFrame:
     """Write a history with from and to dates, in which reverts and deletions are visible."""
     table = Table(spark, output_folder(spark, "register-intervals", folder))
-    return table.replace(_timeline(spark, data_dir).validity_intervals(TRACKED)).read()
+    return table.replace(register_timeline(spark, data_dir).validity_intervals(TRACKED)).read()
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed between consecutive exports, with the columns that each update touched."""
-    return _timeline(spark, data_dir).changes(TRACKED)
+    return register_timeline(spark, data_dir).changes(TRACKED)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often work programs move from one status to another, and how long they wait first."""
-    moves = _timeline(spark, data_dir).transitions("wp_status")
+    moves = register_timeline(spark, data_dir).transitions("wp_status")
     return moves.groupBy(
         F.col("from_value").alias("from_status"), F.col("to_value").alias("to_status")
     ).agg(
@@ -82,5 +83,32 @@ def tools_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading of an assessment tool with the state that its work program had at the time."""
     readings = read_table(spark, data_dir, "tool_records").select("record_id", "wp_id", "fetched_at")
     state = ["wp_status", "unit_id"]
-    matched = _timeline(spark, data_dir).as_of(readings.distinct(), "wp_id", "fetched_at", state)
+    matched = register_timeline(spark, data_dir).as_of(readings.distinct(), "wp_id", "fetched_at", state)
     return matched.select("record_id", "wp_id", "snapshot_date", "registered", *state)
+
+
+def restarted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new history that begins with the latest export and knows nothing before it."""
+    exports = _dated_exports(spark, data_dir)
+    latest = latest_date(exports, "effective_date")
+    return REGISTER_HISTORY.start(exports.where(F.col("effective_date") == latest), latest)
+
+
+def dated_disciplines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each discipline with the date of its first export; the latest date if it never had one."""
+    exports = _dated_exports(spark, data_dir).withColumnRenamed("id", "wp_id")
+    first_seen = exports.groupBy("wp_id").agg(F.min("effective_date").alias("effective_date"))
+    disciplines = read_table(spark, data_dir, "disciplines").select("wp_id").distinct()
+    partly_dated = disciplines.join(first_seen, "wp_id", "left")
+    return REGISTER_HISTORY.stamp(partly_dated, latest_date(exports, "effective_date"))
+
+
+def current_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every export row with an id. ``status`` marks an id's last row, unless it was deleted."""
+    exports = _dated_exports(spark, data_dir)
+    rows = exports.where("id IS NOT NULL").selectExpr(
+        "row_id", "id", "effective_date", "struct(effective_date, row_id) AS arrival"
+    )
+    in_latest = F.col("effective_date") == latest_date(exports, "effective_date")
+    flagged = flag_last(rows, ["id"], "arrival", "status").drop("arrival")
+    return flagged.withColumn("status", F.col("status") & in_latest)

@@ -12,7 +12,7 @@ VERSION_HISTORY = f"""
           QUALIFY row_number() OVER (PARTITION BY id, {TRACKED} ORDER BY snapshot_date, row_id) = 1
     ) v"""
 
-_WITH_SIGHTINGS = f"""
+WITH_SIGHTINGS = f"""
     WITH calendar AS (
         SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS n
         FROM wp_snapshots GROUP BY snapshot_date),
@@ -21,7 +21,7 @@ _WITH_SIGHTINGS = f"""
         WHERE id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY id, snapshot_date ORDER BY row_id DESC) = 1)"""
 
-VALIDITY_INTERVALS = f"""{_WITH_SIGHTINGS},
+VALIDITY_INTERVALS = f"""{WITH_SIGHTINGS},
     runs AS (
         SELECT id, {TRACKED}, min(snapshot_date) AS valid_from, max(n) + 1 AS n
         FROM (SELECT *, n - row_number() OVER (PARTITION BY id, {TRACKED} ORDER BY n) AS island
@@ -36,7 +36,7 @@ VALIDITY_INTERVALS = f"""{_WITH_SIGHTINGS},
 _DIFFERING = ", ".join(
     f"if(new.{name} IS DISTINCT FROM old.{name}, '{name}', NULL)" for name in TRACKED.split(", ")
 )
-CHANGE_FEED = f"""{_WITH_SIGHTINGS},
+CHANGE_FEED = f"""{WITH_SIGHTINGS},
     compared AS (
         SELECT coalesce(new.n, old.n + 1) AS n, coalesce(new.id, old.id) AS id,
                concat_ws(',', {_DIFFERING}) AS differing,
@@ -49,7 +49,7 @@ CHANGE_FEED = f"""{_WITH_SIGHTINGS},
            if(change_kind = 'updated', differing, NULL) AS changed_columns
     FROM compared JOIN calendar USING (n) WHERE n > 1 AND change_kind IS NOT NULL"""
 
-STATUS_TRANSITIONS = f"""{_WITH_SIGHTINGS},
+STATUS_TRANSITIONS = f"""{WITH_SIGHTINGS},
     spells AS (
         FROM sightings WINDOW w AS (PARTITION BY id ORDER BY n)
         QUALIFY row_number() OVER w = 1 OR wp_status IS DISTINCT FROM lag(wp_status) OVER w),
@@ -61,8 +61,27 @@ STATUS_TRANSITIONS = f"""{_WITH_SIGHTINGS},
            avg(wait) AS avg_days, max(wait)::INT AS max_days
     FROM moves WHERE wait IS NOT NULL GROUP BY ALL"""
 
-READINGS_WITH_STATE = f"""{_WITH_SIGHTINGS}
+READINGS_WITH_STATE = f"""{WITH_SIGHTINGS}
     SELECT record_id, wp_id, c.snapshot_date, s.id IS NOT NULL AS registered, wp_status, unit_id
     FROM (SELECT DISTINCT record_id, wp_id, fetched_at::DATE AS day FROM tool_records)
     ASOF LEFT JOIN calendar c ON day >= c.snapshot_date
     LEFT JOIN sightings s ON s.n = c.n AND s.id = wp_id"""
+
+_LATEST = "(SELECT max(snapshot_date) FROM wp_snapshots)"
+
+RESTARTED_HISTORY = f"""
+    SELECT id, {TRACKED}, lang, snapshot_date AS effective_date,
+           row_number() OVER (PARTITION BY id ORDER BY row_id)::INT AS version,
+           version = count(*) OVER (PARTITION BY id) AS status
+    FROM (FROM wp_snapshots WHERE id IS NOT NULL AND snapshot_date = {_LATEST}
+          QUALIFY row_number() OVER (PARTITION BY id, {TRACKED} ORDER BY row_id) = 1)"""
+
+DATED_DISCIPLINES = f"""
+    SELECT wp_id, coalesce(min(snapshot_date), {_LATEST}) AS effective_date
+    FROM disciplines LEFT JOIN wp_snapshots ON id = wp_id GROUP BY wp_id"""
+
+CURRENT_SIGHTINGS = f"""
+    SELECT row_id, id, snapshot_date AS effective_date,
+           snapshot_date = {_LATEST}
+           AND row_id = max(row_id) OVER (PARTITION BY id, snapshot_date) AS status
+    FROM wp_snapshots WHERE id IS NOT NULL"""

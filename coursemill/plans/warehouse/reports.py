@@ -4,13 +4,10 @@ No key of these tables is enforced, and a repeated row counts each time. Where r
 multiplied to be counted, each table is counted first and the counts are multiplied instead.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions import codes
-from coursemill.functions.values import decode
 from coursemill.operators.joins import fan_out_join, repeat_rows, skew_join
 from coursemill.plans.curriculum.assessment import current_tools
 from coursemill.plans.warehouse.catalog import Warehouse
@@ -18,9 +15,6 @@ from coursemill.plans.warehouse.work_lists import unmarked_codes
 from coursemill.sources.tables import read_table
 
 REPORTED_INTAKE = 2022
-WORK_PROGRAM_LINK = "portal.example/work-program/"
-# By level, the last intake that has graduated. Specialists of every intake are reported.
-LAST_GRADUATED_INTAKE = {codes.BACHELOR: 2018, codes.MASTER: 2020}
 DISCIPLINE_LINE = (
     "wp_id",
     "discipline_code",
@@ -104,7 +98,7 @@ def mart_office_report(
     spark: SparkSession,
     data_dir: str,
     intake: int = REPORTED_INTAKE,
-    link_prefix: str = WORK_PROGRAM_LINK,
+    link_prefix: str = codes.WORK_PROGRAM_LINK,
 ) -> DataFrame:
     """The study office's report for one intake: each plan's disciplines and how ready they are.
 
@@ -132,7 +126,7 @@ def mart_office_report(
         *DISCIPLINE_LINE[1:],
         *marks,
         F.expr(editors).alias("number_od_editors"),
-        F.concat(F.lit(link_prefix), F.col("wp_id").cast("string")).alias("link"),
+        codes.work_program_link(F.col("wp_id"), link_prefix).alias("link"),
     )
 
 
@@ -157,20 +151,16 @@ def mart_online_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_evaluation_tools(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str | None = None,
-    last_graduated: Mapping[int, int] = LAST_GRADUATED_INTAKE,
+    spark: SparkSession, data_dir: str, folder: str | None = None, years_later: int = 0
 ) -> DataFrame:
     """The assessment tools of each plan and discipline, for the cohorts that are still studying.
 
     A line appears once per editor row and markup row of its discipline. Those repeats are made
     last, after every shuffle.
     """
-    studying = F.col("selection_year") > decode(F.col("level_id"), last_graduated)
     plans = (
         _labelled_plans(spark, data_dir)
-        .where(studying | (F.col("level_id") == codes.SPECIALIST))
+        .where(codes.is_still_studying(years_later))
         .selectExpr(
             "up_id", "edu_program_name", "level_name", "selection_year", "unit_title AS up_unit"
         )

@@ -7,15 +7,15 @@ success. A request without an answer stays in the result, with a reject reason.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.loose_json import Json, parse
 from coursemill.operators.dedupe import first_per_key
 from coursemill.operators.joins import skew_join
-from coursemill.operators.rejects import REASON, reject
+from coursemill.operators.rejects import REASON, accepted, reject
 from coursemill.runtime import materialize
-from coursemill.sources.transport import PAGED_ENDPOINTS, Transport
+from coursemill.sources.transport import PAGED_ENDPOINTS, RecordedTransport, Transport
 
 TIMEOUT, HTTP_ERROR, INVALID_JSON = "timeout", "HTTP error", "invalid JSON"
 NO_RESPONSE = "no response"
@@ -65,3 +65,9 @@ def fetch_each(transport: Transport, endpoint: str, work_list: DataFrame, schema
     attempts = transport.lookup(endpoint, work_list.select(*request).distinct())
     answered = skew_join(work_list, best_answers(attempts, request, schema), request, "left")
     return reject(answered, F.isnull("fetch_id"), NO_RESPONSE)
+
+
+def recorded_answers(spark: SparkSession, data_dir: str, endpoint: str, members: str) -> DataFrame:
+    """The given members of the last recorded answer to each key of an endpoint, from any crawl."""
+    attempts = RecordedTransport(spark, data_dir).listing(endpoint)
+    return accepted(best_answers(attempts, ["request_key"], members)).select("answer.*")

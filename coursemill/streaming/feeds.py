@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 def table_stream(
@@ -61,6 +63,6 @@ def catch_up(stream: DataFrame, handle: Callable[[DataFrame, int], object], fold
     the load name of its writes.
     """
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    with _STARTING, _state_on_disk(stream.sparkSession):
         query = writer.start(checkpointLocation=f"{folder}/checkpoint")
     query.awaitTermination()

@@ -23,6 +23,9 @@ class RunningTable:
 
     def merge(self, partials: DataFrame, batch_id: int) -> None:
         """Take in one batch, exactly once even if it is delivered again."""
+        if self.table.holds(batch_id):
+            # The rows are stored already, but the stream's state advances only if they are read.
+            partials.write.save(format="noop", mode="append")
         self.table.append(partials, load=batch_id)
         if len(self.table.live_commits()) > self.compact_after:
             self.table.reload(self.read())

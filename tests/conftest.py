@@ -6,8 +6,8 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from coursemill.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_data import OddTables
+from tests.support import write_tables
 
 settings.register_profile(
     "spark",
@@ -45,6 +45,16 @@ def medium_data():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def folder(tmp_path):
     """A free path for a job's output."""

@@ -93,7 +93,7 @@ def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tup
     """Check that two results hold the same rows equally often, in any order."""
     found, wanted = bag(actual), bag(expected)
     unexpected, missing = list((found - wanted).items()), list((wanted - found).items())
-    assert {"unexpected": unexpected[:5], "missing": missing[:5]} == {"unexpected": [], "missing": []}
+    assert found == wanted, f"unexpected: {unexpected[:5]}\nmissing: {missing[:5]}"
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -101,13 +101,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """Check a job's columns and rows against its statement in SQL."""
     expected = run_sql(sql, data_dir)
-    assert actual.columns == expected.column_names
+    assert actual.columns == expected.column_names, f"unexpected columns: {actual.columns}"
     assert_rows(actual, expected)
 
 
