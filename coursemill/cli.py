@@ -16,6 +16,7 @@ import coursemill
 from coursemill.session import build_session
 
 JOB_PACKAGES = ("coursemill.plans.", "coursemill.streaming.")
+NOT_OPTIONS = ("spark", "data_dir", "transport")
 
 
 def find_jobs() -> dict[str, Callable]:
@@ -33,8 +34,11 @@ def _is_job(function: object, module: str) -> bool:
         return False
     signature = inspect.signature(function)
     required = [name for name, p in signature.parameters.items() if p.default is p.empty]
-    is_public = not function.__name__.startswith("_")
-    return is_public and required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    return (
+        not function.__name__.startswith("_")
+        and required == ["spark", "data_dir"]
+        and signature.return_annotation is DataFrame
+    )
 
 
 def _converter(parameter: inspect.Parameter) -> Callable[[str], object]:
@@ -53,13 +57,14 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument(
-                "--" + parameter.name.replace("_", "-"),
-                type=_converter(parameter),
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.name not in NOT_OPTIONS:
+                command.add_argument(
+                    "--" + parameter.name.replace("_", "-"),
+                    type=_converter(parameter),
+                    default=parameter.default,
+                    help="default: %(default)s",
+                )
     return parser
 
 

@@ -2,38 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.operators.joins import skew_join
+from coursemill.operators.joins import null_safe_join
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str | Column]
-) -> DataFrame:
-    """The first row of each key, whole. Null keys form one group.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The first row of each key, whole, by a SQL ``order`` such as ``"fetch_id DESC"``.
 
-    Spark plans this as a group limit on both sides of the shuffle, so each map task sends at
-    most one row per key, however hot the key is.
+    Null keys form one group. Spark plans this as a group limit on both sides of the shuffle, so
+    each map task sends at most one row per key, however hot the key is.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str | Column], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest in the ``order`` columns."""
-    return first_per_key(rows, keys, [F.desc(name) for name in order])
-
-
 def most_frequent(value: str, count: str) -> Column:
     """Aggregate over counted values: the commonest non-null one, ties going to the smallest."""
-    candidate = F.struct(F.negative(count).alias("rarity"), F.col(value).alias("value"))
-    return F.min(F.when(F.isnotnull(value), candidate))["value"]
+    return F.expr(f"min_by({value}, struct(-{count}, {value})) FILTER (WHERE {value} IS NOT NULL)")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that more than one row holds, with their number of ``copies``."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS copies")).where("copies > 1")
 
 
 def conflicting_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,14 +38,13 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
 
     A window would put a whole group into one task. An aggregate joined back does not.
     """
-    keyed = rows.withColumn("_group", F.struct(*keys))
-    return skew_join(keyed, keyed.groupBy("_group").agg(*totals), ["_group"]).drop("_group")
+    return null_safe_join(rows, rows.groupBy(*keys).agg(*totals), keys)
 
 
 def flag_last(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
-    """Add a flag that is true for each key's row with the greatest ``order``."""
+    """Add a flag that is true for each key's row with the greatest value in column ``order``."""
     ranked = with_group_totals(rows, keys, F.max(order).alias("_last"))
-    return ranked.withColumn(name, F.col(order).eqNullSafe(F.col("_last"))).drop("_last")
+    return ranked.withColumn(name, F.expr(f"{order} <=> _last")).drop("_last")
 
 
 def duplicate_rows(rows: DataFrame, compared: Sequence[str], row_id: str) -> DataFrame:
@@ -61,5 +52,7 @@ def duplicate_rows(rows: DataFrame, compared: Sequence[str], row_id: str) -> Dat
 
     Adds ``group_size`` and ``first_<row_id>``, the smallest row id, which names the group.
     """
-    totals = F.count("*").alias("group_size"), F.min(row_id).alias(f"first_{row_id}")
-    return with_group_totals(rows, compared, *totals).where("group_size > 1")
+    groups = rows.groupBy(*compared).agg(
+        F.count("*").alias("group_size"), F.min(row_id).alias(f"first_{row_id}")
+    )
+    return null_safe_join(rows, groups.where("group_size > 1"), compared)

@@ -82,7 +82,8 @@ def earliest_stages(tasks: DataFrame) -> DataFrame:
     tasks = materialize(tasks)
     given = tasks.selectExpr("id", "explode(gives) AS item")
     needs = tasks.selectExpr("id", "explode(needs) AS item")
-    obtainable = materialize(skew_join(needs, given.select("item").distinct(), ["item"], "left_semi"))
+    items = given.select("item").distinct()
+    obtainable = materialize(skew_join(needs, items, ["item"], "left_semi"))
     waiting, waited = obtainable, []
     ready = tasks.select("id").join(waiting, "id", "left_anti")
     while True:

@@ -7,16 +7,18 @@ A history holds one row, or version, per key and distinct combination of tracked
 * its status is true only for the last version of a key that the latest snapshot holds.
 
 So a key that vanishes is retired, and is current again under its old date if it returns unchanged.
-Values compare with their types, and nulls are equal.
+Values compare with their types, and nulls are equal. Snapshots are dated by day or, for several a
+day, by a UTC ``datetime``.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursemill.functions.values import quoted
 from coursemill.operators.dedupe import flag_last
 from coursemill.operators.joins import union_all
 from coursemill.operators.numbering import number_within
@@ -26,6 +28,10 @@ from coursemill.sources.store import Table
 ROWS_PER_BLOCK = 100_000
 
 
+def _literal(as_of: date) -> str:
+    return f"{'TIMESTAMP_NTZ' if isinstance(as_of, datetime) else 'DATE'} '{as_of}'"
+
+
 @dataclass(frozen=True)
 class History:
     """The rules of one history.
@@ -53,8 +59,8 @@ class History:
 
     def stamp(self, rows: DataFrame, as_of: date) -> DataFrame:
         """Date the rows that have no date yet."""
-        dated = [self.date_column] if self.date_column in rows.columns else []
-        return rows.withColumn(self.date_column, F.coalesce(*dated, F.lit(as_of)))
+        known = self.date_column if self.date_column in rows.columns else "NULL"
+        return rows.withColumn(self.date_column, F.expr(f"coalesce({known}, {_literal(as_of)})"))
 
     def start(self, snapshots: DataFrame, as_of: date) -> DataFrame:
         """A new history. See :meth:`merge`."""
@@ -67,73 +73,62 @@ class History:
         the date column. The result is that of merging them in turn, at the cost of one merge.
         Columns that the history does not have yet are carried.
         """
-        arriving = self.stamp(snapshots.where(F.isnotnull(self.key)), as_of).withColumns(
-            {
-                self.version_column: F.lit(None).cast("int"),
-                "_live": F.col(self.date_column) == F.lit(as_of),
-            }
+        day, version, status = self.date_column, self.version_column, self.status_column
+        arriving = self.stamp(snapshots.where(f"{self.key} IS NOT NULL"), as_of).selectExpr(
+            "*", f"int(NULL) AS {version}", f"{day} = {_literal(as_of)} AS _live"
         )
         rows = arriving if history is None else union_all([history, arriving])
-        own = [self.date_column, self.version_column, self.status_column]
-        values = [c for c in rows.columns if c not in (self.key, self.arrival, "_live", *own)]
-        known = values if history is None else history.columns
-        tracked = [name for name in values if name in known and name not in self.carried]
-        versions = self._distinct_versions(rows, tracked, [c for c in values if c not in tracked])
-        return self._numbered(versions, tracked).select(self.key, *values, *own)
+        if self.one_row_per_key:
+            # No key can be hot, so one shuffle may serve both the grouping and the numbering.
+            rows = rows.repartition(self.key)
+
+        bookkeeping = (self.key, self.arrival, day, version, status, "_live")
+        values = [name for name in rows.columns if name not in bookkeeping]
+        compared = set(values if history is None else history.columns) - set(self.carried)
+        tracked = [quoted(name) for name in values if name in compared]
+        carried = [quoted(name) for name in values if name not in compared]
+        return self._numbered(self._distinct_versions(rows, tracked, carried), tracked).selectExpr(
+            self.key,
+            *map(quoted, values),
+            day,
+            f"int(_position) AS {version}",
+            f"_marked AND _position = _group_size AS {status}",
+        )
 
     def merge_into(self, table: Table, snapshots: DataFrame, as_of: date) -> Table:
         """Merge into a stored history, setting aside the rows without a key.
 
         A date that is already merged changes nothing. An earlier one is refused.
         """
-        merged_dates = table.loads()
-        if str(as_of) in merged_dates:
-            return table
-        if merged_dates and str(as_of) < merged_dates[-1]:
-            raise ValueError(f"{table.path} is at {merged_dates[-1]} and cannot take {as_of}.")
+        table.require_in_order(as_of)
         snapshots = reject_missing(snapshots, self.key)
-        merged = self.merge(table.read() if merged_dates else None, accepted(snapshots), as_of)
+        merged = self.merge(table.read() if table.commits() else None, accepted(snapshots), as_of)
         return table.replace(with_rejects_of(merged, snapshots), as_of)
 
     def _distinct_versions(
         self, rows: DataFrame, tracked: list[str], carried: list[str]
     ) -> DataFrame:
+        """One row per version. A stored one keeps its number, and a new one has none yet."""
+        day, version = self.date_column, self.version_column
         identity = [self.key, *tracked]
         if self.record_reverts:
-            rows = flag_last(rows, [self.key], self.version_column, "_is_last")
-            identity.append(F.when(~F.col("_is_last"), F.col(self.version_column)).alias("_closed"))
-        figures = [F.min(name).alias(name) for name in (self.date_column, self.version_column)]
-        figures.append(F.expr("bool_or(_live IS TRUE) AS _live"))
+            rows = flag_last(rows, [self.key], version, "_is_last")
+            identity.append(F.expr(f"if(_is_last, NULL, {version}) AS _closed"))
+        figures = [f"min({day}) AS {day}", f"min({version}) AS {version}", "max(_live) AS _live"]
         from_first_row = [self.arrival, *carried] if self.arrival else carried
-        if from_first_row:
-            is_new = F.isnull(self.version_column)
-            first_row = F.min(F.struct(is_new, self.date_column, *from_first_row))
-            figures += [first_row[name].alias(name) for name in from_first_row]
-        return rows.groupBy(*identity).agg(*figures)
+        first_row = f"min(struct({version} IS NULL, {day}, {', '.join(from_first_row)}))"
+        figures += [f"{first_row}.{name} AS {name}" for name in from_first_row]
+        return rows.groupBy(*identity).agg(*map(F.expr, figures))
 
     def _numbered(self, versions: DataFrame, tracked: list[str]) -> DataFrame:
-        within_date = [self.arrival] if self.arrival else tracked
-        order = [F.asc_nulls_last(c) for c in (self.version_column, self.date_column, *within_date)]
-        block = None if self.one_row_per_key or not within_date else self._block(within_date[0])
-        return number_within(versions, self.key, order, block, flags=["_live"]).withColumns(
-            {
-                self.version_column: F.expr("int(_position)"),
-                self.status_column: F.expr("_live AND _position = _group_size"),
-            }
-        )
-
-    def _block(self, leading: str) -> Column:
-        """Stored versions split by their number; new ones by date and first ordering column."""
-        is_new = F.isnull(self.version_column)
-        coarse = F.expr(f"`{leading}` div {ROWS_PER_BLOCK}") if self.arrival else F.col(leading)
-        return F.struct(
-            is_new,
-            F.expr(f"`{self.version_column}` div {ROWS_PER_BLOCK}"),
-            F.when(is_new, F.struct(self.date_column, coarse.isNull(), coarse)),
-        )
-
-
-def unmerged_dates(table: Table, dates: Sequence[date]) -> list[date]:
-    """The dates after the last one that a stored history holds."""
-    merged_until = max(table.loads(), default="")
-    return [day for day in dates if str(day) > merged_until]
+        """Stored versions come first. Blocks split them by number, and new ones by their order."""
+        day, version = self.date_column, self.version_column
+        within_date = [] if self.one_row_per_key else [self.arrival] if self.arrival else tracked
+        order = ", ".join(f"{name} NULLS LAST" for name in (version, day, *within_date))
+        block = None
+        if within_date:
+            lead = f"{self.arrival} div {ROWS_PER_BLOCK}" if self.arrival else within_date[0]
+            block = f"""
+                {version} IS NULL, {version} div {ROWS_PER_BLOCK},
+                nvl2({version}, NULL, struct({day}, {lead} IS NULL, {lead}))"""
+        return number_within(versions, self.key, order, block, mark="_live IS TRUE")

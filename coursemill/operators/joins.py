@@ -12,7 +12,7 @@ REPEAT_CHUNK = 10_000
 
 def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, with keys that the planner no longer knows to be partitioned."""
-    return rows.withColumns({key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys})
+    return rows.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
 
 
 def skew_join(
@@ -51,7 +51,9 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner"
         sides.groupBy(key)
         .agg(F.expr("sum(on_left) AS lefts"), F.expr("sum(1 - on_left) AS rights"))
         .where(f"double(lefts) * rights > {BAND_ROWS**2}")
-        .selectExpr(key, f"ceil(lefts / {BAND_ROWS}) AS _rows", f"ceil(rights / {BAND_ROWS}) AS _columns")
+        .selectExpr(
+            key, f"ceil(lefts / {BAND_ROWS}) AS _rows", f"ceil(rights / {BAND_ROWS}) AS _columns"
+        )
     )
 
     def in_cells(side: DataFrame, own: str, crossed: str) -> DataFrame:
@@ -67,7 +69,8 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner"
     rights = in_cells(right, "_column", "_row").drop("_rows", "_columns")
     joined = lefts.join(rights.withColumn("_matched", F.lit(True)), cell, how)
     # A key with a grid has matches, so a cell that happens to be empty must not add a null row.
-    return joined.where("_matched OR _rows IS NULL").drop("_rows", "_columns", "_matched", *cell[1:])
+    kept = joined.where("_matched OR _rows IS NULL")
+    return kept.drop("_row", "_rows", "_column", "_columns", "_matched")
 
 
 def not_in(rows: DataFrame, key: str, excluded: DataFrame) -> DataFrame:

@@ -4,12 +4,17 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from coursemill.functions.loose_json import json_text
 from coursemill.functions.values import column, id_list, quoted
 
 
+def is_nested(data_type: DataType) -> bool:
+    """Whether values of a type hold other values."""
+    return isinstance(data_type, ArrayType | MapType | StructType)
+
+
 def _is_list(rows: DataFrame, name: str) -> bool:
     return isinstance(rows.schema[name].dataType, ArrayType)
 

@@ -12,46 +12,60 @@ from coursemill.runtime import materialize
 
 
 def number_within(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str | Column],
-    block: Column | None = None,
-    flags: Sequence[str] = (),
+    rows: DataFrame, key: str, order: str, block: str | None = None, mark: str = "false"
 ) -> DataFrame:
-    """Add ``_position`` (from 1, by ``order``) and ``_group_size`` within each non-null key.
+    """Number the rows of each non-null key. ``order``, ``block`` and ``mark`` are SQL.
+
+    Adds ``_position``, from 1, the key's ``_group_size``, and ``_marked``: whether any row of the
+    key meets the condition ``mark``.
 
     ``block`` is a coarser value that sorts as ``order`` does. Each block is then numbered on its
     own and shifted by the sizes of the blocks before it, which spreads a hot key over many
-    tasks. Leave it out only where the rows per key are bounded. Each boolean column in ``flags``
-    comes back true for all rows of a key if it was true for any.
+    tasks. Leave it out only where the rows per key are bounded.
     """
-    whole_key = Window.partitionBy(key)
-
-    def place(parts: DataFrame, size: Column, by: Sequence[str | Column]) -> DataFrame:
-        so_far = whole_key.orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return parts.withColumns(
-            {
-                "_position": F.sum(size).over(so_far),
-                "_group_size": F.sum(size).over(whole_key),
-                **{flag: F.max(flag).over(whole_key) for flag in flags},
-            }
-        )
-
     if block is None:
-        return place(rows, F.lit(1), order)
+        return rows.selectExpr(
+            "*",
+            f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS _position",
+            f"count(*) OVER (PARTITION BY {key}) AS _group_size",
+            f"bool_or({mark}) OVER (PARTITION BY {key}) AS _marked",
+        )
 
-    blocked = rows.withColumn("_block", F.struct(block.alias("value")))
+    blocked = rows.selectExpr("*", f"struct({block}) AS _block", f"{mark} AS _own_mark")
     sizes = blocked.groupBy(key, "_block").agg(
-        F.count("*").alias("_size"), *(F.max(flag).alias(flag) for flag in flags)
+        F.expr("count(*) AS size"), F.expr("bool_or(_own_mark) AS marked")
+    )
+    offsets = sizes.selectExpr(
+        key,
+        "_block",
+        f"sum(size) OVER (PARTITION BY {key} ORDER BY _block) - size AS _before",
+        f"sum(size) OVER (PARTITION BY {key}) AS _group_size",
+        f"bool_or(marked) OVER (PARTITION BY {key}) AS _any_mark",
     )
-    rank = F.row_number().over(Window.partitionBy(key, "_block").orderBy(*order))
+    rank = F.expr(f"row_number() OVER (PARTITION BY {key}, _block ORDER BY {order})")
+    # Both branches read the mark, so that they can share a shuffle that produced it.
     return (
-        blocked.drop(*flags)
-        .withColumn("_rank", rank)
-        .join(place(sizes, F.col("_size"), ["_block"]), [key, "_block"])
-        .withColumn("_position", F.expr("_position - _size + _rank"))
-        .drop("_block", "_size", "_rank")
+        blocked.withColumn("_rank", rank)
+        .join(offsets, [key, "_block"])
+        .selectExpr("*", "_before + _rank AS _position", "_own_mark OR _any_mark AS _marked")
+        .drop("_block", "_own_mark", "_any_mark", "_before", "_rank")
+    )
+
+
+def sum_before(
+    rows: DataFrame, key: str, block: str, order: str, weight: str, name: str
+) -> DataFrame:
+    """Add the sum of the SQL ``weight`` over each key's earlier rows, by ``block`` then ``order``.
+
+    Each block is summed on its own and shifted by the totals of the blocks before it.
+    """
+    totals = rows.groupBy(key, block).agg(F.expr(f"sum({weight}) AS total"))
+    offsets = totals.selectExpr(
+        key, block, f"sum(total) OVER (PARTITION BY {key} ORDER BY {block}) - total AS _offset"
     )
+    in_block = f"sum({weight}) OVER (PARTITION BY {key}, {block} ORDER BY {order}) - ({weight})"
+    summed = rows.withColumn(name, F.expr(in_block)).join(offsets, [key, block])
+    return summed.withColumn(name, F.expr(f"_offset + {name}")).drop("_offset")
 
 
 def running_total(

@@ -25,11 +25,16 @@ def reject_missing(rows: DataFrame, key: str = "id") -> DataFrame:
 
 def accepted(rows: DataFrame) -> DataFrame:
     """The unmarked rows, without the reason column."""
-    return rows.where(F.isnull(REASON)).drop(REASON) if REASON in rows.columns else rows
+    return rows.where(f"{REASON} IS NULL").drop(REASON) if REASON in rows.columns else rows
+
+
+def rejected(rows: DataFrame) -> DataFrame:
+    """The marked rows."""
+    return rows.where(f"{REASON} IS NOT NULL")
 
 
 def with_rejects_of(result: DataFrame, source: DataFrame) -> DataFrame:
     """``result``, which was made from the accepted rows of ``source``, plus the rejected ones."""
     if REASON not in source.columns:
         return result
-    return result.unionByName(source.where(F.isnotnull(REASON)), allowMissingColumns=True)
+    return result.unionByName(rejected(source), allowMissingColumns=True)

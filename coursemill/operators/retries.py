@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.operators.joins import skew_join
@@ -11,47 +11,61 @@ from coursemill.operators.joins import skew_join
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
+SLOT_WIDTHS = (HOUR, MINUTE, SECOND, SECOND // 100, SECOND // 10_000)
+# A slot with more successes than this is searched through narrower slots.
+CROWDED = 200
 
 
-def _slot(moment: str, width: int) -> Column:
-    return F.expr(f"({moment}) - pmod({moment}, {width})")
+def _slot(moment: str, width: int) -> str:
+    return f"{moment} - pmod({moment}, {width})"
 
 
 def first_repairs(failures: DataFrame, successes: DataFrame, request: Sequence[str]) -> DataFrame:
     """For each failure that has one, its earliest success within an hour with a higher id.
 
-    Both inputs have the ``request`` columns, a unique ``fetch_id`` and ``micros``, the time. The
-    result has the failure's ``fetch_id``, ``repaired_by`` and ``wait_seconds``.
+    Both inputs have the ``request`` columns, ``fetch_id`` and ``micros``, the time. The result has
+    the failure's ``fetch_id``, ``repaired_by`` and ``wait_seconds``.
 
-    Ids need not follow time, so this is no plain as-of join, and a range join would pair each
-    failure of a busy request with all its successes of the hour. Instead each failure narrows its
-    search from hours to minutes to seconds, by the highest id in each slot. It keeps two slots at
-    most: its own, whose successes may all be too early, and the first later one that qualifies.
+    Ids need not follow time, so this is no plain as-of join. A failure is joined to the successes
+    in two slots of time: its own hour and the next. While any slot is crowded, the search is first
+    narrowed to shorter slots, so a busy request is never paired with itself wholesale.
     """
-    failure = [*request, "fetch_id", "micros"]
-    hours = F.array(_slot("micros", HOUR), _slot(f"micros + {HOUR}", HOUR))
-    search = failures.select(*failure, F.explode(hours).alias("slot"))
-    for wide, narrow in pairwise((HOUR, MINUTE, SECOND)):
-        slots = successes.groupBy(
-            *request, _slot("micros", wide).alias("slot"), _slot("micros", narrow).alias("part")
-        ).agg(F.max("fetch_id").alias("highest_id"))
-        search = (
-            skew_join(search, slots, [*request, "slot"])
-            .where(f"highest_id > fetch_id AND part > micros - {narrow} AND part <= micros + {HOUR}")
-            .groupBy(*failure, F.expr("part > micros AS is_later"))
-            .agg(F.min("part").alias("slot"))
-        )
-    repairs = successes.select(
-        *request, _slot("micros", SECOND).alias("slot"), F.expr("struct(micros, fetch_id) AS repair")
+    hours = f"explode(array({_slot('micros', HOUR)}, {_slot('micros', HOUR)} + {HOUR})) AS slot"
+    search, width = failures.selectExpr(*request, "fetch_id", "micros", hours), HOUR
+    for wide, narrow in pairwise(SLOT_WIDTHS):
+        sizes = successes.groupBy(*request, F.expr(_slot("micros", wide))).count()
+        if sizes.where(f"count > {CROWDED}").isEmpty():
+            break
+        search, width = _narrowed(search, successes, request, wide, narrow), narrow
+    repairs = successes.selectExpr(
+        *request, f"{_slot('micros', width)} AS slot", "struct(micros, fetch_id) AS repair"
     )
     return (
         skew_join(search, repairs, [*request, "slot"])
         .where(f"repair.fetch_id > fetch_id AND repair.micros - micros BETWEEN 0 AND {HOUR}")
-        .groupBy("fetch_id", "micros")
-        .agg(F.min("repair").alias("repair"))
-        .selectExpr(
-            "fetch_id",
-            "repair.fetch_id AS repaired_by",
-            f"(repair.micros - micros) div {SECOND} AS wait_seconds",
+        .groupBy("fetch_id")
+        .agg(
+            F.expr("min(repair).fetch_id AS repaired_by"),
+            F.expr(f"min(repair.micros - micros) div {SECOND} AS wait_seconds"),
         )
     )
+
+
+def _narrowed(
+    search: DataFrame, successes: DataFrame, request: Sequence[str], wide: int, narrow: int
+) -> DataFrame:
+    """Replace each failure's wide slots by at most two narrow ones, judged by their highest id.
+
+    Those are its own, whose successes may all be too early, and the first later one that qualifies.
+    """
+    parts = successes.groupBy(
+        *request,
+        F.expr(f"{_slot('micros', wide)} AS slot"),
+        F.expr(f"{_slot('micros', narrow)} AS part"),
+    ).agg(F.max("fetch_id").alias("highest_id"))
+    return (
+        skew_join(search, parts, [*request, "slot"])
+        .where(f"highest_id > fetch_id AND part > micros - {narrow} AND part <= micros + {HOUR}")
+        .groupBy(*request, "fetch_id", "micros", F.expr("part > micros AS is_later"))
+        .agg(F.min("part").alias("slot"))
+    )

@@ -11,7 +11,9 @@ def draw_sample(rows: DataFrame, size: int, key: str, seed: int) -> DataFrame:
     how the input is ordered or split. Each task sends only its ``size`` lowest lots.
     """
     lots = rows.select(
-        F.xxhash64(F.lit(seed), key).alias("lot"), F.col(key).alias("key"), F.struct("*").alias("row")
+        F.xxhash64(F.lit(seed), key).alias("lot"),
+        F.col(key).alias("key"),
+        F.struct("*").alias("row"),
     )
     drawn = lots.orderBy("lot", "key").limit(size)
     in_order = drawn.selectExpr("posexplode(array_sort(collect_list(struct(lot, key, row))).row)")

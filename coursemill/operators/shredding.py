@@ -114,7 +114,8 @@ def _copies(held: Column, place: Json, entity: Entity, wanted: Collection[str])
 
     def tree_copy(found: Column) -> Column:
         node = Json(found["node"])
-        return bind(node.read(_shape(entity, wanted)), lambda read: copy(read, node, found["depth"]))
+        value = node.read(_shape(entity, wanted))
+        return bind(value, lambda read: copy(read, node, found["depth"]))
 
     if entity.nested_in:
         return F.transform(tree_nodes(held, entity.nested_in), tree_copy)
@@ -158,4 +159,4 @@ def _survivors(parents: DataFrame, held_in: str, entity: Entity, scope: Sequence
         copies = copies.where("copy IS NOT NULL")
     above = "array_prepend(place, copy.depth)" if entity.nested_in else "place"
     copies = copies.selectExpr(*scope, f"array_append({above}, position) AS place", "copy.pack.*")
-    return first_per_key(copies, ["row.id", *scope], ["place"]) if entity.first_per_id else copies
+    return first_per_key(copies, ["row.id", *scope], "place") if entity.first_per_id else copies

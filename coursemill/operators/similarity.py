@@ -24,7 +24,9 @@ def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
     No set is ever collected into one row.
     """
     members = materialize(memberships.toDF("id", "element").dropna().distinct())
-    sets = members.groupBy("id").agg(F.count("*").alias("size"), set_fingerprint("element").alias("print"))
+    sets = members.groupBy("id").agg(
+        F.count("*").alias("size"), set_fingerprint("element").alias("print")
+    )
     sets = materialize(with_group_totals(sets, ["size", "print"], F.min("id").alias("leader")))
     leaders = sets.where("id = leader").select("id", "size")
     ranked = materialize(_rarest_first(skew_join(members, leaders, ["id"])))
@@ -46,8 +48,7 @@ def similar_sets(memberships: DataFrame, threshold: float) -> DataFrame:
 def _rarest_first(members: DataFrame) -> DataFrame:
     """Add ``remaining``: how many of the set's elements are this one or commoner."""
     counted = with_group_totals(members, ["element"], F.count("*").alias("frequency"))
-    block = F.struct("frequency", F.expr("pmod(hash(element), 64)"))
-    numbered = number_within(counted, "id", ["element"], block)
+    numbered = number_within(counted, "id", "element", block="frequency, pmod(hash(element), 64)")
     return numbered.selectExpr("id", "size", "element", "size - _position + 1 AS remaining")
 
 
@@ -71,5 +72,6 @@ def _candidates(ranked: DataFrame, bound: Fraction) -> DataFrame:
 
 def _overlaps(candidates: DataFrame, members: DataFrame) -> DataFrame:
     of_a = skew_join(candidates, members.selectExpr("id AS a", "element"), ["a"])
-    in_both = skew_join(of_a, members.selectExpr("id AS b", "element"), ["b", "element"], "left_semi")
+    of_b = members.selectExpr("id AS b", "element")
+    in_both = skew_join(of_a, of_b, ["b", "element"], "left_semi")
     return in_both.groupBy("a", "b", "sizes").agg(F.count("*").alias("shared"))

@@ -77,5 +77,5 @@ def cluster(records: DataFrame, key: str, clusters: int, name: str, seed: int) -
     learner = KMeans(
         featuresCol="weights", predictionCol=name, k=clusters, seed=seed, distanceMeasure="cosine"
     )
-    laid_out = weighted.select(key, "weights").repartition(partitions, key).sortWithinPartitions(key)
+    laid_out = weighted.repartition(partitions, key).sortWithinPartitions(key)
     return learner.fit(laid_out).transform(weighted).select(*records.columns, name)

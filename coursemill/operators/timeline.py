@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coursemill.functions.values import constant, names_where
-from coursemill.operators.dedupe import last_per_key
+from coursemill.operators.dedupe import first_per_key
 from coursemill.operators.joins import skew_join
 from coursemill.sources.tables import distinct_dates
 
@@ -35,7 +35,7 @@ class Timeline:
     def sightings(self, columns: Sequence[str]) -> DataFrame:
         """One row per key and snapshot that holds it."""
         keyed = self.rows.where(F.isnotnull(self.key))
-        latest = last_per_key(keyed, [self.key, self.day], [self.arrival])
+        latest = first_per_key(keyed, [self.key, self.day], f"{self.arrival} DESC")
         return latest.select(self.key, self.day, *columns)
 
     def validity_intervals(self, tracked: Sequence[str]) -> DataFrame:

@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.operators.dedupe import first_per_key
 
 
 def upsert(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], prefer: Sequence[str | Column] = ()
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], prefer: str | None = None
 ) -> DataFrame:
     """The target with the batch's rows in place of those with their keys. Nulls overwrite too.
 
-    Where the batch repeats a key, the first row in the ``prefer`` order wins. Only the batch's
-    keys meet the target, so a small batch leaves the target unshuffled.
+    Where the batch repeats a key, the first row in the SQL order ``prefer`` wins. Only the
+    batch's keys meet the target, so a small batch leaves the target unshuffled.
     """
     untouched = target.join(batch.select(*keys).distinct(), list(keys), "left_anti")
     winners = first_per_key(batch, keys, prefer) if prefer else batch

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.operators.dedupe import last_per_key, most_frequent
+from coursemill.operators.dedupe import first_per_key, most_frequent
 from coursemill.sources.tables import read_table
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -13,7 +13,7 @@ QUANTILE_ACCURACY = 1_000
 
 def current_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading of each assessment tool that arrived last."""
-    return last_per_key(read_table(spark, data_dir, "tool_records"), ["id"], ["record_id"])
+    return first_per_key(read_table(spark, data_dir, "tool_records"), ["id"], "record_id DESC")
 
 
 def assessment_totals(spark: SparkSession, data_dir: str) -> DataFrame:

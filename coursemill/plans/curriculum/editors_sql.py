@@ -26,7 +26,8 @@ WORKLOADS = f"""{_WITH_PAIRS}
                count(DISTINCT wp_id) FILTER (is_open) AS open_programs,
                count(DISTINCT up_id) AS plans
         FROM (SELECT *, count(*) OVER (PARTITION BY wp_id) AS editors,
-                     wp_id IN (SELECT wp_id FROM disciplines WHERE wp_status IN (1, 2, 3)) AS is_open
+                     wp_id IN (SELECT wp_id FROM disciplines WHERE wp_status IN (1, 2, 3))
+                         AS is_open
               FROM pairs)
         LEFT JOIN wp_up USING (wp_id) GROUP BY editor_id)"""
 

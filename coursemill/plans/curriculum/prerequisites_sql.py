@@ -27,7 +27,8 @@ STAGES = f"""{_WITH_ITEMS},
     SELECT id AS wp_id,
         (SELECT min(stage) FROM (SELECT stage, unnest(placed) AS wp_id FROM steps) WHERE wp_id = id)
             AS stage,
-        (SELECT count(*) FROM required ANTI JOIN taught USING (item_id) WHERE wp_id = id) AS untaught
+        (SELECT count(*) FROM required ANTI JOIN taught USING (item_id) WHERE wp_id = id)
+            AS untaught
     FROM wp_markup"""
 
 GAPS = f"""{_WITH_ITEMS}

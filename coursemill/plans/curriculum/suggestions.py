@@ -113,4 +113,6 @@ def learn_outcome_suggestions(
     hits = F.expr("bool_or(array_contains(taught, item)) AS right")
     tested = suggested.where("split = 'test'").groupBy("id").agg(hits)
     _report(tested, "hit_rate", output_folder(spark, "outcome-model", folder))
-    return suggested.selectExpr("id AS wp_id", "rank AS suggestion_rank", "split", "item AS item_id")
+    return suggested.selectExpr(
+        "id AS wp_id", "rank AS suggestion_rank", "split", "item AS item_id"
+    )

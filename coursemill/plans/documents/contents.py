@@ -34,7 +34,7 @@ def plan_semester_load(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(*plan, "array_min(semester_start) AS start", "inline(work_program)")
         .where("start IS NOT NULL AND id IS NOT NULL")
     )
-    once = first_per_key(scheduled, [*plan, "id"], ["start", F.asc_nulls_last("ze_v_sem")])
+    once = first_per_key(scheduled, [*plan, "id"], "start, ze_v_sem NULLS LAST")
     entries = F.posexplode(semester_credits(F.col("ze_v_sem"))).alias("later", "entry")
     return (
         once.select(*plan, "start", entries)

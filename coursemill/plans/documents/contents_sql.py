@@ -4,18 +4,22 @@ from coursemill.plans.documents.entities_sql import DOCUMENTS, IN_LATEST_CRAWL
 from coursemill.plans.sql_snippets import ids, items, value, values
 from coursemill.plans.warehouse.staging_sql import IN_LATEST_LOAD, STAGED
 
+_TOP_MODULES = "discipline_blocks_in_academic_plan[*].modules_in_discipline_block"
+
 WITH_PLACEMENTS = f"""
     WITH RECURSIVE {DOCUMENTS},
     all_modules AS (
         SELECT crawl_date, plan_id, 0 AS depth,
-               unnest({items("e", "discipline_blocks_in_academic_plan[*].modules_in_discipline_block")}) AS module
+               unnest({items("e", _TOP_MODULES)}) AS module
         FROM plan_copies
         UNION ALL
-        SELECT crawl_date, plan_id, depth + 1, unnest({items("module", "childs")}) FROM all_modules),
+        SELECT crawl_date, plan_id, depth + 1, unnest({items("module", "childs")})
+        FROM all_modules),
     placements AS (
         SELECT crawl_date, plan_id, depth, {value("program", "id", "BIGINT")} AS wp_id,
                {values("program", "ze_v_sem")}, {values("slot", "change_type")},
-               list_min(TRY_CAST(json_extract_string(slot, '$.semester_start[*]') AS INT[])) AS start
+               list_min(TRY_CAST(json_extract_string(slot, '$.semester_start[*]') AS INT[]))
+                   AS start
         FROM all_modules,
              unnest({items("module", "change_blocks_of_work_programs_in_modules")}) AS s(slot),
              unnest({items("slot", "work_program")}) AS p(program)

@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from coursemill.functions.loose_json import Json
 from coursemill.functions.trees import tree_nodes
-from coursemill.operators.dedupe import last_per_key
+from coursemill.operators.dedupe import first_per_key
 from coursemill.operators.rejects import REASON, accepted, reject_missing
 from coursemill.plans.documents.layout import BLOCKS, MODULES, SLOTS, WORK_PROGRAMS
 from coursemill.sources.answers import parse_attempts
-from coursemill.sources.tables import latest_date, read_crawl_log, read_table
+from coursemill.sources.tables import latest_date, read_for_parsing, read_table
 
 Reader = Callable[[Json], Column]
 
 
 def all_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log of plan detail requests."""
-    return read_crawl_log(spark, data_dir, "plan_documents")
+    return read_for_parsing(spark, data_dir, "plan_documents")
 
 
 def one_crawl(spark: SparkSession, data_dir: str, crawl_date: date | None = None) -> DataFrame:
@@ -46,8 +46,8 @@ def documents_and_rejects(log: DataFrame, read: Reader) -> DataFrame:
         F.expr("nvl2(plan_id, NULL, body) AS body"),
         read(plan).alias("content"),
     )
-    broken_attempt = F.expr("nvl2(plan_id, NULL, fetch_id)")
-    return last_per_key(candidates, ["plan_id", "crawl_date", broken_attempt], ["fetch_id"])
+    broken_attempt = "nvl2(plan_id, NULL, fetch_id)"
+    return first_per_key(candidates, ["plan_id", "crawl_date", broken_attempt], "fetch_id DESC")
 
 
 def documents(log: DataFrame, read: Reader) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 from coursemill.functions.loose_json import Json
 from coursemill.functions.values import id_list, joined, utc_time
 from coursemill.operators.cleaning import drop_blank_rows
-from coursemill.operators.rejects import REASON, accepted
+from coursemill.operators.rejects import REASON, accepted, rejected
 from coursemill.operators.shredding import Entity, pack, shred
 from coursemill.operators.table_sets import summarize_tables
 from coursemill.plans.documents import crawl, layout
@@ -182,7 +182,7 @@ def extract_all_tables(
     )
     shredded = _finished(shred_plans(accepted(parsed), layout.PLANS, layout.TABLES, stored=True))
     outputs = {name: rows.drop("crawl_date") for name, rows in shredded.items()}
-    outputs["quarantine"] = parsed.where(F.isnotnull(REASON)).selectExpr(
+    outputs["quarantine"] = rejected(parsed).selectExpr(
         "crawl_date", "portal_id", "fetch_id", f"{REASON} AS reason", "body"
     )
 

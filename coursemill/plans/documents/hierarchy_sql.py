@@ -25,7 +25,8 @@ CREDIT_ROLLUP = rf"""{_WITH_PATHS},
     filling AS (
         SELECT id, unnest(string_split(work_program_id, ','))::BIGINT AS wp_id
         FROM change_blocks_of_work_programs_in_modules WHERE {IN_LATEST_CRAWL}),
-    offered AS (SELECT DISTINCT top, wp_id FROM paths JOIN slots USING (part) JOIN filling USING (id)),
+    offered AS (
+        SELECT DISTINCT top, wp_id FROM paths JOIN slots USING (part) JOIN filling USING (id)),
     entries AS (
         SELECT id AS wp_id, trim(unnest(string_split(ze_v_sem, ',')), ' ') AS entry
         FROM work_programs WHERE {IN_LATEST_CRAWL})

@@ -5,7 +5,8 @@ from coursemill.plans.quality.profiles_sql import REGISTER_COLUMNS
 from coursemill.plans.sql_snippets import ids, items, present, value, values
 
 LOADED_DISCIPLINES = f"""
-    SELECT wp_id, {present("discipline_code")} AS discipline_code, {present("wp_title")} AS wp_title,
+    SELECT wp_id, {present("discipline_code")} AS discipline_code,
+           {present("wp_title")} AS wp_title,
            wp_status, unit_id, {present("wp_description")} AS wp_description
     FROM disciplines"""
 
@@ -34,6 +35,9 @@ EXPORTED_MARKUP = f"""
                AND list_position(found, x) = n), []))::VARCHAR AS outcome_ids
     FROM (SELECT id, {ids("json_extract(try(json(outcomes)), '$[*]')")} AS found FROM wp_markup)"""
 
+EXPORTED_COLLECTION = f"""
+    SELECT plan_key AS key, file_position AS position, on_check FROM ({IMPORTED_PLANS})"""
+
 EXPORTED_LINKS = "SELECT * FROM wp_up"
 
 EXPORTED_DOCUMENTS = f"""

@@ -85,8 +85,7 @@ def work_program_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One title per work program: the markup's if it has a row, else the first of its others."""
     markup = read_table(spark, data_dir, "wp_markup").selectExpr("id", "title", "true AS marked_up")
     others = read_table(spark, data_dir, "disciplines").selectExpr("wp_id", "wp_title", "false")
-    preferred = [F.desc("marked_up"), F.asc_nulls_last("title")]
-    return first_per_key(markup.union(others), ["id"], preferred)
+    return first_per_key(markup.union(others), ["id"], "marked_up DESC, title NULLS LAST")
 
 
 def deleted_work_programs(spark: SparkSession, data_dir: str) -> DataFrame:

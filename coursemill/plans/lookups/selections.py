@@ -15,7 +15,9 @@ from coursemill.sources.tables import read_table
 def plan_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study plan's id, programme and intake."""
     plans = read_table(spark, data_dir, "study_plans")
-    return plans.selectExpr("id AS up_id", "edu_program_name AS programme", "selection_year AS intake")
+    return plans.selectExpr(
+        "id AS up_id", "edu_program_name AS programme", "selection_year AS intake"
+    )
 
 
 def readings_without_prose(spark: SparkSession, data_dir: str) -> DataFrame:

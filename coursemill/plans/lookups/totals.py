@@ -34,7 +34,8 @@ def editor_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_per_semester(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points on offer in each semester, over all current assessment tools."""
-    return current_tools(spark, data_dir).groupBy("semester").agg(F.sum("max_score").alias("points"))
+    tools = current_tools(spark, data_dir)
+    return tools.groupBy("semester").agg(F.sum("max_score").alias("points"))
 
 
 def score_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def values_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first register row of each id. Rows without an id form one group."""
     exports = read_table(spark, data_dir, "wp_snapshots")
-    return first_per_key(exports, ["id"], ["snapshot_date", "row_id"])
+    return first_per_key(exports, ["id"], "snapshot_date, row_id")
 
 
 def readings_with_last_flag(spark: SparkSession, data_dir: str) -> DataFrame:

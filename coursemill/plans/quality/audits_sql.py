@@ -44,7 +44,8 @@ KEY_AUDIT = union(
                count(DISTINCT v) FILTER (parents = 0) AS orphan_values,
                count(v) FILTER (parents > 1) AS ambiguous_rows
         FROM (SELECT {child} AS v,
-                     (SELECT count(*) FROM {parent.split(".")[0]} WHERE {parent} = {child}) AS parents
+                     (SELECT count(*) FROM {parent.split(".")[0]} WHERE {parent} = {child})
+                         AS parents
               FROM {child.split(".")[0]})"""
     for child, parent in FOREIGN_KEYS.items()
 )

@@ -18,7 +18,12 @@ CURATED_TABLES = (
     "online_courses",
     "org_units",
 )
-ENTITY_KEYS = {"study_plans": "id", "disciplines": "wp_id", "online_courses": "id", "org_units": "id"}
+ID_COLUMNS = {
+    "study_plans": "id",
+    "disciplines": "wp_id",
+    "online_courses": "id",
+    "org_units": "id",
+}
 # Columns of the register exports that describe the load and not the work program.
 LOAD_COLUMNS = ("row_id", "snapshot_date")
 
@@ -65,5 +70,5 @@ def dq_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicates_per_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each curated entity table equal another in everything but their id."""
-    tables = {name: read_table(spark, data_dir, name).drop(key) for name, key in ENTITY_KEYS.items()}
+    tables = {name: read_table(spark, data_dir, name).drop(key) for name, key in ID_COLUMNS.items()}
     return profiling.completeness_and_uniqueness(tables).select("table_name", "duplicate_rows")

@@ -2,7 +2,7 @@
 
 import re
 
-from coursemill.plans.quality.profiles import CURATED_TABLES, ENTITY_KEYS
+from coursemill.plans.quality.profiles import CURATED_TABLES, ID_COLUMNS
 from coursemill.plans.sql_snippets import present, union
 from coursemill.sources.tables import SCHEMAS
 
@@ -68,5 +68,5 @@ CHANGING_FIELDS = union(
 DUPLICATES_PER_TABLE = union(
     f"""SELECT '{table}' AS table_name, coalesce(sum(n), 0)::BIGINT AS duplicate_rows
         FROM (SELECT * EXCLUDE {key}, count(*) AS n FROM {table} GROUP BY ALL) WHERE n > 1"""
-    for table, key in ENTITY_KEYS.items()
+    for table, key in ID_COLUMNS.items()
 )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.operators.dedupe import flag_last
-from coursemill.operators.history import History, unmerged_dates
+from coursemill.operators.history import History
 from coursemill.operators.timeline import Timeline
 from coursemill.runtime import output_folder
 from coursemill.sources.store import Table
@@ -45,7 +45,7 @@ def scd_merge(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     """
     table = Table(spark, output_folder(spark, "register-history", folder), HISTORY_SCHEMA)
     exports = _dated_exports(spark, data_dir)
-    pending = unmerged_dates(table, distinct_dates(exports, "effective_date"))
+    pending = table.dates_ahead(distinct_dates(exports, "effective_date"))
     batches = [pending] if table.commits() else [pending[:1], pending[1:]]
     for days in filter(None, batches):
         rows = exports.where(F.col("effective_date").between(days[0], days[-1]))
@@ -81,9 +81,10 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tools_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading of an assessment tool with the state that its work program had at the time."""
-    readings = read_table(spark, data_dir, "tool_records").select("record_id", "wp_id", "fetched_at")
+    readings = read_table(spark, data_dir, "tool_records")
+    readings = readings.select("record_id", "wp_id", "fetched_at").distinct()
     state = ["wp_status", "unit_id"]
-    matched = register_timeline(spark, data_dir).as_of(readings.distinct(), "wp_id", "fetched_at", state)
+    matched = register_timeline(spark, data_dir).as_of(readings, "wp_id", "fetched_at", state)
     return matched.select("record_id", "wp_id", "snapshot_date", "registered", *state)
 
 

@@ -69,7 +69,8 @@ def union(queries) -> str:
 
 STATES = """(VALUES (1, 'в работе'), (2, 'на экспертизе'), (3, 'на доработке'), (4, 'одобрено'),
                     (5, 'архив')) states(state_id, state_name)"""
-LEVELS = "(VALUES (1, 'бакалавриат'), (2, 'магистратура'), (3, 'специалитет')) levels(level_id, level_name)"
+LEVELS = """(VALUES (1, 'бакалавриат'), (2, 'магистратура'),
+                    (3, 'специалитет')) levels(level_id, level_name)"""
 CURRENT_TOOLS = """(
     SELECT * FROM tool_records
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY record_id DESC) = 1)"""

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.operators.dedupe import conflicting_keys
-from coursemill.operators.history import unmerged_dates
 from coursemill.operators.rejects import accepted, reject_missing
 from coursemill.plans.warehouse import detail_rows, endpoints, work_lists
 from coursemill.plans.warehouse.catalog import Warehouse
@@ -25,7 +24,7 @@ def load_editors(warehouse: Warehouse, copies: DataFrame, day: date) -> None:
     copies = reject_missing(copies)
     conflicts = conflicting_keys(accepted(copies).drop("plan_id", "position"), ["id"])
     warehouse["dds_editor_conflicts"].append(conflicts.withColumn("load_date", F.lit(day)), day)
-    warehouse["dds_editors"].upsert(copies, day, detail_rows.last_editor_copy_first())
+    warehouse["dds_editors"].upsert(copies, day, detail_rows.LAST_EDITOR_COPY)
 
 
 def load_states(warehouse: Warehouse, states: DataFrame, day: date) -> None:
@@ -75,8 +74,7 @@ def _catch_up(
     dated_by: str = "crawl_date",
 ) -> DataFrame:
     transport = RecordedTransport(warehouse.spark, data_dir)
-    pending = unmerged_dates(warehouse[name], transport.crawl_dates())
-    if pending:
+    if pending := warehouse[name].dates_ahead(transport.crawl_dates()):
         rows = materialize(stage(transport.since(pending[0])), split_by=dated_by)
         for day in pending:
             load(warehouse, rows.where(F.col(dated_by) == day), day)
@@ -125,7 +123,8 @@ def dds_units(
     spark: SparkSession, data_dir: str, folder: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """The unit dimension, reloaded from one crawl."""
-    warehouse, transport = Warehouse(spark, folder), RecordedTransport(spark, data_dir).on(load_date)
+    warehouse = Warehouse(spark, folder)
+    transport = RecordedTransport(spark, data_dir).on(load_date)
     units = materialize(detail_rows.units(staged_units(transport)))
     load_units(warehouse, units, transport.last_crawl)
     return warehouse["dds_units"].read()

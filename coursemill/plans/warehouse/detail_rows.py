@@ -16,6 +16,7 @@ from coursemill.operators.nested import zip_lists
 from coursemill.plans.warehouse.catalog import EDITOR_COLUMNS
 from coursemill.plans.warehouse.endpoints import LISTED_WORK_PROGRAMS, PROGRAMMES
 
+LAST_EDITOR_COPY = "crawl_date DESC, plan_id DESC, position DESC"
 PROGRAMME_HISTORY = History()
 WORK_PROGRAM_HISTORY = History(one_row_per_key=True)
 
@@ -24,11 +25,6 @@ def _records(nested_list: str, members: str) -> Column:
     return Json(F.col(nested_list)).records(members)
 
 
-def last_editor_copy_first() -> list[Column]:
-    """The order in which the copies of an editor compete."""
-    return [F.desc("crawl_date"), F.desc("plan_id"), F.desc("position")]
-
-
 def editor_copies(details: DataFrame) -> DataFrame:
     """Every editor of every programme, with its ``plan_id`` and its ``position`` in the plan."""
     programmes = _records(PROGRAMMES, f"editors array<struct<{EDITOR_COLUMNS}>>")
@@ -96,7 +92,8 @@ def work_program_snapshots(listed: DataFrame, staged_units: DataFrame) -> DataFr
         .agg(F.min("id").alias("unit_id"))
     )
     members = "id bigint, discipline_code string, title string, description string, status string"
-    copies = listed.select("crawl_date", F.inline(_records(LISTED_WORK_PROGRAMS, members))).distinct()
+    programs = F.inline(_records(LISTED_WORK_PROGRAMS, members))
+    copies = listed.select("crawl_date", programs).distinct()
     rows = null_safe_join(copies, owners, ["crawl_date", "discipline_code"], "left").select(
         "id",
         "discipline_code",
@@ -107,8 +104,8 @@ def work_program_snapshots(listed: DataFrame, staged_units: DataFrame) -> DataFr
         F.col("crawl_date").alias("effective_date"),
     )
     values = ("unit_id", "discipline_code", "wp_title", "wp_status", "wp_description")
-    nameless_copy = F.when(F.isnull("id"), F.struct(*values))
-    smallest = [F.asc_nulls_last(name) for name in values]
+    nameless_copy = f"nvl2(id, NULL, struct({', '.join(values)}))"
+    smallest = ", ".join(f"{name} NULLS LAST" for name in values)
     return first_per_key(rows, ["id", "effective_date", nameless_copy], smallest)
 
 

@@ -24,7 +24,7 @@ WITH_DETAIL = f"""
         FROM programmes, unnest({items("programme", "editors")}) WITH ORDINALITY AS _(editor, n)),
     listed_programs AS (
         SELECT crawl_date, {values("w", "id BIGINT, discipline_code, title, description, status")}
-        FROM (SELECT crawl_date, unnest({items("e", "wp_in_academic_plan")}) AS w FROM listed_plans)),
+        FROM listed_plans, unnest({items("e", "wp_in_academic_plan")}) AS _(w)),
     owners AS (
         SELECT crawl_date, {value("w", "discipline_code")} AS code, min(id) AS owner
         FROM listed_units, unnest({items("e", "work_programs")}) AS _(w) GROUP BY ALL),

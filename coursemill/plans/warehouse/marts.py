@@ -22,7 +22,7 @@ def plan_mart(
     programmes: DataFrame, units: DataFrame, plan_editors: DataFrame, editors: DataFrame
 ) -> DataFrame:
     """Every programme version with its unit, once per editor."""
-    known_units = units.selectExpr("id AS unit_id", "id AS known_unit_id", "unit_title", "faculty_id")
+    known_units = units.withColumn("known_unit_id", F.col("id")).withColumnRenamed("id", "unit_id")
     name = ["isu_number", "first_name", "last_name"]
     people = editors.selectExpr("id AS editor_id", *name)
     staff = skew_join(plan_editors.withColumnRenamed("up_id", "id"), people, ["editor_id"], "left")
@@ -81,7 +81,7 @@ def mart_plans(spark: SparkSession, data_dir: str, folder: str | None = None) ->
         detail_rows.PROGRAMME_HISTORY.start(snapshots, latest.last_crawl),
         detail_rows.units(detail.staged_units(latest)),
         detail_rows.plan_editors(details.where(F.col("crawl_date") == latest.last_crawl)),
-        first_per_key(editors, ["id"], detail_rows.last_editor_copy_first()),
+        first_per_key(editors, ["id"], detail_rows.LAST_EDITOR_COPY),
     )
     return Warehouse(spark, folder)["mart_plans"].reload(rows).read()
 

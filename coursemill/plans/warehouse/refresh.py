@@ -36,10 +36,7 @@ LOADERS = {
 
 def refresh(warehouse: Warehouse, transport: Transport, load_date: date) -> None:
     """Load one day's crawl into all twelve tables. Days must come in order."""
-    if not warehouse["stg_work_programs"].holds(load_date):
-        newest = max(warehouse["stg_work_programs"].loads(), default="")
-        if newest > str(load_date):
-            raise ValueError(f"{warehouse.folder} is at {newest} and cannot take {load_date}.")
+    warehouse["stg_work_programs"].require_in_order(load_date)
     _refresh_staging(warehouse, transport, load_date)
     _refresh_detail(warehouse, load_date)
     _refresh_marts(warehouse, load_date)
@@ -60,10 +57,16 @@ def _load_unfinished(
     map_concurrently(warehouse.spark, load, unfinished)
 
 
+def _staged(warehouse: Warehouse, name: str, day: date, *lists: str) -> DataFrame:
+    """What a staging table stored for a day, with the given JSON columns parsed."""
+    parsed = {column: F.parse_json(column) for column in lists}
+    return warehouse[name].read(day).withColumns({"crawl_date": F.lit(day), **parsed})
+
+
 def _refresh_staging(warehouse: Warehouse, transport: Transport, day: date) -> None:
     def plan_details() -> DataFrame:
-        work_list = work_lists.listed_plan_requests(warehouse["stg_work_programs"].read(day))
-        return endpoints.plan_details(transport, work_list)
+        listed = _staged(warehouse, "stg_work_programs", day)
+        return endpoints.plan_details(transport, work_lists.listed_plan_requests(listed))
 
     lists = {
         "stg_work_programs": lambda: endpoints.listed_plans(transport),
@@ -74,13 +77,9 @@ def _refresh_staging(warehouse: Warehouse, transport: Transport, day: date) -> N
 
 
 def _refresh_detail(warehouse: Warehouse, day: date) -> None:
-    def staged(name: str, *lists: str) -> DataFrame:
-        parsed = {column: F.parse_json(column) for column in lists}
-        return warehouse[name].read(day).withColumns({"crawl_date": F.lit(day), **parsed})
-
-    listed = staged("stg_work_programs", *endpoints.PLAN_LISTS)
-    units = staged("stg_units", "work_programs")
-    details = staged("stg_plan_detail", endpoints.PROGRAMMES)
+    listed = _staged(warehouse, "stg_work_programs", day, *endpoints.PLAN_LISTS)
+    units = _staged(warehouse, "stg_units", day, "work_programs")
+    details = _staged(warehouse, "stg_plan_detail", day, endpoints.PROGRAMMES)
     sources = {
         "dds_editors": lambda: detail_rows.editor_copies(details),
         "dds_states": lambda: detail_rows.states(listed),

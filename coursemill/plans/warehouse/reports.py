@@ -171,7 +171,8 @@ def mart_evaluation_tools(
     for table, key in (("wp_editor", "wp_id"), ("wp_markup", "discipline_code")):
         counts = _counted(read_table(spark, data_dir, table), key, name=f"{table}_rows")
         disciplines = skew_join(disciplines, counts, [key], "left")
-    tools = current_tools(spark, data_dir).selectExpr("wp_id AS owner", "tool_type", "id AS tool_id")
+    tools = current_tools(spark, data_dir)
+    tools = tools.selectExpr("wp_id AS owner", "tool_type", "id AS tool_id")
 
     rows = skew_join(plans, read_table(spark, data_dir, "wp_up"), ["up_id"], "left")
     rows = skew_join(rows, disciplines.withColumn("owner", F.col("wp_id")), ["wp_id"], "left")

@@ -1,8 +1,8 @@
 """Staging jobs: fetch an endpoint's work list, store the result and return the stored table.
 
-Each job takes the warehouse ``folder``, and starts an empty warehouse without one. Whatever could
-not be fetched or used is set aside with its reason; see :meth:`Table.set_aside`. Jobs with a
-``load_date`` stage one crawl, by default the latest.
+Each job takes the warehouse ``folder``, and starts an empty warehouse without one. Its
+``transport`` is by default the latest recorded crawl. Whatever could not be fetched or used is set
+aside with its reason; see :meth:`Table.set_aside`.
 """
 
 from datetime import date
@@ -17,9 +17,9 @@ from coursemill.operators.rejects import accepted
 from coursemill.operators.upsert import with_action
 from coursemill.plans.warehouse import endpoints, work_lists
 from coursemill.plans.warehouse.catalog import Warehouse
-from coursemill.runtime import checkpoint, materialize
+from coursemill.runtime import materialize
 from coursemill.sources.tables import read_table
-from coursemill.sources.transport import RecordedTransport
+from coursemill.sources.transport import RecordedTransport, Transport
 
 SECOND_TOOL_BATCH = date(2023, 11, 1)
 
@@ -29,26 +29,39 @@ def _ids_as_text(json_list: str) -> Column:
 
 
 def stg_work_programs(
-    spark: SparkSession, data_dir: str, folder: str | None = None, load_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    load_date: date | None = None,
+    transport: Transport | None = None,
 ) -> DataFrame:
     """Reload the listed plans, each with its programmes and work programs as JSON text."""
-    rows = endpoints.listed_plans(RecordedTransport(spark, data_dir).on(load_date))
+    rows = endpoints.listed_plans(transport or RecordedTransport(spark, data_dir).on(load_date))
     return Warehouse(spark, folder)["stg_work_programs"].reload(rows).read()
 
 
 def stg_practice(
-    spark: SparkSession, data_dir: str, folder: str | None = None, load_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    load_date: date | None = None,
+    transport: Transport | None = None,
 ) -> DataFrame:
     """Reload the listed internships."""
-    rows = endpoints.listed_internships(RecordedTransport(spark, data_dir).on(load_date))
+    transport = transport or RecordedTransport(spark, data_dir).on(load_date)
+    rows = endpoints.listed_internships(transport)
     return Warehouse(spark, folder)["stg_practice"].reload(rows).read()
 
 
 def stg_units(
-    spark: SparkSession, data_dir: str, folder: str | None = None, load_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    load_date: date | None = None,
+    transport: Transport | None = None,
 ) -> DataFrame:
     """Replace the units of every portal, each with its work programs as JSON text."""
-    rows = endpoints.listed_units(RecordedTransport(spark, data_dir).on(load_date))
+    rows = endpoints.listed_units(transport or RecordedTransport(spark, data_dir).on(load_date))
     return Warehouse(spark, folder)["stg_units"].replace(rows).read()
 
 
@@ -57,26 +70,38 @@ def stg_plan_detail(
     data_dir: str,
     folder: str | None = None,
     load_date: date | None = None,
+    transport: Transport | None = None,
     above: int | None = None,
 ) -> DataFrame:
     """Replace the details of the listed plans, optionally only of those with ids above a bound."""
-    transport = RecordedTransport(spark, data_dir).on(load_date)
+    transport = transport or RecordedTransport(spark, data_dir).on(load_date)
     listed = accepted(endpoints.listed_plans(transport, lists=()))
     rows = endpoints.plan_details(transport, work_lists.listed_plan_requests(listed, above))
     return Warehouse(spark, folder)["stg_plan_detail"].replace(rows).read()
 
 
-def stg_wp_detail(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Reload the syllabus detail of every work program that the crawler knows."""
-    transport = RecordedTransport(spark, data_dir)
-    rows = endpoints.syllabi(transport, work_lists.recorded_requests(transport, "wp_detail"))
+def stg_wp_detail(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Reload the syllabus detail of every work program that the crawler has ever asked for."""
+    recorded = RecordedTransport(spark, data_dir)
+    work_list = work_lists.recorded_requests(recorded, "wp_detail")
+    rows = endpoints.syllabi(transport or recorded, work_list)
     return Warehouse(spark, folder)["stg_wp_detail"].reload(rows).read()
 
 
-def stg_disc_by_year(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stg_disc_by_year(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    transport: Transport | None = None,
+) -> DataFrame:
     """Reload what each active plan teaches this academic year; shows the work programs' ids."""
-    work_list = work_lists.requests(work_lists.keys_active_plans(spark, data_dir), "id")
-    transport = RecordedTransport(spark, data_dir)
+    transport = transport or RecordedTransport(spark, data_dir).on()
+    work_list = work_lists.requests(work_lists.active_plans(transport), "id")
     rows = endpoints.year_programs(transport, work_list.select("request_key"))
     stored = Warehouse(spark, folder)["stg_disc_by_year"].reload(rows).read()
     return stored.select(
@@ -97,24 +122,29 @@ def stg_evaluation_tools(
     table = Warehouse(spark, folder)["stg_evaluation_tools"]
     readings = read_table(spark, data_dir, "tool_records")
     is_early = F.col("fetched_at") < F.lit(second_batch).cast("timestamp_ntz")
-    last_arrival = [F.desc("record_id")]
-    before = table.upsert(readings.where(is_early), prefer=last_arrival).read()
-    after = table.upsert(readings.where(~is_early), prefer=last_arrival).read()
+    before = table.upsert(readings.where(is_early), prefer="record_id DESC").read()
+    after = table.upsert(readings.where(~is_early), prefer="record_id DESC").read()
     return with_action(after, before, readings.where(~is_early), ["id"])
 
 
-def stg_markup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stg_markup(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    transport: Transport | None = None,
+) -> DataFrame:
     """Fetch the markup of unmarked disciplines again and upsert it; shows the items' ids.
 
     The stored table starts as a copy of ``wp_markup``. If several codes answer with one id, the
     smallest code wins. ``action`` tells what the fetch did to each row.
     """
+    transport = transport or RecordedTransport(spark, data_dir)
     table = Warehouse(spark, folder)["stg_markup"]
     before = table.reload(read_table(spark, data_dir, "wp_markup"), load="initial copy").read()
-    work_list = work_lists.requests(work_lists.codes_to_refresh(spark, data_dir), "discipline_code")
-    transport = RecordedTransport(spark, data_dir)
-    fetched = checkpoint(endpoints.markup(transport, work_list.select("request_key")))
-    after = table.upsert(fetched, prefer=["request_key"]).read()
+    codes = work_lists.codes_to_refresh(spark, data_dir, work_lists.LAST_CLOSED_INTAKE)
+    work_list = work_lists.requests(codes, "discipline_code").select("request_key")
+    fetched = materialize(variants_as_text(endpoints.markup(transport, work_list)))
+    after = table.upsert(fetched, prefer="request_key").read()
     return with_action(after, before, accepted(fetched), ["id"]).select(
         "id",
         "title",
@@ -126,30 +156,32 @@ def stg_markup(spark: SparkSession, data_dir: str, folder: str | None = None) ->
 
 
 def stg_plan_description(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    transport: Transport | None = None,
 ) -> DataFrame:
     """Upsert the registry's description of every listed programme, without its blocks."""
-    programmes = work_lists.keys_external_ids(spark, data_dir)
-    described = work_lists.described_programmes(RecordedTransport(spark, data_dir), programmes)
+    transport = transport or RecordedTransport(spark, data_dir).on()
+    described = work_lists.described_programmes(transport, work_lists.registry_ids(transport))
     table = Warehouse(spark, folder)["stg_plan_description"]
-    last_first = [F.desc(name) for name in work_lists.DESCRIPTION_ORDER]
-    return table.upsert(materialize(described), prefer=last_first).read()
+    return table.upsert(materialize(described), prefer=work_lists.LAST_DESCRIPTION).read()
 
 
 def stg_plan_blocks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Append each crawl's registry descriptions, with their blocks; shows the main columns.
+    """Append each recorded crawl's registry descriptions with their blocks; shows the main columns.
 
     Crawls that the table already holds are neither read nor appended again.
     """
     table = Warehouse(spark, folder)["stg_plan_blocks"]
-    transport = RecordedTransport(spark, data_dir)
-    pending = [day for day in transport.crawl_dates() if not table.holds(day)]
-    work_list = work_lists.recorded_requests(transport, "plan_description", "crawl_date")
-    work_list = work_list.where(F.col("crawl_date").isin(pending))
-    described = variants_as_text(endpoints.registry_descriptions(transport, work_list))
-    described = materialize(described, split_by="crawl_date")
-    for day in pending:
-        table.append(described.where(F.col("crawl_date") == day), load=day)
+    crawls = RecordedTransport(spark, data_dir)
+    if pending := table.dates_ahead(crawls.crawl_dates()):
+        transport = crawls.since(pending[0])
+        work_list = work_lists.recorded_requests(transport, "plan_description", "crawl_date")
+        described = variants_as_text(endpoints.registry_descriptions(transport, work_list))
+        described = materialize(described, split_by="crawl_date")
+        for day in pending:
+            table.append(described.where(F.col("crawl_date") == day), load=day)
     return table.read().select(
         "crawl_date",
         "id",

@@ -51,7 +51,8 @@ STAGED = f"""
     document_answers AS MATERIALIZED ({answers("plan_documents", "crawl_date, request_key")}),
     listed_plans AS (
         SELECT crawl_date, {values("e", "id BIGINT")}, e
-        FROM answered_pages, unnest({items("body", "results")}) AS _(e) WHERE endpoint = 'plan_list'),
+        FROM answered_pages, unnest({items("body", "results")}) AS _(e)
+        WHERE endpoint = 'plan_list'),
     listed_units AS (
         SELECT crawl_date, portal_id, {values("e", "id BIGINT, title")}, e
         FROM answered_pages, unnest(json_extract(body, '$[*]')) AS _(e) WHERE endpoint = 'units'),
@@ -66,8 +67,9 @@ STAGED = f"""
         FROM listed_plans, unnest({items("e", PROGRAMMES)}) AS _(programme) WHERE {IN_LATEST_LOAD}),
     description_objects AS (
         SELECT fetch_id, request_key, n, e
-        FROM answered_pages, unnest(if(json_type(body, '$.result') = 'ARRAY', {items("body", "result")},
-                              [json_extract(body, '$.result')])) WITH ORDINALITY AS _(e, n)
+        FROM answered_pages,
+             unnest(if(json_type(body, '$.result') = 'ARRAY', {items("body", "result")},
+                       [json_extract(body, '$.result')])) WITH ORDINALITY AS _(e, n)
         WHERE endpoint = 'plan_description' AND json_type(e) = 'OBJECT'),
     descriptions AS (
         SELECT {values("e", "id BIGINT, plan_type, direction_id, ns_id, direction_code")},
@@ -96,7 +98,8 @@ STAGED = f"""
         FROM last_answers WHERE endpoint = 'wp_detail')"""
 
 LISTED_PLAN_IDS = f"""
-    WITH {STAGED} SELECT id FROM listed_plans WHERE id IS NOT NULL AND {IN_LATEST_LOAD} ORDER BY id"""
+    WITH {STAGED}
+    SELECT id FROM listed_plans WHERE id IS NOT NULL AND {IN_LATEST_LOAD} ORDER BY id"""
 REGISTRY_IDS = f"WITH {STAGED} FROM registry_ids"
 ACTIVE_PLANS = f"WITH {STAGED} FROM active_plans"
 CODES_TO_REFRESH = f"""

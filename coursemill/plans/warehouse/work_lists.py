@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.codes import APPROVED
 from coursemill.functions.loose_json import Json, is_empty_list
 from coursemill.functions.values import decode
-from coursemill.operators.dedupe import last_per_key
+from coursemill.operators.dedupe import first_per_key
 from coursemill.operators.joins import skew_join
 from coursemill.operators.numbering import number_rows
 from coursemill.operators.rejects import accepted, reject_missing
@@ -21,8 +21,8 @@ from coursemill.sources.transport import RecordedTransport, Transport
 LAST_GRADUATED_INTAKE = {"2": "2020", "4": "2018"}
 # Markup is kept fresh for intakes after this one.
 LAST_CLOSED_INTAKE = 2018
-# Where several descriptions have one id, the last in this order counts.
-DESCRIPTION_ORDER = ("ap_isu_id", "position")
+# Where several descriptions have one id, the one that was asked for last counts.
+LAST_DESCRIPTION = "ap_isu_id DESC, position DESC"
 
 
 def requests(rows: DataFrame, key: str) -> DataFrame:
@@ -37,7 +37,7 @@ def recorded_requests(transport: RecordedTransport, endpoint: str, *scope: str)
 
 def listed_plan_requests(listed: DataFrame, above: int | None = None) -> DataFrame:
     """One request per row of the staged plan list, optionally only for ids above a bound."""
-    keys = listed.select(*(name for name in ("crawl_date", "id") if name in listed.columns))
+    keys = listed.select("crawl_date", "id")
     return requests(keys if above is None else keys.where(F.col("id") > above), "id")
 
 
@@ -55,15 +55,14 @@ def described_programmes(transport: Transport, programmes: DataFrame) -> DataFra
     return reject_missing(described.drop("disciplines_blocks", "blocks"))
 
 
-def keys_active_plans(
-    spark: SparkSession, data_dir: str, last_graduated: Mapping[str, str] = LAST_GRADUATED_INTAKE
+def active_plans(
+    transport: Transport, last_graduated: Mapping[str, str] = LAST_GRADUATED_INTAKE
 ) -> DataFrame:
-    """The listed plans whose students are still enrolled, once per such programme."""
-    transport = RecordedTransport(spark, data_dir)
-    programmes = materialize(registry_ids(transport.on()))
+    """The rows of :func:`registry_ids` whose programme, by the registry, still has students."""
+    programmes = materialize(registry_ids(transport))
     described = accepted(described_programmes(transport, programmes))
     enrolled = F.col("selection_year") > decode(F.col("training_period"), last_graduated)
-    active = last_per_key(described, ["id"], DESCRIPTION_ORDER).where(enrolled)
+    active = first_per_key(described, ["id"], LAST_DESCRIPTION).where(enrolled)
     found = skew_join(programmes, active.selectExpr("id AS ap_isu_id"), ["ap_isu_id"], "left_semi")
     return found.select("id", "ap_isu_id")
 
@@ -77,7 +76,8 @@ def unmarked_codes(
     no row in ``excluded_status``.
     """
     plans = read_table(spark, data_dir, "study_plans").where(intakes).selectExpr("id AS up_id")
-    taught = skew_join(read_table(spark, data_dir, "wp_up"), plans.distinct(), ["up_id"], "left_semi")
+    links = read_table(spark, data_dir, "wp_up")
+    taught = skew_join(links, plans.distinct(), ["up_id"], "left_semi")
     unmarked = (
         read_table(spark, data_dir, "wp_markup")
         .where(is_empty_list("prerequisites") | is_empty_list("outcomes"))
@@ -91,13 +91,18 @@ def unmarked_codes(
     return unmarked.select("discipline_code").distinct()
 
 
-def codes_to_refresh(
-    spark: SparkSession, data_dir: str, after_intake: int = LAST_CLOSED_INTAKE
-) -> DataFrame:
+def codes_to_refresh(spark: SparkSession, data_dir: str, after_intake: int) -> DataFrame:
     """The unmarked codes of recent intakes whose syllabus is not approved, so may still change."""
     return unmarked_codes(spark, data_dir, F.col("selection_year") > after_intake, APPROVED.id)
 
 
+def keys_active_plans(
+    spark: SparkSession, data_dir: str, last_graduated: Mapping[str, str] = LAST_GRADUATED_INTAKE
+) -> DataFrame:
+    """The listed plans whose students are still enrolled, once per such programme."""
+    return active_plans(RecordedTransport(spark, data_dir).on(), last_graduated)
+
+
 def keys_markup_refresh(
     spark: SparkSession, data_dir: str, after_intake: int = LAST_CLOSED_INTAKE
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from coursemill.sources.transport import PAGED_ENDPOINTS, RecordedTransport, Tra
 
 TIMEOUT, HTTP_ERROR, INVALID_JSON = "timeout", "HTTP error", "invalid JSON"
 NO_RESPONSE = "no response"
+BEST_FIRST = f"{REASON} IS NOT NULL, fetch_id DESC"
 PAGE = ("crawl_date", "portal_id", "request_key")
 
 
@@ -38,7 +39,7 @@ def best_answers(attempts: DataFrame, request: Sequence[str], schema: str) -> Da
     """One row per request, with its ``answer``. Only what ``schema`` names is shuffled."""
     answer = Json.parsed(F.col("json")).read(schema).alias("answer")
     read = parse_attempts(attempts).select(*request, "fetch_id", "http_status", REASON, answer)
-    return first_per_key(read, request, [F.isnotnull(REASON), F.desc("fetch_id")])
+    return first_per_key(read, request, BEST_FIRST)
 
 
 def fetch_list(transport: Transport, endpoint: str, members: str) -> DataFrame:
@@ -48,7 +49,8 @@ def fetch_list(transport: Transport, endpoint: str, members: str) -> DataFrame:
     """
     listed = f"array<struct<{members}>>"
     paged = endpoint in PAGED_ENDPOINTS
-    pages = best_answers(transport.listing(endpoint), PAGE, f"results {listed}" if paged else listed)
+    schema = f"results {listed}" if paged else listed
+    pages = best_answers(transport.listing(endpoint), PAGE, schema)
     results = "answer.results" if paged else "answer"
     return pages.selectExpr(
         *PAGE, "http_status", REASON, f"inline(nvl2({REASON}, array(NULL), {results}))"

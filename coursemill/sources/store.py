@@ -6,13 +6,14 @@ Writes are published as described in :mod:`coursemill.sources.commits`. Inside a
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from coursemill.functions.values import column, quoted
+from coursemill.functions.values import quoted
 from coursemill.operators.dedupe import repeated_keys
 from coursemill.operators.nested import variants_as_text
 from coursemill.operators.rejects import REASON, accepted, with_rejects_of
@@ -60,6 +61,16 @@ class Table(CommitLog):
         """Whether a load of this name has finished."""
         return load is not None and str(load) in self.loads()
 
+    def dates_ahead(self, dates: Sequence[date]) -> list[date]:
+        """For a table that is loaded by date, the given dates that come after its last load."""
+        last = max(self.loads(), default="")
+        return [day for day in dates if str(day) > last]
+
+    def require_in_order(self, day: date) -> None:
+        """Refuse a date that the table has passed without loading it."""
+        if not self.holds(day) and not self.dates_ahead([day]):
+            raise ValueError(f"{self.path} is at {max(self.loads())} and cannot take {day}.")
+
     def read(self, load: object = None) -> DataFrame:
         """The table as it is now, or only what one load wrote. Later writes do not change it."""
         commits = self.live_commits() if load is None else self._commits_of(load)
@@ -89,12 +100,10 @@ class Table(CommitLog):
         """Add rows. Columns match by name; absent ones are null."""
         return self._commit(rows, APPEND, load, self._schema_after(self.commits()))
 
-    def upsert(
-        self, rows: DataFrame, load: object = None, prefer: Sequence[str | Column] = ()
-    ) -> Self:
+    def upsert(self, rows: DataFrame, load: object = None, prefer: str | None = None) -> Self:
         """Insert or overwrite by the unique key.
 
-        Of a key's rows, the first in the ``prefer`` order wins. Without such an order, a repeated
+        Of a key's rows, the first in the SQL order ``prefer`` wins. Without one, a repeated
         key is an error.
         """
         rows = variants_as_text(rows)
@@ -145,11 +154,13 @@ class Table(CommitLog):
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """The table's columns and types. Rejected rows also keep their other columns, as evidence."""
     given = dict(rows.dtypes)
-    changes = {
-        f.name: (column(f.name) if f.name in given else F.lit(None)).cast(f.dataType)
-        for f in schema
-        if given.get(f.name) != f.dataType.simpleString()
-    }
-    evidence = [name for name in given if name not in schema.names] if REASON in given else []
-    changes |= {name: F.expr(f"nvl2({REASON}, {quoted(name)}, NULL)") for name in evidence}
-    return rows.withColumns(changes).selectExpr(*map(quoted, [*schema.names, *evidence]))
+
+    def declared(field: StructField) -> str:
+        name, kind = quoted(field.name), field.dataType.simpleString()
+        if given.get(field.name) == kind:
+            return name
+        return f"CAST({name if field.name in given else 'NULL'} AS {kind}) AS {name}"
+
+    others = [quoted(name) for name in given if name not in schema.names] if REASON in given else []
+    evidence = (f"nvl2({REASON}, {name}, NULL) AS {name}" for name in others)
+    return rows.selectExpr(*map(declared, schema), *evidence)

@@ -60,17 +60,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def read_crawl_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A log of requests whose bodies are about to be parsed.
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table whose JSON is about to be parsed.
 
-    JSON compresses about twentyfold, so a log too small to give every core a split still holds
-    plenty of parsing. Such a log is dealt out to all cores; a larger one is never shuffled here.
+    JSON compresses about twentyfold, so a table too small to give every core a split still holds
+    plenty of parsing. Such a table is dealt out to all cores; a larger one is never shuffled here.
     """
-    log = read_table(spark, data_dir, name)
+    rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     if files.total_bytes(spark, table_path(data_dir, name)) < cores * SMALLEST_SPLIT_BYTES / 2:
-        return log.repartition(cores, "fetch_id")
-    return log
+        return rows.repartition(cores, rows.columns[0])
+    return rows
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:

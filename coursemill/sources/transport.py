@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.operators.joins import skew_join
-from coursemill.sources.tables import distinct_dates, read_crawl_log, read_table
+from coursemill.sources.tables import distinct_dates, read_for_parsing, read_table
 
 PLAN_DETAIL = "plan_detail"
 PAGED_ENDPOINTS = ("plan_list", "practice")
@@ -55,13 +55,14 @@ class RecordedTransport:
     def listing(self, endpoint: str) -> DataFrame:
         """Every recorded attempt at an endpoint."""
         if endpoint == PLAN_DETAIL:
-            log = read_crawl_log(self.spark, self.data_dir, "plan_documents")
+            log = read_for_parsing(self.spark, self.data_dir, "plan_documents")
             log = log.withColumn("endpoint", F.lit(endpoint))
         else:
-            log = read_crawl_log(self.spark, self.data_dir, "api_responses")
+            log = read_for_parsing(self.spark, self.data_dir, "api_responses")
             log = log.where(F.col("endpoint") == endpoint)
         return log.where(f"crawl_date BETWEEN DATE'{self.first_crawl}' AND DATE'{self.last_crawl}'")
 
     def lookup(self, endpoint: str, keys: DataFrame) -> DataFrame:
-        """The recorded attempts at the given keys."""
-        return skew_join(self.listing(endpoint), keys, keys.columns, "left_semi")
+        """The recorded attempts at the keys. Unless they pin a crawl, earlier ones answer too."""
+        crawls = self if "crawl_date" in keys.columns else self.since(date.min)
+        return skew_join(crawls.listing(endpoint), keys, keys.columns, "left_semi")

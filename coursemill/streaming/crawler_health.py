@@ -7,7 +7,7 @@ Each attempt counts once, however late or often it arrives. Run a job again with
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.operators.dedupe import last_per_key
+from coursemill.operators.dedupe import first_per_key
 from coursemill.operators.joins import skew_join
 from coursemill.operators.rejects import REASON
 from coursemill.operators.retries import HOUR, first_repairs
@@ -55,7 +55,7 @@ def stream_fetch_health(
     figures = attempts.selectExpr(
         "fetch_id",
         "endpoint",
-        "timestampadd(HOUR, hour(fetched_at), CAST(date(fetched_at) AS timestamp_ntz)) AS hour_start",
+        "timestampadd(HOUR, hour(fetched_at), date(fetched_at)::timestamp_ntz) AS hour_start",
         *(f"{share} AS {name}" for name, share in HOURLY_FIGURES.items()),
     ).dropDuplicates(["fetch_id"])
     catch_up(figures, lambda batch, batch_id: hours.merge(_hourly_sums(batch), batch_id), folder)
@@ -63,7 +63,7 @@ def stream_fetch_health(
 
 
 def _latest_matches(matches: DataFrame) -> DataFrame:
-    return last_per_key(matches, ["fetch_id"], ["batch_id"])
+    return first_per_key(matches, ["fetch_id"], "batch_id DESC")
 
 
 def _rematched(known: DataFrame, arrived: DataFrame) -> DataFrame:

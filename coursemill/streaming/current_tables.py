@@ -8,7 +8,7 @@ of arrival nor the batch boundaries change a result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.operators.dedupe import last_per_key
+from coursemill.operators.dedupe import first_per_key
 from coursemill.operators.rejects import accepted, reject_missing, with_rejects_of
 from coursemill.plans.documents import crawl
 from coursemill.plans.register.history import RECORD_SCHEMA, TRACKED
@@ -75,7 +75,7 @@ def stream_snapshot_history(
 
 
 def _newest_documents(plans: DataFrame) -> DataFrame:
-    return last_per_key(plans, ["plan_id"], ["crawl_date", "fetch_id"])
+    return first_per_key(plans, ["plan_id"], "crawl_date DESC, fetch_id DESC")
 
 
 def stream_plan_contents(

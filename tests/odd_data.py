@@ -89,7 +89,7 @@ class OddTables:
             id=self.json_id(40),
             name=self.pick(*TEXTS),
             laboriousness=self.pick(None, 3, "6", HUGE_ID),
-            childs=self.several(lambda: self.module(depth + 1), self.pick(0, 2) if depth < 5 else 0),
+            childs=self.several(lambda: self.module(depth + 1), self.pick(0, 2) * (depth < 5)),
             change_blocks_of_work_programs_in_modules=self.several(self.slot, 2),
         )
 
@@ -160,7 +160,8 @@ class OddTables:
             case "wp_by_year":
                 return listed()
             case "plan_description":
-                return self.entity(result=self.pick(self.description(), self.several(self.description)))
+                result = self.pick(self.description(), self.several(self.description))
+                return self.entity(result=result)
         return self.entity(
             id=self.json_id(15),
             title=self.pick(*TEXTS),
@@ -204,7 +205,7 @@ class OddTables:
             "semester": self.pick(None, 1, 2),
             "min_score": self.pick(None, Decimal("-1.5"), Decimal(1), Decimal(40)),
             "max_score": self.pick(None, Decimal(0), Decimal("0.0001"), Decimal(32)),
-            "fetched_at": datetime(2023, 11, 1) + timedelta(days=self.pick(-20, -2, 0, 1, 4.06, 30)),
+            "fetched_at": datetime(2023, 11, 1) + timedelta(self.pick(-20, -2, 0, 1, 4.06, 30)),
         }
 
     def export_row(self, row_id: int) -> dict:

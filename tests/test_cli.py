@@ -14,7 +14,8 @@ def use_the_test_session(spark, monkeypatch):
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, odd_data, folder, tmp_path):
     saved = str(tmp_path / "saved")
-    cli.main(["dds_units", odd_data, "--folder", folder, "--load-date", str(DAY_1), "--output", saved])
+    options = ["--folder", folder, "--load-date", str(DAY_1), "--output", saved]
+    cli.main(["dds_units", odd_data, *options])
     table = Warehouse(spark, folder)["dds_units"]
     assert table.loads() == [str(DAY_1)]
     assert_rows(spark.read.parquet(saved), table.read())

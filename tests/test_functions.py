@@ -59,7 +59,10 @@ def test_empty_list(spark):
 
 
 def test_tree_nodes_come_level_by_level(spark):
-    forest = [{"id": 1, "in": [{"id": 3, "in": [{"id": 5}]}]}, {"id": 2, "in": [{"id": 4, "in": 0}]}]
+    forest = [
+        {"id": 1, "in": [{"id": 3, "in": [{"id": 5}]}]},
+        {"id": 2, "in": [{"id": 4, "in": 0}]},
+    ]
     nodes = tree_nodes(json_in("text").elements(), "in")
     outline = F.transform(nodes, lambda n: F.array(Json(n["node"])["id"].read("int"), n["depth"]))
     expected = {json.dumps(forest): [[1, 0], [2, 0], [3, 1], [4, 1], [5, 2]], "[]": [], None: []}

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from coursemill.operators import graphs
+from coursemill.operators import graphs, retries
 from coursemill.operators.retries import HOUR, MINUTE, SECOND, first_repairs
 from coursemill.operators.similarity import similar_sets
 from tests.support import assert_rows, frame
@@ -79,7 +79,8 @@ def test_earliest_stages(spark):
         "behind it": ([7, 97], [], None, 1),
     }
     rows = [(name, needs, gives) for name, (needs, gives, _, _) in tasks.items()]
-    stages = graphs.earliest_stages(frame(spark, rows, "id string, needs array<int>, gives array<int>"))
+    schema = "id string, needs array<int>, gives array<int>"
+    stages = graphs.earliest_stages(frame(spark, rows, schema))
     assert_rows(stages, [(name, *task[2:]) for name, task in tasks.items()])
 
 
@@ -109,11 +110,14 @@ def test_similar_sets_miss_no_pair(spark, threshold):
     assert_rows(similar_sets(memberships, float(threshold)), expected)
 
 
-def test_first_repairs_when_ids_do_not_follow_time(spark):
+@pytest.mark.parametrize("crowded", [0, 15, 1000])
+def test_first_repairs_when_ids_do_not_follow_time(spark, monkeypatch, crowded):
+    monkeypatch.setattr(retries, "CROWDED", crowded)
     draw = random.Random(5)
 
     def moment() -> int:
-        return sum(draw.choice((-1, 0, 0, 1)) * unit for unit in (HOUR, 30 * MINUTE, MINUTE, SECOND, 1))
+        units = (HOUR, 30 * MINUTE, MINUTE, SECOND, 1)
+        return sum(draw.choice((-1, 0, 0, 1)) * unit for unit in units)
 
     attempts = [(draw.choice([0] * 20 + list(range(60))), n, moment()) for n in range(900)]
     failures, successes = attempts[::2], attempts[1::2]
@@ -124,5 +128,6 @@ def test_first_repairs_when_ids_do_not_follow_time(spark):
             expected.append((failed_id, min(in_time)[1], (min(in_time)[0] - start) // SECOND))
 
     schema = "request int, fetch_id bigint, micros bigint"
-    found = first_repairs(frame(spark, failures, schema), frame(spark, successes, schema), ["request"])
+    inputs = frame(spark, failures, schema), frame(spark, successes, schema)
+    found = first_repairs(*inputs, ["request"])
     assert_rows(found, expected)

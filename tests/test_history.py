@@ -67,7 +67,8 @@ def test_new_columns_are_carried_and_names_can_be_chosen(spark):
     wider = frame(spark, [(1, "a", "ru"), (2, "x", "en")], "k int, v string, lang string")
     after = rules.merge(before, wider, DAY_2)
     assert after.columns == ["k", "v", "lang", "since", "n", "live"]
-    assert_rows(after.where("live"), [(1, "a", None, DAY_1, 1, True), (2, "x", "en", DAY_2, 2, True)])
+    current = [(1, "a", None, DAY_1, 1, True), (2, "x", "en", DAY_2, 2, True)]
+    assert_rows(after.where("live"), current)
 
 
 ROWS = st.tuples(st.integers(0, 2), st.integers(1, 3), st.sampled_from(["a", "b", "c", None]))
@@ -107,7 +108,8 @@ def test_the_register_history_continues_with_unmerged_exports(spark, tmp_path, f
     history.scd_merge(spark, write_tables(tmp_path / "early", wp_snapshots=exports[:9]), folder)
     complete = write_tables(tmp_path / "complete", wp_snapshots=exports)
     history.scd_merge(spark, complete, folder)
-    assert_matches_sql(history.scd_merge(spark, complete, folder), history_sql.VERSION_HISTORY, complete)
+    merged_again = history.scd_merge(spark, complete, folder)
+    assert_matches_sql(merged_again, history_sql.VERSION_HISTORY, complete)
     assert Table(spark, folder).loads() == ["2023-10-24", "2023-10-26", "2023-10-28"]
 
 

@@ -17,8 +17,8 @@ from tests.support import DAY_1, assert_rows
 URLS = {name: f"portal.example/{name}/{{key}}" for name in ("plan_list", "units", "plan_detail")}
 
 
-def portal(spark, send, **options) -> HttpTransport:
-    return HttpTransport(spark, URLS, DAY_1, send=send, backoff_seconds=0, max_in_flight=3, **options)
+def portal(spark, send) -> HttpTransport:
+    return HttpTransport(spark, URLS, DAY_1, send=send, backoff_seconds=0, max_in_flight=3)
 
 
 def attempts_of(send, keys: list[str], renew_every: int = 100) -> list[dict]:
@@ -29,7 +29,8 @@ def attempts_of(send, keys: list[str], renew_every: int = 100) -> list[dict]:
 
 
 def test_the_token_is_renewed_every_hundred_keys():
-    attempts = attempts_of(lambda _, headers: (200, str(headers["token"])), list(map(str, range(250))))
+    keys = [str(key) for key in range(250)]
+    attempts = attempts_of(lambda _, headers: (200, str(headers["token"])), keys)
     assert [row["body"] for row in attempts] == ["1"] * 100 + ["2"] * 100 + ["3"] * 50
 
 
@@ -56,7 +57,7 @@ def test_keys_are_escaped_in_urls():
 def test_a_list_is_walked_to_its_last_page_and_no_further(spark, total):
     def send(url, _):
         start = (int(url.rpartition("/")[2]) - 1) * 10
-        page = {"count": total, "results": [{"id": n} for n in range(start, min(start + 10, total))]}
+        page = {"count": total, "results": [{"id": n} for n in range(total)[start : start + 10]]}
         return (200 if page["results"] or start == 0 else 404), json.dumps(page)
 
     listed = fetch_list(portal(spark, send), "plan_list", "id bigint")
@@ -69,7 +70,8 @@ def test_a_list_without_a_first_page_is_an_error(spark):
 
 
 def test_an_unpaged_list_is_one_request(spark):
-    listed = fetch_list(portal(spark, lambda *_: (200, '[{"id": 1}, {"id": 2}]')), "units", "id int")
+    units = portal(spark, lambda *_: (200, '[{"id": 1}, {"id": 2}]'))
+    listed = fetch_list(units, "units", "id int")
     assert_rows(listed.select("request_key", "id"), [("all", 1), ("all", 2)])
 
 

@@ -47,7 +47,8 @@ def test_unit_predictions_come_from_training_labels_only(spark, tmp_path, traini
         {"wp_id": 6},
     ]
     data_dir = write_tables(tmp_path, disciplines=disciplines, org_units=[{"id": 1}, {"id": 2}])
-    assert_rows(learn_missing_units(spark, data_dir).select("predicted_unit_id"), [(predicted,)] * 3)
+    predictions = learn_missing_units(spark, data_dir).select("predicted_unit_id")
+    assert_rows(predictions, [(predicted,)] * 3)
 
 
 def test_outcomes_are_suggested_for_held_out_work_programs(spark, medium_data, folder):
@@ -57,10 +58,10 @@ def test_outcomes_are_suggested_for_held_out_work_programs(spark, medium_data, f
     for row in learn_outcome_suggestions(spark, medium_data, folder).collect():
         suggested[row.wp_id][row.item_id] = row.suggestion_rank
 
-    assert suggested.keys() == {wp_id for wp_id, items in taught.items() if not (items and wp_id % 5)}
+    assert suggested.keys() == {key for key, items in taught.items() if not (items and key % 5)}
     assert all(sorted(ranks.values()) == [1, 2, 3, 4, 5] for ranks in suggested.values())
     assert all(ranks.keys() <= trained_on for ranks in suggested.values())
-    hits = [bool(ranks.keys() & taught[wp_id]) for wp_id, ranks in suggested.items() if taught[wp_id]]
+    hits = [bool(ranks.keys() & taught[key]) for key, ranks in suggested.items() if taught[key]]
     assert sum(hits) / len(hits) >= 0.3
     assert_rows(Table(spark, f"{folder}/evaluation").read(), [(len(hits), sum(hits) / len(hits))])
 
@@ -72,7 +73,8 @@ def test_held_out_outcomes_are_never_suggested(spark, tmp_path):
         {"id": 6, "outcomes": "None"},
     ]
     suggested = learn_outcome_suggestions(spark, write_tables(tmp_path, wp_markup=markup))
-    expected = [(5, 1, "test", 11), (5, 2, "test", 12), (6, 1, "unmarked", 11), (6, 2, "unmarked", 12)]
+    expected = [(5, 1, "test", 11), (5, 2, "test", 12)]
+    expected += [(6, 1, "unmarked", 11), (6, 2, "unmarked", 12)]
     assert_rows(suggested, expected)
 
 

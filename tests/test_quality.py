@@ -25,7 +25,8 @@ def test_profile_of_numbers_lists_and_an_empty_table(spark):
 
 
 def test_profile_lists_up_to_ten_values_and_takes_halves_upwards(spark):
-    rows = spark.range(32).selectExpr("id % 10 AS ten", "id % 11 AS more", "if(id = 0, 1, NULL) AS rare")
+    columns = "id % 10 AS ten", "id % 11 AS more", "if(id = 0, 1, NULL) AS rare"
+    rows = spark.range(32).selectExpr(*columns)
     report = {row.column_name: row for row in profiling.profile({"t": rows}).collect()}
     assert report["ten"].unique_values == "; ".join("0123456789")
     assert report["more"].unique_values == profiling.TOO_MANY_VALUES
@@ -64,7 +65,8 @@ def test_estimated_quantiles_are_real_scores_of_nearly_the_right_rank(spark, med
         WHERE max_score IS NOT NULL GROUP BY ALL"""
     scores_by_type = dict(bag(run_sql(exact, medium_data)).keys())
     rows = approx_score_quantiles(spark, medium_data).collect()
-    assert {row.tool_type: row.tools for row in rows} == {t: len(s) for t, s in scores_by_type.items()}
+    sizes = {tool_type: len(scores) for tool_type, scores in scores_by_type.items()}
+    assert {row.tool_type: row.tools for row in rows} == sizes
     for row in rows:
         scores = scores_by_type[row.tool_type]
         for name, share in QUANTILES.items():

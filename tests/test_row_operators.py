@@ -52,21 +52,22 @@ def test_repeat_rows_across_chunk_boundaries(spark):
 
 def test_first_per_key_keeps_whole_rows_and_groups_nulls(spark):
     rows = [(1, 2, "late"), (1, 1, None), (None, 4, "b"), (None, 3, "a")]
-    kept = first_per_key(frame(spark, rows, "k int, n int, v string"), ["k"], ["n"])
+    kept = first_per_key(frame(spark, rows, "k int, n int, v string"), ["k"], "n")
     assert_rows(kept, [(1, 1, None), (None, 3, "a")])
 
 
 def test_duplicate_rows_count_nulls_as_equal(spark):
-    rows = frame(spark, [(1, "a", None), (2, "a", None), (3, None, "a")], "id int, x string, y string")
+    records = [(1, "a", None), (2, "a", None), (3, None, "a")]
+    rows = frame(spark, records, "id int, x string, y string")
     found = duplicate_rows(rows, ["x", "y"], "id").select("id", "group_size", "first_id")
     assert_rows(found, [(1, 2, 1), (2, 2, 1)])
 
 
 @given(st.sets(st.tuples(st.integers(0, 2), st.integers(-40, 40)), min_size=20))
 def test_numbering_in_blocks_equals_numbering_in_one_window(spark, pairs):
-    rows = frame(spark, [(k, n, n == 7) for k, n in pairs], "k int, n int, seen boolean")
-    whole = number_within(rows, "k", ["n"], flags=["seen"])
-    blocked = number_within(rows, "k", ["n"], F.expr("n div 8"), flags=["seen"])
+    rows = frame(spark, pairs, "k int, n int")
+    whole = number_within(rows, "k", "n", mark="n = 7")
+    blocked = number_within(rows, "k", "n", block="n div 8", mark="n = 7")
     assert_rows(blocked.select(*whole.columns), whole)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemill import runtime
 from coursemill.operators import joins
-from coursemill.operators.dedupe import last_per_key
+from coursemill.operators.dedupe import first_per_key
 from coursemill.plans.curriculum import assessment, editors, prerequisites
 from coursemill.plans.documents import contents, entities
 from coursemill.plans.quality import profiles
@@ -27,7 +27,8 @@ AS_IF_LARGE = {
 @pytest.fixture
 def skewed(spark):
     """Key 0 holds a third of the rows."""
-    return spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "hash(id) AS v")
+    rows = spark.range(90_000, numPartitions=8)
+    return rows.selectExpr("if(id % 3 = 0, 0, id) AS k", "hash(id) AS v")
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(spark, skewed):
@@ -47,7 +48,7 @@ def test_a_key_that_multiplies_is_joined_by_many_tasks(spark):
 
 
 def test_keeping_one_row_per_key_reduces_before_the_shuffle(skewed):
-    before_shuffle = executed_plan(last_per_key(skewed, ["k"], ["v"])).partition("Exchange")[2]
+    before_shuffle = executed_plan(first_per_key(skewed, ["k"], "v DESC")).partition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffle
 
 

@@ -51,7 +51,7 @@ def test_append_goes_by_name_and_takes_each_load_once(spark, table):
 def test_upsert_overwrites_with_nulls_and_can_be_repeated(spark, table):
     batch = frame(spark, [(2, "c", 1), (3, "d", 2), (2, None, 3)], f"{RECORD}, arrival int")
     for _ in range(2):
-        table.upsert(batch, prefer=[F.desc("arrival")])
+        table.upsert(batch, prefer="arrival DESC")
         assert_rows(table.read(), [(1, "a"), (2, None), (3, "d")])
 
 

@@ -21,7 +21,10 @@ from tests.support import assert_matches_sql, assert_rows, frame, run_sql, write
 STREAMS = {
     current_tables.stream_tool_upserts: ("tool_records", current_tables_sql.NEWEST_TOOLS),
     current_tables.stream_snapshot_history: ("wp_snapshots", current_tables_sql.VERSION_SPANS),
-    current_tables.stream_plan_contents: ("plan_documents", current_tables_sql.NEWEST_PLAN_CONTENTS),
+    current_tables.stream_plan_contents: (
+        "plan_documents",
+        current_tables_sql.NEWEST_PLAN_CONTENTS,
+    ),
     crawler_health.stream_fetch_health: ("api_responses", crawler_health_sql.HOURLY_HEALTH),
     crawler_health.stream_retry_recovery: ("api_responses", crawler_health_sql.REPAIRS),
 }
@@ -54,7 +57,7 @@ def test_a_crash_and_late_files_lose_and_repeat_nothing(
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
-def test_a_single_file_arrives_in_batches_and_its_keyless_rows_are_set_aside(spark, odd_data, folder):
+def test_one_file_arrives_in_batches_and_its_keyless_rows_are_set_aside(spark, odd_data, folder):
     current_tables.stream_snapshot_history(spark, odd_data, folder, batches=4)
     table = Table(spark, f"{folder}/versions")
     assert table.loads() == ["0", "1", "2", "3"]

@@ -65,7 +65,8 @@ def portal(spark, tmp_path_factory):
     log.plan({"id": 2, "ap_isu_id": None})
     log.add("plan_detail", 3, "")
     for portal_id, title in enumerate(["b", "a", "b"]):
-        log.add("units", "all", [{"id": 1, "title": title}, {"id": 2, "title": "c"}], portal=portal_id)
+        units = [{"id": 1, "title": title}, {"id": 2, "title": "c"}]
+        log.add("units", "all", units, portal=portal_id)
     return write_tables(tmp_path_factory.mktemp("portal"), **log.tables)
 
 
@@ -116,11 +117,13 @@ def test_repeated_rows_count_each_time_in_the_reports(spark, tmp_path):
         wp_markup=[{"id": 1, "discipline_code": "7"}],
         tool_records=[{"record_id": n, "id": n, "wp_id": 1} for n in range(3)],
     )
-    assert_rows(reports.mart_plan_status(spark, data_dir).select("state_count", "annotated"), [(1, 2)])
+    statuses = reports.mart_plan_status(spark, data_dir)
+    assert_rows(statuses.select("state_count", "annotated"), [(1, 2)])
     tools = reports.mart_evaluation_tools(spark, data_dir).select("tool_id")
     assert_rows(tools, zip([0, 0, 1, 1, 2, 2, None]))
 
 
 def test_online_courses_come_ordered_by_plan_and_code(spark, small_data):
-    order = [(r.id, r.discipline_code) for r in reports.mart_online_courses(spark, small_data).collect()]
+    rows = reports.mart_online_courses(spark, small_data).collect()
+    order = [(row.id, row.discipline_code) for row in rows]
     assert order and order == sorted(order)
