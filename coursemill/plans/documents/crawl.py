@@ -16,14 +16,14 @@ from coursemill.operators.dedupe import first_per_key
 from coursemill.operators.rejects import REASON, accepted, reject_missing
 from coursemill.plans.documents.layout import BLOCKS, MODULES, SLOTS, WORK_PROGRAMS
 from coursemill.sources.answers import parse_attempts
-from coursemill.sources.tables import latest_date, read_for_parsing, read_table
+from coursemill.sources.tables import latest_date, read_spread, read_table
 
 Reader = Callable[[Json], Column]
 
 
 def all_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log of plan detail requests."""
-    return read_for_parsing(spark, data_dir, "plan_documents")
+    return read_spread(spark, data_dir, "plan_documents")
 
 
 def one_crawl(spark: SparkSession, data_dir: str, crawl_date: date | None = None) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from coursemill.plans.documents.entities_sql import DOCUMENTS
 
-DOCUMENT_FIELDS = rf"""
-    WITH {DOCUMENTS}
-    SELECT crawl_date,
-        regexp_replace(regexp_replace(t.fullkey, '\[\d+\]', '', 'g'), '\.(childs\.)+', '.', 'g')[3:]
-            AS field_path,
-        CASE WHEN t.type IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN lower(t.type)
-             WHEN t.type = 'VARCHAR' THEN 'string' ELSE 'number' END AS json_type,
+DOCUMENT_FIELDS = f"""
+    WITH RECURSIVE {DOCUMENTS},
+    visited AS (
+        SELECT crawl_date, plan_id, '' AS above, NULL::VARCHAR AS name, e FROM plan_copies
+        UNION ALL
+        SELECT crawl_date, plan_id, concat(above, nullif(name, 'childs') || '.'),
+               unnest(json_keys(e)), unnest(json_extract(e, '$.*') || json_extract(e, '$[*]'))
+        FROM visited WHERE json_type(e) IN ('OBJECT', 'ARRAY'))
+    SELECT crawl_date, above || name AS field_path,
+        CASE WHEN json_type(e) IN ('NULL', 'BOOLEAN', 'ARRAY', 'OBJECT') THEN lower(json_type(e))
+             WHEN json_type(e) = 'VARCHAR' THEN 'string' ELSE 'number' END AS json_type,
         count(*) AS occurrences, count(DISTINCT plan_id) AS plans
-    FROM plan_copies, json_tree(e) t
-    WHERE t.fullkey <> '$' AND NOT ends_with(t.fullkey, ']')
+    FROM visited WHERE name IS NOT NULL
     GROUP BY ALL"""

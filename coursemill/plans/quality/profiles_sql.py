@@ -35,7 +35,8 @@ def _profile(table: str) -> str:
                    concat_ws('; ', string_agg(DISTINCT v::VARCHAR, '; ' ORDER BY v::VARCHAR),
                              if(not_null < row_count, 'null', NULL))) AS unique_values,
                 min(number)::DOUBLE AS min_value, max(number)::DOUBLE AS max_value
-            FROM (SELECT "{name}" AS v, {"v" if re.search("int|decimal", kind) else "NULL"} AS number
+            FROM (SELECT "{name}" AS v,
+                         {"v" if re.search("int|decimal", kind) else "NULL"} AS number
                   FROM {table})"""
         for name, kind in declared_columns(table)
     )

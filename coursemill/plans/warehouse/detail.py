@@ -126,7 +126,7 @@ def dds_units(
     warehouse = Warehouse(spark, folder)
     transport = RecordedTransport(spark, data_dir).on(load_date)
     units = materialize(detail_rows.units(staged_units(transport)))
-    load_units(warehouse, units, transport.last_crawl)
+    load_units(warehouse, units, transport.crawl_date)
     return warehouse["dds_units"].read()
 
 

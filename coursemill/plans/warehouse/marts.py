@@ -78,9 +78,9 @@ def mart_plans(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     snapshots = detail_rows.programme_snapshots(details)
     editors = detail_rows.editor_copies(details)
     rows = plan_mart(
-        detail_rows.PROGRAMME_HISTORY.start(snapshots, latest.last_crawl),
+        detail_rows.PROGRAMME_HISTORY.start(snapshots, latest.crawl_date),
         detail_rows.units(detail.staged_units(latest)),
-        detail_rows.plan_editors(details.where(F.col("crawl_date") == latest.last_crawl)),
+        detail_rows.plan_editors(details.where(F.col("crawl_date") == latest.crawl_date)),
         first_per_key(editors, ["id"], detail_rows.LAST_EDITOR_COPY),
     )
     return Warehouse(spark, folder)["mart_plans"].reload(rows).read()
@@ -90,7 +90,7 @@ def mart_disciplines(spark: SparkSession, data_dir: str, folder: str | None = No
     """Reload the mart of work program versions with their units and programmes."""
     crawls = RecordedTransport(spark, data_dir)
     latest = crawls.on()
-    day = latest.last_crawl
+    day = latest.crawl_date
 
     def work_programs() -> DataFrame:
         listed, units = detail.staged_plans(crawls), detail.staged_units(crawls)

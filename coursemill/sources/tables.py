@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursemill.sources import files
 
@@ -60,11 +61,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table whose JSON is about to be parsed.
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table for work that is heavy on each row, such as parsing JSON.
 
-    JSON compresses about twentyfold, so a table too small to give every core a split still holds
-    plenty of parsing. Such a table is dealt out to all cores; a larger one is never shuffled here.
+    Text compresses up to twentyfold, so a table too small to give every core a split still holds
+    plenty of work. Such a table is dealt out to all cores; a larger one is never shuffled here.
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
@@ -78,6 +79,7 @@ def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
-def latest_date(rows: DataFrame, column: str) -> date | None:
-    """The last day in a date column, or None without rows."""
-    return max(distinct_dates(rows, column), default=None)
+def latest_date(rows: DataFrame, column: str) -> date:
+    """The last day in a date column. Without rows, the last day there is."""
+    last = rows.select(column).orderBy(F.desc(column)).first()
+    return last[0] if last else date.max

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.operators.joins import skew_join
-from coursemill.sources.tables import distinct_dates, read_for_parsing, read_table
+from coursemill.sources.tables import distinct_dates, latest_date, read_spread, read_table
 
 PLAN_DETAIL = "plan_detail"
 PAGED_ENDPOINTS = ("plan_list", "practice")
@@ -23,6 +23,8 @@ PAGE_SIZE = 10
 class Transport(Protocol):
     """A source of logged attempts. Reading a result twice must give the same rows."""
 
+    crawl_date: date
+
     def listing(self, endpoint: str) -> DataFrame:
         """The attempts at every page of a list."""
 
@@ -32,12 +34,15 @@ class Transport(Protocol):
 
 @dataclass(frozen=True)
 class RecordedTransport:
-    """Answers from the crawl logs in ``data_dir``; by default from all crawls."""
+    """Answers from the crawl logs in ``data_dir``, as they stood on ``crawl_date``.
+
+    Lists come from the crawls since ``first_crawl``; by default that is all of them.
+    """
 
     spark: SparkSession
     data_dir: str
-    first_crawl: date = date.min
-    last_crawl: date = date.max
+    crawl_date: date = date.max
+    first_crawl: date | None = None
 
     def crawl_dates(self) -> list[date]:
         """The days on which the portal was crawled, ascending."""
@@ -45,24 +50,28 @@ class RecordedTransport:
 
     def on(self, crawl_date: date | None = None) -> Self:
         """The transport of one crawl; by default of the latest."""
-        day = crawl_date or max(self.crawl_dates(), default=date.max)
-        return replace(self, first_crawl=day, last_crawl=day)
+        if crawl_date is None:
+            log = read_table(self.spark, self.data_dir, "api_responses")
+            crawl_date = latest_date(log, "crawl_date")
+        return replace(self, crawl_date=crawl_date, first_crawl=crawl_date)
 
-    def since(self, crawl_date: date) -> Self:
-        """The transport of one crawl and all later ones."""
-        return replace(self, first_crawl=crawl_date)
+    def since(self, first_crawl: date | None) -> Self:
+        """The transport of one crawl and the later ones."""
+        return replace(self, first_crawl=first_crawl)
 
     def listing(self, endpoint: str) -> DataFrame:
         """Every recorded attempt at an endpoint."""
         if endpoint == PLAN_DETAIL:
-            log = read_for_parsing(self.spark, self.data_dir, "plan_documents")
+            log = read_spread(self.spark, self.data_dir, "plan_documents")
             log = log.withColumn("endpoint", F.lit(endpoint))
         else:
-            log = read_for_parsing(self.spark, self.data_dir, "api_responses")
+            log = read_spread(self.spark, self.data_dir, "api_responses")
             log = log.where(F.col("endpoint") == endpoint)
-        return log.where(f"crawl_date BETWEEN DATE'{self.first_crawl}' AND DATE'{self.last_crawl}'")
+        day = F.col("crawl_date")
+        log = log.where(day <= self.crawl_date)
+        return log.where(day >= self.first_crawl) if self.first_crawl else log
 
     def lookup(self, endpoint: str, keys: DataFrame) -> DataFrame:
         """The recorded attempts at the keys. Unless they pin a crawl, earlier ones answer too."""
-        crawls = self if "crawl_date" in keys.columns else self.since(date.min)
+        crawls = self if "crawl_date" in keys.columns else self.since(None)
         return skew_join(crawls.listing(endpoint), keys, keys.columns, "left_semi")

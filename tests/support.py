@@ -98,7 +98,7 @@ def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tup
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB query over the input tables of a folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "6GB", "temp_directory": ""}) as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         return connection.sql(sql).to_arrow_table()
