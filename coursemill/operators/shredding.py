@@ -57,6 +57,11 @@ class Entity:
         for child in self.children:
             yield from child.walk()
 
+    def table_schema(self) -> StructType:
+        """The columns of the entity's table."""
+        id_lists = (f"{quoted(f'{name}_id')} array<bigint>" for name in self.id_lists)
+        return data_type(", ".join([self.columns, *id_lists]))
+
     def children_towards(self, wanted: Collection[str]) -> list["Entity"]:
         """The children that are wanted tables or lie above one."""
         return [child for child in self.children if any(e.table in wanted for e in child.walk())]

@@ -16,8 +16,9 @@ FEATURES = 2**14
 # A record's distinct words are gathered as codes below this bound, however many rows it has.
 WORD_CODES = 2**20
 SMOOTHING = 0.05
+KMEANS_PASSES = 10
 RECORDS_PER_PARTITION = 100_000
-MIN_PARTITIONS = 4
+MIN_PARTITIONS = 8
 
 
 def word_sets(rows: DataFrame, key: str, text: Column, *others: Column) -> DataFrame:
@@ -75,7 +76,12 @@ def cluster(records: DataFrame, key: str, clusters: int, name: str, seed: int) -
     )
     weighted = weighting.transform(padded)
     learner = KMeans(
-        featuresCol="weights", predictionCol=name, k=clusters, seed=seed, distanceMeasure="cosine"
+        featuresCol="weights",
+        predictionCol=name,
+        k=clusters,
+        seed=seed,
+        distanceMeasure="cosine",
+        maxIter=KMEANS_PASSES,
     )
     laid_out = weighted.repartition(partitions, key).sortWithinPartitions(key)
     return learner.fit(laid_out).transform(weighted).select(*records.columns, name)

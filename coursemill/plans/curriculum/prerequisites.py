@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.loose_json import json_in
 from coursemill.operators.graphs import earliest_stages
 from coursemill.operators.joins import skew_join
-from coursemill.sources.tables import read_table
+from coursemill.sources.tables import read_spread, read_table
 
 
 def item_ids(json_list: str) -> Column:
@@ -15,8 +15,8 @@ def item_ids(json_list: str) -> Column:
     return F.coalesce(F.array_distinct(F.array_compact(ids)), F.array())
 
 
-def _markup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "wp_markup").select(
+def _needs_and_gives(markup: DataFrame) -> DataFrame:
+    return markup.select(
         "id", item_ids("prerequisites").alias("needs"), item_ids("outcomes").alias("gives")
     )
 
@@ -26,12 +26,13 @@ def prerequisite_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is null in or behind a circle of prerequisites. Items that nothing teaches hold no one up.
     """
-    return earliest_stages(_markup(spark, data_dir)).toDF("wp_id", "stage", "untaught")
+    markup = _needs_and_gives(read_table(spark, data_dir, "wp_markup"))
+    return earliest_stages(markup).toDF("wp_id", "stage", "untaught")
 
 
 def prerequisite_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that a plan's disciplines require but none of its disciplines teaches."""
-    markup = _markup(spark, data_dir)
+    markup = _needs_and_gives(read_spread(spark, data_dir, "wp_markup"))
     items = markup.selectExpr(
         "id AS wp_id", "stack(2, false, needs, true, gives) AS (taught, items)"
     ).selectExpr("wp_id", "taught", "explode(items) AS item_id")

@@ -14,10 +14,10 @@ from pyspark.sql.types import ArrayType
 
 from coursemill.functions.loose_json import Json
 from coursemill.functions.values import id_list, joined, utc_time
-from coursemill.operators.cleaning import drop_blank_rows
+from coursemill.operators.cleaning import drop_blank_rows, drop_empty_columns
 from coursemill.operators.rejects import REASON, accepted, rejected
 from coursemill.operators.shredding import Entity, pack, shred
-from coursemill.operators.table_sets import summarize_tables
+from coursemill.operators.table_sets import empty_frame, summarize_tables
 from coursemill.plans.documents import crawl, layout
 from coursemill.runtime import checkpoint, map_concurrently, output_folder
 from coursemill.sources.store import Table
@@ -29,16 +29,17 @@ LIST_SEPARATORS = {"university_partner": "; "}
 def entity_tables(
     log: DataFrame, wanted: Collection[str] = layout.TABLES, all_programmes: bool = False
 ) -> dict[str, DataFrame]:
-    """The wanted tables of every crawl in a log, each led by ``crawl_date``.
-
-    Programmes, and their units, fields and editors, come from each plan's first programme
-    unless ``all_programmes`` is set.
-    """
-    root = layout.PLANS_WITH_ALL_PROGRAMMES if all_programmes else layout.PLANS
+    """The wanted tables of every crawl in a log, each led by ``crawl_date``."""
+    root = layout.root(all_programmes)
     plans = crawl.documents(log, lambda plan: pack(plan, root, wanted))
     return _finished(shred_plans(plans, root, wanted))
 
 
+def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    """The 13 tables without rows. Their schemas are declared, and never depend on the data."""
+    return _finished({e.table: empty_frame(spark, e.table_schema()) for e in layout.PLANS.walk()})
+
+
 def shred_plans(
     plans: DataFrame, root: Entity, wanted: Collection[str], stored: bool = False
 ) -> dict[str, DataFrame]:
@@ -169,25 +170,35 @@ def extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_all_tables(
-    spark: SparkSession, data_dir: str, folder: str | None = None, load_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    load_date: date | None = None,
+    all_programmes: bool = False,
+    drop_empty: bool = False,
 ) -> DataFrame:
     """Write all 13 tables of one crawl, and report each written table's rows and ids.
 
-    Every body is parsed once. Those that are invalid or lack an id go to ``quarantine``.
+    Every body is parsed once. Those that are invalid or lack an id go to ``quarantine``. With
+    ``drop_empty``, tables are written without their all-null columns.
     """
     folder = output_folder(spark, "entities", folder)
     log = crawl.one_crawl(spark, data_dir, load_date)
+    root = layout.root(all_programmes)
     parsed = checkpoint(
-        crawl.documents_and_rejects(log, lambda plan: pack(plan, layout.PLANS, layout.TABLES))
+        crawl.documents_and_rejects(log, lambda plan: pack(plan, root, layout.TABLES))
     )
-    shredded = _finished(shred_plans(accepted(parsed), layout.PLANS, layout.TABLES, stored=True))
+    shredded = _finished(shred_plans(accepted(parsed), root, layout.TABLES, stored=True))
     outputs = {name: rows.drop("crawl_date") for name, rows in shredded.items()}
     outputs["quarantine"] = rejected(parsed).selectExpr(
         "crawl_date", "portal_id", "fetch_id", f"{REASON} AS reason", "body"
     )
 
     def write(name: str) -> DataFrame:
-        return Table(spark, f"{folder}/{name}").replace(outputs[name]).read()
+        rows = outputs[name]
+        if drop_empty and name in layout.TABLES:
+            rows = drop_empty_columns(rows, keep=["id"])
+        return Table(spark, f"{folder}/{name}").replace(rows).read()
 
     written = dict(zip(outputs, map_concurrently(spark, write, outputs), strict=True))
     return summarize_tables(

@@ -109,6 +109,14 @@ PLANS = Entity(
     children=(PROGRAMMES, BLOCKS),
 )
 
-PLANS_WITH_ALL_PROGRAMMES = replace(PLANS, children=(replace(PROGRAMMES, held_as="list"), BLOCKS))
-
 TABLES = tuple(entity.table for entity in PLANS.walk())
+
+
+def root(all_programmes: bool = False) -> Entity:
+    """The whole layout.
+
+    Programmes, and their units, fields and editors, come from each plan's first programme unless
+    ``all_programmes`` is set.
+    """
+    programmes = replace(PROGRAMMES, held_as="list") if all_programmes else PROGRAMMES
+    return replace(PLANS, children=(programmes, BLOCKS))

@@ -34,8 +34,9 @@ LOADERS = {
 }
 
 
-def refresh(warehouse: Warehouse, transport: Transport, load_date: date) -> None:
+def refresh(warehouse: Warehouse, transport: Transport) -> None:
     """Load one day's crawl into all twelve tables. Days must come in order."""
+    load_date = transport.crawl_date
     warehouse["stg_work_programs"].require_in_order(load_date)
     _refresh_staging(warehouse, transport, load_date)
     _refresh_detail(warehouse, load_date)
@@ -111,7 +112,7 @@ def warehouse_refresh(
     """Refresh the warehouse from one recorded crawl, or from each in turn, and count its rows."""
     warehouse, transport = Warehouse(spark, folder), RecordedTransport(spark, data_dir)
     for day in [load_date] if load_date else transport.crawl_dates():
-        refresh(warehouse, transport.on(day), day)
+        refresh(warehouse, transport.on(day))
 
     tables = {
         name: warehouse[name].read().select(*(["status"] if name in HISTORIES else []))

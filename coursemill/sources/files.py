@@ -2,11 +2,16 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _jvm_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.{name}")
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _jvm_class(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,8 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    entries = file_system.listStatus(location)
-    return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+    paths = _jvm_class(spark, "hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if len(paths) == 0:
+        return []
+    # The entries leave the JVM as one text, "{path,path}", and not in several calls for each.
+    listing = _jvm_class(spark, "commons.lang3.ArrayUtils").toString(paths)
+    return sorted(entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:])
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

@@ -4,6 +4,7 @@ Writes are published as described in :mod:`coursemill.sources.commits`. Inside a
 ``disposition=kept`` holds the table's rows and ``disposition=set_aside`` the rejected ones.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -22,6 +23,8 @@ from coursemill.operators.upsert import upsert
 from coursemill.sources import files
 from coursemill.sources.commits import APPEND, REPLACE, Commit, CommitLog
 
+logger = logging.getLogger(__name__)
+
 KEPT, SET_ASIDE = "disposition=kept", "disposition=set_aside"
 
 
@@ -135,6 +138,9 @@ class Table(CommitLog):
             staying = [commit.folder for commit in self.live_commits()] if mode == APPEND else []
             self._check_unique(self._scan([*staying, folder], schema))
         self.publish(folder, schema, mode, load)
+        logger.info("Published %s", folder)
+        if files.exists(self.spark, f"{folder}/{SET_ASIDE}"):
+            logger.warning("Some rows were set aside in %s/%s", folder, SET_ASIDE)
         return self
 
     def _write(self, rows: DataFrame, folder: str) -> None:

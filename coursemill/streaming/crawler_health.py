@@ -62,6 +62,10 @@ def stream_fetch_health(
     return hours.read()
 
 
+def _in_time_order(attempts: DataFrame) -> DataFrame:
+    return attempts.orderBy("micros")
+
+
 def _latest_matches(matches: DataFrame) -> DataFrame:
     return first_per_key(matches, ["fetch_id"], "batch_id DESC")
 
@@ -74,8 +78,8 @@ def _rematched(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """
     earliest, latest = arrived.agg(F.min("micros"), F.max("micros")).fillna(0).first()
     nearby = known.where(F.col("micros").between(earliest - HOUR, latest + HOUR))
+    nearby = skew_join(nearby, arrived.select(*REQUEST).distinct(), REQUEST, "left_semi")
     failures = nearby.where(~F.col("usable") & (F.col("micros") <= latest)).distinct()
-    failures = skew_join(failures, arrived.select(*REQUEST).distinct(), REQUEST, "left_semi")
     repairs = first_repairs(failures, nearby.where("usable"), REQUEST)
     return failures.join(repairs, "fetch_id", "left")
 
@@ -89,12 +93,12 @@ def stream_retry_recovery(
     without their bodies, and a failure's row is revised whenever a later batch may change it.
     """
     folder = output_folder(spark, "retry-stream", folder)
-    attempts = Table(spark, f"{folder}/attempts", ATTEMPTS)
+    attempts = RunningTable(Table(spark, f"{folder}/attempts", ATTEMPTS), _in_time_order)
     matches = RunningTable(Table(spark, f"{folder}/matches", MATCHES), _latest_matches)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        attempts.append(batch, load=batch_id)
-        revised = _rematched(attempts.read(), attempts.read(batch_id))
+        attempts.merge(batch, batch_id)
+        revised = _rematched(attempts.table.read(), attempts.table.read(batch_id))
         matches.merge(revised.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     judged = parse_attempts(table_stream(spark, data_dir, "api_responses", folder, batches))

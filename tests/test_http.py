@@ -8,6 +8,8 @@ import pytest
 from pyspark import TaskContext
 
 from coursemill.plans.documents.collection import store_documents
+from coursemill.plans.warehouse.catalog import Warehouse
+from coursemill.plans.warehouse.refresh import refresh
 from coursemill.sources import http_client
 from coursemill.sources.answers import fetch_each, fetch_list
 from coursemill.sources.http import HttpTransport, PortalError
@@ -86,6 +88,17 @@ def test_lookups_use_few_tasks_and_account_for_every_key(spark):
     assert failed == [("7", "HTTP error")] * 2
 
 
+def test_the_warehouse_can_be_refreshed_from_a_live_portal(spark, folder):
+    programmes = [{"id": 1, "editors": [{"id": 5, "first_name": "Ada"}]}]
+    plan = {"id": 1, "ap_isu_id": 9, "academic_plan_in_field_of_study": programmes}
+    bodies = {"plan_list": {"count": 1, "results": [plan]}, "plan_detail": plan, "units": []}
+    transport = portal(spark, lambda url, _: (200, json.dumps(bodies[url.split("/")[1]])))
+    warehouse = Warehouse(spark, folder)
+    refresh(warehouse, transport)
+    mart = warehouse["mart_plans"].read().select("id", "effective_date", "editor_fullname")
+    assert_rows(mart, [(1, DAY_1, " Ada ")])
+
+
 def test_a_restarted_collection_fetches_only_what_is_not_stored(spark, folder):
     def sender(run: int):
         def send(url, _):

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 from coursemill.operators import profiling
 from coursemill.plans.curriculum.assessment import QUANTILES, approx_score_quantiles
 from coursemill.plans.quality import audits, profiles
+from coursemill.plans.quality.report import measure_folder
 from coursemill.plans.sql_snippets import CURRENT_TOOLS
 from coursemill.sources.store import Table
 from coursemill.sources.tables import read_table
@@ -81,6 +82,17 @@ def test_sampled_rows_are_rows_of_the_table(spark, odd_data):
     assert bag(sample.drop("draw")) <= bag(read_table(spark, odd_data, "wp_snapshots"))
 
 
+def test_the_quality_report_skips_absent_histories(spark, tmp_path, caplog):
+    (tmp_path / "structural_units.csv").write_text(
+        "id,title,isu_id,short_name,effective_date,version,status\n"
+        "1,a,7,None,2023-10-10,1,false\n"
+        "1,b,7,,2023-10-24,2,true\n"
+        "2,b,7,nan,2023-10-10,1,true\n"
+    )
+    assert_rows(measure_folder(spark, str(tmp_path)), [("structural_units", 3, 3, 2, 1)])
+    assert "gia.csv" in caplog.text
+
+
 def test_valid_and_quarantined_rows_add_up_to_the_input(spark, odd_data, folder):
     counts = audits.dq_dictionary_violations(spark, odd_data, folder).collect()
     for name in audits.DOCUMENTED_TABLES:

@@ -26,6 +26,13 @@ def test_an_unwritten_table_is_empty_only_if_it_is_declared(spark, folder):
         Table(spark, folder).read()
 
 
+@pytest.mark.parametrize("spelling", ["{}/a, b", "file:{}/x", "file://{}//x/", "{}/x/../y"])
+def test_a_table_is_found_however_its_path_is_spelt(spark, folder, spelling):
+    table = Table(spark, spelling.format(folder)).replace(frame(spark, START, RECORD), load="a,b}")
+    assert table.loads() == ["a,b}"]
+    assert_rows(table.read(), START)
+
+
 def test_reload_keeps_the_schema_and_replace_does_not(spark, table):
     other = frame(spark, [(True, 7)], "extra boolean, id int")
     assert table.reload(other).read().dtypes == [("id", "bigint"), ("v", "string")]
