@@ -24,12 +24,21 @@ def skew_join(
     from a shuffle and nothing downstream leans on the join's partitioning. An aggregate, a window
     or another join on the same key silently switches that off. Passing the keys through an
     identity expression, before and after, keeps it on. Spark still broadcasts a side that it
-    finds to be small. For outer, semi and anti joins, put the side with the hot keys on the left.
+    finds to be small. In left, semi and anti joins it can split only the left side.
     """
     left, right = _forget_partitioning(left, keys), _forget_partitioning(right, keys)
     return _forget_partitioning(left.join(right, list(keys), how), keys)
 
 
+def one_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join whose hot keys are on the right, where Spark cannot split an outer join.
+
+    It is an inner join, which Spark can split on both sides, plus the unmatched rows.
+    """
+    unmatched = skew_join(left, right.select(*keys).distinct(), keys, "left_anti")
+    return union_all([skew_join(left, right, keys), unmatched])
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -45,31 +54,34 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner"
     Adaptive execution judges a partition by its input, and misses one whose small inputs multiply
     into a huge output. Here the matches of such a key form a grid: each side is hashed into bands
     of about ``BAND_ROWS`` rows, and each cell, where two bands cross, is joined on its own.
+    Both inputs are read twice.
     """
-    sides = left.selectExpr(key, "1 AS on_left").union(right.selectExpr(key, "0")).dropna()
+    right = right.where(f"{key} IS NOT NULL")
     grids = (
-        sides.groupBy(key)
-        .agg(F.expr("sum(on_left) AS lefts"), F.expr("sum(1 - on_left) AS rights"))
-        .where(f"double(lefts) * rights > {BAND_ROWS**2}")
+        left.selectExpr(key, "1 AS on_left")
+        .union(right.selectExpr(key, "0"))
+        .groupBy(key)
+        .agg(F.expr("sum(on_left) AS lefts"), F.expr("greatest(sum(1 - on_left), 1) AS rights"))
+        .where(f"double(lefts) * rights > {BAND_ROWS**2} OR rights > {BAND_ROWS**2}")
         .selectExpr(
-            key, f"ceil(lefts / {BAND_ROWS}) AS _rows", f"ceil(rights / {BAND_ROWS}) AS _columns"
+            key,
+            f"greatest(ceil(lefts / {BAND_ROWS}), 1) AS _rows",
+            f"ceil(rights / {BAND_ROWS}) AS _columns",
         )
     )
 
     def in_cells(side: DataFrame, own: str, crossed: str) -> DataFrame:
-        return skew_join(side, grids, [key], "left").select(
-            "*",
-            F.pmod(F.xxhash64(*side.columns), F.expr(f"coalesce({own}s, 1)")).alias(own),
-            F.expr(f"explode(sequence(0, coalesce({crossed}s, 1) - 1)) AS {crossed}"),
-        )
+        sized = null_safe_join(side, grids, [key], "left").fillna({"_rows": 1, "_columns": 1})
+        band = F.pmod(F.xxhash64(*side.columns), f"{own}s").alias(own)
+        return sized.select("*", band, F.expr(f"explode(sequence(0, {crossed}s - 1)) AS {crossed}"))
 
     cell = [key, "_row", "_column"]
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lefts = in_cells(left, "_row", "_column").repartition(tasks, *cell)
     rights = in_cells(right, "_column", "_row").drop("_rows", "_columns")
     joined = lefts.join(rights.withColumn("_matched", F.lit(True)), cell, how)
-    # A key with a grid has matches, so a cell that happens to be empty must not add a null row.
-    kept = joined.where("_matched OR _rows IS NULL")
+    # A key with several columns has matches, so a cell that is empty must not add a null row.
+    kept = joined.where("_matched OR _columns = 1")
     return kept.drop("_row", "_rows", "_column", "_columns", "_matched")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.loose_json import json_in
 from coursemill.operators.graphs import earliest_stages
 from coursemill.operators.joins import skew_join
+from coursemill.runtime import materialize
 from coursemill.sources.tables import read_spread, read_table
 
 
@@ -33,9 +34,8 @@ def prerequisite_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def prerequisite_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that a plan's disciplines require but none of its disciplines teaches."""
     markup = _needs_and_gives(read_spread(spark, data_dir, "wp_markup"))
-    items = markup.selectExpr(
-        "id AS wp_id", "stack(2, false, needs, true, gives) AS (taught, items)"
-    ).selectExpr("wp_id", "taught", "explode(items) AS item_id")
+    lists = markup.selectExpr("id", "stack(2, false, needs, true, gives) AS (taught, items)")
+    items = materialize(lists.selectExpr("id AS wp_id", "taught", "explode(items) AS item_id"))
     links = read_table(spark, data_dir, "wp_up").dropna().distinct()
     gaps = (
         skew_join(links, items, ["wp_id"])
@@ -47,7 +47,7 @@ def prerequisite_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("NOT taught")
     )
-    teachers = markup.selectExpr("explode(gives) AS item_id").groupBy("item_id").count()
+    teachers = items.where("taught").groupBy("item_id").count()
     return skew_join(gaps, teachers, ["item_id"], "left").selectExpr(
         "up_id", "item_id", "required_by", "first_wp_id", "coalesce(count, 0) AS taught_elsewhere"
     )

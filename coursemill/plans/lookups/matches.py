@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from coursemill.functions.codes import APPROVED
 from coursemill.operators.dedupe import first_per_key
-from coursemill.operators.joins import not_in, null_safe_join, skew_join, union_all
+from coursemill.operators.joins import (
+    not_in,
+    null_safe_join,
+    one_to_many_join,
+    skew_join,
+    union_all,
+)
 from coursemill.sources.answers import recorded_answers
 from coursemill.sources.tables import latest_date, read_table
 
@@ -22,7 +28,7 @@ def disciplines_with_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every discipline with its unit's title and each of its editors, or with nulls."""
     units = read_table(spark, data_dir, "org_units").selectExpr("id AS unit_id", "unit_title")
     rows = skew_join(read_table(spark, data_dir, "disciplines"), units, ["unit_id"], "left")
-    rows = skew_join(rows, read_table(spark, data_dir, "wp_editor"), ["wp_id"], "left")
+    rows = one_to_many_join(rows, read_table(spark, data_dir, "wp_editor"), ["wp_id"])
     return rows.select("wp_id", "wp_title", "unit_title", "editor_id")
 
 

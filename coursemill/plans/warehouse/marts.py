@@ -11,7 +11,7 @@ from coursemill.functions.codes import state_name_of_code
 from coursemill.functions.loose_json import json_in
 from coursemill.functions.values import spaced
 from coursemill.operators.dedupe import first_per_key
-from coursemill.operators.joins import skew_join, union_all
+from coursemill.operators.joins import one_to_many_join, skew_join, union_all
 from coursemill.plans.warehouse import detail, detail_rows, staging
 from coursemill.plans.warehouse.catalog import Warehouse
 from coursemill.runtime import checkpoint, map_concurrently, materialize
@@ -25,8 +25,9 @@ def plan_mart(
     known_units = units.withColumn("known_unit_id", F.col("id")).withColumnRenamed("id", "unit_id")
     name = ["isu_number", "first_name", "last_name"]
     people = editors.selectExpr("id AS editor_id", *name)
-    staff = skew_join(plan_editors.withColumnRenamed("up_id", "id"), people, ["editor_id"], "left")
-    rows = skew_join(skew_join(programmes, known_units, ["unit_id"], "left"), staff, ["id"], "left")
+    rows = skew_join(programmes, known_units, ["unit_id"], "left")
+    rows = one_to_many_join(rows, plan_editors.withColumnRenamed("up_id", "id"), ["id"])
+    rows = skew_join(rows, people, ["editor_id"], "left")
     return rows.withColumn("editor_fullname", spaced(name))
 
 
@@ -48,7 +49,7 @@ def discipline_mart(
     bridge = bridge.withColumnRenamed("wp_id", "id")
     titles = units.selectExpr("id AS unit_id", "unit_title")
     rows = skew_join(work_programs, titles, ["unit_id"], "left")
-    rows = skew_join(rows, skew_join(bridge, programmes, ["up_id"], "left"), ["id"], "left")
+    rows = one_to_many_join(rows, skew_join(bridge, programmes, ["up_id"], "left"), ["id"])
     reached = skew_join(bridge, work_programs.select("id").distinct(), ["id"], "left_semi")
     orphans = skew_join(programmes, reached.select("up_id").distinct(), ["up_id"], "left_anti")
     return union_all([rows, orphans])
@@ -78,7 +79,7 @@ def mart_plans(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     snapshots = detail_rows.programme_snapshots(details)
     editors = detail_rows.editor_copies(details)
     rows = plan_mart(
-        detail_rows.PROGRAMME_HISTORY.start(snapshots, latest.crawl_date),
+        materialize(detail_rows.PROGRAMME_HISTORY.start(snapshots, latest.crawl_date)),
         detail_rows.units(detail.staged_units(latest)),
         detail_rows.plan_editors(details.where(F.col("crawl_date") == latest.crawl_date)),
         first_per_key(editors, ["id"], detail_rows.LAST_EDITOR_COPY),

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions import codes
-from coursemill.operators.joins import fan_out_join, repeat_rows, skew_join
+from coursemill.operators.joins import fan_out_join, one_to_many_join, repeat_rows, skew_join
 from coursemill.plans.curriculum.assessment import current_tools
 from coursemill.plans.warehouse.catalog import Warehouse
 from coursemill.plans.warehouse.work_lists import unmarked_codes
+from coursemill.runtime import map_concurrently, materialize
 from coursemill.sources.tables import read_table
 
 REPORTED_INTAKE = 2022
@@ -112,13 +113,11 @@ def mart_office_report(
 
     disciplines = _counted(_labelled_disciplines(spark, data_dir), *DISCIPLINE_LINE, name="copies")
     disciplines = skew_join(disciplines, _editor_counts(spark, data_dir), ["wp_id"], "left")
+    markups = _counted(markup, "discipline_code", *marks, name="markups")
+    disciplines = skew_join(disciplines, markups, ["discipline_code"], "left")
     rows = _counted(plans, "up_id", "edu_program_name", name="plans")
-    for matches, key in (
-        (_counted(links, "up_id", "wp_id", name="links"), "up_id"),
-        (disciplines, "wp_id"),
-        (_counted(markup, "discipline_code", *marks, name="markups"), "discipline_code"),
-    ):
-        rows = skew_join(rows, matches, [key], "left")
+    rows = one_to_many_join(rows, _counted(links, "up_id", "wp_id", name="links"), ["up_id"])
+    rows = skew_join(rows, disciplines, ["wp_id"], "left")
     editors = "coalesce(plans * links * copies * editors * coalesce(markups, 1), 0)"
     return rows.fillna({"description_flag": 0}).select(
         "up_id",
@@ -155,8 +154,8 @@ def mart_evaluation_tools(
 ) -> DataFrame:
     """The assessment tools of each plan and discipline, for the cohorts that are still studying.
 
-    A line appears once per editor row and markup row of its discipline. Those repeats are made
-    last, after every shuffle.
+    A line appears once per copy, editor row and markup row of its discipline. Those repeats are
+    made last, after every shuffle.
     """
     plans = (
         _labelled_plans(spark, data_dir)
@@ -165,22 +164,20 @@ def mart_evaluation_tools(
             "up_id", "edu_program_name", "level_name", "selection_year", "unit_title AS up_unit"
         )
     )
-    disciplines = _labelled_disciplines(spark, data_dir).selectExpr(
-        "wp_id", "discipline_code", "wp_title", "unit_title AS disc_unit", "state_name"
-    )
+    disciplines = _counted(_labelled_disciplines(spark, data_dir), *DISCIPLINE_LINE, name="times")
+    disciplines = disciplines.withColumnRenamed("unit_title", "disc_unit")
     for table, key in (("wp_editor", "wp_id"), ("wp_markup", "discipline_code")):
-        counts = _counted(read_table(spark, data_dir, table), key, name=f"{table}_rows")
-        disciplines = skew_join(disciplines, counts, [key], "left")
+        counts = _counted(read_table(spark, data_dir, table), key, name="matches")
+        matched = skew_join(disciplines, counts, [key], "left")
+        disciplines = matched.withColumn("times", F.expr("times * nvl(matches, 1)")).drop("matches")
     tools = current_tools(spark, data_dir)
     tools = tools.selectExpr("wp_id AS owner", "tool_type", "id AS tool_id")
 
-    rows = skew_join(plans, read_table(spark, data_dir, "wp_up"), ["up_id"], "left")
+    rows = one_to_many_join(plans, read_table(spark, data_dir, "wp_up"), ["up_id"])
     rows = skew_join(rows, disciplines.withColumn("owner", F.col("wp_id")), ["wp_id"], "left")
-    rows = fan_out_join(rows, tools, "owner", "left").withColumn(
-        "times", F.expr("coalesce(wp_editor_rows, 1) * coalesce(wp_markup_rows, 1)")
-    )
+    rows = fan_out_join(*map_concurrently(spark, materialize, [rows, tools]), "owner", "left")
     table = Warehouse(spark, folder)["mart_evaluation_tools"]
-    return table.reload(repeat_rows(rows, "times")).read()
+    return table.reload(repeat_rows(rows.fillna({"times": 1}), "times")).read()
 
 
 def mart_unmarked_count(

@@ -64,7 +64,7 @@ def fetch_each(transport: Transport, endpoint: str, work_list: DataFrame, schema
     """
     work_list = materialize(work_list)
     request = [name for name in ("crawl_date", "request_key") if name in work_list.columns]
-    attempts = transport.lookup(endpoint, work_list.select(*request).distinct())
+    attempts = transport.lookup(endpoint, work_list.select(*request))
     answered = skew_join(work_list, best_answers(attempts, request, schema), request, "left")
     return reject(answered, F.isnull("fetch_id"), NO_RESPONSE)
 

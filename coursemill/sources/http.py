@@ -68,7 +68,7 @@ class HttpTransport:
             self.max_attempts,
             self.backoff_seconds,
         )
-        dealt = keys.select("request_key").repartition(self.max_in_flight, "request_key")
+        dealt = keys.select("request_key").repartition(self.max_in_flight, "request_key").distinct()
         attempts = materialize(dealt.mapInArrow(client.fetch, http_client.ATTEMPT_COLUMNS))
         return attempts.withColumns(
             {

@@ -12,12 +12,13 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.operators.joins import skew_join
 from coursemill.sources.tables import distinct_dates, latest_date, read_spread, read_table
 
 PLAN_DETAIL = "plan_detail"
 PAGED_ENDPOINTS = ("plan_list", "practice")
 PAGE_SIZE = 10
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+KEY_OVERHEAD_BYTES = 64
 
 
 class Transport(Protocol):
@@ -29,7 +30,10 @@ class Transport(Protocol):
         """The attempts at every page of a list."""
 
     def lookup(self, endpoint: str, keys: DataFrame) -> DataFrame:
-        """The attempts at distinct keys: ``request_key`` and, to pin a crawl, ``crawl_date``."""
+        """The attempts at some keys, each requested once, and possibly attempts at others.
+
+        ``keys`` may be read twice. It has ``request_key`` and, to pin a crawl, ``crawl_date``.
+        """
 
 
 @dataclass(frozen=True)
@@ -72,6 +76,13 @@ class RecordedTransport:
         return log.where(day >= self.first_crawl) if self.first_crawl else log
 
     def lookup(self, endpoint: str, keys: DataFrame) -> DataFrame:
-        """The recorded attempts at the keys. Unless they pin a crawl, earlier ones answer too."""
-        crawls = self if "crawl_date" in keys.columns else self.since(None)
-        return skew_join(crawls.listing(endpoint), keys, keys.columns, "left_semi")
+        """The recorded attempts at the keys. Unless they pin a crawl, earlier ones answer too.
+
+        Picking the attempts of more keys than can be broadcast would shuffle whole bodies. That
+        costs more than handing all attempts to the caller, who cuts them down before joining.
+        """
+        attempts = (self if "crawl_date" in keys.columns else self.since(None)).listing(endpoint)
+        (size,) = keys.selectExpr(f"sum(octet_length(request_key) + {KEY_OVERHEAD_BYTES})").first()
+        if (size or 0) > MAX_BROADCAST_BYTES:
+            return attempts
+        return attempts.join(F.broadcast(keys), keys.columns, "left_semi")

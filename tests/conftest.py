@@ -47,7 +47,7 @@ def medium_data():
 
 @pytest.fixture(scope="session")
 def odd_data(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).tables())
+    return write_tables(tmp_path_factory.mktemp("odd"), **OddTables().tables())
 
 
 @pytest.fixture(scope="session")

@@ -21,9 +21,9 @@ HUGE_ID = 2**62
 
 
 class OddTables:
-    """Draws all input tables from one seed."""
+    """Draws all input tables from one seed. With the default, every job has rows to return."""
 
-    def __init__(self, seed: int):
+    def __init__(self, seed: int = 14):
         self.random = random.Random(seed)
 
     def pick(self, *options):
@@ -179,9 +179,9 @@ class OddTables:
     def crawl_logs(self) -> dict[str, list]:
         log = CrawlLog()
         keys = {
-            **dict.fromkeys(("plan_detail", "plan_description", "wp_by_year"), range(1, 9)),
-            **dict.fromkeys(("plan_list", "practice"), (1, 2, 1, 2)),
-            "units": ("all", "all"),
+            **dict.fromkeys(("plan_detail", "plan_description", "wp_by_year"), range(1, 14)),
+            **dict.fromkeys(("plan_list", "practice"), (1, 2, 3, 4, 1, 2)),
+            "units": ("all",) * 3,
             "wp_detail": range(1, 15),
             "markup": CODES[1:],
         }
@@ -189,7 +189,7 @@ class OddTables:
         for day, endpoint, key in self.random.sample(requests, len(requests) * 9 // 10):
             body = self.json_text(self.answer(endpoint, key))
             status = self.pick(*[200] * 8, None, 500)
-            row = log.add(endpoint, key, body, day, status, portal=self.pick(1, 2))
+            row = log.add(endpoint, key, body, day, status, portal=self.pick(1, 2, 3))
             wait = self.pick(0, 0.5, 59.5, 60, 1800, 3600, 3600.5, 7000)
             row["fetched_at"] = datetime(2023, 3, 12, 1, 30) + timedelta(seconds=wait)
         return log.tables

@@ -14,7 +14,7 @@ from coursemill.plans.quality import profiles
 from coursemill.plans.register import history
 from coursemill.plans.warehouse import reports, work_lists
 from coursemill.sources.jdbc import Database
-from tests.support import executed_plan, session_settings
+from tests.support import assert_rows, executed_plan, session_settings
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -40,6 +40,15 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_totals(spark, skewed):
         assert "skew=true" in executed_plan(guarded)
 
 
+def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed):
+    keys = spark.range(-5, 1_000).toDF("k")
+    with session_settings(spark, AS_IF_LARGE):
+        plain, guarded = keys.join(skewed, "k", "left"), joins.one_to_many_join(keys, skewed, ["k"])
+        assert "skew=true" not in executed_plan(plain)
+        assert "skew=true" in executed_plan(guarded)
+    assert_rows(guarded, plain)
+
+
 def test_a_key_that_multiplies_is_joined_by_many_tasks(spark):
     side = spark.range(2_000, numPartitions=1).selectExpr("0 AS k", "id")
     joined = joins.fan_out_join(side, side.withColumnRenamed("id", "other"), "k")
@@ -47,6 +56,15 @@ def test_a_key_that_multiplies_is_joined_by_many_tasks(spark):
     assert sum(per_task) == 2_000**2 and max(per_task) < sum(per_task) / 3
 
 
+@pytest.mark.parametrize("key", ["7", "NULL"])
+def test_a_hot_key_without_matches_is_spread_too(spark, monkeypatch, key):
+    monkeypatch.setattr(joins, "BAND_ROWS", 20)
+    left = spark.range(2_000, numPartitions=1).selectExpr(f"bigint({key}) AS k", "id")
+    joined = joins.fan_out_join(left, spark.range(3).toDF("k"), "k", "left")
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_000 and max(per_task) < sum(per_task) / 3
+
+
 def test_keeping_one_row_per_key_reduces_before_the_shuffle(skewed):
     before_shuffle = executed_plan(first_per_key(skewed, ["k"], "v DESC")).partition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffle

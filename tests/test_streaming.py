@@ -35,7 +35,7 @@ def test_a_crash_and_late_files_lose_and_repeat_nothing(
     spark, odd_data, tmp_path, folder, monkeypatch, job
 ):
     name, sql = STREAMS[job]
-    rows = OddTables(seed=1).tables()[name]
+    rows = OddTables().tables()[name]
     random.Random(0).shuffle(rows)
     merge = RunningTable.merge
 

@@ -4,9 +4,11 @@ from datetime import date
 
 import pytest
 
+from coursemill.plans.documents import collection, collection_sql
 from coursemill.plans.warehouse import detail, detail_sql, marts_sql, reports, staging, staging_sql
 from coursemill.plans.warehouse.catalog import Warehouse
 from coursemill.plans.warehouse.refresh import warehouse_refresh
+from coursemill.sources import transport
 from coursemill.sources.store import Table
 from tests.support import DAY_1, DAY_2, CrawlLog, assert_matches_sql, assert_rows, write_tables
 
@@ -83,6 +85,13 @@ def test_every_key_is_staged_or_set_aside(spark, portal, folder):
     assert staging.stg_plan_detail(spark, portal, above=1).isEmpty()
 
 
+def test_work_lists_too_long_to_broadcast_give_the_same_tables(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(transport, "MAX_BROADCAST_BYTES", 0)
+    assert_matches_sql(staging.stg_markup(spark, odd_data), staging_sql.UPSERTED_MARKUP, odd_data)
+    collected = collection.collect_plan_documents(spark, odd_data)
+    assert_matches_sql(collected, collection_sql.FETCH_OUTCOMES, odd_data)
+
+
 def test_conflicting_and_nameless_editors_are_reported(spark, portal, folder):
     editors = detail.dds_editors(spark, portal, folder)
     warehouse = Warehouse(spark, folder)
