@@ -1,7 +1,7 @@
 """Graph questions as repeated joins.
 
 Every pass is written to the shared folder, so plans stay small and a lost executor costs part of
-one pass. No neighbour list is ever collected: hubs are handled by aggregates and skew joins.
+one pass. A hub's neighbours are never collected: aggregates and skew joins handle it.
 """
 
 from pyspark.sql import DataFrame
@@ -77,37 +77,32 @@ def earliest_stages(tasks: DataFrame) -> DataFrame:
     ``tasks`` has the columns ``id``, ``needs`` and ``gives``, the last two being arrays of distinct
     items. A task starts one stage after each of its needs has been given by some task. Needs that
     no task gives are ignored, and counted in ``unmet``. Tasks meet only through items, never in
-    pairs, and each pass reads just the needs that are still open.
+    pairs, and each pass reads just the tasks that are not placed yet.
     """
     tasks = materialize(tasks)
-    given = tasks.selectExpr("id", "explode(gives) AS item")
-    needs = tasks.selectExpr("id", "explode(needs) AS item")
-    items = given.select("item").distinct()
-    obtainable = materialize(skew_join(needs, items, ["item"], "left_semi"))
-    waiting, waited = obtainable, []
-    ready = tasks.select("id").join(waiting, "id", "left_anti")
-    while True:
-        unlocked = given.join(ready, "id", "left_semi").select("item").distinct()
-        marked = materialize(
-            skew_join(waiting, unlocked.withColumn("met", F.lit(len(waited) + 1)), ["item"], "left")
-        )
-        met, waiting = marked.where("met IS NOT NULL"), marked.where("met IS NULL").drop("met")
-        if met.isEmpty():
-            break
-        waited.append(met)
-        ready = marked.groupBy("id").agg(F.expr("count(met) = count(*) AS ready")).where("ready")
-    outcome = (
-        union_all([*waited, marked])
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("obtainable"),
-            F.expr("if(count(met) = count(*), max(met) + 1, NULL) AS stage"),
+    waiting = materialize(
+        _with_missing(tasks, givers=tasks).selectExpr(
+            "id", "array_except(needs, missing) AS needs", "gives", "bigint(size(missing)) AS unmet"
         )
     )
-    return tasks.join(outcome, "id", "left").selectExpr(
-        "id",
-        "nvl2(obtainable, stage, 1) AS stage",
-        "coalesce(array_size(needs), 0) - coalesce(obtainable, 0) AS unmet",
+    placed = []
+    while not (ready := waiting.where("needs IS NULL OR size(needs) = 0")).isEmpty():
+        placed.append(ready.selectExpr("id", f"{len(placed) + 1} AS stage", "unmet"))
+        blocked = _with_missing(waiting.where("size(needs) > 0"), givers=ready)
+        waiting = materialize(blocked.selectExpr("id", "missing AS needs", "gives", "unmet"))
+    return union_all([*placed, waiting.selectExpr("id", "int(NULL) AS stage", "unmet")])
+
+
+def _with_missing(tasks: DataFrame, givers: DataFrame) -> DataFrame:
+    """Add ``missing``: those of a task's needs that none of the givers gives."""
+    given = givers.selectExpr("explode(gives) AS item").distinct()
+    needs = tasks.selectExpr("id", "explode(needs) AS item")
+    missing = skew_join(needs, given, ["item"], "left_anti")
+    return (
+        union_all([tasks.selectExpr("id", "struct(*) AS task"), missing])
+        .groupBy("id")
+        .agg(F.expr("first(task, true) AS task"), F.expr("collect_list(item) AS missing"))
+        .select("task.*", "missing")
     )
 
 

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from coursemill.sources.tables import distinct_dates, latest_date, read_spread, read_table
 
 PLAN_DETAIL = "plan_detail"
+# The portal sends these lists in pages of this many rows.
 PAGED_ENDPOINTS = ("plan_list", "practice")
 PAGE_SIZE = 10
+# A work list is broadcast only if it measures less than this, counting some overhead for each key.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 KEY_OVERHEAD_BYTES = 64
 

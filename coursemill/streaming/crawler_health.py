@@ -14,7 +14,7 @@ from coursemill.operators.retries import HOUR, first_repairs
 from coursemill.runtime import output_folder
 from coursemill.sources.answers import HTTP_ERROR, INVALID_JSON, TIMEOUT, parse_attempts
 from coursemill.sources.store import Table
-from coursemill.streaming.feeds import BATCHES, catch_up, table_stream
+from coursemill.streaming.feeds import BATCHES, Feed
 from coursemill.streaming.running_table import RunningTable
 
 # What one attempt adds to each hourly figure.
@@ -50,15 +50,15 @@ def stream_fetch_health(
     """Successes, timeouts, HTTP errors and broken bodies, per endpoint and hour."""
     folder = output_folder(spark, "health-stream", folder)
     hours = RunningTable(Table(spark, f"{folder}/hours", HOURS), _hourly_sums)
-    attempts = parse_attempts(table_stream(spark, data_dir, "api_responses", folder, batches))
+    feed = Feed(spark, data_dir, "api_responses", folder, batches)
     # Bodies are judged before repeats are dropped, so that only a few numbers are shuffled.
-    figures = attempts.selectExpr(
+    figures = parse_attempts(feed.rows).selectExpr(
         "fetch_id",
         "endpoint",
         "timestampadd(HOUR, hour(fetched_at), date(fetched_at)::timestamp_ntz) AS hour_start",
         *(f"{share} AS {name}" for name, share in HOURLY_FIGURES.items()),
     ).dropDuplicates(["fetch_id"])
-    catch_up(figures, lambda batch, batch_id: hours.merge(_hourly_sums(batch), batch_id), folder)
+    feed.catch_up(figures, lambda batch, batch_id: hours.merge(_hourly_sums(batch), batch_id))
     return hours.read()
 
 
@@ -101,12 +101,12 @@ def stream_retry_recovery(
         revised = _rematched(attempts.table.read(), attempts.table.read(batch_id))
         matches.merge(revised.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    judged = parse_attempts(table_stream(spark, data_dir, "api_responses", folder, batches))
-    arriving = judged.selectExpr(
+    feed = Feed(spark, data_dir, "api_responses", folder, batches)
+    arriving = parse_attempts(feed.rows).selectExpr(
         "fetch_id",
         *REQUEST,
         "unix_micros(to_timestamp(concat(string(fetched_at), 'Z'))) AS micros",
         f"{REASON} IS NULL AS usable",
     )
-    catch_up(arriving, match, folder)
+    feed.catch_up(arriving, match)
     return matches.read().drop("batch_id")

@@ -15,7 +15,7 @@ from coursemill.plans.register.history import RECORD_SCHEMA, TRACKED
 from coursemill.plans.warehouse.catalog import TOOL_COLUMNS
 from coursemill.runtime import output_folder
 from coursemill.sources.store import Table
-from coursemill.streaming.feeds import BATCHES, catch_up, table_stream
+from coursemill.streaming.feeds import BATCHES, Feed
 from coursemill.streaming.running_table import RunningTable
 
 TOOLS = f"{TOOL_COLUMNS}, fetched_at timestamp_ntz, record_id bigint, readings bigint"
@@ -42,8 +42,8 @@ def stream_tool_upserts(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         tools.merge(_newest_readings(batch.withColumn("readings", F.lit(1))), batch_id)
 
-    readings = table_stream(spark, data_dir, "tool_records", folder, batches)
-    catch_up(readings.dropDuplicates(["record_id"]), upsert, folder)
+    feed = Feed(spark, data_dir, "tool_records", folder, batches)
+    feed.catch_up(feed.rows.dropDuplicates(["record_id"]), upsert)
     return tools.read()
 
 
@@ -69,7 +69,8 @@ def stream_snapshot_history(
         )
         history.merge(with_rejects_of(_version_spans(sightings), rows), batch_id)
 
-    catch_up(table_stream(spark, data_dir, "wp_snapshots", folder, batches), merge, folder)
+    feed = Feed(spark, data_dir, "wp_snapshots", folder, batches)
+    feed.catch_up(feed.rows, merge)
     latest_export = history.table.read().agg(F.max("last_seen")).scalar()
     return history.read().withColumn("in_latest", F.col("last_seen") == latest_export)
 
@@ -91,7 +92,8 @@ def stream_plan_contents(
     def replace(batch: DataFrame, batch_id: int) -> None:
         plans.merge(crawl.documents_and_rejects(batch, crawl.placements), batch_id)
 
-    catch_up(table_stream(spark, data_dir, "plan_documents", folder, batches), replace, folder)
+    feed = Feed(spark, data_dir, "plan_documents", folder, batches)
+    feed.catch_up(feed.rows, replace)
     return (
         plans.read()
         .selectExpr("plan_id", "crawl_date", "inline(content)")

@@ -1,17 +1,18 @@
 """Reading input tables as streams, and running a stream until it has caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coursemill.session import session_settings
 from coursemill.sources import files
 from coursemill.sources.store import KEPT, Table
 from coursemill.sources.tables import SCHEMAS, read_table, table_path
 
 BATCHES = 3
 SMALLEST_PART_BYTES = 256 * 1024
+PARTITIONS = "spark.sql.shuffle.partitions"
 # No row is ever too late, so state has no watermark. RocksDB keeps it on disk, off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,47 +23,42 @@ STATE_SETTINGS = {
 _STARTING = Lock()
 
 
-def table_stream(
-    spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BATCHES
-) -> DataFrame:
-    """An input table as a stream that delivers its present rows in about ``batches`` batches.
+class Feed:
+    """An input table as a stream, ``rows``, whose progress is kept under ``folder``.
 
-    A folder of files is watched in place, so files added later arrive too. A table that is a
-    single file is first cut into parts under ``folder``, once.
+    The present rows arrive in about ``batches`` batches. A folder of files is watched in place, so
+    files added later arrive too. A table that is a single file is first cut into parts, once.
     """
-    source = table_path(data_dir, name)
-    if not files.is_folder(spark, source):
-        rows = read_table(spark, data_dir, name)
-        worthwhile = files.total_bytes(spark, source) // (batches * SMALLEST_PART_BYTES) + 1
-        per_batch = min(worthwhile, spark.sparkContext.defaultParallelism)
-        parts = Table(spark, f"{folder}/parts")
-        parts.replace(rows.repartition(batches * per_batch, rows.columns[0]), load=name)
-        source = f"{parts.commits()[-1].folder}/{KEPT}"
-    files_per_batch = max(-(-files.data_file_count(spark, source) // batches), 1)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
 
+    def __init__(
+        self, spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BATCHES
+    ):
+        self.spark, self.folder = spark, folder
+        self.settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        source = table_path(data_dir, name)
+        if not files.is_folder(spark, source):
+            useful_tasks = files.total_bytes(spark, source) // (batches * SMALLEST_PART_BYTES) + 1
+            per_batch = min(useful_tasks, spark.sparkContext.defaultParallelism)
+            source = self._cut(read_table(spark, data_dir, name), batches * per_batch)
+            # A single file cannot grow, so its state will never need more partitions than now.
+            self.settings[PARTITIONS] = str(min(useful_tasks, int(spark.conf.get(PARTITIONS))))
+        files_per_batch = max(-(-files.data_file_count(spark, source) // batches), 1)
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        self.rows = reader.schema(SCHEMAS[name]).parquet(source)
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A stream copies them as it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    def catch_up(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
+        """Hand each new batch of ``stream``, which is made from ``rows``, to ``handle``; then stop.
 
+        After a crash the last batch comes again under the same number, which ``handle`` must use
+        as the load name of its writes.
+        """
+        writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+        # A stream copies the session's settings as it starts, so they change only for that moment.
+        with _STARTING, session_settings(self.spark, self.settings):
+            query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        query.awaitTermination()
 
-def catch_up(stream: DataFrame, handle: Callable[[DataFrame, int], object], folder: str) -> None:
-    """Hand every batch that the checkpoint under ``folder`` has not seen to ``handle``, then stop.
-
-    After a crash the last batch comes again under the same number, which ``handle`` must use as
-    the load name of its writes.
-    """
-    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
-    with _STARTING, _state_on_disk(stream.sparkSession):
-        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
-    query.awaitTermination()
+    def _cut(self, rows: DataFrame, parts: int) -> str:
+        table = Table(self.spark, f"{self.folder}/parts")
+        table.replace(rows.repartition(parts, rows.columns[0]), load="parts")
+        return f"{table.commits()[-1].folder}/{KEPT}"

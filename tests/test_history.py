@@ -1,6 +1,6 @@
 """Type-2 histories and timelines."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from hypothesis import given
@@ -61,6 +61,13 @@ def test_a_snapshot_from_the_past_is_refused(spark, folder):
         History().merge_into(table, frame(spark, SECOND, RECORD), date(2020, 1, 1))
 
 
+def test_snapshots_can_be_dated_to_the_second(spark, folder):
+    early, late = datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 12, 2, 30, 1)
+    table = History().merge_into(Table(spark, folder), frame(spark, [(1, "a")], RECORD), early)
+    History().merge_into(table, frame(spark, [(1, "b")], RECORD), late)
+    assert_rows(table.read(), [(1, "a", early, 1, False), (1, "b", late, 2, True)])
+
+
 def test_new_columns_are_carried_and_names_can_be_chosen(spark):
     rules = History(key="k", date_column="since", version_column="n", status_column="live")
     before = rules.start(frame(spark, [(1, "a"), (2, "b")], "k int, v string"), DAY_1)

@@ -8,9 +8,10 @@ import pytest
 
 from coursemill.plans.curriculum.overlap import learn_discipline_topics
 from coursemill.plans.curriculum.suggestions import learn_missing_units, learn_outcome_suggestions
+from coursemill.session import session_settings
 from coursemill.sources.store import Table
 from coursemill.sources.tables import table_path
-from tests.support import assert_rows, session_settings, write_rows, write_tables
+from tests.support import assert_rows, write_rows, write_tables
 
 JOBS = [learn_missing_units, learn_outcome_suggestions, learn_discipline_topics]
 

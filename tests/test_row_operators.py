@@ -13,7 +13,8 @@ from coursemill.operators.dedupe import duplicate_rows, first_per_key
 from coursemill.operators.nested import explode_each, flatten_structs, replace_by_ids
 from coursemill.operators.numbering import number_rows, number_within, rank_descending
 from coursemill.operators.sampling import draw_sample
-from tests.support import assert_rows, frame, session_settings
+from coursemill.session import session_settings
+from tests.support import assert_rows, frame
 
 KEYS = st.lists(st.none() | st.integers(0, 3), max_size=30)
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

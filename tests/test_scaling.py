@@ -13,8 +13,9 @@ from coursemill.plans.documents import contents, entities
 from coursemill.plans.quality import profiles
 from coursemill.plans.register import history
 from coursemill.plans.warehouse import reports, work_lists
+from coursemill.session import session_settings
 from coursemill.sources.jdbc import Database
-from tests.support import assert_rows, executed_plan, session_settings
+from tests.support import assert_rows, executed_plan
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
