@@ -65,7 +65,8 @@ def dq_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that make register records change over time, and by how much."""
     exports = null_sentinels(read_table(spark, data_dir, "wp_snapshots")).drop(*LOAD_COLUMNS)
-    return profiling.stability({"wp_snapshots": exports}, "id").drop("table_name")
+    # Exports mostly repeat each other, so whole rows are merged before they are cut into cells.
+    return profiling.stability({"wp_snapshots": exports.distinct()}, "id").drop("table_name")
 
 
 def duplicates_per_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Response bodies are tens of kilobytes each, so the default 4,096 rows make a huge batch.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # A refresh runs the same stages for every load date, and more of them than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Without this, a JSON object that repeats a member name counts as invalid.

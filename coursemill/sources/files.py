@@ -47,9 +47,9 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 
 
 def data_file_count(spark: SparkSession, folder: str) -> int:
-    """The number of files under a folder, not counting Spark's success marker."""
+    """The number of files under a folder, not counting markers such as ``_SUCCESS``."""
     file_system, location = _resolve(spark, folder)
-    markers = int(exists(spark, f"{folder}/_SUCCESS"))
+    markers = sum(name.startswith(("_", ".")) for name in list_names(spark, folder))
     return file_system.getContentSummary(location).getFileCount() - markers
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from math import ceil
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,7 @@ class HttpTransport:
         (count,) = best_answers(first, PAGE, "count bigint").select("answer.count").first()
         if count is None:
             raise PortalError(f"The first page of {endpoint} gave no row count.")
-        last_page = -(-count // PAGE_SIZE)
+        last_page = ceil(count / PAGE_SIZE)
         return first.unionByName(self.lookup(endpoint, self._pages(2, last_page)))
 
     def lookup(self, endpoint: str, keys: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Reading input tables as streams, and running a stream until it has caught up."""
 
 from collections.abc import Callable
+from math import ceil
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coursemill.session import session_settings
 from coursemill.sources import files
-from coursemill.sources.store import KEPT, Table
+from coursemill.sources.commits import REPLACE, CommitLog
 from coursemill.sources.tables import SCHEMAS, read_table, table_path
 
 BATCHES = 3
@@ -42,7 +43,7 @@ class Feed:
             source = self._cut(read_table(spark, data_dir, name), batches * per_batch)
             # A single file cannot grow, so its state will never need more partitions than now.
             self.settings[PARTITIONS] = str(min(useful_tasks, int(spark.conf.get(PARTITIONS))))
-        files_per_batch = max(-(-files.data_file_count(spark, source) // batches), 1)
+        files_per_batch = max(ceil(files.data_file_count(spark, source) / batches), 1)
         reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         self.rows = reader.schema(SCHEMAS[name]).parquet(source)
 
@@ -59,6 +60,9 @@ class Feed:
         query.awaitTermination()
 
     def _cut(self, rows: DataFrame, parts: int) -> str:
-        table = Table(self.spark, f"{self.folder}/parts")
-        table.replace(rows.repartition(parts, rows.columns[0]), load="parts")
-        return f"{table.commits()[-1].folder}/{KEPT}"
+        log = CommitLog(self.spark, f"{self.folder}/parts")
+        if not log.commits():
+            written = log.new_folder()
+            rows.write.option("maxRecordsPerFile", ceil(rows.count() / parts)).parquet(written)
+            log.publish(written, rows.schema, REPLACE)
+        return log.commits()[-1].folder
