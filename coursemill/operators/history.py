@@ -74,6 +74,8 @@ class History:
         Columns that the history does not have yet are carried.
         """
         day, version, status = self.date_column, self.version_column, self.status_column
+        if taken := {version, status} & set(snapshots.columns):
+            raise ValueError(f"The snapshot has its own {min(taken)!r}; choose another name.")
         arriving = self.stamp(snapshots.where(f"{self.key} IS NOT NULL"), as_of).selectExpr(
             "*", f"int(NULL) AS {version}", f"{day} = {_literal(as_of)} AS _live"
         )

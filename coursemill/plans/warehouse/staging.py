@@ -118,11 +118,13 @@ def stg_evaluation_tools(
     """Upsert the assessment tools read before a day, then those read since.
 
     Within a batch the last arrival of a tool wins. ``action`` tells what the second batch did.
+    A rerun applies only the second batch again, so older readings never come back.
     """
     table = Warehouse(spark, folder)["stg_evaluation_tools"]
     readings = read_table(spark, data_dir, "tool_records")
     is_early = F.col("fetched_at") < F.lit(second_batch).cast("timestamp_ntz")
-    before = table.upsert(readings.where(is_early), prefer="record_id DESC").read()
+    first = f"before {second_batch}"
+    before = table.upsert(readings.where(is_early), first, prefer="record_id DESC").read(first)
     after = table.upsert(readings.where(~is_early), prefer="record_id DESC").read()
     return with_action(after, before, readings.where(~is_early), ["id"])
 

@@ -61,6 +61,13 @@ def test_a_snapshot_from_the_past_is_refused(spark, folder):
         History().merge_into(table, frame(spark, SECOND, RECORD), date(2020, 1, 1))
 
 
+def test_a_data_column_is_never_taken_for_bookkeeping(spark):
+    snapshot = frame(spark, [(1, "AC")], "id int, status string")
+    with pytest.raises(ValueError, match="status"):
+        History().start(snapshot, DAY_1)
+    assert_rows(History(status_column="live").start(snapshot, DAY_1), [(1, "AC", DAY_1, 1, True)])
+
+
 def test_snapshots_can_be_dated_to_the_second(spark, folder):
     early, late = datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 12, 2, 30, 1)
     table = History().merge_into(Table(spark, folder), frame(spark, [(1, "a")], RECORD), early)

@@ -110,10 +110,20 @@ def test_the_discipline_bridge_pads_the_shorter_list(spark, portal):
     assert_rows(detail.dds_discipline_plans(spark, portal), expected)
 
 
-def test_a_restarted_append_adds_nothing(spark, odd_data, folder):
-    staging.stg_plan_blocks(spark, odd_data, folder)
-    again = staging.stg_plan_blocks(spark, odd_data, folder)
-    assert_matches_sql(again, staging_sql.DESCRIPTIONS_WITH_BLOCKS, odd_data)
+REPEATABLE = {
+    staging.stg_plan_blocks: staging_sql.DESCRIPTIONS_WITH_BLOCKS,
+    staging.stg_evaluation_tools: staging_sql.UPSERTED_TOOLS,
+    staging.stg_plan_description: staging_sql.DESCRIPTIONS,
+    detail.dds_plans: detail_sql.PROGRAMME_HISTORY,
+    collection.collect_plan_ids: collection_sql.PLAN_IDS,
+    collection.collect_plan_documents: collection_sql.FETCH_OUTCOMES,
+}
+
+
+@pytest.mark.parametrize("job", REPEATABLE, ids=lambda job: job.__name__)
+def test_running_a_load_again_changes_nothing(spark, odd_data, folder, job):
+    job(spark, odd_data, folder)
+    assert_matches_sql(job(spark, odd_data, folder), REPEATABLE[job], odd_data)
 
 
 def test_repeated_rows_count_each_time_in_the_reports(spark, tmp_path):
