@@ -11,15 +11,15 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 1_000
 
 
-def current_tools(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_tools(readings: DataFrame) -> DataFrame:
     """The reading of each assessment tool that arrived last."""
-    return first_per_key(read_table(spark, data_dir, "tool_records"), ["id"], "record_id DESC")
+    return first_per_key(readings, ["id"], "record_id DESC")
 
 
 def assessment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each work program's assessment per semester: tools, checkpoints, scores and main type."""
     by_type = (
-        current_tools(spark, data_dir)
+        current_tools(read_table(spark, data_dir, "tool_records"))
         .groupBy("wp_id", "semester", "tool_type")
         .agg(
             F.count("*").alias("tools"),
@@ -42,7 +42,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the maximum score for each type of tool, from mergeable summaries."""
     estimates = F.percentile_approx("max_score", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        current_tools(spark, data_dir)
+        current_tools(read_table(spark, data_dir, "tool_records"))
         .where("max_score IS NOT NULL")
         .groupBy("tool_type")
         .agg(

@@ -83,6 +83,18 @@ def _outcome_evidence(training: DataFrame) -> DataFrame:
     )
 
 
+def _cues(asking: DataFrame, disciplines: DataFrame) -> DataFrame:
+    """What is known of each asking discipline: its needs, its title and its descriptions."""
+    described = disciplines.withColumnRenamed("wp_id", "id")
+    described = skew_join(described, asking.select("id"), ["id"], "left_semi")
+    in_markup = F.flatten(F.array_compact(F.array("needs", "title_words", _phrases("title"))))
+    return (
+        asking.select("id", F.explode(in_markup).alias("cue"))
+        .union(described.select("id", F.explode(_phrases("wp_description"))))
+        .distinct()
+    )
+
+
 def learn_outcome_suggestions(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
@@ -98,16 +110,11 @@ def learn_outcome_suggestions(
     markup = materialize(markup.withColumn("split", _split("id", F.size("taught") > 0, "unmarked")))
     training, asking = markup.where("split = 'train'"), markup.where("split <> 'train'")
 
-    descriptions = read_table(spark, data_dir, "disciplines").withColumnRenamed("wp_id", "id")
-    descriptions = skew_join(descriptions, asking.select("id"), ["id"], "left_semi")
-    own_cues = F.flatten(F.array_compact(F.array("needs", "title_words", _phrases("title"))))
-    cues = asking.select("id", F.explode(own_cues).alias("cue")).union(
-        descriptions.select("id", F.explode(_phrases("wp_description")))
-    )
+    cues = _cues(asking, read_table(spark, data_dir, "disciplines"))
     popularity = training.selectExpr("explode(taught) AS item").groupBy("item").count()
     popular = [row.item for row in popularity.orderBy(F.desc("count"), "item").take(SUGGESTIONS)]
     rules = association_rules(_outcome_evidence(training))
-    suggested = suggest(asking.select("id"), cues.distinct(), rules, popular, SUGGESTIONS)
+    suggested = suggest(asking.select("id"), cues, rules, popular, SUGGESTIONS)
     suggested = materialize(suggested.join(asking.select("id", "split", "taught"), "id"))
 
     hits = F.expr("bool_or(array_contains(taught, item)) AS right")

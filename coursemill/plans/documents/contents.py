@@ -10,6 +10,7 @@ from coursemill.operators.rejects import accepted
 from coursemill.plans.documents import crawl
 from coursemill.runtime import materialize
 from coursemill.sources.answers import fetch_list
+from coursemill.sources.plan_log import all_crawls, one_crawl
 from coursemill.sources.transport import RecordedTransport
 
 COMPULSORY = "Required"
@@ -24,7 +25,7 @@ def plan_semester_load(spark: SparkSession, data_dir: str) -> DataFrame:
     A work program that sits in several slots counts once, from its earliest start.
     """
     plans = crawl.documents(
-        crawl.one_crawl(spark, data_dir),
+        one_crawl(spark, data_dir),
         lambda plan: crawl.slots_by_module(plan, SCHEDULED_SLOT)["slots"],
     )
     plan = ["crawl_date", "plan_id"]
@@ -47,7 +48,7 @@ def plan_semester_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work programs that each plan gained or lost since the last crawl that saw it."""
-    plans = crawl.documents(crawl.all_crawls(spark, data_dir), crawl.work_program_ids)
+    plans = crawl.documents(all_crawls(spark, data_dir), crawl.work_program_ids)
     by_crawl = Window.partitionBy("plan_id").orderBy("crawl_date")
     compared = plans.withColumns(
         {
@@ -68,7 +69,7 @@ def plan_source_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Plans that just one of the two sources knows are not compared.
     """
-    documented = crawl.documents(crawl.one_crawl(spark, data_dir), crawl.work_program_ids)
+    documented = crawl.documents(one_crawl(spark, data_dir), crawl.work_program_ids)
     listed = fetch_list(
         RecordedTransport(spark, data_dir).on(),
         "plan_list",

@@ -20,6 +20,7 @@ from coursemill.operators.shredding import Entity, pack, shred
 from coursemill.operators.table_sets import empty_frame, summarize_tables
 from coursemill.plans.documents import crawl, layout
 from coursemill.runtime import checkpoint, map_concurrently, output_folder
+from coursemill.sources.plan_log import one_crawl
 from coursemill.sources.store import Table
 
 # Partner names may hold commas, so their list is shown with another separator.
@@ -100,7 +101,7 @@ def lists_as_text(rows: DataFrame) -> DataFrame:
 
 
 def _extract(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    tables = entity_tables(crawl.one_crawl(spark, data_dir), [entity.table])
+    tables = entity_tables(one_crawl(spark, data_dir), [entity.table])
     return lists_as_text(tables[entity.table].drop("crawl_date"))
 
 
@@ -183,7 +184,7 @@ def extract_all_tables(
     ``drop_empty``, tables are written without their all-null columns.
     """
     folder = output_folder(spark, "entities", folder)
-    log = crawl.one_crawl(spark, data_dir, load_date)
+    log = one_crawl(spark, data_dir, load_date)
     root = layout.root(all_programmes)
     parsed = checkpoint(
         crawl.documents_and_rejects(log, lambda plan: pack(plan, root, layout.TABLES))
@@ -200,7 +201,7 @@ def extract_all_tables(
             rows = drop_empty_columns(rows, keep=["id"])
         return Table(spark, f"{folder}/{name}").replace(rows).read()
 
-    written = dict(zip(outputs, map_concurrently(spark, write, outputs), strict=True))
+    written = map_concurrently(spark, write, outputs)
     return summarize_tables(
         {name: written[name].select("id") for name in layout.TABLES},
         F.count_distinct("id").alias("distinct_ids"),

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from coursemill.functions.codes import semester_credits
 from coursemill.operators.graphs import shortest_paths
 from coursemill.operators.joins import skew_join, union_all
-from coursemill.plans.documents import crawl
 from coursemill.plans.documents.entities import entity_tables
 from coursemill.plans.documents.layout import MODULES, SLOTS, WORK_PROGRAMS
+from coursemill.sources.plan_log import one_crawl
 
 
 def _closure(modules: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def _closure(modules: DataFrame) -> DataFrame:
 
 def module_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every module with each module under it, at any depth, and the distance between them."""
-    modules = entity_tables(crawl.one_crawl(spark, data_dir), [MODULES.table])[MODULES.table]
+    modules = entity_tables(one_crawl(spark, data_dir), [MODULES.table])[MODULES.table]
     return _closure(modules).toDF("ancestor_id", "module_id", "distance")
 
 
@@ -27,7 +27,7 @@ def module_credit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     A module or work program that the subtree reaches in several ways counts once.
     """
     wanted = [MODULES.table, SLOTS.table, WORK_PROGRAMS.table]
-    tables = entity_tables(crawl.one_crawl(spark, data_dir), wanted)
+    tables = entity_tables(one_crawl(spark, data_dir), wanted)
     modules = tables[MODULES.table].where("id IS NOT NULL")
     subtrees = modules.selectExpr("id AS module_id", "id AS part").union(
         _closure(modules).select("source", "target")

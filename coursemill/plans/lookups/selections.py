@@ -9,6 +9,7 @@ from coursemill.operators.cleaning import drop_blank_rows, drop_empty_columns, n
 from coursemill.operators.nested import select_prefixed
 from coursemill.plans.documents import crawl
 from coursemill.runtime import materialize
+from coursemill.sources.plan_log import all_crawls
 from coursemill.sources.tables import read_table
 
 
@@ -61,7 +62,7 @@ def open_disciplines(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_headings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The optional heading fields of all crawled plans, leaving out those that no plan fills."""
     heading = "number string, year int, education_form string, qualification string, author bigint"
-    plans = crawl.documents(crawl.all_crawls(spark, data_dir), lambda plan: plan.read(heading))
+    plans = crawl.documents(all_crawls(spark, data_dir), lambda plan: plan.read(heading))
     keys = ["crawl_date", "plan_id"]
     return drop_empty_columns(materialize(plans.select(*keys, "content.*")), keep=keys)
 

@@ -34,7 +34,7 @@ def editor_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_per_semester(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points on offer in each semester, over all current assessment tools."""
-    tools = current_tools(spark, data_dir)
+    tools = current_tools(read_table(spark, data_dir, "tool_records"))
     return tools.groupBy("semester").agg(F.sum("max_score").alias("points"))
 
 

@@ -9,12 +9,13 @@ from coursemill.plans.documents import crawl
 from coursemill.plans.documents.entities import entity_tables, lists_as_text
 from coursemill.plans.documents.layout import EDITORS, PROGRAMMES
 from coursemill.sources.answers import recorded_answers
+from coursemill.sources.plan_log import one_crawl
 from coursemill.sources.tables import read_table
 
 
 def _programmes(spark: SparkSession, data_dir: str, members: str) -> DataFrame:
     """Every programme of every plan in the latest crawl, with the given members."""
-    log = crawl.one_crawl(spark, data_dir)
+    log = one_crawl(spark, data_dir)
     plans = crawl.documents(log, lambda plan: plan[PROGRAMMES.member].records(members))
     return plans.select("plan_id", F.inline("content"))
 
@@ -72,11 +73,11 @@ def module_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
         )
 
-    plans = crawl.documents(crawl.one_crawl(spark, data_dir), outline)
+    plans = crawl.documents(one_crawl(spark, data_dir), outline)
     return plans.select("plan_id", F.inline("content")).select("plan_id", "depth", "module.*")
 
 
 def editors_of_all_programmes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The editor table made from every programme of each plan, not just the first."""
-    tables = entity_tables(crawl.one_crawl(spark, data_dir), [EDITORS.table], all_programmes=True)
+    tables = entity_tables(one_crawl(spark, data_dir), [EDITORS.table], all_programmes=True)
     return tables[EDITORS.table].drop("crawl_date")

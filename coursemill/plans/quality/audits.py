@@ -76,7 +76,7 @@ def dq_dictionary_violations(
         Table(spark, f"{folder}/{name}").replace(reject_violations(tables[name], rules[name]))
         return count_violations(tables[name], rules[name])
 
-    return stack_tables(dict(zip(tables, map_concurrently(spark, validate, tables), strict=True)))
+    return stack_tables(map_concurrently(spark, validate, tables))
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

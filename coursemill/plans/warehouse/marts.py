@@ -109,7 +109,7 @@ def mart_disciplines(spark: SparkSession, data_dir: str, folder: str | None = No
         return detail_rows.units(detail.staged_units(latest))
 
     builders = [work_programs, units, bridge, programmes]
-    inputs = map_concurrently(spark, lambda build: materialize(build()), builders)
+    inputs = map_concurrently(spark, lambda build: materialize(build()), builders).values()
     return Warehouse(spark, folder)["mart_disciplines"].reload(discipline_mart(*inputs)).read()
 
 

@@ -170,12 +170,13 @@ def mart_evaluation_tools(
         counts = _counted(read_table(spark, data_dir, table), key, name="matches")
         matched = skew_join(disciplines, counts, [key], "left")
         disciplines = matched.withColumn("times", F.expr("times * nvl(matches, 1)")).drop("matches")
-    tools = current_tools(spark, data_dir)
+    tools = current_tools(read_table(spark, data_dir, "tool_records"))
     tools = tools.selectExpr("wp_id AS owner", "tool_type", "id AS tool_id")
 
     rows = one_to_many_join(plans, read_table(spark, data_dir, "wp_up"), ["up_id"])
     rows = skew_join(rows, disciplines.withColumn("owner", F.col("wp_id")), ["wp_id"], "left")
-    rows = fan_out_join(*map_concurrently(spark, materialize, [rows, tools]), "owner", "left")
+    rows, tools = map_concurrently(spark, materialize, [rows, tools]).values()
+    rows = fan_out_join(rows, tools, "owner", "left")
     table = Warehouse(spark, folder)["mart_evaluation_tools"]
     return table.reload(repeat_rows(rows.fillna({"times": 1}), "times")).read()
 

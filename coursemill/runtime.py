@@ -72,11 +72,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> dict:
     """Submit one Spark action per item at once, so that small ones do not idle the cluster.
 
-    Every action runs to its end; then the first failure, if any, is raised.
+    Returns each item's result. Every action runs to its end before a failure is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in running]
+        running = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        }
+    return {item: future.result() for item, future in running.items()}

@@ -1,31 +1,31 @@
 """One copy of a table per day."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.values import quoted
 from coursemill.operators.cleaning import drop_empty_columns
 from coursemill.operators.joins import union_all
+from coursemill.operators.table_sets import empty_frame
 from coursemill.sources import files
 from coursemill.sources.commits import APPEND, Commit, CommitLog
 from coursemill.sources.csv_files import CSV_OPTIONS
 
 
 @dataclass(frozen=True)
-class DatedCopies:
+class DatedCopies(CommitLog):
     """Daily copies in a folder, as Parquet or CSV.
 
     A write holds one subfolder for each of its days, and a day's copy is the one in the latest
     write that has the day. So a rerun replaces that day alone, atomically, even with no rows.
     """
 
-    spark: SparkSession
-    path: str
     date_column: str
     file_format: str = "parquet"
 
@@ -40,14 +40,13 @@ class DatedCopies:
                 copy = rows.where(F.col(self.date_column) == day)
                 self.write(drop_empty_columns(copy, keep=needed), [day])
             return self
-        log = CommitLog(self.spark, self.path)
-        folder = log.new_folder()
+        folder = self.new_folder()
         chosen = rows.where(F.col(self.date_column).isin(list(days)))
         writer = chosen.write.format(self.file_format).options(**self._options)
         writer.partitionBy(self.date_column).save(folder)
         for day in days:
             files.make_folder(self.spark, f"{folder}/{self.date_column}={day}")
-        log.publish(folder, rows.schema, APPEND)
+        self.publish(folder, rows.schema, APPEND)
         return self
 
     def days(self) -> list[date]:
@@ -56,15 +55,14 @@ class DatedCopies:
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The copies of some days, or of all. The files of other days are not even listed."""
-        writes = self._latest_writes()
-        unknown = set(days or ()) - set(writes)
-        if unknown:
-            raise FileNotFoundError(f"{self.path} has no copy of {min(unknown)}.")
-        log = CommitLog(self.spark, self.path)
-        wanted = {} if writes else {commit: [] for commit in log.commits()}
+        commits, writes = self.commits(), self._latest_writes()
+        if not commits or not set(days or ()) <= writes.keys():
+            raise FileNotFoundError(f"{self.path} has no copy of {days or 'any day'}.")
+        days_by_write = defaultdict(list)
         for day in writes if days is None else days:
-            wanted.setdefault(writes[day], []).append(day)
-        return union_all(self._scan(log, commit, held) for commit, held in wanted.items())
+            days_by_write[writes[day]].append(day)
+        scans = [self._scan(commit, held) for commit, held in days_by_write.items()]
+        return union_all(scans) if scans else empty_frame(self.spark, self.schema(commits[-1]))
 
     @property
     def _options(self) -> dict[str, str]:
@@ -74,13 +72,13 @@ class DatedCopies:
         prefix = f"{self.date_column}="
         return {
             date.fromisoformat(name.removeprefix(prefix)): commit
-            for commit in CommitLog(self.spark, self.path).commits()
+            for commit in self.commits()
             for name in files.list_names(self.spark, commit.folder)
             if name.startswith(prefix)
         }
 
-    def _scan(self, log: CommitLog, commit: Commit, days: Sequence[date]) -> DataFrame:
-        schema = log.schema(commit)
-        folders = [f"{commit.folder}/{self.date_column}={day}" for day in days] or [commit.folder]
+    def _scan(self, commit: Commit, days: Sequence[date]) -> DataFrame:
+        schema = self.schema(commit)
+        folders = [f"{commit.folder}/{self.date_column}={day}" for day in days]
         reader = self.spark.read.options(basePath=commit.folder, **self._options)
         return reader.load(folders, self.file_format, schema).select(*map(quoted, schema.names))

@@ -12,6 +12,7 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill.sources.plan_log import all_crawls
 from coursemill.sources.tables import distinct_dates, latest_date, read_spread, read_table
 
 PLAN_DETAIL = "plan_detail"
@@ -68,8 +69,7 @@ class RecordedTransport:
     def listing(self, endpoint: str) -> DataFrame:
         """Every recorded attempt at an endpoint."""
         if endpoint == PLAN_DETAIL:
-            log = read_spread(self.spark, self.data_dir, "plan_documents")
-            log = log.withColumn("endpoint", F.lit(endpoint))
+            log = all_crawls(self.spark, self.data_dir).withColumn("endpoint", F.lit(endpoint))
         else:
             log = read_spread(self.spark, self.data_dir, "api_responses")
             log = log.where(F.col("endpoint") == endpoint)

@@ -4,15 +4,16 @@ import pytest
 
 from coursemill.operators.history import History
 from coursemill.plans.documents import (
-    crawl,
     discovery,
     entities,
     entities_sql,
+    hierarchy,
     layout,
     versioning,
     versioning_sql,
 )
 from coursemill.plans.lookups.selections import plan_headings
+from coursemill.sources.plan_log import one_crawl
 from coursemill.sources.store import Table
 from tests.support import DAY_2, CrawlLog, assert_matches_sql, assert_rows, write_tables
 
@@ -43,6 +44,24 @@ def test_the_shallowest_module_wins_but_descendants_of_losers_survive(spark, tmp
     assert_rows(entities.extract_work_programs(spark, data_dir).select("id"), [(40,), (90,)])
 
 
+def test_a_very_deep_tree_is_followed_to_its_end(spark, tmp_path):
+    depth, chain = 300, module(0, programs=[77])
+    for module_id in range(1, depth):
+        chain = module(module_id, chain)
+    data_dir = crawled(tmp_path, plan(1, chain))
+    assert_rows(entities.extract_work_programs(spark, data_dir).select("id"), [(77,)])
+    closure = hierarchy.module_ancestors(spark, data_dir).selectExpr("count(*)", "max(distance)")
+    assert_rows(closure, [(depth * (depth - 1) // 2, depth - 1)])
+    fields = discovery.dq_document_fields(spark, data_dir).where("field_path LIKE '%.childs'")
+    assert_rows(fields.select("occurrences", "plans"), [(depth, 1)])
+
+
+def test_empty_columns_can_be_left_out_of_the_written_tables(spark, tmp_path, folder):
+    data_dir = crawled(tmp_path, plan(1, module(2, module(3))))
+    entities.extract_all_tables(spark, data_dir, folder, drop_empty=True)
+    assert Table(spark, f"{folder}/modules").read().columns == ["id", "childs_id"]
+
+
 def test_only_the_first_programme_counts_unless_all_are_asked_for(spark, tmp_path):
     programmes = [{"id": 7, "field_of_study": [{"id": 1}, {"id": 2}]}, {"id": 8}]
     data_dir = crawled(tmp_path, plan(1, academic_plan_in_field_of_study=programmes), plan(2))
@@ -50,7 +69,7 @@ def test_only_the_first_programme_counts_unless_all_are_asked_for(spark, tmp_pat
     assert_rows(first.select("id", "field_of_study_id"), [(7, 1), (7, 2)])
 
     name = layout.PROGRAMMES.table
-    every = entities.entity_tables(crawl.one_crawl(spark, data_dir), [name], all_programmes=True)
+    every = entities.entity_tables(one_crawl(spark, data_dir), [name], all_programmes=True)
     assert_rows(every[name].select("id", "field_of_study_id"), [(7, 1), (7, 2), (8, None)])
 
 
