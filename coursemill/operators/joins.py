@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BAND_ROWS = 250
+BANDS_PER_TASK = 16
 REPEAT_CHUNK = 10_000
 
 
@@ -48,36 +49,32 @@ def null_safe_join(
     return skew_join(left.withColumn("_key", key), right, ["_key"], how).drop("_key")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join for keys that are frequent on both sides.
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", weight: str = "1"
+) -> DataFrame:
+    """An inner or left join for keys that are frequent on both sides. Reads each input twice.
 
     Adaptive execution judges a partition by its input, and misses one whose small inputs multiply
-    into a huge output. Here the matches of such a key form a grid: each side is hashed into bands
-    of about ``BAND_ROWS`` rows, and each cell, where two bands cross, is joined on its own.
-    Both inputs are read twice.
+    into a huge output. Here the matches of such a key form a grid: each side is hashed into bands,
+    and each cell, where two bands cross, is joined on its own. ``weight`` is SQL for how many rows
+    a left row stands for, if the result will be repeated.
     """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     right = right.where(f"{key} IS NOT NULL")
-    grids = (
-        left.selectExpr(key, "1 AS on_left")
-        .union(right.selectExpr(key, "0"))
-        .groupBy(key)
-        .agg(F.expr("sum(on_left) AS lefts"), F.expr("greatest(sum(1 - on_left), 1) AS rights"))
-        .where(f"double(lefts) * rights > {BAND_ROWS**2} OR rights > {BAND_ROWS**2}")
-        .selectExpr(
-            key,
-            f"greatest(ceil(lefts / {BAND_ROWS}), 1) AS _rows",
-            f"ceil(rights / {BAND_ROWS}) AS _columns",
-        )
+    sides = left.selectExpr(key, f"{weight} AS lefts", "0 AS rights").union(
+        right.selectExpr(key, "0", "1")
     )
+    grids = _grids(sides, key, most_bands=BANDS_PER_TASK * tasks)
+    cell = [key, "_row", "_column"]
 
     def in_cells(side: DataFrame, own: str, crossed: str) -> DataFrame:
         sized = null_safe_join(side, grids, [key], "left").fillna({"_rows": 1, "_columns": 1})
         band = F.pmod(F.xxhash64(*side.columns), f"{own}s").alias(own)
-        return sized.select("*", band, F.expr(f"explode(sequence(0, {crossed}s - 1)) AS {crossed}"))
+        every_crossing = F.expr(f"explode(sequence(0, {crossed}s - 1)) AS {crossed}")
+        # Dealt out by hand, so that the work stays spread whichever side Spark may broadcast.
+        return sized.select("*", band, every_crossing).repartition(tasks, *cell)
 
-    cell = [key, "_row", "_column"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lefts = in_cells(left, "_row", "_column").repartition(tasks, *cell)
+    lefts = in_cells(left, "_row", "_column")
     rights = in_cells(right, "_column", "_row").drop("_rows", "_columns")
     joined = lefts.join(rights.withColumn("_matched", F.lit(True)), cell, how)
     # A key with several columns has matches, so a cell that is empty must not add a null row.
@@ -85,6 +82,18 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner"
     return kept.drop("_row", "_rows", "_column", "_columns", "_matched")
 
 
+def _grids(sides: DataFrame, key: str, most_bands: int) -> DataFrame:
+    """The numbers of ``_rows`` and ``_columns`` for each key that is too big for one cell."""
+    sizes = sides.groupBy(key).agg(
+        F.expr("greatest(sum(lefts), 1) AS lefts"), F.expr("greatest(sum(rights), 1) AS rights")
+    )
+    return sizes.where(f"double(lefts) * rights > {BAND_ROWS**2}").selectExpr(
+        key,
+        f"least(ceil(lefts / {BAND_ROWS}), {most_bands}) AS _rows",
+        f"least(ceil(rights / {BAND_ROWS}), {most_bands}) AS _columns",
+    )
+
+
 def not_in(rows: DataFrame, key: str, excluded: DataFrame) -> DataFrame:
     """SQL's ``key NOT IN (excluded)``, without the unbounded broadcast that Spark plans for it.
 

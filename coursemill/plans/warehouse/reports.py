@@ -175,10 +175,9 @@ def mart_evaluation_tools(
 
     rows = one_to_many_join(plans, read_table(spark, data_dir, "wp_up"), ["up_id"])
     rows = skew_join(rows, disciplines.withColumn("owner", F.col("wp_id")), ["wp_id"], "left")
-    rows, tools = map_concurrently(spark, materialize, [rows, tools]).values()
-    rows = fan_out_join(rows, tools, "owner", "left")
-    table = Warehouse(spark, folder)["mart_evaluation_tools"]
-    return table.reload(repeat_rows(rows.fillna({"times": 1}), "times")).read()
+    rows, tools = map_concurrently(spark, materialize, [rows.fillna({"times": 1}), tools]).values()
+    rows = repeat_rows(fan_out_join(rows, tools, "owner", "left", weight="times"), "times")
+    return Warehouse(spark, folder)["mart_evaluation_tools"].reload(rows).read()
 
 
 def mart_unmarked_count(

@@ -57,6 +57,13 @@ def test_a_key_that_multiplies_is_joined_by_many_tasks(spark):
     assert sum(per_task) == 2_000**2 and max(per_task) < sum(per_task) / 3
 
 
+def test_rows_that_will_be_repeated_are_spread_by_their_weight(spark):
+    left = spark.range(200, numPartitions=1).selectExpr("0L AS k", "id", "5000 AS times")
+    joined = joins.fan_out_join(left, spark.range(3).toDF("k"), "k", weight="times")
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 and max(per_task) < sum(per_task) / 3
+
+
 @pytest.mark.parametrize("key", ["7", "NULL"])
 def test_a_hot_key_without_matches_is_spread_too(spark, monkeypatch, key):
     monkeypatch.setattr(joins, "BAND_ROWS", 20)
