@@ -8,24 +8,30 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
 import coursemill
+from coursemill import plans, streaming
 from coursemill.session import build_session
 
-JOB_PACKAGES = ("coursemill.plans.", "coursemill.streaming.")
+JOB_PACKAGES = (plans, streaming)
 NOT_OPTIONS = ("spark", "data_dir", "transport")
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable]:
+    """A module's public functions that need just ``(spark, data_dir)`` and return a DataFrame."""
+    return {name: f for name, f in vars(module).items() if _is_job(f, module.__name__)}
+
+
 def find_jobs() -> dict[str, Callable]:
-    """Every public function that needs just ``(spark, data_dir)`` and returns a DataFrame."""
+    """The jobs of all modules in the job packages."""
     jobs = {}
-    for found in pkgutil.walk_packages(coursemill.__path__, "coursemill."):
-        if found.name.startswith(JOB_PACKAGES):
-            module = importlib.import_module(found.name)
-            jobs |= {name: f for name, f in vars(module).items() if _is_job(f, found.name)}
+    for package in JOB_PACKAGES:
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            jobs |= jobs_of(importlib.import_module(found.name))
     return jobs
 
 
@@ -53,7 +59,8 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(jobs.items()):
         summary = inspect.getdoc(job)
-        command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
+        headline = summary.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=headline, description=summary)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -68,9 +75,9 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
     """Run the job that the arguments name. Its optional parameters are the command's options."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     job, output = jobs[options.pop("job")], options.pop("output")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
