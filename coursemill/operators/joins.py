@@ -19,14 +19,20 @@ def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is always free to split.
+    """An inner, left, semi or anti join whose hot keys adaptive execution is free to split.
 
     Spark splits an oversized join partition over many tasks only if both inputs come straight
     from a shuffle and nothing downstream leans on the join's partitioning. An aggregate, a window
     or another join on the same key silently switches that off. Passing the keys through an
     identity expression, before and after, keeps it on. Spark still broadcasts a side that it
     finds to be small. In left, semi and anti joins it can split only the left side.
+
+    Null keys that cannot match are dropped first, where the filter still reaches the scan. A small
+    table of codes needs none of this; join it plainly.
     """
+    matchable = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    left = left.where(matchable) if how in ("inner", "left_semi") else left
+    right = right.where(matchable)
     left, right = _forget_partitioning(left, keys), _forget_partitioning(right, keys)
     return _forget_partitioning(left.join(right, list(keys), how), keys)
 

@@ -82,7 +82,7 @@ def readiness_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         f"wp_status = {APPROVED.id} AS approved",
         "wp_description IS NOT NULL AS described",
     )
-    rows = skew_join(rows, units.selectExpr("id", "id AS unit_id", "faculty_id"), ["id"], "left")
+    rows = rows.join(units.selectExpr("id", "id AS unit_id", "faculty_id"), "id", "left")
     for mark, named in (("with_editor", editors), ("with_tools", tools)):
         marked = named.select("wp_id").distinct().withColumn(mark, F.lit(True))
         rows = skew_join(rows, marked, ["wp_id"], "left")

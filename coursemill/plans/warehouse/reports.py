@@ -28,7 +28,7 @@ DISCIPLINE_LINE = (
 
 def _with_unit_title(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     units = read_table(spark, data_dir, "org_units").selectExpr("id AS unit_id", "unit_title")
-    return skew_join(read_table(spark, data_dir, table), units, ["unit_id"], "left")
+    return read_table(spark, data_dir, table).join(units, "unit_id", "left")
 
 
 def _labelled_plans(spark: SparkSession, data_dir: str) -> DataFrame:
