@@ -3,16 +3,23 @@
 Text is parsed once into a VARIANT. From there a value takes the type it is asked for, or is null:
 numbers may be quoted, codes may be bare numbers, something that is not a list has no elements and
 something that is not an object has no members. One odd value never spoils its neighbours.
+
+As text, a number is its value and not its spelling, so ``10.10`` reads ``10.1``. An object or a
+list is its JSON text.
 """
 
 from dataclasses import dataclass
 from functools import cache
 from typing import Self
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
+from coursemill.functions.deep_json import parse_any_depth, unfolded
+from coursemill.functions.values import quoted
+
 
 @cache
 def data_type(ddl: str) -> DataType:
@@ -20,9 +27,19 @@ def data_type(ddl: str) -> DataType:
     return DataType.fromDDL(ddl)
 
 
+def member_field(name: str, kind: DataType, member: str) -> StructField:
+    """A field that reads a member of another name. In DDL that is the field's comment."""
+    comment = {} if name == member else {"comment": quote(member, safe="")}
+    return StructField(name, kind, metadata=comment)
+
+
+def _member(field: StructField) -> str:
+    return unquote(field.metadata["comment"]) if "comment" in field.metadata else field.name
+
+
 def _text_leaves(target: DataType) -> DataType:
     if isinstance(target, StructType):
-        return StructType([StructField(f.name, _text_leaves(f.dataType)) for f in target])
+        return StructType([StructField(_member(f), _text_leaves(f.dataType)) for f in target])
     if isinstance(target, ArrayType):
         return ArrayType(_text_leaves(target.elementType))
     return target if isinstance(target, VariantType) else StringType()
@@ -75,18 +92,20 @@ class Json:
         return F.size(F.array_compact(F.map_values(members))) > 0
 
 
+@cache
 def parse(column: str) -> Column:
     """A text column parsed for :meth:`Json.parsed`; null unless the whole text is valid JSON.
 
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
-    first element of a list that ends with the text's length, which only clean text reaches.
+    first element of a list that ends with the text's hash, which only clean text reaches.
     """
-    return F.expr(f"""
-        transform(
-            array(try_parse_json(concat('[', `{column}`, ',', octet_length(`{column}`), ']'))),
-            framed -> CASE WHEN try_variant_get(framed, '$[1]', 'int') = octet_length(`{column}`)
-                            AND try_variant_get(framed, '$[2]') IS NULL THEN framed END
-        )[0]""")
+    seal = F.xxhash64(quoted(column))
+
+    def if_sealed(framed: Column) -> Column:
+        return F.when(F.try_variant_get(framed, "$[1]", "bigint") == seal, framed)
+
+    frame = F.concat(F.lit("["), quoted(column), F.lit(","), seal, F.lit("]"))
+    return F.transform(F.transform(F.array(frame), parse_any_depth), if_sealed)[0]
 
 
 def json_in(column: str) -> Json:
@@ -96,7 +115,7 @@ def json_in(column: str) -> Json:
 
 def json_text(value: Column) -> Column:
     """A VARIANT as JSON text, null members kept. JSON null becomes null, not the text 'null'."""
-    return F.when(~F.is_variant_null(value), F.to_json(value))
+    return F.when(~F.is_variant_null(value), unfolded(value))
 
 
 def is_empty_list(column: str) -> Column:

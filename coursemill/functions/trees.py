@@ -8,14 +8,17 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coursemill.functions.deep_json import refolded
 from coursemill.functions.loose_json import Json
 
-# Spark's JSON parser refuses text nested deeper than 1,000 levels, and each level of a tree takes
-# two of them. So 23 strides of 23 steps reach the bottom of any parsed tree, and a finished walk
-# skips a whole stride with one test.
-STRIDE = 23
+# A walk is this many laps of this many strides of this many levels. A finished one skips a whole
+# lap or stride with one test. After a stride the nodes are parsed again, long before it meets a
+# fold.
+STRIDE = 32
 NODES = "array<struct<depth: int, node: variant>>"
 
+Step = Callable[[Column], Column]
+
 
 def tree_nodes(roots: Column, nested_in: str) -> Column:
     """Every node of a forest as ``struct<depth, node>``: level by level, in document order.
@@ -33,14 +36,25 @@ def tree_nodes(roots: Column, nested_in: str) -> Column:
             (depth + 1).alias("depth"),
         )
 
+    def reparse(walk: Column) -> Column:
+        return walk.withField("level", F.transform(walk["level"], refolded))
+
+    def stride(walk: Column) -> Column:
+        return _repeat(walk, descend, reparse)
+
+    def finish(walk: Column) -> Column:
+        unfinished = F.raise_error(f"A tree is more than {STRIDE**3} levels deep.")
+        return F.when(F.size(walk["level"]) > 0, unfinished).otherwise(walk["seen"])
+
     start = F.struct(F.array(), roots, F.lit(0))
     start = start.cast(f"struct<seen: {NODES}, level: array<variant>, depth: int>")
-    return _stride(start, lambda walk: _stride(walk, descend))["seen"]
+    return _repeat(start, lambda walk: _repeat(walk, stride), finish)
 
 
-def _stride(walk: Column, advance: Callable[[Column], Column]) -> Column:
+def _repeat(walk: Column, advance: Step, finish: Step | None = None) -> Column:
     return F.aggregate(
         F.expr(f"sequence(1, {STRIDE})"),
         walk,
         lambda state, _: F.when(F.size(state["level"]) > 0, advance(state)).otherwise(state),
+        finish,
     )

@@ -60,6 +60,18 @@ def constant(values: Iterable, ddl: str = "array<string>") -> Column:
     return F.from_json(F.lit(json.dumps(list(values), default=str)), ddl)
 
 
+def whole_number(text: Column) -> Column:
+    """Text such as ``5`` or ``5.0`` as an integer. Anything else but null is an error."""
+    digits = F.regexp_extract(text, r"\A\s*([+-]?\d+)(\.0*)?\s*\z", 1).try_cast("bigint")
+    bad = F.raise_error(F.concat(F.lit("Not a whole number: "), text))
+    return F.when(text.isNotNull(), F.coalesce(digits, bad))
+
+
+def time_text(moment: Column, pattern: str) -> Column:
+    """A ``timestamp_ntz`` as text. Unlike ``date_format``, this ignores the session's time zone."""
+    return F.when(moment.isNotNull(), F.to_csv(F.struct(moment), {"timestampNTZFormat": pattern}))
+
+
 def utc_time(text: Column) -> Column:
     """ISO 8601 text as a UTC ``timestamp_ntz``, whatever the session's time zone.
 

@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # A refresh runs the same stages for every load date, and more of them than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Without this, a JSON object that repeats a member name counts as invalid.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,6 +30,14 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let a JSON object repeat a member name; the last counts. Spark would call it invalid.
+
+    Results depend on this, so every reader of input sets it on whatever session it is given.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a ``with`` block."""

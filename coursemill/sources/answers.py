@@ -15,6 +15,7 @@ from coursemill.operators.dedupe import first_per_key
 from coursemill.operators.joins import skew_join
 from coursemill.operators.rejects import REASON, accepted, reject
 from coursemill.runtime import materialize
+from coursemill.session import allow_repeated_members
 from coursemill.sources.transport import PAGED_ENDPOINTS, RecordedTransport, Transport
 
 TIMEOUT, HTTP_ERROR, INVALID_JSON = "timeout", "HTTP error", "invalid JSON"
@@ -25,9 +26,11 @@ PAGE = ("crawl_date", "portal_id", "request_key")
 
 def parse_attempts(attempts: DataFrame) -> DataFrame:
     """Add ``json``, the parsed body of a usable attempt, or the reason why there is none."""
+    allow_repeated_members(attempts.sparkSession)
     usable_body = F.when(F.expr("http_status = 200"), parse("body"))
     reason = f"""
-        CASE WHEN http_status IS NULL THEN '{TIMEOUT}'
+        CASE WHEN fetch_id IS NULL THEN '{NO_RESPONSE}'
+             WHEN http_status IS NULL THEN '{TIMEOUT}'
              WHEN http_status <> 200 THEN '{HTTP_ERROR}'
              WHEN json IS NULL THEN '{INVALID_JSON}' END"""
     # Filters are not pushed through a generator, so each body is parsed exactly once.

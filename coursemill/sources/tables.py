@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill.session import allow_repeated_members
 from coursemill.sources import files
 
 SCHEMAS = {
@@ -53,6 +54,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema."""
+    allow_repeated_members(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

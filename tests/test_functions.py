@@ -3,12 +3,14 @@
 import json
 from datetime import datetime
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from coursemill.functions.codes import semester_credits, state_name_of_code
 from coursemill.functions.loose_json import Json, is_empty_list, json_in, json_text, parse
 from coursemill.functions.trees import tree_nodes
-from coursemill.functions.values import id_list, spaced, utc_time, word_pairs, words
+from coursemill.functions.values import id_list, spaced, utc_time, whole_number, word_pairs, words
 from tests.support import frame
 
 
@@ -25,7 +27,7 @@ def check(spark, expression, expected: dict) -> None:
 def test_only_text_that_parses_whole_is_valid(spark):
     valid = ['{"a": 1}', " [ ]\n", "null", "5", '"\\u0444"']
     cut_or_loose = [None, "", " ", '{"a": 1', "{'a': 1}", '{"a": NaN}', "[1,]", "None"]
-    with_a_tail = ['{"a": 1} x', "{}{}", "{},{}", "{}]", "[1]]", "{},4", "1,2]"]
+    with_a_tail = ['{"a": 1} x', "{}{}", "{},{}", "{}]", "[1]]", "{},4", "1,2]", '{"id":1},12]']
     expected = dict.fromkeys(valid, True) | dict.fromkeys(cut_or_loose + with_a_tail, False)
     check(spark, parse("text").isNotNull(), expected)
 
@@ -37,6 +39,23 @@ def test_a_value_takes_its_type_or_is_null(spark):
     check(spark, json_in("text").read("string"), {"7": "7", '"007"': "007", '"null"': "null"})
 
 
+def test_as_text_a_number_is_its_value_and_an_object_is_its_json(spark):
+    expected = {"10.10": "10.1", '"10.10"': "10.10", "1e3": "1000.0", '{"a": [1]}': '{"a":[1]}'}
+    check(spark, json_in("text").read("string"), expected)
+
+
+def test_json_beyond_the_depth_of_the_parser_keeps_its_text(spark):
+    deep = '{"é]\\"":[' * 1500 + "7" + "]}" * 1500
+    check(spark, json_text(json_in("text").read("variant")), {deep: deep, deep[:-1]: None})
+
+
+def test_only_whole_numbers_convert_strictly(spark):
+    check(spark, whole_number(F.col("text")), {"5": 5, "5.0": 5, " -07 ": -7, None: None})
+    for bad in ("5.5", "five", ""):
+        with pytest.raises(PySparkException, match="Not a whole number"):
+            evaluate(spark, whole_number(F.col("text")), [bad])
+
+
 def test_an_odd_element_does_not_spoil_its_neighbours(spark):
     ids = json_in("text")["items"].records("id bigint")["id"]
     odd_list = '{"items": [{"id": 1}, 5, null, [], {"id": "x"}, {"id": "2"}]}'
