@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from coursemill.functions.loose_json import json_text
 from coursemill.functions.values import column, id_list, quoted
@@ -66,6 +66,17 @@ def variants_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns(texts) if texts else rows
 
 
+def all_as_text(rows: DataFrame) -> DataFrame:
+    """Turn every column into text, nested ones into JSON. Null stays null."""
+
+    def text(field: StructField) -> Column:
+        if is_nested(field.dataType):
+            return F.to_json(column(field.name), {"ignoreNullFields": "false"})
+        return column(field.name).cast("string")
+
+    return rows.withColumns({field.name: text(field) for field in rows.schema})
+
+
 def zip_lists(lists: Mapping[str, Column]) -> Column:
     """Named arrays as one array of structs, paired by position and padded with nulls."""
     return F.arrays_zip(*(F.coalesce(items, F.array()).alias(n) for n, items in lists.items()))

@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from coursemill.functions.codes import state_name_of_code, work_program_link
 from coursemill.functions.loose_json import json_in
-from coursemill.functions.values import DAY_LABEL, SECOND_STAMP, spaced
-from coursemill.plans.documents.entities import extract_editors
+from coursemill.functions.values import DAY_LABEL, SECOND_STAMP, spaced, time_text, whole_number
+from coursemill.operators.nested import all_as_text
+from coursemill.plans.documents.entities import entity_tables, extract_editors
+from coursemill.plans.documents.layout import SLOTS
+from coursemill.sources.plan_log import one_crawl
 from coursemill.sources.tables import read_table
+from coursemill.sources.transport import PAGED_ENDPOINTS
 
 
 def first_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +28,21 @@ def plans_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plans_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study plans with every column as text. Null stays null."""
-    plans = read_table(spark, data_dir, "study_plans")
-    return plans.select(*(F.col(name).cast("string") for name in plans.columns))
+    return all_as_text(read_table(spark, data_dir, "study_plans"))
+
+
+def slots_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The course slots with every column as text. Lists become JSON, and null stays null."""
+    slots = entity_tables(one_crawl(spark, data_dir), [SLOTS.table])[SLOTS.table]
+    return all_as_text(slots.drop("crawl_date"))
+
+
+def last_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last page that each crawl asked each list for. A key that is no number is an error."""
+    log = read_table(spark, data_dir, "api_responses")
+    lists = log.where(F.col("endpoint").isin(*PAGED_ENDPOINTS))
+    last = F.max(whole_number(F.col("request_key"))).alias("last_page")
+    return lists.groupBy("crawl_date", "portal_id", "endpoint").agg(last)
 
 
 def export_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +81,7 @@ def reading_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tool_records").select(
         "record_id",
         F.date_format(F.to_date("fetched_at"), DAY_LABEL).alias("day"),
-        F.to_csv(F.struct("fetched_at"), {"timestampNTZFormat": SECOND_STAMP}).alias("stamp"),
+        time_text(F.col("fetched_at"), SECOND_STAMP).alias("stamp"),
     )
 
 
@@ -82,7 +99,7 @@ def pass_marks(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id",
         "double(round(try_divide(min_score, max_score), 4)) AS pass_share",
         "bigint(ceil(min_score)) AS pass_points",
-        "bigint(greatest(floor(max_score - min_score), 0)) AS spare_points",
+        "bigint(if(max_score < min_score, 0, floor(max_score - min_score))) AS spare_points",
     )
 
 

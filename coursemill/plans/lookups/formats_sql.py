@@ -1,12 +1,19 @@
 """The formats in DuckDB SQL."""
 
-from coursemill.plans.documents.entities_sql import EDITORS
+from coursemill.plans.documents.entities_sql import EDITORS, SLOTS
 from coursemill.plans.sql_snippets import state_of_code
 
 FIRST_OUTCOMES = """
     SELECT id, json_extract_string(try(json(outcomes)), '$[0].name') AS outcome FROM wp_markup"""
 PLANS_AS_JSON = "SELECT id, to_json(study_plans)::VARCHAR AS plan FROM study_plans"
 PLANS_AS_TEXT = "SELECT COLUMNS(*)::VARCHAR FROM study_plans"
+SLOTS_AS_TEXT = f"""
+    SELECT COLUMNS('^(id|change_type|discipline_block_module)$')::VARCHAR,
+           '[' || COLUMNS('_(start|id)$') || ']'
+    FROM ({SLOTS})"""
+LAST_PAGES = """
+    SELECT crawl_date, portal_id, endpoint, max(request_key::BIGINT) AS last_page
+    FROM api_responses WHERE endpoint IN ('plan_list', 'practice') GROUP BY ALL"""
 EXPORT_STATES = f"""
     SELECT row_id, wp_status, {state_of_code("wp_status")} AS state_name FROM wp_snapshots"""
 DESCRIPTION_FLAGS = """
@@ -29,7 +36,8 @@ EXPORT_PERIODS = """
 PASS_MARKS = """
     SELECT record_id, round(min_score * 10000 / nullif(max_score, 0)) / 10000 AS pass_share,
            ceil(min_score)::BIGINT AS pass_points,
-           greatest(floor(max_score - min_score), 0)::BIGINT AS spare_points
+           CASE WHEN min_score + max_score IS NOT NULL
+                THEN greatest(floor(max_score - min_score), 0) END::BIGINT AS spare_points
     FROM tool_records"""
 OUTCOME_NAMES = """
     SELECT id, CASE WHEN json_type(listed) = 'ARRAY' THEN coalesce(list_aggregate(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursemill.functions.codes import OPEN_STATES, UNKNOWN_UNIT, is_still_studying
+from coursemill.functions.codes import APPROVED, ARCHIVED, UNKNOWN_UNIT, is_still_studying
 from coursemill.functions.loose_json import is_empty_list
 from coursemill.operators.cleaning import drop_blank_rows, drop_empty_columns, null_sentinels
 from coursemill.operators.nested import select_prefixed
@@ -54,9 +54,9 @@ def markup_without_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_disciplines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The disciplines that are neither approved nor archived yet."""
-    disciplines = read_table(spark, data_dir, "disciplines")
-    return disciplines.where(F.col("wp_status").isin([state.id for state in OPEN_STATES]))
+    """The disciplines that are neither approved nor archived yet, even in an unknown state."""
+    closed = F.col("wp_status").isin(APPROVED.id, ARCHIVED.id)
+    return read_table(spark, data_dir, "disciplines").where(~closed | F.isnull("wp_status"))
 
 
 def plan_headings(spark: SparkSession, data_dir: str) -> DataFrame:

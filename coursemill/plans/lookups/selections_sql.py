@@ -20,7 +20,7 @@ ENROLLED_PLANS = """
 DESCRIBED_DISCIPLINES = "SELECT * FROM disciplines WHERE wp_description IS NOT NULL"
 MARKUP_WITHOUT_OUTCOMES = """
     SELECT id, title, discipline_code FROM wp_markup WHERE try(json(outcomes))::VARCHAR = '[]'"""
-OPEN_DISCIPLINES = "SELECT * FROM disciplines WHERE wp_status IN (1, 2, 3)"
+OPEN_DISCIPLINES = "SELECT * FROM disciplines WHERE coalesce(wp_status, 0) NOT IN (4, 5)"
 FILLED_EXPORT_ROWS = f"""
     SELECT * FROM wp_snapshots
     WHERE {" OR ".join(f"{name} IS NOT NULL" for name in REGISTER_COLUMNS)}"""

@@ -69,6 +69,6 @@ def first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_with_last_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tool reading, flagged if it is the one of its tool that arrived last."""
+    """Every tool reading once, flagged if it is the one of its tool that arrived last."""
     readings = read_table(spark, data_dir, "tool_records").select("record_id", "id", "fetched_at")
-    return flag_last(readings, ["id"], "record_id", "is_last")
+    return flag_last(readings.distinct(), ["id"], "record_id", "is_last")

@@ -25,5 +25,5 @@ FIRST_SIGHTINGS = """
     SELECT * FROM wp_snapshots
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_date, row_id) = 1"""
 READINGS_WITH_LAST_FLAG = """
-    SELECT record_id, id, fetched_at, record_id = max(record_id) OVER (PARTITION BY id) AS is_last
-    FROM tool_records"""
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY record_id DESC) = 1 AS is_last
+    FROM (SELECT DISTINCT record_id, id, fetched_at FROM tool_records)"""

@@ -21,6 +21,7 @@ CURATED_TABLES = (
 ID_COLUMNS = {
     "study_plans": "id",
     "disciplines": "wp_id",
+    "wp_markup": "id",
     "online_courses": "id",
     "org_units": "id",
 }
