@@ -46,6 +46,13 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def file_state(spark: SparkSession, path: str) -> str:
+    """A file's length and time of change, which tell one version of it from another."""
+    file_system, location = _resolve(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def data_file_count(spark: SparkSession, folder: str) -> int:
     """The number of files under a folder, not counting markers such as ``_SUCCESS``."""
     file_system, location = _resolve(spark, folder)

@@ -4,7 +4,7 @@ Each attempt counts once, however late or often it arrives. Run a job again with
 ``folder`` to continue from its checkpoint.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.operators.dedupe import first_per_key
@@ -33,7 +33,7 @@ HOURS = "endpoint string, hour_start timestamp_ntz, " + ", ".join(
 REQUEST = ("portal_id", "endpoint", "request_key")
 ATTEMPTS = """
     fetch_id bigint, portal_id bigint, endpoint string, request_key string, micros bigint,
-    usable boolean"""
+    hour bigint, usable boolean"""
 MATCHES = """
     fetch_id bigint, endpoint string, request_key string, repaired_by bigint, wait_seconds bigint,
     batch_id bigint"""
@@ -73,13 +73,18 @@ def _latest_matches(matches: DataFrame) -> DataFrame:
 def _rematched(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """Match again each failure that the new attempts can affect.
 
-    Those are failures of the same requests, from an hour before the earliest new attempt on. The
-    bounds reach the scan, so stored attempts of other times are skipped.
+    Those are failures of the same requests, in the hours of the new attempts and the hours before.
+    Attempts are stored in time order and the list of hours, which the calendar bounds, reaches the
+    scan. So a very late row costs its own hours and not all those since.
     """
-    earliest, latest = arrived.agg(F.min("micros"), F.max("micros")).fillna(0).first()
-    nearby = known.where(F.col("micros").between(earliest - HOUR, latest + HOUR))
-    nearby = skew_join(nearby, arrived.select(*REQUEST).distinct(), REQUEST, "left_semi")
-    failures = nearby.where(~F.col("usable") & (F.col("micros") <= latest)).distinct()
+    hours = arrived.agg(F.collect_set("hour")).first()[0]
+
+    def within(*shifts: int) -> Column:
+        return F.col("hour").isin(sorted({hour + shift for hour in hours for shift in shifts}))
+
+    requests = arrived.select(*REQUEST).distinct()
+    nearby = skew_join(known.where(within(-1, 0, 1)), requests, REQUEST, "left_semi")
+    failures = nearby.where(~F.col("usable") & within(-1, 0)).distinct()
     repairs = first_repairs(failures, nearby.where("usable"), REQUEST)
     return failures.join(repairs, "fetch_id", "left")
 
@@ -97,7 +102,8 @@ def stream_retry_recovery(
     matches = RunningTable(Table(spark, f"{folder}/matches", MATCHES), _latest_matches)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        attempts.merge(batch, batch_id)
+        hourly = batch.withColumn("hour", F.expr(f"(micros - pmod(micros, {HOUR})) div {HOUR}"))
+        attempts.merge(hourly.sortWithinPartitions("micros"), batch_id)
         revised = _rematched(attempts.table.read(), attempts.table.read(batch_id))
         matches.merge(revised.withColumn("batch_id", F.lit(batch_id)), batch_id)
 

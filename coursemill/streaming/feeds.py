@@ -13,7 +13,6 @@ from coursemill.sources.tables import SCHEMAS, read_table, table_path
 
 BATCHES = 3
 SMALLEST_PART_BYTES = 256 * 1024
-PARTITIONS = "spark.sql.shuffle.partitions"
 # No row is ever too late, so state has no watermark. RocksDB keeps it on disk, off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,11 +23,16 @@ STATE_SETTINGS = {
 _STARTING = Lock()
 
 
+class ChangedSourceError(RuntimeError):
+    """A single file was rewritten after its stream began, so its new rows cannot be told apart."""
+
+
 class Feed:
     """An input table as a stream, ``rows``, whose progress is kept under ``folder``.
 
     The present rows arrive in about ``batches`` batches. A folder of files is watched in place, so
-    files added later arrive too. A table that is a single file is first cut into parts, once.
+    files added later arrive too. A table that is a single file is first cut into parts, once,
+    and must not change afterwards.
     """
 
     def __init__(
@@ -40,9 +44,7 @@ class Feed:
         if not files.is_folder(spark, source):
             useful_tasks = files.total_bytes(spark, source) // (batches * SMALLEST_PART_BYTES) + 1
             per_batch = min(useful_tasks, spark.sparkContext.defaultParallelism)
-            source = self._cut(read_table(spark, data_dir, name), batches * per_batch)
-            # A single file cannot grow, so its state will never need more partitions than now.
-            self.settings[PARTITIONS] = str(min(useful_tasks, int(spark.conf.get(PARTITIONS))))
+            source = self._cut(source, read_table(spark, data_dir, name), batches * per_batch)
         files_per_batch = max(ceil(files.data_file_count(spark, source) / batches), 1)
         reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         self.rows = reader.schema(SCHEMAS[name]).parquet(source)
@@ -59,10 +61,14 @@ class Feed:
             query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
         query.awaitTermination()
 
-    def _cut(self, rows: DataFrame, parts: int) -> str:
+    def _cut(self, source: str, rows: DataFrame, parts: int) -> str:
         log = CommitLog(self.spark, f"{self.folder}/parts")
+        state = files.file_state(self.spark, source)
         if not log.commits():
             written = log.new_folder()
             rows.write.option("maxRecordsPerFile", ceil(rows.count() / parts)).parquet(written)
-            log.publish(written, rows.schema, REPLACE)
-        return log.commits()[-1].folder
+            log.publish(written, rows.schema, REPLACE, state)
+        [cut] = log.commits()
+        if cut.load != state:
+            raise ChangedSourceError(f"{source} has changed. Stream a folder, or start afresh.")
+        return cut.folder

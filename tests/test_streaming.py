@@ -13,7 +13,7 @@ from coursemill.streaming import (
     current_tables,
     current_tables_sql,
 )
-from coursemill.streaming.feeds import STATE_SETTINGS
+from coursemill.streaming.feeds import STATE_SETTINGS, ChangedSourceError
 from coursemill.streaming.running_table import RunningTable
 from tests.odd_data import OddTables
 from tests.support import assert_matches_sql, assert_rows, frame, run_sql, write_rows
@@ -65,6 +65,15 @@ def test_one_file_arrives_in_batches_and_its_keyless_rows_are_set_aside(spark, o
     assert_rows(table.set_aside().select("row_id"), keyless)
 
 
+def test_a_rewritten_file_is_noticed(spark, tmp_path, folder):
+    rows = OddTables().tables()["wp_snapshots"]
+    write_rows(tmp_path / "wp_snapshots.parquet", "wp_snapshots", rows[:6])
+    current_tables.stream_snapshot_history(spark, str(tmp_path), folder, batches=1)
+    write_rows(tmp_path / "wp_snapshots.parquet", "wp_snapshots", rows[:9])
+    with pytest.raises(ChangedSourceError):
+        current_tables.stream_snapshot_history(spark, str(tmp_path), folder, batches=1)
+
+
 def test_broken_documents_are_quarantined(spark, odd_data, folder):
     current_tables.stream_plan_contents(spark, odd_data, folder)
     reasons = Table(spark, f"{folder}/plans").set_aside().select("reject_reason").distinct()
