@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coursemill.functions.values import set_fingerprint
 from coursemill.operators.joins import skew_join, union_all
-from coursemill.runtime import materialize
+from coursemill.runtime import materialize, scan_together
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -80,17 +80,17 @@ def earliest_stages(tasks: DataFrame) -> DataFrame:
     pairs, and each pass reads just the tasks that are not placed yet.
     """
     tasks = materialize(tasks)
-    waiting = materialize(
-        _with_missing(tasks, givers=tasks).selectExpr(
-            "id", "array_except(needs, missing) AS needs", "gives", "bigint(size(missing)) AS unmet"
-        )
+    first = _with_missing(tasks, givers=tasks).selectExpr(
+        "id", "array_except(needs, missing) AS needs", "gives", "bigint(size(missing)) AS unmet"
     )
-    placed = []
-    while not (ready := waiting.where("needs IS NULL OR size(needs) = 0")).isEmpty():
-        placed.append(ready.selectExpr("id", f"{len(placed) + 1} AS stage", "unmet"))
-        blocked = _with_missing(waiting.where("size(needs) > 0"), givers=ready)
-        waiting = materialize(blocked.selectExpr("id", "missing AS needs", "gives", "unmet"))
-    return union_all([*placed, waiting.selectExpr("id", "int(NULL) AS stage", "unmet")])
+    passes = [materialize(first.withColumn("stage", F.lit(1)))]
+    is_ready = "needs IS NULL OR size(needs) = 0"
+    while not (ready := passes[-1].where(is_ready)).isEmpty():
+        blocked = _with_missing(passes[-1].where("size(needs) > 0"), givers=ready)
+        later = blocked.selectExpr("id", "missing AS needs", "gives", "unmet", "stage + 1 AS stage")
+        passes.append(materialize(later))
+    placed = scan_together(passes).where(is_ready).select("id", "stage", "unmet")
+    return union_all([placed, passes[-1].select("id", "unmet")])
 
 
 def _with_missing(tasks: DataFrame, givers: DataFrame) -> DataFrame:

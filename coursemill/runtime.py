@@ -1,9 +1,10 @@
 """Shared storage for intermediate results, and running independent Spark actions together."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -60,6 +61,12 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def scan_together(stored: Sequence[DataFrame]) -> DataFrame:
+    """Results of :func:`materialize` that have one schema, as one scan however many they are."""
+    folders = {path.rpartition("/")[0] for rows in stored for path in rows.inputFiles()}
+    return stored[0].sparkSession.read.schema(stored[0].schema).parquet(*map(unquote, folders))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """As :func:`materialize`, but rows are kept as they are in memory, not as columns.
 
