@@ -7,7 +7,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from types import ModuleType
 from typing import get_args
 
@@ -49,8 +49,9 @@ def _is_job(function: object, module: str) -> bool:
 
 def _converter(parameter: inspect.Parameter) -> Callable[[str], object]:
     accepted = get_args(parameter.annotation) or (parameter.annotation,)
-    if date in accepted:
-        return date.fromisoformat
+    for kind in (date, datetime):
+        if kind in accepted:
+            return kind.fromisoformat
     return str if accepted in ((str,), (str, type(None))) else json.loads
 
 

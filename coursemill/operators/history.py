@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.values import quoted
 from coursemill.operators.dedupe import flag_last
 from coursemill.operators.joins import union_all
-from coursemill.operators.numbering import number_within
+from coursemill.operators.numbering import number_in_ranges, number_within
 from coursemill.operators.rejects import accepted, reject_missing, with_rejects_of
 from coursemill.sources.store import Table
 
@@ -97,14 +97,20 @@ class History:
             f"_marked AND _position = _group_size AS {status}",
         )
 
-    def merge_into(self, table: Table, snapshots: DataFrame, as_of: date) -> Table:
-        """Merge into a stored history, setting aside the rows without a key.
+    def merge_into(self, table: Table, snapshots: DataFrame, as_of: date | list[date]) -> Table:
+        """Merge one date, or an ascending list of them, into a stored history in one rewrite.
 
-        A date that is already merged changes nothing. An earlier one is refused.
+        Rows without a key are set aside. Dates that are already merged change nothing. A late date
+        must come with all later ones, whose versions are then made anew; otherwise it is refused.
         """
-        table.require_in_order(as_of)
+        days = as_of if isinstance(as_of, list) else [as_of]
+        table.require_in_order(days)
+        if table.holds(days):
+            return table
         snapshots = reject_missing(snapshots, self.key)
-        merged = self.merge(table.read() if table.commits() else None, accepted(snapshots), as_of)
+        earlier = f"{self.date_column} < {_literal(days[0])}"
+        stored = table.read().where(earlier) if table.commits() else None
+        merged = self.merge(stored, accepted(snapshots), days[-1])
         return table.replace(with_rejects_of(merged, snapshots), as_of)
 
     def _distinct_versions(
@@ -123,14 +129,16 @@ class History:
         return rows.groupBy(*identity).agg(*map(F.expr, figures))
 
     def _numbered(self, versions: DataFrame, tracked: list[str]) -> DataFrame:
-        """Stored versions come first. Blocks split them by number, and new ones by their order."""
-        day, version = self.date_column, self.version_column
-        within_date = [] if self.one_row_per_key else [self.arrival] if self.arrival else tracked
-        order = ", ".join(f"{name} NULLS LAST" for name in (version, day, *within_date))
-        block = None
-        if within_date:
-            lead = f"{self.arrival} div {ROWS_PER_BLOCK}" if self.arrival else within_date[0]
-            block = f"""
-                {version} IS NULL, {version} div {ROWS_PER_BLOCK},
-                nvl2({version}, NULL, struct({day}, {lead} IS NULL, {lead}))"""
-        return number_within(versions, self.key, order, block, mark="_live IS TRUE")
+        """Stored versions come first, then new ones by date and by arrival or else by value."""
+        day, version, live = self.date_column, self.version_column, "_live IS TRUE"
+        if self.one_row_per_key:
+            return number_within(versions, self.key, f"{version} NULLS LAST, {day}", mark=live)
+        if not self.arrival:
+            order = [F.asc_nulls_last(name) for name in (version, day, *tracked)]
+            return number_in_ranges(versions, self.key, order, live)
+        block = f"""
+            {version} IS NULL, {version} div {ROWS_PER_BLOCK},
+            nvl2({version}, NULL, struct(
+                {day}, {self.arrival} IS NULL, {self.arrival} div {ROWS_PER_BLOCK}))"""
+        order = f"{version} NULLS LAST, {day}, {self.arrival} NULLS LAST"
+        return number_within(versions, self.key, order, block, live)

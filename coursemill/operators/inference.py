@@ -1,70 +1,106 @@
 """Working out how to shred documents whose schema nobody has declared."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
+from itertools import chain, count
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coursemill.functions.values import quoted
+from coursemill.operators.joins import skew_join
 from coursemill.operators.shredding import Entity
+from coursemill.runtime import materialize
 
-# More fields than this means that member names hold data, and no table could have them all.
+# An object with more member names than this holds data in them, and is not spread over columns.
+MAX_MEMBERS = 500
 MAX_FIELDS = 10_000
 
 Path = tuple[str, ...]
 Kinds = Mapping[tuple[Path, int], set[str]]
 
 
-def infer_entities(census: DataFrame, root_table: str, nested_in: str) -> Entity:
+def infer_entities(census: DataFrame, root_table: str, nested_in: str) -> Entity | None:
     """The entities of a collection, from the ``field_census`` of all its documents.
 
     A list of objects with ids is an entity, and its table is named after the path to it. Any
-    other member is a column; one of mixed kinds is text. Only the distinct fields are collected.
+    other member is a column; one of mixed kinds is text. So are objects with too many member names,
+    and the widest others until ``MAX_FIELDS`` are left to collect. If that is the whole document,
+    or there is none, the result is None.
     """
-    fields = census.selectExpr("path", "listed", "if(whole, 'integer', json_type)").distinct()
-    fields = fields.take(MAX_FIELDS + 1)
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"The documents have more than {MAX_FIELDS} distinct fields.")
+    fields = census.selectExpr("path", "listed", "if(whole, 'integer', json_type) AS kind")
+    fields = materialize(fields.distinct())
+    paths = fields.select("path").distinct()
+    parents = paths.selectExpr("slice(path, 1, size(path) - 1) AS holder")
+    holders = F.expr("explode(transform(path, (_, steps) -> slice(path, 1, steps))) AS holder")
+    inside = skew_join(fields.select("*", holders), parents.groupBy("holder").count(), ["holder"])
+    ranked = inside.groupBy(*fields.columns).agg(F.max("count").alias("width"))
+    found = ranked.where(F.col("width") <= MAX_MEMBERS).orderBy("width").take(MAX_FIELDS + 1)
+
     kinds = defaultdict(set)
-    for path, listed, kind in fields:
-        kinds[tuple(path), listed] |= {kind} - {"null"}
-    return _entity(dict(kinds), (), root_table, nested_in)
+    for path, listed, kind, width in found:
+        if len(found) <= MAX_FIELDS or width < found[-1].width:
+            kinds[tuple(path), listed] |= {kind} - {"null"}
+    return _entity(dict(kinds), (), root_table, nested_in) if kinds else None
 
 
 def _member_names(kinds: Kinds, path: Path) -> list[str]:
     return sorted({found[-1] for found, _ in kinds if found[:-1] == path})
 
 
+def _column_names(members: Iterable[str], id_lists: Collection[str] = ()) -> dict[str, str]:
+    """A name for each member that Spark, which ignores case, can tell from all the others.
+
+    Dots are left to flattened objects, and a list also takes its name with ``_id``.
+    """
+    names, taken = {}, set()
+    for member in sorted(members, key=lambda name: (name != name.lower(), name in id_lists, name)):
+        plain = member.replace(".", "_") or "_"
+        endings = ("", "_id") if member in id_lists else ("",)
+        options = chain([plain], (f"{plain}_{number}" for number in count(2)))
+        name = next(n for n in options if taken.isdisjoint(n.casefold() + end for end in endings))
+        taken.update(name.casefold() + end for end in endings)
+        names[member] = name
+    return names
+
+
 def _holds_entities(kinds: Kinds, path: Path) -> bool:
-    return "object" in kinds.get((path, 1), ()) and "integer" in kinds.get(((*path, "id"), 0), ())
+    """A name with both kinds of quotes fits in no JSON path, so its list stays a column."""
+    has_ids = "integer" in kinds.get(((*path, "id"), 0), ())
+    return "object" in kinds.get((path, 1), ()) and has_ids and not {'"', "'"} <= set(path[-1])
 
 
 def _entity(kinds: Kinds, path: Path, table: str, nested_in: str) -> Entity:
-    names = [name for name in _member_names(kinds, path) if name != "id"]
-    recursive = bool(path) and nested_in in names
-    children = [name for name in names if _holds_entities(kinds, (*path, name))]
+    members = [name for name in _member_names(kinds, path) if name != "id"]
+    recursive = bool(path) and nested_in in members
+    children = [name for name in members if _holds_entities(kinds, (*path, name))]
     id_lists = (*children, nested_in) if recursive else tuple(children)
-    columns = [_column(kinds, (*path, name)) for name in names if name not in id_lists]
+    names = _column_names(["id", *members], id_lists)
+    columns = [_column(kinds, (*path, m), names[m]) for m in members if m not in id_lists]
     return Entity(
         table,
         path[-1] if path else "",
         ", ".join(["id bigint", *columns]),
         id_lists,
-        tuple(_entity(kinds, (*path, name), f"{table}.{name}", nested_in) for name in children),
+        tuple(_entity(kinds, (*path, m), f"{table}.{names[m]}", nested_in) for m in children),
         nested_in=nested_in if recursive else None,
+        renamed=tuple((member, names[member]) for member in id_lists),
     )
 
 
-def _column(kinds: Kinds, path: Path) -> str:
-    return f"{quoted(path[-1])} {_data_type(kinds, path, 0)}"
+def _column(kinds: Kinds, path: Path, name: str) -> str:
+    member = "" if name == path[-1] else f" COMMENT '{quote(path[-1], safe='')}'"
+    return f"{quoted(name)} {_data_type(kinds, path, 0)}{member}"
 
 
 def _data_type(kinds: Kinds, path: Path, listed: int) -> str:
     seen = kinds.get((path, listed), set())
     if seen == {"array"}:
         return f"array<{_data_type(kinds, path, listed + 1)}>"
-    if seen == {"object"} and (names := _member_names(kinds, path)):
-        return f"struct<{', '.join(_column(kinds, (*path, name)) for name in names)}>"
+    if seen == {"object"} and (members := _member_names(kinds, path)):
+        names = _column_names(members)
+        return f"struct<{', '.join(_column(kinds, (*path, m), names[m]) for m in members)}>"
     if seen == {"boolean"}:
         return "boolean"
     if seen == {"integer"}:

@@ -91,6 +91,18 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     return running_total(rows, order, F.lit(1), name)
 
 
+def number_in_ranges(rows: DataFrame, key: str, order: Sequence[Column], mark: str) -> DataFrame:
+    """As :func:`number_within`, for an ``order`` without ties that has no natural blocks."""
+    numbered = number_rows(rows, [key, *order], "_position")
+    totals = numbered.groupBy(key).agg(
+        F.expr("min(_position) - 1 AS _before"),
+        F.expr("count(*) AS _group_size"),
+        F.expr(f"bool_or({mark}) AS _marked"),
+    )
+    placed = skew_join(numbered, totals, [key])
+    return placed.withColumn("_position", F.expr("_position - _before")).drop("_before")
+
+
 def rank_descending(rows: DataFrame, score: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a higher, non-null ``score``; ties share a rank."""
     tied = rows.groupBy(score).agg(F.count("*").alias("_tied"))

@@ -14,9 +14,9 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
-from coursemill.functions.loose_json import Json, data_type
+from coursemill.functions.loose_json import Json, data_type, json_text, member_field
 from coursemill.functions.trees import tree_nodes
 from coursemill.functions.values import bind, id_list, quoted
 from coursemill.operators.dedupe import first_per_key
@@ -39,6 +39,8 @@ class Entity:
             depth is collected before any copy loses, and the shallowest copy wins.
         first_per_id: Whether to keep only the first copy of each id. Missing ids form one group.
         keep_blank: Whether an element without content, or a parent without elements, gives a row.
+        renamed: Pairs of a list member and the name that stands for it, where its own would clash.
+        keep_lists: Whether each of the ``id_lists`` also stays in the table, as JSON text.
     """
 
     table: str
@@ -50,6 +52,18 @@ class Entity:
     nested_in: str | None = None
     first_per_id: bool = True
     keep_blank: bool = False
+    renamed: tuple[tuple[str, str], ...] = ()
+    keep_lists: bool = False
+
+    def name_of(self, member: str) -> str:
+        """The name that a member goes by in rows."""
+        return dict(self.renamed).get(member, member)
+
+    def list_columns(self) -> dict[str, str]:
+        """The names and types of the columns that the ``id_lists`` become."""
+        names = list(map(self.name_of, self.id_lists))
+        whole = dict.fromkeys(names if self.keep_lists else (), "string")
+        return {f"{name}_id": "array<bigint>" for name in names} | whole
 
     def walk(self) -> Iterator["Entity"]:
         """This entity and all below it, parents first."""
@@ -59,8 +73,8 @@ class Entity:
 
     def table_schema(self) -> StructType:
         """The columns of the entity's table."""
-        id_lists = (f"{quoted(f'{name}_id')} array<bigint>" for name in self.id_lists)
-        return data_type(", ".join([self.columns, *id_lists]))
+        lists = (f"{quoted(name)} {kind}" for name, kind in self.list_columns().items())
+        return data_type(", ".join([self.columns, *lists]))
 
     def children_towards(self, wanted: Collection[str]) -> list["Entity"]:
         """The children that are wanted tables or lie above one."""
@@ -87,25 +101,28 @@ def _own_part(entity: Entity, wanted: Collection[str]) -> tuple[StructType, tupl
 def _shape(entity: Entity, wanted: Collection[str]) -> StructType:
     """The type that reads an entity and all levels under it at once, down to the next tree."""
     columns, id_lists = _own_part(entity, wanted)
-    members = {field.name: field.dataType for field in columns}
-    members |= dict.fromkeys(id_lists, data_type("array<struct<id bigint>>"))
+    members = dict.fromkeys(id_lists, data_type("array<struct<id bigint>>"))
     for child in entity.children_towards(wanted):
         one = VariantType() if child.nested_in else _shape(child, wanted)
         members[child.member] = one if child.held_as == "object" else ArrayType(one)
-    return StructType([StructField(name, kind) for name, kind in members.items()])
+    nested = (member_field(entity.name_of(name), kind, name) for name, kind in members.items())
+    return StructType(list({field.name: field for field in (*columns, *nested)}.values()))
 
 
 def _packed(value: Column, node: Json, entity: Entity, wanted: Collection[str]) -> Column:
     columns, id_lists = _own_part(entity, wanted)
-    children = entity.children_towards(wanted)
-    nested = {*id_lists, *(child.member for child in children)} - set(columns.names)
+    children, named = entity.children_towards(wanted), entity.name_of
+    nested = {*map(named, id_lists), *(named(c.member) for c in children)} - set(columns.names)
     trees = {child.member for child in children if child.nested_in}
     parts = {"row": value.dropFields(*map(quoted, sorted(nested))) if nested else value}
     for name in id_lists:
-        listed = node[name].records("id bigint") if name in trees else value[name]
-        parts[f"{name}_id"] = id_list(listed)
+        listed = node[name].records("id bigint") if name in trees else value[named(name)]
+        parts[f"{named(name)}_id"] = id_list(listed)
+        if entity.keep_lists:
+            parts[named(name)] = bind(node[name].read("variant"), json_text)
     for index, child in enumerate(children):
-        parts[f"child_{index}"] = _copies(value[child.member], node[child.member], child, wanted)
+        held = value[named(child.member)]
+        parts[f"child_{index}"] = _copies(held, node[child.member], child, wanted)
     return F.struct(*(part.alias(name) for name, part in parts.items()))
 
 
@@ -136,32 +153,39 @@ def shred(
     wanted: Collection[str],
     scope: Sequence[str] = (),
     stored: bool = False,
+    every_copy: bool = False,
 ) -> dict[str, DataFrame]:
     """The wanted tables at and under ``entity``, each led by the ``scope`` columns.
 
     ``packs`` holds the surviving copies of the entity: the fields of its :func:`pack`, an array
     of integers named ``place`` that orders them, and the scope columns, within which copies
-    compete (such as a crawl date). ``stored`` says that these rows need no parsing to be re-read.
+    compete (such as a crawl date). A level that several tables read is stored, unless it is
+    ``stored`` already. With ``every_copy``, the tables under the entity have the losing copies too,
+    and a ``precedence`` that is lowest for the survivor.
     """
     children = entity.children_towards(wanted)
-    # Store at the first fork, so that bodies are parsed once, and again only at wide forks.
     if len(children) + (entity.table in wanted) > 1 and not stored:
-        packs, stored = checkpoint(packs), True
-    tables = {}
-    if entity.table in wanted:
-        id_lists = (quoted(f"{name}_id") for name in entity.id_lists)
-        tables[entity.table] = packs.select(*scope, "row.*", *id_lists)
+        packs = checkpoint(packs)
+    tables = {entity.table: _table(packs, entity, scope)} if entity.table in wanted else {}
     for index, child in enumerate(children):
-        survivors = _survivors(packs, f"child_{index}", child, scope)
-        forks_widely = len(child.children_towards(wanted)) > 1
-        tables |= shred(survivors, child, wanted, scope, stored and not forks_widely)
+        copies = _placed_copies(packs, f"child_{index}", child, scope)
+        keys = ["row.id", *scope]
+        survivors = first_per_key(copies, keys, "place") if child.first_per_id else copies
+        tables |= shred(survivors, child, wanted, scope, every_copy=every_copy)
+        if every_copy and child.table in wanted:
+            tables[child.table] = _table(copies, child, [*scope, "struct(place) AS precedence"])
     return tables
 
 
-def _survivors(parents: DataFrame, held_in: str, entity: Entity, scope: Sequence[str]) -> DataFrame:
+def _table(packs: DataFrame, entity: Entity, leading: Sequence[str]) -> DataFrame:
+    return packs.selectExpr(*leading, "row.*", *map(quoted, entity.list_columns()))
+
+
+def _placed_copies(
+    parents: DataFrame, held_in: str, entity: Entity, scope: Sequence[str]
+) -> DataFrame:
     copies = parents.selectExpr(*scope, "place", f"posexplode_outer({held_in}) AS (position, copy)")
     if not entity.keep_blank:
         copies = copies.where("copy IS NOT NULL")
     above = "array_prepend(place, copy.depth)" if entity.nested_in else "place"
-    copies = copies.selectExpr(*scope, f"array_append({above}, position) AS place", "copy.pack.*")
-    return first_per_key(copies, ["row.id", *scope], "place") if entity.first_per_id else copies
+    return copies.selectExpr(*scope, f"array_append({above}, position) AS place", "copy.pack.*")

@@ -14,6 +14,7 @@ from coursemill.functions.trees import tree_nodes
 from coursemill.operators.dedupe import first_per_key
 from coursemill.operators.rejects import REASON, accepted, reject_missing
 from coursemill.plans.documents.layout import BLOCKS, MODULES, SLOTS, WORK_PROGRAMS
+from coursemill.runtime import materialize
 from coursemill.sources.answers import parse_attempts
 
 Reader = Callable[[Json], Column]
@@ -50,6 +51,18 @@ def document_texts(log: DataFrame) -> DataFrame:
     return documents(log, lambda _: F.col("body"))
 
 
+def bodies_in_place(log: DataFrame) -> DataFrame:
+    """The ``crawl_date`` and ``body`` of each of the :func:`documents` of a log read from files.
+
+    The choice is made on keys alone. Only the few rows that lose then meet the bodies.
+    """
+    rows = log.where("http_status = 200")
+    rows = rows.withColumn("origin", F.expr("struct(_metadata.file_path, _metadata.row_index)"))
+    winners = documents(rows, lambda _: F.col("origin")).selectExpr("content AS origin")
+    losers = materialize(rows.select("origin").join(winners, "origin", "left_anti"))
+    return rows.join(losers, "origin", "left_anti").select("crawl_date", "body")
+
+
 def modules(plan: Json) -> Column:
     """Every module of a plan as ``struct<depth, node>``. A block's own modules have depth 0."""
     by_block = plan[BLOCKS.member].records(f"{MODULES.member} array<variant>")[MODULES.member]

@@ -20,11 +20,14 @@ from coursemill.operators.shredding import Entity, pack, shred
 from coursemill.operators.table_sets import empty_frame, summarize_tables
 from coursemill.plans.documents import crawl, layout
 from coursemill.runtime import checkpoint, map_concurrently, output_folder
-from coursemill.sources.plan_log import one_crawl
+from coursemill.sources.plan_log import one_crawl, saved_crawl
 from coursemill.sources.store import Table
 
 # Partner names may hold commas, so their list is shown with another separator.
 LIST_SEPARATORS = {"university_partner": "; "}
+# Copies compete within their crawl.
+CRAWL = ("crawl_date",)
+QUARANTINE = "quarantine"
 
 
 def entity_tables(
@@ -33,7 +36,22 @@ def entity_tables(
     """The wanted tables of every crawl in a log, each led by ``crawl_date``."""
     root = layout.root(all_programmes)
     plans = crawl.documents(log, lambda plan: pack(plan, root, wanted))
-    return _finished(shred_plans(plans, root, wanted))
+    return _finished(shred(packs_of(plans), root, wanted, CRAWL))
+
+
+def entity_copies(log: DataFrame, wanted: Collection[str]) -> dict[str, DataFrame]:
+    """As :func:`entity_tables`, but with every competing copy and its ``precedence``."""
+    plans = crawl.documents(log, lambda plan: pack(plan, layout.PLANS, wanted))
+    return _finished(shred(packs_of(plans), layout.PLANS, wanted, CRAWL, every_copy=True))
+
+
+def all_tables(log: DataFrame, root: Entity = layout.PLANS) -> dict[str, DataFrame]:
+    """The 13 tables of every crawl in a log, and the ``quarantine``. Each body is parsed once."""
+    parsed = crawl.documents_and_rejects(log, lambda plan: pack(plan, root, layout.TABLES))
+    parsed = checkpoint(parsed)
+    tables = shred(packs_of(accepted(parsed)), root, layout.TABLES, CRAWL, stored=True)
+    evidence = "crawl_date", "portal_id", "fetch_id", f"{REASON} AS reason", "body"
+    return _finished(tables) | {QUARANTINE: rejected(parsed).selectExpr(*evidence)}
 
 
 def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
@@ -41,12 +59,9 @@ def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
     return _finished({e.table: empty_frame(spark, e.table_schema()) for e in layout.PLANS.walk()})
 
 
-def shred_plans(
-    plans: DataFrame, root: Entity, wanted: Collection[str], stored: bool = False
-) -> dict[str, DataFrame]:
-    """Shred packed documents. Copies compete within their crawl, the lowest plan id first."""
-    packs = plans.selectExpr("crawl_date", "array(plan_id) AS place", "content.*")
-    return shred(packs, root, wanted, ["crawl_date"], stored)
+def packs_of(plans: DataFrame) -> DataFrame:
+    """Packed documents as ``shred`` takes them. Copies in the lowest plan id come first."""
+    return plans.selectExpr(*CRAWL, "array(plan_id) AS place", "content.*")
 
 
 def _finished(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -177,23 +192,22 @@ def extract_all_tables(
     load_date: date | None = None,
     all_programmes: bool = False,
     drop_empty: bool = False,
+    keep_children: bool = False,
+    saved: str | None = None,
 ) -> DataFrame:
     """Write all 13 tables of one crawl, and report each written table's rows and ids.
 
-    Every body is parsed once. Those that are invalid or lack an id go to ``quarantine``. With
-    ``drop_empty``, tables are written without their all-null columns.
+    ``saved`` names a collection to shred in place of the log. Bodies that are invalid or lack an id
+    go to ``quarantine``. With ``drop_empty``, tables are written without their all-null columns.
+    With ``keep_children``, each list of ids has the list itself beside it, as JSON text.
     """
     folder = output_folder(spark, "entities", folder)
-    log = one_crawl(spark, data_dir, load_date)
-    root = layout.root(all_programmes)
-    parsed = checkpoint(
-        crawl.documents_and_rejects(log, lambda plan: pack(plan, root, layout.TABLES))
-    )
-    shredded = _finished(shred_plans(accepted(parsed), root, layout.TABLES, stored=True))
-    outputs = {name: rows.drop("crawl_date") for name, rows in shredded.items()}
-    outputs["quarantine"] = rejected(parsed).selectExpr(
-        "crawl_date", "portal_id", "fetch_id", f"{REASON} AS reason", "body"
-    )
+    if saved:
+        log = saved_crawl(spark, saved, load_date or date.today())
+    else:
+        log = one_crawl(spark, data_dir, load_date)
+    outputs = all_tables(log, layout.root(all_programmes, keep_children))
+    outputs |= {name: outputs[name].drop(*CRAWL) for name in layout.TABLES}
 
     def write(name: str) -> DataFrame:
         rows = outputs[name]

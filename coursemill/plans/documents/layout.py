@@ -112,11 +112,16 @@ PLANS = Entity(
 TABLES = tuple(entity.table for entity in PLANS.walk())
 
 
-def root(all_programmes: bool = False) -> Entity:
+def root(all_programmes: bool = False, keep_lists: bool = False) -> Entity:
     """The whole layout.
 
     Programmes, and their units, fields and editors, come from each plan's first programme unless
     ``all_programmes`` is set.
     """
     programmes = replace(PROGRAMMES, held_as="list") if all_programmes else PROGRAMMES
-    return replace(PLANS, children=(programmes, BLOCKS))
+    plans = replace(PLANS, children=(programmes, BLOCKS))
+    return _keeping_lists(plans) if keep_lists else plans
+
+
+def _keeping_lists(entity: Entity) -> Entity:
+    return replace(entity, keep_lists=True, children=tuple(map(_keeping_lists, entity.children)))

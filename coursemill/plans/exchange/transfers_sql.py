@@ -36,7 +36,10 @@ EXPORTED_MARKUP = f"""
     FROM (SELECT id, {ids("json_extract(try(json(outcomes)), '$[*]')")} AS found FROM wp_markup)"""
 
 EXPORTED_COLLECTION = f"""
-    SELECT plan_key AS key, file_position AS position, on_check FROM ({IMPORTED_PLANS})"""
+    SELECT plan_key AS key,
+           ((row_number() OVER (ORDER BY plan_key::BIGINT) - 1) % 500 + 1)::INT AS position,
+           on_check
+    FROM ({IMPORTED_PLANS})"""
 
 EXPORTED_LINKS = "SELECT * FROM wp_up"
 

@@ -41,15 +41,16 @@ def scd_merge(spark: SparkSession, data_dir: str, folder: str | None = None) ->
     """Bring the stored type-2 history of the register up to date, and return it.
 
     The first export starts the history. All exports that are not merged yet then go into it
-    together, so catching up after a pause rewrites the history once, not once per export.
+    together, so catching up after a pause rewrites the history once, not once per export. An export
+    that arrives late is merged in its place, together with those after it.
     """
     table = Table(spark, output_folder(spark, "register-history", folder), HISTORY_SCHEMA)
     exports = _dated_exports(spark, data_dir)
-    pending = table.dates_ahead(distinct_dates(exports, "effective_date"))
+    pending = table.dates_to_replay(distinct_dates(exports, "effective_date"))
     batches = [pending] if table.commits() else [pending[:1], pending[1:]]
     for days in filter(None, batches):
         rows = exports.where(F.col("effective_date").between(days[0], days[-1]))
-        REGISTER_HISTORY.merge_into(table, rows, days[-1])
+        REGISTER_HISTORY.merge_into(table, rows, days)
     return table.read()
 
 

@@ -30,6 +30,7 @@ PROGRAMME_VERSION = """
 WORK_PROGRAM_VERSION = """
     id bigint, discipline_code string, wp_title string, wp_status string, unit_id bigint,
     wp_description string, effective_date date, version int, status boolean"""
+TO_THE_SECOND = "effective_date date", "effective_at timestamp_ntz"
 SYLLABUS_COLUMNS = """
     prerequisites string, discipline_sections string, bibliographic_reference string,
     outcomes string, certification_evaluation_tools string"""
@@ -60,6 +61,8 @@ SCHEMAS = {
     "dds_unit_conflicts": "load_date date, id bigint, unit_title string, titles bigint",
     "dds_plans": PROGRAMME_VERSION,
     "dds_work_programs": WORK_PROGRAM_VERSION,
+    "dds_plans_intraday": PROGRAMME_VERSION.replace(*TO_THE_SECOND),
+    "dds_work_programs_intraday": WORK_PROGRAM_VERSION.replace(*TO_THE_SECOND),
     "dds_plan_editors": "up_id bigint, editor_id bigint",
     "dds_discipline_plans": "wp_id bigint, up_id bigint",
     "mart_plans": f"""

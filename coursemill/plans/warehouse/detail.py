@@ -1,12 +1,14 @@
 """The detail layer: dimensions, type-2 histories and bridges.
 
-The ``load_*`` functions apply one day's staged rows to a stored table, and are what the daily
-refresh runs. Each ``dds_*`` job brings one table up to date from the recorded crawls on its own:
-it stages the crawls that the table lacks in one pass, then loads them in date order.
+``TABLES`` says how each table is made from staged rows and how it takes them. The daily refresh
+feeds it one day's staging tables. Each ``dds_*`` job instead brings one table up to date from the
+recorded crawls on its own: it stages all crawls that the table lacks and loads them in one write.
 """
 
+from collections import Counter
 from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,134 +17,148 @@ from coursemill.operators.dedupe import conflicting_keys
 from coursemill.operators.rejects import accepted, reject_missing
 from coursemill.plans.warehouse import detail_rows, endpoints, work_lists
 from coursemill.plans.warehouse.catalog import Warehouse
-from coursemill.runtime import materialize
+from coursemill.runtime import checkpoint, map_concurrently, materialize
 from coursemill.sources.transport import RecordedTransport, Transport
 
+LISTED, UNITS, DETAILS = "stg_work_programs", "stg_units", "stg_plan_detail"
 
-def load_editors(warehouse: Warehouse, copies: DataFrame, day: date) -> None:
-    """Upsert the last copy of each editor, and record the ids whose copies disagree."""
-    copies = reject_missing(copies)
-    conflicts = conflicting_keys(accepted(copies).drop("plan_id", "position"), ["id"])
-    warehouse["dds_editor_conflicts"].append(conflicts.withColumn("load_date", F.lit(day)), day)
-    warehouse["dds_editors"].upsert(copies, day, detail_rows.LAST_EDITOR_COPY)
 
+def _load_editors(warehouse: Warehouse, name: str, copies: DataFrame, days: list[date]) -> None:
+    """Upsert the last copy of each editor, and record the ids whose copies disagree in a load."""
+    copies, report = reject_missing(materialize(copies)), warehouse["dds_editor_conflicts"]
+    if new_days := report.dates_lacking(days):
+        new = accepted(copies).where(F.col("crawl_date").isin(new_days)).drop("plan_id", "position")
+        conflicts = conflicting_keys(new, ["crawl_date", "id"])
+        report.append(conflicts.withColumnRenamed("crawl_date", "load_date"), new_days)
+    warehouse[name].upsert(copies, days, detail_rows.LAST_EDITOR_COPY)
 
-def load_states(warehouse: Warehouse, states: DataFrame, day: date) -> None:
-    """Upsert the states by their label."""
-    warehouse["dds_states"].upsert(states, day)
 
+def _load_states(warehouse: Warehouse, name: str, states: DataFrame, days: list[date]) -> None:
+    warehouse[name].upsert(states, days, "crawl_date DESC")
 
-def load_units(warehouse: Warehouse, units: DataFrame, day: date) -> None:
-    """Reload the units, and record those that portals name differently."""
-    conflicts = units.where("titles > 1").withColumn("load_date", F.lit(day))
-    warehouse["dds_unit_conflicts"].append(conflicts, day)
-    warehouse["dds_units"].reload(units, day)
 
+def _load_units(warehouse: Warehouse, name: str, units: DataFrame, days: list[date]) -> None:
+    """Reload the units, and the list of those that portals name differently."""
+    units = materialize(units)
+    conflicts = units.where("titles > 1").withColumn("load_date", F.lit(days[-1]))
+    _reload(warehouse, "dds_unit_conflicts", conflicts, days)
+    _reload(warehouse, name, units, days)
 
-def load_programmes(warehouse: Warehouse, snapshot: DataFrame, day: date) -> None:
-    """Merge a full snapshot of the programmes into their history."""
-    detail_rows.PROGRAMME_HISTORY.merge_into(warehouse["dds_plans"], snapshot, day)
 
+def _merge(warehouse: Warehouse, name: str, snapshots: DataFrame, days: list[date]) -> None:
+    detail_rows.HISTORIES[name].merge_into(warehouse[name], materialize(snapshots), days)
 
-def load_work_programs(warehouse: Warehouse, snapshot: DataFrame, day: date) -> None:
-    """Merge a full snapshot of the work programs into their history."""
-    detail_rows.WORK_PROGRAM_HISTORY.merge_into(warehouse["dds_work_programs"], snapshot, day)
 
+def _reload(warehouse: Warehouse, name: str, rows: DataFrame, days: list[date]) -> None:
+    warehouse[name].reload(rows, days, again=True)
 
-def staged_plans(transport: Transport) -> DataFrame:
-    """The rows that ``stg_work_programs`` would hold."""
-    return accepted(endpoints.listed_plans(transport))
 
+class DetailTable(NamedTuple):
+    """``rows`` are made from ``staging`` tables. A ``cumulative`` table needs every crawl."""
 
-def staged_units(transport: Transport) -> DataFrame:
-    """The rows that ``stg_units`` would hold."""
-    return accepted(endpoints.listed_units(transport))
+    staging: tuple[str, ...]
+    rows: Callable[..., DataFrame]
+    load: Callable[[Warehouse, str, DataFrame, list[date]], None]
+    cumulative: bool
 
 
-def staged_details(transport: Transport) -> DataFrame:
-    """The rows that ``stg_plan_detail`` would hold."""
-    listed = accepted(endpoints.listed_plans(transport, lists=()))
-    return accepted(endpoints.plan_details(transport, work_lists.listed_plan_requests(listed)))
+TABLES = {
+    "dds_editors": DetailTable((DETAILS,), detail_rows.editor_copies, _load_editors, True),
+    "dds_states": DetailTable((LISTED,), detail_rows.states, _load_states, True),
+    "dds_units": DetailTable((UNITS,), detail_rows.units, _load_units, False),
+    "dds_plans": DetailTable((DETAILS,), detail_rows.programme_snapshots, _merge, True),
+    "dds_work_programs": DetailTable(
+        (LISTED, UNITS), detail_rows.work_program_snapshots, _merge, True
+    ),
+    "dds_plan_editors": DetailTable((DETAILS,), detail_rows.plan_editors, _reload, False),
+    "dds_discipline_plans": DetailTable((LISTED,), detail_rows.discipline_plans, _reload, False),
+}
 
 
-def _catch_up(
-    warehouse: Warehouse,
-    name: str,
-    data_dir: str,
-    stage: Callable[[Transport], DataFrame],
-    load: Callable[[Warehouse, DataFrame, date], None],
-    dated_by: str = "crawl_date",
-) -> DataFrame:
-    transport = RecordedTransport(warehouse.spark, data_dir)
-    if pending := warehouse[name].dates_ahead(transport.crawl_dates()):
-        rows = materialize(stage(transport.since(pending[0])), split_by=dated_by)
-        for day in pending:
-            load(warehouse, rows.where(F.col(dated_by) == day), day)
+def load_tables(
+    warehouse: Warehouse, pending: dict[str, list[date]], staged: Callable[[str], DataFrame]
+) -> None:
+    """Load each table's pending dates. Staged rows that several tables read are parsed once."""
+    readers = Counter(source for name in pending for source in TABLES[name].staging)
+    sources = map_concurrently(
+        warehouse.spark, lambda n: checkpoint(staged(n)) if readers[n] > 1 else staged(n), readers
+    )
+
+    def load(name: str) -> None:
+        table, days = TABLES[name], pending[name]
+        inputs = (sources[n].where(F.col("crawl_date").isin(days)) for n in table.staging)
+        table.load(warehouse, name, table.rows(*inputs), days)
+
+    map_concurrently(warehouse.spark, load, pending)
+
+
+def catch_up(warehouse: Warehouse, data_dir: str, *names: str) -> list[DataFrame]:
+    """The stored tables, once they hold the recorded crawls. If they do, no body is read."""
+    crawls = RecordedTransport(warehouse.spark, data_dir)
+    dates = crawls.crawl_dates()
+
+    def lacking(name: str) -> list[date]:
+        if TABLES[name].cumulative:
+            return warehouse[name].dates_to_replay(dates)
+        return [day for day in dates[-1:] if not warehouse[name].is_at(day)]
+
+    if pending := {name: days for name in names if (days := lacking(name))}:
+        transport = crawls.since(min(days[0] for days in pending.values()))
+        load_tables(warehouse, pending, lambda source: _fetched(transport, source))
+    return [warehouse[name].read() for name in names]
+
+
+def _fetched(transport: Transport, staging: str) -> DataFrame:
+    """The rows that a staging table would hold, for all the transport's crawls."""
+    if staging == DETAILS:
+        listed = accepted(endpoints.listed_plans(transport, lists=()))
+        return accepted(endpoints.plan_details(transport, work_lists.listed_plan_requests(listed)))
+    fetch = {LISTED: endpoints.listed_plans, UNITS: endpoints.listed_units}[staging]
+    return accepted(fetch(transport))
+
+
+def _reloaded(warehouse: Warehouse, data_dir: str, name: str, load_date: date | None) -> DataFrame:
+    transport = RecordedTransport(warehouse.spark, data_dir).on(load_date)
+    load_tables(warehouse, {name: [transport.crawl_date]}, lambda n: _fetched(transport, n))
     return warehouse[name].read()
 
 
 def dds_editors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The editor dimension. Editors that later crawls no longer name stay in it."""
-
-    def stage(transport: Transport) -> DataFrame:
-        return detail_rows.editor_copies(staged_details(transport))
-
-    return _catch_up(Warehouse(spark, folder), "dds_editors", data_dir, stage, load_editors)
+    return catch_up(Warehouse(spark, folder), data_dir, "dds_editors")[0]
 
 
 def dds_states(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The dimension of approval states that have been seen, under fixed ids."""
-
-    def stage(transport: Transport) -> DataFrame:
-        return detail_rows.states(staged_plans(transport))
-
-    return _catch_up(Warehouse(spark, folder), "dds_states", data_dir, stage, load_states)
+    return catch_up(Warehouse(spark, folder), data_dir, "dds_states")[0]
 
 
 def dds_plans(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The type-2 history of programmes, with their plan's check state and workload."""
-
-    def stage(transport: Transport) -> DataFrame:
-        return detail_rows.programme_snapshots(staged_details(transport))
-
-    warehouse = Warehouse(spark, folder)
-    return _catch_up(warehouse, "dds_plans", data_dir, stage, load_programmes, "effective_date")
+    return catch_up(Warehouse(spark, folder), data_dir, "dds_plans")[0]
 
 
 def dds_work_programs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The type-2 history of work programs, with their unit and status label."""
-
-    def stage(transport: Transport) -> DataFrame:
-        return detail_rows.work_program_snapshots(staged_plans(transport), staged_units(transport))
-
-    warehouse, name = Warehouse(spark, folder), "dds_work_programs"
-    return _catch_up(warehouse, name, data_dir, stage, load_work_programs, "effective_date")
+    return catch_up(Warehouse(spark, folder), data_dir, "dds_work_programs")[0]
 
 
 def dds_units(
     spark: SparkSession, data_dir: str, folder: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """The unit dimension, reloaded from one crawl."""
-    warehouse = Warehouse(spark, folder)
-    transport = RecordedTransport(spark, data_dir).on(load_date)
-    units = materialize(detail_rows.units(staged_units(transport)))
-    load_units(warehouse, units, transport.crawl_date)
-    return warehouse["dds_units"].read()
+    return _reloaded(Warehouse(spark, folder), data_dir, "dds_units", load_date)
 
 
 def dds_plan_editors(
     spark: SparkSession, data_dir: str, folder: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """The bridge between plans and their editors, reloaded from one crawl."""
-    details = staged_details(RecordedTransport(spark, data_dir).on(load_date))
-    table = Warehouse(spark, folder)["dds_plan_editors"]
-    return table.reload(detail_rows.plan_editors(details)).read()
+    return _reloaded(Warehouse(spark, folder), data_dir, "dds_plan_editors", load_date)
 
 
 def dds_discipline_plans(
     spark: SparkSession, data_dir: str, folder: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """The bridge between work programs and programmes, reloaded from one crawl."""
-    listed = staged_plans(RecordedTransport(spark, data_dir).on(load_date))
-    table = Warehouse(spark, folder)["dds_discipline_plans"]
-    return table.reload(detail_rows.discipline_plans(listed)).read()
+    return _reloaded(Warehouse(spark, folder), data_dir, "dds_discipline_plans", load_date)

@@ -11,14 +11,14 @@ from coursemill.functions.codes import UNKNOWN_UNIT, state_id_of_name, state_nam
 from coursemill.functions.loose_json import Json
 from coursemill.operators.dedupe import first_per_key, most_frequent
 from coursemill.operators.history import History
-from coursemill.operators.joins import null_safe_join, skew_join
+from coursemill.operators.joins import fan_out_join, null_safe_join
 from coursemill.operators.nested import zip_lists
 from coursemill.plans.warehouse.catalog import EDITOR_COLUMNS
 from coursemill.plans.warehouse.endpoints import LISTED_WORK_PROGRAMS, PROGRAMMES
+from coursemill.runtime import materialize
 
 LAST_EDITOR_COPY = "crawl_date DESC, plan_id DESC, position DESC"
-PROGRAMME_HISTORY = History()
-WORK_PROGRAM_HISTORY = History(one_row_per_key=True)
+HISTORIES = {"dds_plans": History(), "dds_work_programs": History(one_row_per_key=True)}
 
 
 def _records(nested_list: str, members: str) -> Column:
@@ -113,11 +113,15 @@ def discipline_plans(listed: DataFrame) -> DataFrame:
     """The bridge that pairs every work program of a plan with each of the plan's programmes.
 
     A listing's work programs are padded with nulls up to its number of programmes, so that a
-    programme is in the bridge even when its plan lists no work program. Repeats are kept.
+    programme is in the bridge even when its plan lists no work program. Repeats are kept, so a
+    plan that is listed many times multiplies on both sides.
     """
-    plans = listed.where("id IS NOT NULL")
-    programme_ids = _records(PROGRAMMES, "id bigint")["id"]
-    lists = {"wp_id": _records(LISTED_WORK_PROGRAMS, "id bigint")["id"], "beside": programme_ids}
-    work_programs = plans.select("id", F.inline(zip_lists(lists)))
-    programmes = plans.select("id", F.explode(programme_ids).alias("up_id"))
-    return skew_join(work_programs, programmes, ["id"]).select("wp_id", "up_id")
+    lists = {"wp_ids": LISTED_WORK_PROGRAMS, "up_ids": PROGRAMMES}
+    ids = (_records(member, "id bigint")["id"].alias(name) for name, member in lists.items())
+    # The number tells equal listings apart, so that they fall into different bands of the join.
+    listing = F.monotonically_increasing_id().alias("listing")
+    plans = materialize(listed.where("id IS NOT NULL").select("id", listing, *ids))
+    padded = zip_lists({"wp_id": F.col("wp_ids"), "beside": F.col("up_ids")})
+    work_programs = plans.select("id", "listing", F.inline(padded))
+    programmes = plans.selectExpr("id", "listing AS other_listing", "explode(up_ids) AS up_id")
+    return fan_out_join(work_programs, programmes, "id").select("wp_id", "up_id")

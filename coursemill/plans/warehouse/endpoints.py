@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from coursemill.functions.loose_json import Json
 from coursemill.functions.values import joined
 from coursemill.operators.rejects import REASON, reject, reject_missing
-from coursemill.plans.warehouse.catalog import DESCRIPTION_COLUMNS, INTERNSHIP_COLUMNS
+from coursemill.plans.warehouse.catalog import DESCRIPTION_COLUMNS, INTERNSHIP_COLUMNS, TOOL_COLUMNS
 from coursemill.sources.answers import fetch_each, fetch_list
 from coursemill.sources.transport import PLAN_DETAIL, Transport
 
@@ -21,6 +21,9 @@ PROGRAMMES = "academic_plan_in_field_of_study"
 LISTED_WORK_PROGRAMS = "wp_in_academic_plan"
 # The lists inside a listed plan, and the columns that hold their lengths.
 PLAN_LISTS = {PROGRAMMES: "programmes", LISTED_WORK_PROGRAMS: "work_programs"}
+# A tool on several pages counts as it is on the last. Its values settle any tie.
+LAST_LISTED_TOOL = """
+    crawl_date DESC, portal_id DESC, try_cast(request_key AS bigint) DESC, struct(*) DESC"""
 
 
 def _length(nested_list: str) -> Column:
@@ -50,6 +53,11 @@ def listed_units(transport: Transport) -> DataFrame:
     return rows.withColumn("listed", _length("work_programs"))
 
 
+def listed_tools(transport: Transport) -> DataFrame:
+    """The paged list of assessment tools. Those without an id are rejected."""
+    return reject_missing(fetch_list(transport, "evaluation_tools", TOOL_COLUMNS))
+
+
 def plan_details(transport: Transport, work_list: DataFrame) -> DataFrame:
     """The head of each plan's document. Plans that the registry does not know are rejected."""
     members = f"ap_isu_id bigint, on_check string, laboriousness int, {PROGRAMMES} variant"

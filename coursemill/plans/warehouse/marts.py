@@ -1,21 +1,20 @@
 """Marts over the crawled layers. They show every version; filter on ``status`` for current rows.
 
-The daily refresh feeds :func:`plan_mart` and :func:`discipline_mart` from the stored detail layer.
-The ``mart_*`` jobs instead rebuild their inputs from all recorded crawls in one pass.
+They read the stored detail layer. The ``mart_*`` jobs first load the crawls that it lacks.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.functions.codes import state_name_of_code
 from coursemill.functions.loose_json import json_in
 from coursemill.functions.values import spaced
-from coursemill.operators.dedupe import first_per_key
 from coursemill.operators.joins import one_to_many_join, skew_join, union_all
-from coursemill.plans.warehouse import detail, detail_rows, staging
+from coursemill.plans.warehouse import detail, staging
 from coursemill.plans.warehouse.catalog import Warehouse
-from coursemill.runtime import checkpoint, map_concurrently, materialize
-from coursemill.sources.transport import RecordedTransport
+from coursemill.runtime import map_concurrently
 
 
 def plan_mart(
@@ -25,7 +24,7 @@ def plan_mart(
     known_units = units.withColumn("known_unit_id", F.col("id")).withColumnRenamed("id", "unit_id")
     name = ["isu_number", "first_name", "last_name"]
     people = editors.selectExpr("id AS editor_id", *name)
-    rows = skew_join(programmes, known_units, ["unit_id"], "left")
+    rows = programmes.join(known_units, "unit_id", "left")
     rows = one_to_many_join(rows, plan_editors.withColumnRenamed("up_id", "id"), ["id"])
     rows = skew_join(rows, people, ["editor_id"], "left")
     return rows.withColumn("editor_fullname", spaced(name))
@@ -48,7 +47,7 @@ def discipline_mart(
     )
     bridge = bridge.withColumnRenamed("wp_id", "id")
     titles = units.selectExpr("id AS unit_id", "unit_title")
-    rows = skew_join(work_programs, titles, ["unit_id"], "left")
+    rows = work_programs.join(titles, "unit_id", "left")
     rows = one_to_many_join(rows, skew_join(bridge, programmes, ["up_id"], "left"), ["id"])
     reached = skew_join(bridge, work_programs.select("id").distinct(), ["id"], "left_semi")
     orphans = skew_join(programmes, reached.select("up_id").distinct(), ["up_id"], "left_anti")
@@ -71,46 +70,37 @@ def year_mart(year_programs: DataFrame, syllabi: DataFrame) -> DataFrame:
     return skew_join(taught, described, ["id"])
 
 
-def mart_plans(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Reload the mart of programme versions with their units and editors."""
-    crawls = RecordedTransport(spark, data_dir)
-    latest = crawls.on()
-    details = checkpoint(detail.staged_details(crawls))
-    snapshots = detail_rows.programme_snapshots(details)
-    editors = detail_rows.editor_copies(details)
-    rows = plan_mart(
-        materialize(detail_rows.PROGRAMME_HISTORY.start(snapshots, latest.crawl_date)),
-        detail_rows.units(detail.staged_units(latest)),
-        detail_rows.plan_editors(details.where(F.col("crawl_date") == latest.crawl_date)),
-        first_per_key(editors, ["id"], detail_rows.LAST_EDITOR_COPY),
-    )
-    return Warehouse(spark, folder)["mart_plans"].reload(rows).read()
+# Each mart's builder, and the detail tables that it takes.
+MARTS = {
+    "mart_plans": (plan_mart, ("dds_plans", "dds_units", "dds_plan_editors", "dds_editors")),
+    "mart_disciplines": (
+        discipline_mart,
+        ("dds_work_programs", "dds_units", "dds_discipline_plans", "dds_plans"),
+    ),
+}
 
 
-def mart_disciplines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Reload the mart of work program versions with their units and programmes."""
-    crawls = RecordedTransport(spark, data_dir)
-    latest = crawls.on()
-    day = latest.crawl_date
+def reload_mart(warehouse: Warehouse, name: str, day: date | None = None) -> DataFrame:
+    """Reload a mart from the detail tables as they are stored."""
+    build, sources = MARTS[name]
+    rows = build(*(warehouse[source].read() for source in sources))
+    return warehouse[name].reload(rows, day).read()
 
-    def work_programs() -> DataFrame:
-        listed, units = detail.staged_plans(crawls), detail.staged_units(crawls)
-        snapshots = detail_rows.work_program_snapshots(listed, units)
-        return detail_rows.WORK_PROGRAM_HISTORY.start(snapshots, day)
 
-    def bridge() -> DataFrame:
-        return detail_rows.discipline_plans(detail.staged_plans(latest))
+def _caught_up(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
+    _, sources = MARTS[name]
+    detail.catch_up(warehouse, data_dir, *sources)
+    return reload_mart(warehouse, name)
 
-    def programmes() -> DataFrame:
-        snapshots = materialize(detail_rows.programme_snapshots(detail.staged_details(crawls)))
-        return detail_rows.PROGRAMME_HISTORY.start(snapshots, day)
 
-    def units() -> DataFrame:
-        return detail_rows.units(detail.staged_units(latest))
+def mart_plans(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Reload the mart of programme versions with their units and editors."""
+    return _caught_up(Warehouse(spark, folder), data_dir, "mart_plans")
+
 
-    builders = [work_programs, units, bridge, programmes]
-    inputs = map_concurrently(spark, lambda build: materialize(build()), builders).values()
-    return Warehouse(spark, folder)["mart_disciplines"].reload(discipline_mart(*inputs)).read()
+def mart_disciplines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Reload the mart of work program versions with their units and programmes."""
+    return _caught_up(Warehouse(spark, folder), data_dir, "mart_disciplines")
 
 
 def mart_disc_by_year(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

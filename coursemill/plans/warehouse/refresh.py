@@ -1,109 +1,87 @@
-"""The daily entry point: staging, then the detail layer, then the marts.
+"""The scheduled entry points: the daily refresh of all layers, and the lighter one within a day.
 
-Each layer reads the stored layer before it. Each table records the load dates it has finished, so
-a refresh that stopped can simply be started again and does only what is left.
+Each layer reads the stored layer before it. Each table records the loads it has finished, so a
+refresh that stopped can simply be started again and does only what is left.
 """
 
 from collections.abc import Callable, Mapping
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill.functions.deep_json import parse_any_depth
 from coursemill.functions.values import decode
-from coursemill.operators.table_sets import summarize_tables
-from coursemill.plans.warehouse import detail, detail_rows, endpoints, marts, work_lists
+from coursemill.operators.table_sets import stack_tables, summarize_tables
+from coursemill.plans.warehouse import detail, endpoints, marts, work_lists
 from coursemill.plans.warehouse.catalog import Warehouse, layer_of
-from coursemill.runtime import map_concurrently
-from coursemill.sources.transport import RecordedTransport, Transport
-
-HISTORIES = ("dds_plans", "dds_work_programs")
-REFRESHED = (
-    *("stg_work_programs", "stg_units", "stg_plan_detail"),
-    *("dds_editors", "dds_states", "dds_units", *HISTORIES),
-    *("dds_plan_editors", "dds_discipline_plans"),
-    *("mart_plans", "mart_disciplines"),
-)
-# How a table takes its rows, where that is not a plain reload.
-LOADERS = {
-    "dds_editors": detail.load_editors,
-    "dds_states": detail.load_states,
-    "dds_units": detail.load_units,
-    "dds_plans": detail.load_programmes,
-    "dds_work_programs": detail.load_work_programs,
+from coursemill.plans.warehouse.detail import DETAILS, LISTED, UNITS
+from coursemill.plans.warehouse.detail_rows import HISTORIES
+from coursemill.runtime import map_concurrently, materialize
+from coursemill.sources.transport import MomentTransport, RecordedTransport, Transport
+
+STAGED_LISTS = {
+    LISTED: tuple(endpoints.PLAN_LISTS),
+    UNITS: ("work_programs",),
+    DETAILS: (endpoints.PROGRAMMES,),
 }
+REFRESHED = (*STAGED_LISTS, *detail.TABLES, *marts.MARTS)
+INTRADAY_TIMES = (time(1), time(4), time(23, 59, 59))
 
 
 def refresh(warehouse: Warehouse, transport: Transport) -> None:
     """Load one day's crawl into all twelve tables. Days must come in order."""
-    load_date = transport.crawl_date
-    warehouse["stg_work_programs"].require_in_order(load_date)
-    _refresh_staging(warehouse, transport, load_date)
-    _refresh_detail(warehouse, load_date)
-    _refresh_marts(warehouse, load_date)
+    day = transport.crawl_date
+    for name in HISTORIES:
+        warehouse[name].require_in_order(day)
+    _refresh_staging(warehouse, transport, day)
+    pending = {name: [day] for name in detail.TABLES if not warehouse[name].holds(day)}
+    detail.load_tables(warehouse, pending, lambda name: _staged(warehouse, name, day))
+    unfinished = [name for name in marts.MARTS if not warehouse[name].holds(day)]
+    map_concurrently(warehouse.spark, lambda n: marts.reload_mart(warehouse, n, day), unfinished)
 
 
-def _load_unfinished(
-    warehouse: Warehouse, day: date, sources: Mapping[str, Callable[[], DataFrame]]
-) -> None:
-    """Load independent tables at once. The rows of a finished table are not even planned."""
+def refresh_at(warehouse: Warehouse, transport: Transport, moment: datetime) -> None:
+    """Stage the newest answers and merge them into the two histories that are dated to the second.
 
-    def load(name: str) -> None:
-        if name in LOADERS:
-            LOADERS[name](warehouse, sources[name](), day)
-        else:
-            warehouse[name].reload(sources[name](), day)
+    ``moment`` is UTC, and moments must come in order. Unchanged answers add no version.
+    """
+    moment = moment.replace(microsecond=0)
+    tables = {name: warehouse[f"{name}_intraday"] for name in HISTORIES}
+    for table in tables.values():
+        table.require_in_order(moment)
+    _refresh_staging(warehouse, transport, moment)
 
-    unfinished = [name for name in sources if not warehouse[name].holds(day)]
-    map_concurrently(warehouse.spark, load, unfinished)
+    def merge(name: str) -> None:
+        source = detail.TABLES[name]
+        snapshot = source.rows(*(_staged(warehouse, staging, moment) for staging in source.staging))
+        history = replace(HISTORIES[name], date_column="effective_at")
+        history.merge_into(tables[name], materialize(snapshot.drop("effective_date")), moment)
 
+    map_concurrently(warehouse.spark, merge, [n for n in tables if not tables[n].holds(moment)])
 
-def _staged(warehouse: Warehouse, name: str, day: date, *lists: str) -> DataFrame:
-    """What a staging table stored for a day, with the given JSON columns parsed."""
-    parsed = {column: F.parse_json(column) for column in lists}
-    return warehouse[name].read(day).withColumns({"crawl_date": F.lit(day), **parsed})
 
+def _staged(warehouse: Warehouse, name: str, load: date) -> DataFrame:
+    """What a staging table stored for a day or a moment, with its JSON columns parsed."""
+    day = load.date() if isinstance(load, datetime) else load
+    parsed = {column: parse_any_depth(F.col(column)) for column in STAGED_LISTS[name]}
+    return warehouse[name].read(load).withColumns({"crawl_date": F.lit(day), **parsed})
 
-def _refresh_staging(warehouse: Warehouse, transport: Transport, day: date) -> None:
-    def plan_details() -> DataFrame:
-        listed = _staged(warehouse, "stg_work_programs", day)
-        return endpoints.plan_details(transport, work_lists.listed_plan_requests(listed))
 
-    lists = {
-        "stg_work_programs": lambda: endpoints.listed_plans(transport),
-        "stg_units": lambda: endpoints.listed_units(transport),
-    }
-    _load_unfinished(warehouse, day, lists)
-    _load_unfinished(warehouse, day, {"stg_plan_detail": plan_details})
-
-
-def _refresh_detail(warehouse: Warehouse, day: date) -> None:
-    listed = _staged(warehouse, "stg_work_programs", day, *endpoints.PLAN_LISTS)
-    units = _staged(warehouse, "stg_units", day, "work_programs")
-    details = _staged(warehouse, "stg_plan_detail", day, endpoints.PROGRAMMES)
-    sources = {
-        "dds_editors": lambda: detail_rows.editor_copies(details),
-        "dds_states": lambda: detail_rows.states(listed),
-        "dds_units": lambda: detail_rows.units(units),
-        "dds_plans": lambda: detail_rows.programme_snapshots(details),
-        "dds_work_programs": lambda: detail_rows.work_program_snapshots(listed, units),
-        "dds_plan_editors": lambda: detail_rows.plan_editors(details),
-        "dds_discipline_plans": lambda: detail_rows.discipline_plans(listed),
-    }
-    _load_unfinished(warehouse, day, sources)
+def _refresh_staging(warehouse: Warehouse, transport: Transport, load: date) -> None:
+    def stage(sources: Mapping[str, Callable[[Transport], DataFrame]]) -> None:
+        unfinished = [name for name in sources if not warehouse[name].holds(load)]
+        map_concurrently(
+            warehouse.spark, lambda n: warehouse[n].reload(sources[n](transport), load), unfinished
+        )
 
+    def plan_details(transport: Transport) -> DataFrame:
+        work_list = work_lists.listed_plan_requests(_staged(warehouse, LISTED, load))
+        return endpoints.plan_details(transport, work_list)
 
-def _refresh_marts(warehouse: Warehouse, day: date) -> None:
-    def stored(*names: str) -> list[DataFrame]:
-        return [warehouse[f"dds_{name}"].read() for name in names]
-
-    sources = {
-        "mart_plans": lambda: marts.plan_mart(*stored("plans", "units", "plan_editors", "editors")),
-        "mart_disciplines": lambda: marts.discipline_mart(
-            *stored("work_programs", "units", "discipline_plans", "plans")
-        ),
-    }
-    _load_unfinished(warehouse, day, sources)
+    stage({LISTED: endpoints.listed_plans, UNITS: endpoints.listed_units})
+    stage({DETAILS: plan_details})
 
 
 def warehouse_refresh(
@@ -125,3 +103,24 @@ def warehouse_refresh(
         "row_count",
         F.when(name.isin(*HISTORIES), F.col("current")).alias("current_rows"),
     )
+
+
+def intraday_refresh(
+    spark: SparkSession, data_dir: str, folder: str | None = None, moment: datetime | None = None
+) -> DataFrame:
+    """Refresh at one moment, or three times on each recorded day, and list all versions.
+
+    The programme and work program histories of this job are stamped to the second.
+    """
+    warehouse = Warehouse(spark, folder)
+    days = [] if moment else RecordedTransport(spark, data_dir).crawl_dates()
+    schedule = [datetime.combine(day, clock) for day in days for clock in INTRADAY_TIMES]
+    for due in [moment] if moment else schedule:
+        refresh_at(warehouse, MomentTransport(spark, data_dir, due), due)
+
+    def versions(name: str, title: str, state: str) -> DataFrame:
+        shown = "id", "version", f"{title} AS title", f"{state} AS state", "unit_id"
+        return warehouse[f"{name}_intraday"].read().selectExpr(*shown, "effective_at", "status")
+
+    headings = {"dds_plans": ("title", "on_check"), "dds_work_programs": ("wp_title", "wp_status")}
+    return stack_tables({name: versions(name, *columns) for name, columns in headings.items()})

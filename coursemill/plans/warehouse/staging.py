@@ -28,6 +28,14 @@ def _ids_as_text(json_list: str) -> Column:
     return joined(json_in(json_list).records("id bigint")["id"])
 
 
+def staged_plan_list(warehouse: Warehouse, transport: Transport, again: bool = False) -> DataFrame:
+    """The stored plan list, fetched first if it is of another day or is wanted ``again``."""
+    table, day = warehouse["stg_work_programs"], transport.crawl_date
+    if again or not table.is_at(day):
+        table.reload(endpoints.listed_plans(transport), day, again=True)
+    return table.read()
+
+
 def stg_work_programs(
     spark: SparkSession,
     data_dir: str,
@@ -36,8 +44,8 @@ def stg_work_programs(
     transport: Transport | None = None,
 ) -> DataFrame:
     """Reload the listed plans, each with its programmes and work programs as JSON text."""
-    rows = endpoints.listed_plans(transport or RecordedTransport(spark, data_dir).on(load_date))
-    return Warehouse(spark, folder)["stg_work_programs"].reload(rows).read()
+    transport = transport or RecordedTransport(spark, data_dir).on(load_date)
+    return staged_plan_list(Warehouse(spark, folder), transport, again=True)
 
 
 def stg_practice(
@@ -73,11 +81,13 @@ def stg_plan_detail(
     transport: Transport | None = None,
     above: int | None = None,
 ) -> DataFrame:
-    """Replace the details of the listed plans, optionally only of those with ids above a bound."""
+    """Replace the details of the staged plans, optionally only of those with ids above a bound."""
     transport = transport or RecordedTransport(spark, data_dir).on(load_date)
-    listed = accepted(endpoints.listed_plans(transport, lists=()))
+    warehouse = Warehouse(spark, folder)
+    listed = staged_plan_list(warehouse, transport)
+    listed = listed.withColumn("crawl_date", F.lit(transport.crawl_date))
     rows = endpoints.plan_details(transport, work_lists.listed_plan_requests(listed, above))
-    return Warehouse(spark, folder)["stg_plan_detail"].replace(rows).read()
+    return warehouse["stg_plan_detail"].replace(rows).read()
 
 
 def stg_wp_detail(
@@ -114,13 +124,19 @@ def stg_evaluation_tools(
     data_dir: str,
     folder: str | None = None,
     second_batch: date = SECOND_TOOL_BATCH,
+    transport: Transport | None = None,
 ) -> DataFrame:
     """Upsert the assessment tools read before a day, then those read since.
 
     Within a batch the last arrival of a tool wins. ``action`` tells what the second batch did.
-    A rerun applies only the second batch again, so older readings never come back.
+    A rerun applies only the second batch again, so older readings never come back. With a
+    ``transport``, the only batch is the portal's paged list of tools.
     """
     table = Warehouse(spark, folder)["stg_evaluation_tools"]
+    if transport:
+        before, listed = table.read(), materialize(endpoints.listed_tools(transport))
+        after = table.upsert(listed, prefer=endpoints.LAST_LISTED_TOOL).read()
+        return with_action(after, before, accepted(listed), ["id"])
     readings = read_table(spark, data_dir, "tool_records")
     is_early = F.col("fetched_at") < F.lit(second_batch).cast("timestamp_ntz")
     first = f"before {second_batch}"
@@ -167,7 +183,8 @@ def stg_plan_description(
     transport = transport or RecordedTransport(spark, data_dir).on()
     described = work_lists.described_programmes(transport, work_lists.registry_ids(transport))
     table = Warehouse(spark, folder)["stg_plan_description"]
-    return table.upsert(materialize(described), prefer=work_lists.LAST_DESCRIPTION).read()
+    day, prefer = transport.crawl_date, work_lists.LAST_DESCRIPTION
+    return table.upsert(materialize(described), day, prefer, again=True).read()
 
 
 def stg_plan_blocks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -177,9 +194,10 @@ def stg_plan_blocks(spark: SparkSession, data_dir: str, folder: str | None = Non
     """
     table = Warehouse(spark, folder)["stg_plan_blocks"]
     crawls = RecordedTransport(spark, data_dir)
-    if pending := table.dates_ahead(crawls.crawl_dates()):
+    if pending := table.dates_lacking(crawls.crawl_dates()):
         transport = crawls.since(pending[0])
         work_list = work_lists.recorded_requests(transport, "plan_description", "crawl_date")
+        work_list = work_list.where(F.col("crawl_date").isin(pending))
         described = variants_as_text(endpoints.registry_descriptions(transport, work_list))
         described = materialize(described, split_by="crawl_date")
         for day in pending:

@@ -21,17 +21,25 @@ from pyspark.sql.types import StructType
 
 from coursemill.sources import files
 
-REPLACE, APPEND = "replace", "append"
+REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 SCHEMA_FILE = "_schema.json"
+# A write of several loads lists them in a file. Its marker names the last, after this sign.
+LOADS_FILE, SEVERAL = "_loads.json", "+"
+
+
+def load_names(load: object) -> list[str]:
+    """The names in a ``load`` argument, which is None, one name or a list of them."""
+    return [] if load is None else list(map(str, load if isinstance(load, list) else [load]))
 
 
 class Commit(NamedTuple):
-    """One published write. ``load`` is the caller's name for it, or empty."""
+    """One published write. ``load`` is the caller's name for it, or the last of ``several``."""
 
     number: int
     mode: str
     folder: str
     load: str
+    several: bool
 
 
 @dataclass(frozen=True)
@@ -43,11 +51,18 @@ class CommitLog:
 
     def commits(self) -> list[Commit]:
         """All published writes, oldest first."""
-        markers = files.list_names(self.spark, f"{self.path}/commits")
-        return [
-            Commit(int(number), mode, f"{self.path}/data/{folder}", unquote(load))
-            for number, mode, folder, load in (marker.split(".", 3) for marker in markers)
-        ]
+        found = []
+        for marker in files.list_names(self.spark, f"{self.path}/commits"):
+            number, mode, name, label = marker.split(".", 3)
+            folder, load = f"{self.path}/data/{name}", unquote(label.removeprefix(SEVERAL))
+            found.append(Commit(int(number), mode, folder, load, label.startswith(SEVERAL)))
+        return found
+
+    def loads_of(self, commit: Commit) -> list[str]:
+        """The names of all loads in a write."""
+        if commit.several:
+            return json.loads(files.read_text(self.spark, f"{commit.folder}/{LOADS_FILE}"))
+        return [commit.load] if commit.load else []
 
     def new_folder(self) -> str:
         """A free path to write to. Readers ignore it until it is published."""
@@ -57,7 +72,11 @@ class CommitLog:
         """Make a folder from :meth:`new_folder` visible."""
         files.create_text(self.spark, f"{folder}/{SCHEMA_FILE}", schema.json())
         number = max((commit.number for commit in self.commits()), default=0) + 1
-        label = "" if load is None else quote(str(load), safe="")
+        names = load_names(load)
+        label = quote(names[-1], safe="") if names else ""
+        if len(names) > 1:
+            files.create_text(self.spark, f"{folder}/{LOADS_FILE}", json.dumps(names))
+            label = SEVERAL + label
         marker = f"{number:08d}.{mode}.{folder.rpartition('/')[2]}.{label}"
         files.create_text(self.spark, f"{self.path}/commits/{marker}")
 

@@ -1,10 +1,12 @@
-"""The crawler's log of plan detail requests, ready to be parsed."""
+"""The crawler's log of plan detail requests, and saved collections in the same form."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill.functions.loose_json import json_in
+from coursemill.sources.json_collections import from_json_lines, read_keyed
 from coursemill.sources.tables import latest_date, read_spread, read_table
 
 
@@ -17,3 +19,31 @@ def one_crawl(spark: SparkSession, data_dir: str, crawl_date: date | None = None
     """The log of one crawl; by default of the latest."""
     day = crawl_date or latest_date(read_table(spark, data_dir, "plan_documents"), "crawl_date")
     return all_crawls(spark, data_dir).where(F.col("crawl_date") == day)
+
+
+def saved_crawl(spark: SparkSession, path: str, day: date) -> DataFrame:
+    """A saved collection as the log of one day. Of several documents of a plan, the last counts.
+
+    A path that ends in ``.json`` is a keyed collection, or a folder of them. Any other holds JSON
+    lines.
+    """
+    if path.rstrip("/").endswith(".json"):
+        return _as_log(read_keyed(spark, path).withColumn("fetch_id", F.col("position")), day)
+    return lines_as_crawl(spark.read.text(path, recursiveFileLookup=True), day)
+
+
+def lines_as_crawl(lines: DataFrame, day: date) -> DataFrame:
+    """JSON lines as the log of one day. A line without a ``fetch_id`` gets one by its place."""
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    fetch_id = F.coalesce(json_in("keys")["fetch_id"].read("bigint"), "line")
+    return _as_log(from_json_lines(numbered).withColumn("fetch_id", fetch_id), day)
+
+
+def _as_log(documents: DataFrame, day: date) -> DataFrame:
+    return documents.selectExpr(
+        "bigint(fetch_id) AS fetch_id",
+        "bigint(NULL) AS portal_id",
+        f"DATE '{day}' AS crawl_date",
+        "200 AS http_status",
+        "document AS body",
+    )

@@ -4,10 +4,12 @@ Writes are published as described in :mod:`coursemill.sources.commits`. Inside a
 ``disposition=kept`` holds the table's rows and ``disposition=set_aside`` the rejected ones.
 """
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain, takewhile
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -15,17 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from coursemill.functions.values import quoted
-from coursemill.operators.dedupe import repeated_keys
+from coursemill.operators.dedupe import first_per_key, repeated_keys
+from coursemill.operators.joins import union_all
 from coursemill.operators.nested import variants_as_text
 from coursemill.operators.rejects import REASON, accepted, with_rejects_of
 from coursemill.operators.table_sets import empty_frame
 from coursemill.operators.upsert import upsert
 from coursemill.sources import files
-from coursemill.sources.commits import APPEND, REPLACE, Commit, CommitLog
+from coursemill.sources.commits import APPEND, REPLACE, UPSERT, Commit, CommitLog, load_names
 
 logger = logging.getLogger(__name__)
 
 KEPT, SET_ASIDE = "disposition=kept", "disposition=set_aside"
+KEY_FILE = "_key.json"
+MAX_PATCHES = 8
 
 
 class DuplicateKeyError(ValueError):
@@ -36,9 +41,10 @@ class DuplicateKeyError(ValueError):
 class Table(CommitLog):
     """A table in a folder, optionally with a declared schema and a unique key.
 
-    Each write takes an optional ``load`` name, such as a date or a batch number. A load that the
-    table already holds is skipped, which makes a restart safe. Rows with a reject reason are set
-    aside in the same commit. VARIANT columns are stored as JSON text.
+    Each write takes an optional ``load`` name, such as a date or a batch number, or a list of them
+    for a backlog. A load that the table already holds is skipped unless it is wanted ``again``,
+    which makes a restart safe. Rows with a reject reason are set aside in the same commit. VARIANT
+    columns are stored as JSON text.
     """
 
     declared: str | None = None
@@ -57,30 +63,53 @@ class Table(CommitLog):
         return [commit.folder for commit in self.commits() if commit not in live]
 
     def loads(self) -> list[str]:
-        """The names of the finished loads, oldest first."""
-        return [commit.load for commit in self.commits() if commit.load]
+        """The names of the finished loads, in the order in which they first came."""
+        return list(dict.fromkeys(chain.from_iterable(map(self.loads_of, self.commits()))))
 
     def holds(self, load: object) -> bool:
-        """Whether a load of this name has finished."""
-        return load is not None and str(load) in self.loads()
-
-    def dates_ahead(self, dates: Sequence[date]) -> list[date]:
-        """For a table that is loaded by date, the given dates that come after its last load."""
-        last = max(self.loads(), default="")
-        return [day for day in dates if str(day) > last]
-
-    def require_in_order(self, day: date) -> None:
-        """Refuse a date that the table has passed without loading it."""
-        if not self.holds(day) and not self.dates_ahead([day]):
-            raise ValueError(f"{self.path} is at {max(self.loads())} and cannot take {day}.")
+        """Whether a load of this name has finished, or all of a list of them."""
+        names = load_names(load)
+        return bool(names) and set(names) <= set(self.loads())
+
+    def is_at(self, load: object) -> bool:
+        """Whether this load was the last to be written."""
+        return any(commit.load == str(load) for commit in self.commits()[-1:])
+
+    def dates_lacking(self, dates: Sequence[date]) -> list[date]:
+        """For a table that is loaded by date, the given dates that it does not hold."""
+        held = set(self.loads())
+        return [day for day in dates if str(day) not in held]
+
+    def dates_to_replay(self, dates: Sequence[date]) -> list[date]:
+        """Where the order of loads matters: the ascending dates from the first lacking one on."""
+        lacking = self.dates_lacking(dates)
+        if replayed := [day for day in dates if lacking and day >= lacking[0]]:
+            self.require_in_order(replayed)
+        return replayed
+
+    def require_in_order(self, days: date | list[date]) -> None:
+        """Refuse a date that the table has skipped, unless all later loads come with it."""
+        names = load_names(days)
+        passed = {load for load in self.loads() if load > names[0]} - set(names)
+        if passed and not self.holds(days):
+            raise ValueError(f"{self.path} is at {max(passed)} and cannot take {names[0]}.")
 
     def read(self, load: object = None) -> DataFrame:
         """The table as it is now, or only what one load wrote. Later writes do not change it."""
-        commits = self.live_commits() if load is None else self._commits_of(load)
+        commits = self.live_commits() if load is None else self._commits_of(load)[-1:]
         schema = self._schema_after(commits)
         if schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        return self._scan([commit.folder for commit in commits], schema)
+        base = list(takewhile(lambda c: c.mode != UPSERT or c is commits[0], commits))
+        rows = self._scan([commit.folder for commit in base], schema)
+        if not (patches := commits[len(base) :]):
+            return rows
+        numbered = (
+            self._scan([patch.folder], schema).withColumn("_write", F.lit(patch.number))
+            for patch in patches
+        )
+        keys = json.loads(files.read_text(self.spark, f"{patches[0].folder}/{KEY_FILE}"))
+        return upsert(rows, union_all(numbered), keys, "_write DESC" if patches[1:] else None)
 
     def set_aside(self, load: object = None) -> DataFrame:
         """The rejected rows of all loads, or of one, with their reasons."""
@@ -91,31 +120,37 @@ class Table(CommitLog):
             return self.read().withColumn(REASON, F.lit("")).limit(0)
         return self.spark.read.option("mergeSchema", True).load(folders, self.file_format)
 
-    def replace(self, rows: DataFrame, load: object = None) -> Self:
+    def replace(self, rows: DataFrame, load: object = None, again: bool = False) -> Self:
         """Replace the rows and the schema, which becomes the declared one or that of ``rows``."""
-        return self._commit(rows, REPLACE, load, self._schema_after([]))
+        return self._commit(rows, REPLACE, load, self._schema_after([]), again)
 
-    def reload(self, rows: DataFrame, load: object = None) -> Self:
+    def reload(self, rows: DataFrame, load: object = None, again: bool = False) -> Self:
         """Replace the rows and keep the schema. Columns match by name; absent ones are null."""
-        return self._commit(rows, REPLACE, load, self._schema_after(self.commits()))
+        return self._commit(rows, REPLACE, load, self._schema_after(self.commits()), again)
 
     def append(self, rows: DataFrame, load: object = None) -> Self:
         """Add rows. Columns match by name; absent ones are null."""
         return self._commit(rows, APPEND, load, self._schema_after(self.commits()))
 
-    def upsert(self, rows: DataFrame, load: object = None, prefer: str | None = None) -> Self:
+    def upsert(
+        self, rows: DataFrame, load: object = None, prefer: str | None = None, again: bool = False
+    ) -> Self:
         """Insert or overwrite by the unique key.
 
         Of a key's rows, the first in the SQL order ``prefer`` wins. Without one, a repeated
-        key is an error.
+        key is an error. Only the batch is written, as a patch that readers lay over the table.
+        After ``MAX_PATCHES`` of them the table is rewritten with all of them in it.
         """
         rows = variants_as_text(rows)
-        batch = accepted(rows)
-        target = self.read() if self.commits() else empty_frame(self.spark, batch.schema)
-        return self.reload(with_rejects_of(upsert(target, batch, self.unique, prefer), rows), load)
+        batch = first_per_key(accepted(rows), self.unique, prefer) if prefer else accepted(rows)
+        live, mode = self.live_commits(), UPSERT
+        if len(live) > MAX_PATCHES:
+            batch, mode = upsert(self.read(), batch, self.unique), REPLACE
+        written = with_rejects_of(batch, rows)
+        return self._commit(written, mode, load, self._schema_after(live), again)
 
     def _commits_of(self, load: object) -> list[Commit]:
-        return [commit for commit in self.commits() if commit.load == str(load)]
+        return [commit for commit in self.commits() if str(load) in self.loads_of(commit)]
 
     def _schema_after(self, commits: Sequence[Commit]) -> StructType | None:
         if commits:
@@ -127,16 +162,20 @@ class Table(CommitLog):
             return empty_frame(self.spark, schema)
         return self.spark.read.load([f"{f}/{KEPT}" for f in folders], self.file_format, schema)
 
-    def _commit(self, rows: DataFrame, mode: str, load: object, schema: StructType | None) -> Self:
-        if self.holds(load):
+    def _commit(
+        self, rows: DataFrame, mode: str, load: object, schema: StructType | None, again=False
+    ) -> Self:
+        if not again and self.holds(load):
             return self
         rows = variants_as_text(rows)
         schema = schema or rows.drop(REASON).schema.toNullable()
         folder = self.new_folder()
         self._write(_conformed(rows, schema), folder)
         if self.unique:
-            staying = [commit.folder for commit in self.live_commits()] if mode == APPEND else []
-            self._check_unique(self._scan([*staying, folder], schema))
+            files.create_text(self.spark, f"{folder}/{KEY_FILE}", json.dumps(self.unique))
+            staying = [self.read()] if mode == APPEND and self.commits() else []
+            written = union_all([*staying, self._scan([folder], schema)])
+            require_unique(written, self.unique, self.path)
         self.publish(folder, schema, mode, load)
         logger.info("Published %s", folder)
         if files.exists(self.spark, f"{folder}/{SET_ASIDE}"):
@@ -151,10 +190,11 @@ class Table(CommitLog):
         sorted_out.write.save(folder, self.file_format, partitionBy="disposition")
         files.make_folder(self.spark, f"{folder}/{KEPT}")
 
-    def _check_unique(self, rows: DataFrame) -> None:
-        repeated = repeated_keys(rows, self.unique).first()
-        if repeated:
-            raise DuplicateKeyError(f"{self.path} would hold a key twice: {repeated.asDict()}")
+
+def require_unique(rows: DataFrame, keys: Sequence[str], name: str) -> None:
+    """Refuse the rows of a table if they repeat a key."""
+    if repeated := repeated_keys(rows, keys).first():
+        raise DuplicateKeyError(f"{name} would hold a key twice: {repeated.asDict()}")
 
 
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:

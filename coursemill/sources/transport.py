@@ -6,22 +6,20 @@ recorded crawls of the input tables.
 """
 
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursemill.operators.joins import skew_join, union_all
 from coursemill.sources.plan_log import all_crawls
 from coursemill.sources.tables import distinct_dates, latest_date, read_spread, read_table
 
 PLAN_DETAIL = "plan_detail"
 # The portal sends these lists in pages of this many rows.
-PAGED_ENDPOINTS = ("plan_list", "practice")
+PAGED_ENDPOINTS = ("plan_list", "practice", "evaluation_tools")
 PAGE_SIZE = 10
-# A work list is broadcast only if it measures less than this, counting some overhead for each key.
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-KEY_OVERHEAD_BYTES = 64
 
 
 class Transport(Protocol):
@@ -33,7 +31,7 @@ class Transport(Protocol):
         """The attempts at every page of a list."""
 
     def lookup(self, endpoint: str, keys: DataFrame) -> DataFrame:
-        """The attempts at some keys, each requested once, and possibly attempts at others.
+        """The attempts at some keys, each requested once.
 
         ``keys`` may be read twice. It has ``request_key`` and, to pin a crawl, ``crawl_date``.
         """
@@ -78,13 +76,33 @@ class RecordedTransport:
         return log.where(day >= self.first_crawl) if self.first_crawl else log
 
     def lookup(self, endpoint: str, keys: DataFrame) -> DataFrame:
-        """The recorded attempts at the keys. Unless they pin a crawl, earlier ones answer too.
-
-        Picking the attempts of more keys than can be broadcast would shuffle whole bodies. That
-        costs more than handing all attempts to the caller, who cuts them down before joining.
-        """
+        """The recorded attempts at the keys. Unless they pin a crawl, earlier ones answer too."""
         attempts = (self if "crawl_date" in keys.columns else self.since(None)).listing(endpoint)
-        (size,) = keys.selectExpr(f"sum(octet_length(request_key) + {KEY_OVERHEAD_BYTES})").first()
-        if (size or 0) > MAX_BROADCAST_BYTES:
-            return attempts
-        return attempts.join(F.broadcast(keys), keys.columns, "left_semi")
+        return skew_join(attempts, keys.distinct(), keys.columns, "left_semi")
+
+
+@dataclass(frozen=True)
+class MomentTransport:
+    """Answers from the crawl logs in ``data_dir`` with the attempts of any crawl up to a moment."""
+
+    spark: SparkSession
+    data_dir: str
+    moment: datetime
+
+    @property
+    def crawl_date(self) -> date:
+        """The moment's day."""
+        return self.moment.date()
+
+    def listing(self, endpoint: str) -> DataFrame:
+        """The attempts at the pages that the day's crawl asks for, and a blank one for each."""
+        crawl = RecordedTransport(self.spark, self.data_dir).on(self.crawl_date)
+        pages = crawl.listing(endpoint).select("crawl_date", "portal_id", "request_key").distinct()
+        return union_all([self.lookup(endpoint, pages), pages])
+
+    def lookup(self, endpoint: str, keys: DataFrame) -> DataFrame:
+        """The attempts at the keys."""
+        log = RecordedTransport(self.spark, self.data_dir).listing(endpoint)
+        attempts = log.where(f"fetched_at <= TIMESTAMP_NTZ '{self.moment}'")
+        attempts = attempts.withColumn("crawl_date", F.lit(self.crawl_date))
+        return skew_join(attempts, keys.distinct(), keys.columns, "left_semi")

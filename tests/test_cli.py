@@ -31,4 +31,4 @@ def test_help_lists_jobs_but_no_helpers(capsys):
         cli.main(["--help"])
     listed = capsys.readouterr().out
     assert "warehouse_refresh" in listed and "stream_fetch_health" in listed
-    assert "rebuild_histories" not in listed
+    assert "crawl_histories" not in listed

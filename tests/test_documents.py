@@ -1,5 +1,7 @@
 """Shredding and versioning, on documents that are made up for the tests."""
 
+import json
+
 import pytest
 
 from coursemill.operators.history import History
@@ -15,7 +17,15 @@ from coursemill.plans.documents import (
 from coursemill.plans.lookups.selections import plan_headings
 from coursemill.sources.plan_log import one_crawl
 from coursemill.sources.store import Table
-from tests.support import DAY_2, CrawlLog, assert_matches_sql, assert_rows, write_tables
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    CrawlLog,
+    assert_matches_sql,
+    assert_rows,
+    write_tables,
+)
 
 
 def module(module_id, *children, programs=()):
@@ -44,11 +54,27 @@ def test_the_shallowest_module_wins_but_descendants_of_losers_survive(spark, tmp
     assert_rows(entities.extract_work_programs(spark, data_dir).select("id"), [(40,), (90,)])
 
 
-def test_a_very_deep_tree_is_followed_to_its_end(spark, tmp_path):
-    depth, chain = 300, module(0, programs=[77])
+@pytest.fixture
+def stock(spark):
+    """A session that no job has touched yet."""
+    return spark.newSession()
+
+
+def test_a_body_that_repeats_a_member_name_counts_in_any_session(stock, tmp_path):
+    log = CrawlLog()
+    log.plan(plan(1, on_check="older"))
+    log.add("plan_detail", 1, '{"id": 1, "on_check": "first", "on_check": "last"}')
+    plans = entities.extract_plans(stock, write_tables(tmp_path, **log.tables))
+    assert_rows(plans.select("id", "on_check"), [(1, "last")])
+
+
+def test_a_very_deep_tree_is_followed_to_its_end(spark, stock, tmp_path):
+    depth, chain = 600, module(0, programs=[77])
     for module_id in range(1, depth):
         chain = module(module_id, chain)
     data_dir = crawled(tmp_path, plan(1, chain))
+    modules = entities.extract_modules(stock, data_dir).select("id", "childs_id")
+    assert_rows(modules, [(n, str(n - 1) if n else None) for n in range(depth)])
     assert_rows(entities.extract_work_programs(spark, data_dir).select("id"), [(77,)])
     closure = hierarchy.module_ancestors(spark, data_dir).selectExpr("count(*)", "max(distance)")
     assert_rows(closure, [(depth * (depth - 1) // 2, depth - 1)])
@@ -101,7 +127,7 @@ def test_versioning_resumes_after_a_stop_between_tables(spark, odd_data, folder,
     merge_into = History.merge_into
 
     def stop_at_modules(rules, table, snapshot, as_of):
-        if table.path.endswith("/modules") and as_of == DAY_2:
+        if table.path.endswith("/modules"):
             raise KeyboardInterrupt
         return merge_into(rules, table, snapshot, as_of)
 
@@ -109,15 +135,47 @@ def test_versioning_resumes_after_a_stop_between_tables(spark, odd_data, folder,
         patch.setattr(History, "merge_into", stop_at_modules)
         versioning.version_all_tables(spark, odd_data, folder)
     merges = {name: len(Table(spark, f"{folder}/{name}").loads()) for name in layout.TABLES}
-    assert merges == dict.fromkeys(layout.TABLES, 2) | {"modules": 1}
+    assert merges == dict.fromkeys(layout.TABLES, 3) | {"modules": 0}
 
     for _ in range(2):
         summary = versioning.version_all_tables(spark, odd_data, folder)
         assert_matches_sql(summary, versioning_sql.VERSIONS_BY_DATE, odd_data)
-    assert len(Table(spark, f"{folder}/blocks").commits()) == 3
+    assert len(Table(spark, f"{folder}/blocks").commits()) == 1
     assert not Table(spark, f"{folder}/editors").set_aside().isEmpty()
 
 
+def test_collected_documents_are_versioned_and_absent_plans_retired(spark, tmp_path, folder):
+    log = CrawlLog()
+    for day, listed in {DAY_1: [1, 2], DAY_2: [1, 2], DAY_3: [1, 3]}.items():
+        log.add("plan_list", 1, {"results": [{"id": n} for n in listed]}, day)
+        log.plan(plan(1, module(10), on_check="verified" if day == DAY_2 else "in_work"), day)
+        log.plan(plan(2, module(20)), day)
+    log.add("plan_detail", 3, {"detail": "no id"}, DAY_3)
+    data_dir = write_tables(tmp_path, **log.tables)
+    for _ in range(2):
+        found = versioning.collect_shred_version(spark, data_dir, folder)
+    expected = [
+        ("academic_plans", 1, 2, DAY_1, DAY_2, True),
+        ("academic_plans", 2, 1, DAY_1, DAY_1, False),
+        *(("blocks", n, 1, DAY_1, DAY_1, n == 1) for n in (1, 2)),
+        *(("modules", n, 1, DAY_1, DAY_1, n == 10) for n in (10, 20)),
+    ]
+    assert_rows(found, expected)
+    quarantine = Table(spark, f"{folder}/quarantine").read()
+    assert_rows(quarantine.select("crawl_date", "reason"), [(DAY_3, "no plan_id")])
+
+
+@pytest.mark.parametrize("name", ["plans.json", "plans.jsonl"])
+def test_a_saved_collection_is_shredded_like_the_log(spark, tmp_path, folder, name):
+    plans = [plan(1, module(9)), plan(2, module(3, module(4))), plan(1, module(5))]
+    texts = json.dumps(dict(enumerate(plans))), "\n".join(map(json.dumps, plans))
+    (tmp_path / name).write_text(texts[name.endswith("l")])
+    entities.extract_all_tables(spark, "", folder, keep_children=True, saved=str(tmp_path / name))
+    modules = Table(spark, f"{folder}/modules").read()
+    found = modules.selectExpr("id", "childs_id", "get_json_object(childs, '$[0].id')")
+    assert_rows(found, [(3, [4], "4"), (4, None, None), (5, None, None)])
+
+
 def test_a_schema_is_inferred_from_the_documents(spark, tmp_path, folder):
     tree = [{"id": 1, "weight": 1, "childs": [{"id": 2, "weight": 0.5, "childs": []}]}]
     first = {"id": 1, "unused": None, "code": 7, "owner": {"id": 3, "head": {"name": "A"}}}
@@ -140,6 +198,21 @@ def test_a_schema_is_inferred_from_the_documents(spark, tmp_path, folder):
     assert_rows(Table(spark, f"{folder}/plans.parts").read(), [(1, 1.0, [2]), (2, 0.5, None)])
 
 
+def test_clashing_broken_and_countless_names_all_come_through(spark, tmp_path, folder):
+    names = {"title": "a", "Title": "b", "ID": "c", "crawl_date": "d", "bad\ud83d": "e", "o.x": "f"}
+    lists = {"editors": [{"id": 5}], "editors_id": "g", "Editors": [{"id": 6}]}
+    wide = {str(n): {"n": n} for n in range(11_000)}
+    data_dir = crawled(tmp_path, {"id": 1, **names, **lists, "o": {"x": 1, "X": 2}, "wide": wide})
+    discovery.extract_inferred_schema(spark, data_dir, folder)
+    row = Table(spark, f"{folder}/plans").read().first().asDict()
+    assert json.loads(row.pop("wide")) == wide
+    assert row == {
+        **{"id": 1, "title": "a", "Title_2": "b", "ID_2": "c", "crawl_date": "d", "bad?": "e"},
+        **{"o_x": "f", "o.x": 1, "o.X_2": 2},
+        **{"editors_id": "g", "editors_2_id": [5], "Editors_3_id": [6]},
+    }
+
+
 def test_inferred_tables_agree_with_the_declared_ones(spark, small_data):
     listed = discovery.extract_inferred_schema(spark, small_data).where("column_name = 'id'")
     sizes = {row.table_name.rpartition(".")[2]: row.row_count for row in listed.collect()}

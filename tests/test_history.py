@@ -124,7 +124,27 @@ def test_the_register_history_continues_with_unmerged_exports(spark, tmp_path, f
     history.scd_merge(spark, complete, folder)
     merged_again = history.scd_merge(spark, complete, folder)
     assert_matches_sql(merged_again, history_sql.VERSION_HISTORY, complete)
-    assert Table(spark, folder).loads() == ["2023-10-24", "2023-10-26", "2023-10-28"]
+    written = [commit.load for commit in Table(spark, folder).commits()]
+    assert written == ["2023-10-24", "2023-10-26", "2023-10-28"]
+
+
+def test_a_late_export_is_merged_in_its_place(spark, tmp_path, folder):
+    days = DAY_1, DAY_2, DAY_3, DAY_3 + timedelta(1)
+    exports = [
+        {"row_id": n, "snapshot_date": day, "id": 1, "title": title}
+        for n, (day, title) in enumerate(zip(days, "abcb", strict=True))
+    ]
+
+    def merged(*present):
+        data_dir = write_tables(tmp_path / str(present), wp_snapshots=[exports[n] for n in present])
+        return history.scd_merge(spark, data_dir, folder).select(
+            "title", "effective_date", "status"
+        )
+
+    assert_rows(merged(0, 2, 3), [("a", DAY_1, False), ("c", DAY_3, False), ("b", days[3], True)])
+    with pytest.raises(ValueError, match="cannot take"):
+        merged(1, 3)
+    assert_rows(merged(0, 1, 2, 3), [("a", DAY_1, False), ("b", DAY_2, False), ("c", DAY_3, True)])
 
 
 @pytest.fixture

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from coursemill import runtime
 from coursemill.operators import joins
 from coursemill.operators.dedupe import first_per_key
+from coursemill.operators.graphs import earliest_stages
+from coursemill.operators.history import History
 from coursemill.plans.curriculum import assessment, editors, prerequisites
-from coursemill.plans.documents import contents, entities
+from coursemill.plans.documents import contents, discovery, entities
+from coursemill.plans.lookups import matches
 from coursemill.plans.quality import profiles
 from coursemill.plans.register import history
-from coursemill.plans.warehouse import reports, work_lists
+from coursemill.plans.warehouse import detail_rows, endpoints, reports, work_lists
 from coursemill.session import session_settings
+from coursemill.sources import tables
 from coursemill.sources.jdbc import Database
-from tests.support import assert_rows, executed_plan
+from tests.support import DAY_1, assert_rows, executed_plan
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -73,6 +77,44 @@ def test_a_hot_key_without_matches_is_spread_too(spark, monkeypatch, key):
     assert sum(per_task) == 2_000 and max(per_task) < sum(per_task) / 3
 
 
+def test_a_plan_that_is_listed_very_often_is_paired_by_many_tasks(spark):
+    lists = (f"parse_json('[{{\"id\": 1}}]') AS {name}" for name in endpoints.PLAN_LISTS)
+    pairs = detail_rows.discipline_plans(
+        spark.range(1_500).coalesce(1).selectExpr("7L AS id", *lists)
+    )
+    per_task = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_500**2 and max(per_task) < sum(per_task) / 3
+
+
+def test_the_versions_of_a_hot_id_are_numbered_by_many_tasks(spark):
+    titles = spark.range(20_000).selectExpr("1 AS id", "format_string('%05d', id) AS title")
+    with session_settings(spark, AS_IF_LARGE):
+        versions = History().start(titles, DAY_1)
+        assert "windowspecdefinition(id#" not in executed_plan(versions)
+    assert versions.where("version <> int(title) + 1 OR status <> (version = 20000)").isEmpty()
+
+
+def test_null_keys_are_dropped_at_the_scan(spark, small_data):
+    assert "IsNotNull(wp_id)" in executed_plan(matches.plan_disciplines(spark, small_data))
+
+
+def test_the_plan_of_the_stages_does_not_grow_with_the_chain(spark):
+    chain = spark.range(6).selectExpr("id", "array(id - 1) AS needs", "array(id) AS gives")
+    stages = earliest_stages(chain)
+    assert executed_plan(stages).count("FileScan") == 2
+    assert_rows(stages.select("id", "stage"), [(n, n + 1) for n in range(6)])
+
+
+def test_a_large_log_is_parsed_where_it_lies_with_the_same_result(spark, odd_data, monkeypatch):
+    jobs = entities.extract_skills, discovery.dq_document_fields, work_lists.keys_external_ids
+    spread = [job(spark, odd_data).collect() for job in jobs]
+    monkeypatch.setattr(tables, "SMALLEST_SPLIT_BYTES", 0)
+    for job, expected in zip(jobs, spread, strict=True):
+        in_place = job(spark, odd_data)
+        assert "REPARTITION" not in executed_plan(in_place)
+        assert_rows(in_place, expected)
+
+
 def test_keeping_one_row_per_key_reduces_before_the_shuffle(skewed):
     before_shuffle = executed_plan(first_per_key(skewed, ["k"], "v DESC")).partition("Exchange")[2]
     assert "WindowGroupLimit" in before_shuffle

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from coursemill.operators.rejects import reject_missing
+from coursemill.sources import store
 from coursemill.sources.dated import DatedCopies
 from coursemill.sources.store import DuplicateKeyError, Table
 from tests.support import DAY_1, DAY_2, DAY_3, assert_rows, frame
@@ -62,6 +63,19 @@ def test_upsert_overwrites_with_nulls_and_can_be_repeated(spark, table):
         assert_rows(table.read(), [(1, "a"), (2, None), (3, "d")])
 
 
+def test_small_upserts_write_only_their_rows_until_the_table_is_compacted(
+    spark, table, monkeypatch
+):
+    monkeypatch.setattr(store, "MAX_PATCHES", 2)
+    for load, value in enumerate("xy"):
+        table.upsert(frame(spark, [(2, value)], RECORD), load)
+        assert_rows(table.read(load), [(2, value)])
+        assert_rows(Table(spark, table.path).read(), [(1, "a"), (2, value)])
+    table.upsert(frame(spark, [(3, "z")], RECORD))
+    assert len(table.live_commits()) == 1
+    assert_rows(table.read(), [(1, "a"), (2, "y"), (3, "z")])
+
+
 @pytest.mark.parametrize(
     ("write", "rows"),
     [(Table.upsert, [(3, "c"), (3, "d")]), (Table.reload, START * 2), (Table.append, [(1, "z")])],
