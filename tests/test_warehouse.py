@@ -1,16 +1,36 @@
 """What warehouse loads store, set aside and survive. Failed responses are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from coursemill.plans.documents import collection, collection_sql
-from coursemill.plans.warehouse import detail, detail_sql, marts_sql, reports, staging, staging_sql
+from coursemill.plans.warehouse import (
+    detail,
+    detail_sql,
+    marts,
+    marts_sql,
+    reports,
+    staging,
+    staging_sql,
+)
 from coursemill.plans.warehouse.catalog import Warehouse
-from coursemill.plans.warehouse.refresh import warehouse_refresh
-from coursemill.sources import transport
+from coursemill.plans.warehouse.endpoints import PROGRAMMES
+from coursemill.plans.warehouse.refresh import INTRADAY_TIMES, intraday_refresh, warehouse_refresh
+from coursemill.plans.warehouse.report_layer import report_layer_refresh
+from coursemill.session import session_settings
 from coursemill.sources.store import Table
-from tests.support import DAY_1, DAY_2, CrawlLog, assert_matches_sql, assert_rows, write_tables
+from coursemill.sources.transport import RecordedTransport
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    CrawlLog,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    write_tables,
+)
 
 REFRESHED = {
     "stg_work_programs": staging_sql.LISTED_PLANS,
@@ -85,11 +105,116 @@ def test_every_key_is_staged_or_set_aside(spark, portal, folder):
     assert staging.stg_plan_detail(spark, portal, above=1).isEmpty()
 
 
-def test_work_lists_too_long_to_broadcast_give_the_same_tables(spark, odd_data, monkeypatch):
-    monkeypatch.setattr(transport, "MAX_BROADCAST_BYTES", 0)
-    assert_matches_sql(staging.stg_markup(spark, odd_data), staging_sql.UPSERTED_MARKUP, odd_data)
-    collected = collection.collect_plan_documents(spark, odd_data)
-    assert_matches_sql(collected, collection_sql.FETCH_OUTCOMES, odd_data)
+def test_work_lists_too_long_to_broadcast_give_the_same_tables(spark, odd_data, portal):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        markup = staging.stg_markup(spark, odd_data)
+        assert_matches_sql(markup, staging_sql.UPSERTED_MARKUP, odd_data)
+        collected = collection.collect_plan_documents(spark, odd_data)
+        assert_matches_sql(collected, collection_sql.FETCH_OUTCOMES, odd_data)
+        keys = frame(spark, [("2",)], "request_key string")
+        attempts = RecordedTransport(spark, portal).lookup("plan_detail", keys)
+        assert_rows(attempts.select("request_key"), keys)
+
+
+def test_plan_details_follow_the_stored_plan_list(spark, portal, folder):
+    Warehouse(spark, folder)["stg_work_programs"].reload(
+        frame(spark, [(1,)] * 2, "id bigint"), DAY_1
+    )
+    assert_rows(staging.stg_plan_detail(spark, portal, folder).select("id"), [(1,), (1,)])
+
+
+def test_a_stopped_collection_fetches_only_the_unfinished_buckets(spark, portal, folder):
+    asked = []
+
+    class Stopping(RecordedTransport):
+        def lookup(self, endpoint, keys):
+            asked.append({row.request_key for row in keys.collect()})
+            if len(asked) == 2:
+                raise KeyboardInterrupt
+            return keys.selectExpr("*", "1L AS fetch_id", "200 AS http_status", "'{}' AS body")
+
+    arguments = Stopping(spark, portal, DAY_1), spark.range(20).toDF("plan_id"), folder, 10
+    with pytest.raises(KeyboardInterrupt):
+        collection.store_documents(*arguments)
+    assert collection.store_documents(*arguments).where("outcome = 'ok'").count() == 20
+    assert asked[0] and set().union(*asked[2:]) == asked[1]
+
+
+def test_tools_can_come_from_the_paged_list(spark, tmp_path):
+    log = CrawlLog()
+    log.add("evaluation_tools", 10, {"results": [{"id": 1, "tool_name": "last"}, {"wp_id": 3}]})
+    log.add("evaluation_tools", 9, {"results": [{"id": 1, "tool_name": "other"}, {"id": "2"}]})
+    transport = RecordedTransport(spark, write_tables(tmp_path, **log.tables))
+    tools = staging.stg_evaluation_tools(spark, "", transport=transport)
+    assert_rows(tools.select("id", "tool_name"), [(1, "last"), (2, None)])
+
+
+def crawl_day(log, day, title, status="WK"):
+    """Log one plan whose programme, editor, work program and unit all have the given title."""
+    programs = [{"id": 10, "title": title, "discipline_code": "c", "status": status}]
+    listed = {"id": 1, "wp_in_academic_plan": programs, PROGRAMMES: [{"ap_isu_id": "9"}]}
+    programme = {"id": 1, "title": title, "editors": [{"id": 5, "first_name": title}]}
+    description = {"id": 9, "edu_program_name": title, "training_period": 4, "faculty_name": title}
+    units = [{"id": 3, "title": title, "work_programs": [{"discipline_code": "c"}]}]
+    return [
+        log.add("plan_list", 1, {"results": [listed, listed]}, day),
+        log.add("units", "all", units, day),
+        log.add("plan_description", 9, {"result": description}, day),
+        log.plan({"id": 1, "ap_isu_id": 9, PROGRAMMES: [programme]}, day),
+    ]
+
+
+def test_a_late_crawl_gives_the_tables_of_a_fresh_run(spark, tmp_path, folder):
+    log = CrawlLog()
+    for run, crawls in enumerate([{DAY_1: "a", DAY_3: "c"}, {DAY_2: "b"}]):
+        for day, title in crawls.items():
+            crawl_day(log, day, title)
+        data_dir = write_tables(tmp_path / str(run), **log.tables)
+        mart = marts.mart_plans(spark, data_dir, folder)
+        blocks = staging.stg_plan_blocks(spark, data_dir, folder)
+    versions = mart.select("title", "version", "status", "editor_fullname").distinct()
+    assert_rows(versions, [("a", 1, False, " c "), ("b", 2, False, " c "), ("c", 3, True, " c ")])
+    assert_rows(blocks.select("edu_program_name"), zip("abc"))
+
+
+def test_a_mart_whose_detail_layer_is_current_parses_no_body(spark, portal, folder, monkeypatch):
+    first = marts.mart_disciplines(spark, portal, folder)
+    monkeypatch.delattr(RecordedTransport, "listing")
+    assert_rows(marts.mart_disciplines(spark, portal, folder), first)
+
+
+def test_units_are_reloaded_when_the_same_day_brings_a_new_answer(spark, tmp_path, folder):
+    log = CrawlLog()
+    for title in ("old", "new"):
+        crawl_day(log, DAY_1, title)
+        units = detail.dds_units(spark, write_tables(tmp_path / title, **log.tables), folder)
+        assert_rows(units.select("unit_title"), [(title,)])
+
+
+def test_refreshes_within_a_day_add_a_version_only_for_new_answers(spark, tmp_path, folder):
+    log, (early, late) = CrawlLog(), (datetime.combine(DAY_1, t) for t in INTRADAY_TIMES[1:])
+    crawl_day(log, DAY_1, "a")
+    for attempt in crawl_day(log, DAY_1, "a", status="AC"):
+        attempt["fetched_at"] = late
+    expected = [
+        ("dds_plans", 1, 1, "a", None, -1, early, True),
+        ("dds_work_programs", 10, 1, "a", "в работе", 3, early, False),
+        ("dds_work_programs", 10, 2, "a", "одобрено", 3, late, True),
+    ]
+    for _ in range(2):
+        assert_rows(intraday_refresh(spark, write_tables(tmp_path, **log.tables), folder), expected)
+    units = Warehouse(spark, folder)["stg_units"]
+    assert len(units.commits()) == 3
+    assert_rows(units.set_aside().select("request_key", "reject_reason"), [("all", "no response")])
+
+
+def test_the_report_layer_is_loaded_from_the_current_versions(spark, tmp_path, folder):
+    log = CrawlLog()
+    crawl_day(log, DAY_1, "a")
+    crawl_day(log, DAY_2, "b", status="AC")
+    for _ in range(2):
+        report = report_layer_refresh(spark, write_tables(tmp_path, **log.tables), folder)
+        assert_rows(report, [("b", None, "b", "бакалавриат", 9, "одобрено", 1, 0)])
 
 
 def test_conflicting_and_nameless_editors_are_reported(spark, portal, folder):
