@@ -53,7 +53,9 @@ def format_conversations(
     )
     pieces = _in_pieces(entries, piece_rows).groupBy("conv_id", "piece")
     merged = pieces.agg(_merge_roles(F.sort_array(F.collect_list("entry"))).alias("turns"))
-    laid_out = merged.select("conv_id", "piece", _parts(F.col("turns"), trained_role).alias("parts"))
+    laid_out = merged.select(
+        "conv_id", "piece", _parts(F.col("turns"), trained_role).alias("parts")
+    )
     return laid_out.select(
         "conv_id",
         "piece",

@@ -146,7 +146,9 @@ class _CellModel:
         def values(role: str, name: str) -> np.ndarray:
             """A band without any training word answers with no columns."""
             table = tables[role]
-            return np.asarray(table[name] if name in table.column_names else [0] * len(table), float)
+            return np.asarray(
+                table[name] if name in table.column_names else [0] * len(table), float
+            )
 
         self.contexts = pd.Index(np.asarray(tables["context"]["word"]))
         self.words = pd.Index(np.asarray(tables["word"]["word"]))
@@ -173,7 +175,9 @@ class _CellModel:
         """The sums of each document. An unseen pair finds the last discounted count, which is 0."""
         context = self.contexts.get_indexer(np.asarray(tokens["context"]))
         word = self.words.get_indexer(np.asarray(tokens["word"]))
-        backoff = np.mean([weight[context] * share[word] for weight, share in self.backoffs], axis=0)
+        backoff = np.mean(
+            [weight[context] * share[word] for weight, share in self.backoffs], axis=0
+        )
         own = self.discounted[self.pairs.get_indexer(_pair_keys(tokens))]
         terms = {
             "doc_id": tokens["doc_id"],

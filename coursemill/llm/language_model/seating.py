@@ -2,8 +2,8 @@
 
 All that predictions need of a seating is each dish's number of tables. Given a gamma variable for
 the restaurant and the dish's probability in the parent, dishes are independent: ``c`` customers sit
-at ``t`` tables with a weight of ``S(c, t) * opening ** t``, where ``S`` are the generalised Stirling
-numbers and ``opening`` is the product of the two. So all dishes are reseated at once.
+at ``t`` tables with a weight of ``S(c, t) * opening ** t``, where ``S`` are the generalised
+Stirling numbers and ``opening`` is the product of the two. So all dishes are reseated at once.
 """
 
 from dataclasses import dataclass
@@ -40,7 +40,9 @@ class Restaurant:
         log_stirling = np.zeros(1)
         for count in range(2, EXACT_CUSTOMERS + 1):
             joining = log_stirling + np.log(count - 1 - self.discount * np.arange(1, count))
-            log_stirling = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, log_stirling))
+            log_stirling = np.logaddexp(
+                np.append(joining, -np.inf), np.append(-np.inf, log_stirling)
+            )
             if len(dishes := shared[bounds[count] : bounds[count + 1]]):
                 logs = log_stirling[:, None] + np.outer(np.arange(count), np.log(opening[dishes]))
                 reached = np.exp(logs - logs.max(0)).cumsum(0)

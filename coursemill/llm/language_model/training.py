@@ -104,7 +104,9 @@ def fit_language_model(docs: DataFrame, settings: Settings | None = None) -> Lan
 
     roots, pair_tables, word_tables = zip(*kept[settings.burn_in :], strict=True)
     shape = Shape(settings, grid, n_tokens, n_words, roots)
-    return LanguageModel(shape, _with_samples(cells, pair_tables), _with_samples(bands, word_tables))
+    return LanguageModel(
+        shape, _with_samples(cells, pair_tables), _with_samples(bands, word_tables)
+    )
 
 
 def _step(own: DataFrame, incoming: DataFrame, key: str, reseat: partial) -> DataFrame:
@@ -227,7 +229,8 @@ def _reseat_band(
         "word": random.gamma(tables["word"] - settings.root.discount * root_tables) + opening,
     }
 
-    seating = pa.table({f"{role}_tables": n for role, n in (tables | {"root": root_tables}).items()})
+    tables["root"] = root_tables
+    seating = pa.table({f"{role}_tables": counts for role, counts in tables.items()})
     totals = {"customers": tables["word"].sum(), "tables": root_tables.sum()}
     answers = (
         _block(role, pa.table({"weight": weights[role][places].astype(np.float32)}), cell, band)

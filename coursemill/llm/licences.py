@@ -39,8 +39,8 @@ def scan_licences(
     coefficient and the passage's ``start`` and ``end`` in code points. Of overlapping notices the
     closest match stays; a tie goes to the longer template, then to the first licence by name.
 
-    Texts of any length are scanned whole, and a null or empty one has no notice. Every row is judged
-    by its text alone, whatever its id. Other columns are ignored, and no rows give no rows.
+    Texts of any length are scanned whole, and a null or empty one has no notice. Every row is
+    judged by its text alone, whatever its id. Other columns are ignored, and no rows give no rows.
     """
     notices = text_function(_Scanner(templates, min_dice).scan, _NOTICES)("text")
     found = docs.select("doc_id", notices.alias("notices"))

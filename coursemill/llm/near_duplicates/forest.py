@@ -30,7 +30,7 @@ _PERMUTATIONS = np.random.default_rng(1).integers(2**32, size=TREES * ROOT_DEPTH
 
 
 def sketch(text: str, similarity: Similarity) -> Column:
-    """A text's ``n_shingles``, a 128-bit ``digest`` of its set (null if empty) and ``signature``."""
+    """A text's ``n_shingles``, ``signature``, and the ``digest`` of its set if it has one."""
     result_type = "n_shingles bigint, digest binary, signature array<bigint>"
     return text_function(partial(_sketch_texts, similarity), result_type)(text)
 

@@ -18,7 +18,7 @@ class Similarity:
     percent: int = 75
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """The sorted set of each text. Fewer words than ``width``, but not none, are one shingle."""
+        """Each text's sorted set. Fewer words than ``width``, but not none, are one shingle."""
         words, padding = split_words(texts), self.width - 1
         padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], padding), 0)
         shingles = gram_hashes(padded, self.width).view(np.int64)

@@ -100,7 +100,7 @@ def _without_furniture(places: list[_Place]) -> list[_Place]:
 
 
 def _marked_article(places: list[_Place]) -> list[_Place]:
-    """The outermost ``article`` element with the headline, or else with a fair share of the text."""
+    """The outermost ``article`` with the headline, or else with a fair share of the text."""
     articles = _grouped(places, lambda p: [e for e in p.path if e.tag == "article"][:1]).values()
     headed = [inside for inside in articles if any(place.within("h1") for place in inside)]
     best = max(headed or articles, key=_weight, default=[])

@@ -57,7 +57,9 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
     text = text_function(_extract, "string")("html", "wrapper", "n_pages")
-    return skew_join(hosted, wrappers, ["host"], "left").select("page_id", "url", text.alias("text"))
+    return skew_join(hosted, wrappers, ["host"], "left").select(
+        "page_id", "url", text.alias("text")
+    )
 
 
 def _hash(text: str) -> int:

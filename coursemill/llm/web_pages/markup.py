@@ -62,7 +62,7 @@ def label_of(tag: str, attributes: str) -> str:
 
 
 class Page:
-    """The ``tokens`` of some HTML, in which an opening is a label, and a ``Block`` for each text."""
+    """The ``tokens`` of some HTML, where an opening is a label, and its ``blocks`` of text."""
 
     def __init__(self, html: str):
         self.tokens: list[str] = []
