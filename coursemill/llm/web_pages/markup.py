@@ -22,6 +22,8 @@ _BLOCKS = HEADINGS.union(
     """address blockquote button caption dd dl dt figcaption figure hgroup legend li ol p pre
     summary ul""".split(),
 )
+_SPANS = frozenset("ins small span".split())
+_UNREAD = frozenset("ad ads advert advertisement hidden sponsored".split())
 # Elements whose content is never read as text, and where that content ends.
 _OPAQUE = {
     tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE)
@@ -38,7 +40,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*+"|'[^']*+'|\S*))?""")
-_NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|(?<!\d)\d\d?(?!\d)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -50,7 +52,10 @@ class Block(NamedTuple):
 
 
 def label_of(tag: str, attributes: str) -> str:
-    """The tag and the words of its class, id and role, joined by dots. Digits vary, so they go."""
+    """The tag and the words of its class, id and role, joined by dots.
+
+    Short numbers tell columns apart and stay. Longer ones name the page and go.
+    """
     words = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
@@ -71,6 +76,7 @@ class Page:
         self._pieces: list[str] = []
         self._too_deep = self._link_chars = 0
         self._in_link = False
+        self._muted: list[str] = []
         place = 0
         while found := _MARKUP.search(html, place):
             self._add_text(html[place : found.start()])
@@ -88,12 +94,21 @@ class Page:
                 self._in_link = not closing and "href" in attributes.lower()
             elif tag == "br":
                 self._add_text(" ")
+            elif tag in _SPANS:
+                self._span(tag, closing, attributes)
         self._add_text(html[place:])
         self._end_block()
         self._close_down_to(0)
 
+    def _span(self, tag: str, closing: str, attributes: str) -> None:
+        """A hidden span or an advert is left out of its block, which goes on after it."""
+        if closing:
+            del self._muted[-1:]
+        elif self._muted or not _UNREAD.isdisjoint(label_of(tag, attributes).split(".")):
+            self._muted.append(tag)
+
     def _add_text(self, raw: str) -> None:
-        if raw:
+        if raw and not self._muted:
             self._pieces.append(text := unescape(raw))
             self._link_chars += len(text.strip()) if self._in_link else 0
 
@@ -101,7 +116,7 @@ class Page:
         if text := " ".join("".join(self._pieces).split()):
             self.tokens.append(TEXT)
             self.blocks.append(Block(text, min(self._link_chars, len(text))))
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._muted, self._link_chars = [], [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
         self._end_block()

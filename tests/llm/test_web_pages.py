@@ -2,6 +2,7 @@
 
 import re
 from functools import reduce
+from html import unescape
 
 import pytest
 from hypothesis import given, settings
@@ -20,7 +21,7 @@ LAYOUTS = {
     "marked": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header>{title}
         </header>{body}<div class="share-bar">{noise}</div><footer>{noise}</footer></article>
         <section id=comments><article><p>{noise}{noise}</article></section></main>""",
-    "classes": """<div class="page has-sidebar"><div id=topMenu>{menu}</div><div class=post-{n}>
+    "classes": """<div class="page has-sidebar"><div id=topMenu>{menu}</div><div class=post-10{n}>
         {title}<div class=entry>{body}<div class="ad">{noise}</div></div></div>
         <div class=cookie-notice>OK</div></div><div class=comment><p>{noise}{noise}</div>""",
     "unnamed": """<div>{menu}</div><div><p>{fixed}</p></div><div class=x1>{title}{body}
@@ -128,4 +129,4 @@ def test_the_sample_pages_give_the_blocks_of_their_article_element(spark, medium
     for page in read_corpus(spark, medium_data, "pages").collect():
         inside = re.sub("</?(b|br)>", "", re.search("<article>(.*)</article>", page.html, re.S)[1])
         blocks = (" ".join(block.split()) for block in re.split("<[^>]*>", inside))
-        assert found[page.page_id].text == "\n\n".join(filter(None, blocks)).replace("&amp;", "&")
+        assert found[page.page_id].text == unescape("\n\n".join(filter(None, blocks)))
