@@ -68,10 +68,9 @@ def edit_classes(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
     texts = keyed.dropna().groupBy("digest", "text").agg(F.min("doc_id").alias("node"))
-    texts = store(texts.withColumn("bands", _runs(fingerprint("text"), BAND_BYTES)))
-    buckets = texts.selectExpr(
-        "node", "explode(transform(bands, (band, place) -> xxhash64(place, band))) AS bucket"
-    )
+    texts = store(texts.withColumn("fingerprint", fingerprint("text")))
+    bands = F.transform(_runs(F.col("fingerprint"), BAND_BYTES), lambda b, n: F.xxhash64(n, b))
+    buckets = texts.select("node", F.explode(bands).alias("bucket"))
 
     firsts = buckets.groupBy("bucket").agg(F.min("node").alias("other"))
     early = _verified(skew_join(buckets, firsts, ["bucket"]), texts, max_edits)
