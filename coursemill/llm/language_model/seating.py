@@ -54,7 +54,7 @@ class Restaurant:
     def _further_tables(
         self, others: np.ndarray, opening: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
-        """A binomial with the mean and variance that the saddle point of the exact law has.
+        """A gamma mixture of binomials with the mean and variance of the law's saddle point.
 
         The saddle point ``z`` solves ``opening * z * (1 - z) ** (discount - 1) = others``.
         """
@@ -64,6 +64,12 @@ class Restaurant:
             log_z, log_gap = -np.logaddexp(0, -logit), -np.logaddexp(0, logit)
             logit -= (log_z - rest * log_gap - target) / (np.exp(log_gap) + rest * np.exp(log_z))
         mean = -np.expm1(self.discount * log_gap) * opening / self.discount
-        fixed = others * np.exp(log_gap) / (np.exp(log_gap) + rest * np.exp(log_z))
-        trials = np.clip(np.ceil(mean**2 / np.maximum(fixed, 1e-30)), 1, others)
-        return random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+        variance = mean - others * np.exp(log_gap) / (np.exp(log_gap) + rest * np.exp(log_z))
+        # The rarer of the two choices, opening a table or joining one, is what is drawn.
+        rarer = np.clip(np.minimum(mean, others - mean), 1e-300, None)
+        dispersion = variance / rarer
+        excess = np.maximum(dispersion - 1, 1e-9)
+        rarer = random.gamma(rarer / excess, excess)
+        trials = np.floor(rarer / np.clip(1 - dispersion, 1e-3, 1)) + 1
+        drawn = np.minimum(random.binomial(trials.astype(np.int64), rarer / trials), others)
+        return np.where(2 * mean > others, others - drawn, drawn)
