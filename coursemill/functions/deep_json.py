@@ -31,8 +31,12 @@ def unfolded(value: Column) -> Column:
     def plain(piece: Column, n: Column) -> Column:
         return F.when(n % 2 == 0, piece).otherwise(F.unhex(piece).cast("string"))
 
-    pieces = F.split(F.replace(F.to_json(value), F.lit(_FOLD_END), F.lit(_FOLD_START)), _FOLD_START)
-    return F.array_join(F.transform(pieces, plain), "")
+    def whole(text: Column) -> Column:
+        pieces = F.split(F.replace(text, F.lit(_FOLD_END), F.lit(_FOLD_START)), _FOLD_START)
+        joined = F.array_join(F.transform(pieces, plain), "")
+        return F.when(text.contains(_FOLD_END), joined).otherwise(text)
+
+    return bind(F.to_json(value), whole)
 
 
 def refolded(value: Column) -> Column:
