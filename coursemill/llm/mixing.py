@@ -25,7 +25,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 Weights = Sequence[float] | Mapping[str | None, float]
 
 _TOLERANCE, _MAX_NEWTON_STEPS = 1e-6, 200
-_ROUNDING_BLOCKS = 4096
+# No block of priorities this narrow is expected to hold over a thousandth of a source.
+_BLOCKS_PER_UNIT = 256
 
 
 def plan_mixture(
@@ -151,12 +152,12 @@ def _newton_step(histogram: DataFrame, state: DataFrame, max_copies: int) -> Dat
 
 
 def _with_rates(sized: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:
-    """Add the ``rate``, its ``fraction`` and a ``priority`` from 0 to 1 for being rounded up.
+    """Add the ``rate``, its ``fraction`` and a ``priority`` for being rounded up, lowest first.
 
-    This is Pareto sampling (Rosén, 1997): the priority is below one half with a probability equal
-    to the fraction, so a cutoff near there keeps each document's expected copies at its rate.
+    This is Pareto sampling (Rosén, 1997): the priority is negative with a probability equal to the
+    fraction, so a cutoff near zero keeps each document's expected copies at its rate.
     """
-    priority = "draw * (1 - fraction) / (draw * (1 - fraction) + (1 - draw) * fraction)"
+    priority = "ln(draw / (1 - draw)) - ln(fraction / (1 - fraction))"
     return (
         skew_join(sized, tilts, ["origin"])
         .withColumn("rate", _rate(max_copies))
@@ -171,7 +172,7 @@ def _cutoffs(sized: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:
     ties = between.groupBy("origin", "priority").agg(
         F.expr("sum(size) AS words"), F.expr("sum(size * fraction) AS owed")
     )
-    ties = store(ties.withColumn("block", F.floor(F.col("priority") * _ROUNDING_BLOCKS)))
+    ties = store(ties.withColumn("block", F.floor(F.col("priority") * _BLOCKS_PER_UNIT)))
     owed = ties.groupBy("origin").agg(F.sum("owed").alias("owed"))
     queued = sum_before(ties.drop("owed"), "origin", "block", "priority", "words", "ahead")
     served = skew_join(queued, owed, ["origin"]).where("ahead + words / 2 <= round(owed, 3)")
