@@ -6,6 +6,7 @@ each token would cost many times the text, so rows that go the same way travel a
 compressed Arrow table.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -19,7 +20,9 @@ from coursemill.llm.words import split_words
 
 # The token that ends every text is also the context of its first word.
 END = 0
-CHUNK_BYTES = 8 * 1024 * 1024
+# While a batch of text is turned into blocks, a task holds about thirty times its size.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+BACKLOG_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,11 @@ def token_pairs(texts: pa.Array) -> tuple[pa.Table, np.ndarray]:
     return pa.table({"context": np.roll(tokens, 1), "word": tokens}), words.counts + 1
 
 
+def release_memory() -> None:
+    """Hand back what Arrow keeps of earlier steps. A worker is reused, and numpy cannot use it."""
+    pa.default_memory_pool().release_unused()
+
+
 def pack(table: pa.Table) -> bytes:
     """A table as a block."""
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
@@ -82,18 +90,36 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def summed(tables: Iterable[pa.Table], keys: list[str], backlog: int = 2_000_000) -> pa.Table:
-    """The sums of all other columns by key. Beside them only about ``backlog`` rows are held."""
-
-    def reduce(parts: list[pa.Table]) -> pa.Table:
-        values = [name for name in parts[0].column_names if name not in keys]
-        groups = pa.concat_tables(parts).group_by(keys, use_threads=False)
-        return groups.aggregate([(name, "sum") for name in values]).rename_columns(keys + values)
-
-    parts, waiting = [], 0
-    for table in tables:
-        if waiting > backlog:
-            parts, waiting = [reduce(parts)], 0
-        parts.append(table)
-        waiting += len(table)
-    return reduce(parts)
+def summed(table: pa.Table, keys: list[str]) -> pa.Table:
+    """The sums of all other columns by key."""
+    values = [name for name in table.column_names if name not in keys]
+    sums = table.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in values])
+    return sums.rename_columns(keys + values)
+
+
+def merged(batches: Iterable[pa.RecordBatch], keys: list[str]) -> pa.Table:
+    """The sums by key of a group of blocks, sorted. Only ``BACKLOG_ROWS`` ever wait beside them."""
+    release_memory()
+    parts, waiting = defaultdict(list), 0
+    for row in records(batches):
+        table = unpack(row["block"])
+        for name in table.column_names:
+            parts[name].append(table[name].to_numpy().copy())
+        if (waiting := waiting + len(table)) > BACKLOG_ROWS:
+            parts, waiting = {name: [sums] for name, sums in _sorted_sums(parts, keys).items()}, 0
+    return pa.table(_sorted_sums(parts, keys))
+
+
+def _sorted_sums(parts: dict[str, list[np.ndarray]], keys: list[str]) -> dict[str, np.ndarray]:
+    """Takes the columns out of ``parts`` one at a time, so that few copies exist at once."""
+    columns = {name: np.concatenate(parts.pop(name)) for name in list(parts)}
+    order = np.lexsort([columns[key] for key in reversed(keys)])
+    first = np.arange(len(order)) == 0
+    for name in columns:
+        columns[name] = columns[name][order]
+        if name in keys:
+            first[1:] |= columns[name][1:] != columns[name][:-1]
+    starts = np.flatnonzero(first)
+    for name, values in columns.items():
+        columns[name] = values[starts] if name in keys else np.add.reduceat(values, starts)
+    return columns

@@ -15,12 +15,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.llm.batches import distinct, group_function, text_slices
+from coursemill.llm.batches import distinct, group_function
 from coursemill.llm.language_model.grid import (
-    CHUNK_BYTES,
+    SMALL_BATCHES,
     Grid,
     blocks_by_cell,
     pack,
+    release_memory,
     summed,
     text_bytes,
     token_pairs,
@@ -53,7 +54,8 @@ def score_texts(model: LanguageModel, docs: DataFrame, waves: int = 3) -> DataFr
     replicas = {cell: math.ceil(load * tasks / shape.n_tokens) for cell, load in loads}
 
     wave = F.pmod(F.xxhash64("doc_id"), F.lit(waves))
-    scored = union_all(store(_score(model, docs.where(wave == n), replicas)) for n in range(waves))
+    parts = (_score(model, docs.where(wave == n), replicas) for n in range(waves))
+    scored = union_all(store(part, SMALL_BATCHES) for part in parts)
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
@@ -81,14 +83,13 @@ def _deal_tokens(
     grid: Grid, replicas: dict[int, int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch["text"], CHUNK_BYTES):
-            pairs, counts = token_pairs(batch["text"][part])
-            ids = batch["doc_id"][part].take(np.repeat(np.arange(len(counts)), counts))
-            blocks = blocks_by_cell(pairs.append_column("doc_id", ids), grid)
-            for row in blocks:
-                draw = xxhash.xxh3_64_intdigest(row["block"])
-                row["replica"] = draw % replicas.get(row["cell"], 1)
-            yield pa.RecordBatch.from_pylist(blocks).select([*_TASK, "block"])
+        pairs, counts = token_pairs(batch["text"])
+        ids = batch["doc_id"].take(np.repeat(np.arange(len(counts)), counts))
+        blocks = blocks_by_cell(pairs.append_column("doc_id", ids), grid)
+        for row in blocks:
+            row["replica"] = xxhash.xxh3_64_intdigest(row["block"]) % replicas.get(row["cell"], 1)
+        yield pa.RecordBatch.from_pylist(blocks).select([*_TASK, "block"])
+    release_memory()
 
 
 def _ask(grid: Grid, tokens: pa.Table) -> pa.Table:
@@ -107,6 +108,7 @@ def _ask(grid: Grid, tokens: pa.Table) -> pa.Table:
 
 def _answer(questions: pa.Table, band: pa.Table) -> pa.Table:
     """The count of each word asked for and its tables in each seating; zeros if it is unknown."""
+    release_memory()
     columns = {}
     for row in band.to_pylist():
         table = unpack(row["block"])
@@ -165,11 +167,11 @@ class _CellModel:
 
         self.pairs, self.discounted = pd.Index([], np.uint64), np.zeros(1)
         if "lone" in tables:
-            pairs = pa.concat_tables([tables["lone"], tables["repeated"]])
+            lone, repeated = tables["lone"], tables["repeated"]
             seatings = [np.asarray(table["tables"]) for role, table in blocks if role == "tables"]
-            served = np.append(np.ones(len(tables["lone"])), np.mean(seatings, axis=0))
-            self.pairs = pd.Index(_pair_keys(pairs))
-            self.discounted = np.append(np.asarray(pairs["count"]) - contexts.discount * served, 0)
+            reduced = np.asarray(repeated["count"]) - contexts.discount * np.mean(seatings, axis=0)
+            self.pairs = pd.Index(np.append(_pair_keys(lone), _pair_keys(repeated)))
+            self.discounted = np.r_[np.full(len(lone), 1 - contexts.discount), reduced, 0]
 
     def score(self, tokens: pa.Table) -> pa.Table:
         """The sums of each document. An unseen pair finds the last discounted count, which is 0."""
@@ -186,11 +188,12 @@ class _CellModel:
             "base_score": self.base[word],
             "score": np.log10((own + backoff) / self.seats[context]),
         }
-        return summed([pa.table(terms)], ["doc_id"])
+        return summed(pa.table(terms), ["doc_id"])
 
 
 def _score_cell(shape: Shape, tokens: pa.Table, known: pa.Table) -> pa.Table:
     if not len(tokens):
         return pa.table({})
     model = _CellModel(shape, known)
+    release_memory()
     return pa.concat_tables(model.score(unpack(block)) for block in tokens["block"].to_pylist())

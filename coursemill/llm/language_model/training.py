@@ -19,13 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.llm.batches import text_slices
 from coursemill.llm.language_model.grid import (
-    CHUNK_BYTES,
+    SMALL_BATCHES,
     Grid,
     blocks_by_cell,
+    merged,
     pack,
     records,
+    release_memory,
     summed,
     text_bytes,
     token_pairs,
@@ -88,7 +89,7 @@ def fit_language_model(docs: DataFrame, settings: Settings | None = None) -> Lan
     settings = settings or Settings()
     grid = Grid(max(settings.min_side, math.ceil((text_bytes(docs) / settings.cell_bytes) ** 0.5)))
     counted = docs.select("text").mapInArrow(partial(_count, grid), "cell bigint, block binary")
-    cells = store(counted.groupBy("cell").applyInArrow(_merge_cell, _BLOCKS))
+    cells = store(counted.groupBy("cell").applyInArrow(_merge_cell, _BLOCKS), SMALL_BATCHES)
     margins = cells.mapInArrow(partial(_margins, grid), "band bigint, block binary")
     bands = store(margins.groupBy("band").applyInArrow(_merge_band, _BLOCKS))
     n_tokens, n_words = _totals(bands)
@@ -130,18 +131,17 @@ def _block(role: str, table: pa.Table, cell=-1, band=-1, customers=0, tables=0)
 
 def _count(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch["text"], CHUNK_BYTES):
-            pairs, _ = token_pairs(batch["text"][part])
-            counts = summed([pairs.append_column("count", pa.repeat(1, len(pairs)))], _PAIR)
-            yield pa.RecordBatch.from_pylist(blocks_by_cell(counts, grid))
+        pairs, _ = token_pairs(batch["text"])
+        counts = summed(pairs.append_column("count", pa.repeat(1, len(pairs))), _PAIR)
+        yield pa.RecordBatch.from_pylist(blocks_by_cell(counts, grid))
+    release_memory()
 
 
 def _merge_cell(
     key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A cell's pairs in sorted order: those seen once, and the repeated ones."""
-    pairs = summed((unpack(row["block"]) for row in records(batches)), _PAIR)
-    pairs = pairs.sort_by([(name, "ascending") for name in _PAIR])
+    pairs = merged(batches, _PAIR)
     lone = pc.equal(pairs["count"], 1)
     parts = {"lone": pairs.filter(lone), "repeated": pairs.filter(pc.invert(lone))}
     yield pa.RecordBatch.from_pylist(
@@ -155,9 +155,10 @@ def _merge_cell(
 def _margins(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word's count in a cell, and the fixed tables that it has as a context and as a word."""
     for row in records(batches):
+        release_memory()
         pairs, margins = unpack(row["block"]), []
         for role, band in grid.bands_of(row["cell"]).items():
-            sums = summed([pairs.select([role, "count"])], [role])
+            sums = summed(pairs.select([role, "count"]), [role])
             count, lone = np.asarray(sums["count"]), row["role"] == "lone"
             columns = {
                 "word": sums[role],
@@ -172,7 +173,7 @@ def _margins(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 def _merge_band(
     key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    words = summed((unpack(row["block"]) for row in records(batches)), ["word"]).sort_by("word")
+    words = merged(batches, ["word"])
     totals = {"customers": np.sum(words["count"]), "tables": len(words)}
     yield pa.RecordBatch.from_pylist([_block("counts", words, band=key[0].as_py(), **totals)])
 

@@ -24,9 +24,9 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, settings: dict[str, str] | None = None) -> DataFrame:
     """Compute rows into the shared folder, and give the disk of their shuffles back at once."""
-    with session_settings(rows.sparkSession, SHUFFLE_CLEANUP):
+    with session_settings(rows.sparkSession, SHUFFLE_CLEANUP | (settings or {})):
         return materialize(rows)
 
 
