@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,12 +82,14 @@ def _score(model: LanguageModel, docs: DataFrame, replicas: dict[int, int]) -> D
 def _deal_tokens(
     grid: Grid, replicas: dict[int, int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The replica goes by partition, so that a recomputed task sends each token the same way."""
+    partition = TaskContext.get().partitionId()
     for batch in batches:
         pairs, counts = token_pairs(batch["text"])
         ids = batch["doc_id"].take(np.repeat(np.arange(len(counts)), counts))
         blocks = blocks_by_cell(pairs.append_column("doc_id", ids), grid)
         for row in blocks:
-            row["replica"] = xxhash.xxh3_64_intdigest(row["block"]) % replicas.get(row["cell"], 1)
+            row["replica"] = partition % replicas.get(row["cell"], 1)
         yield pa.RecordBatch.from_pylist(blocks).select([*_TASK, "block"])
     release_memory()
 
