@@ -147,7 +147,7 @@ def test_nothing_needs_one_task_a_broadcast_or_python(spark, small_data, job):
 def test_a_deep_table_parses_each_body_once_and_reads_one_crawl(spark, small_data):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(entities.extract_skills(spark, small_data))
-    assert plan.count("parseJson") == 1
+    assert plan.count("concat([, body#") == plan.count("FileScan") == 1
     assert "EqualTo(crawl_date" in plan and "EqualTo(http_status,200)" in plan
     assert "wp_in_fs_id" not in plan
 
