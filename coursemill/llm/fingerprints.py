@@ -51,8 +51,17 @@ def shared_bands(left: Column, right: Column) -> Column:
 
 
 def edit_distance(left: Column, right: Column, max_edits: int = MAX_EDITS) -> Column:
-    """The edit distance between two texts in code points, or null if it exceeds ``max_edits``."""
-    return F.nullif(F.levenshtein(left, right, max_edits), F.lit(-1))
+    """The edit distance between two texts in code points, or null if it exceeds ``max_edits``.
+
+    Spark's ``levenshtein`` takes time quadratic in the length, even with a threshold. This is
+    linear.
+    """
+
+    def distances(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        pairs = zip(lefts.to_pylist(), rights.to_pylist(), strict=True)
+        return pa.array([None if None in p else _edits(*p, max_edits) for p in pairs], pa.int32())
+
+    return text_function(distances, "int")(left, right)
 
 
 def edit_classes(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -110,6 +119,26 @@ def _equal_runs(left: Column, right: Column, length: int) -> Column:
     return F.size(F.array_remove(agreements, False))
 
 
+def _edits(a: str, b: str, most: int) -> int | None:
+    """Follow each diagonal as far as so many edits reach (Landau and Vishkin, 1989)."""
+    goal, reach = len(b) - len(a), {0: -1}
+    for edits in range(most + 1 if abs(goal) <= most else 0):
+        before, reach = reach, {}
+        for shift in range(max(-edits, -len(a)), min(edits, len(b)) + 1):
+            moves = (shift, 1), (shift + 1, 1), (shift - 1, 0)
+            furthest = max(before[origin] + step for origin, step in moves if origin in before)
+            place, end, stride = furthest, min(len(a), len(b) - shift), 1
+            while stride and place < end:
+                if a[place : place + stride] == b[place + shift : place + shift + stride]:
+                    place, stride = place + stride, 2 * stride
+                else:
+                    stride //= 2
+            reach[shift] = min(place, end)
+        if reach.get(goal) == len(a):
+            return edits
+    return None
+
+
 def _sampled_steps() -> dict[int, list[tuple[int, int]]]:
     """The samples that each step overwrites, each with a chance of 1 in the steps so far.
 

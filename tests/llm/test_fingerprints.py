@@ -6,7 +6,13 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from coursemill.llm import jobs
-from coursemill.llm.fingerprints import FINGERPRINT_BYTES, edit_classes, fingerprint, likeness
+from coursemill.llm.fingerprints import (
+    FINGERPRINT_BYTES,
+    edit_classes,
+    edit_distance,
+    fingerprint,
+    likeness,
+)
 from coursemill.llm.tables import read_corpus
 from tests.llm.corpus import by_id, documents, prose, smallest_reachable
 from tests.support import assert_rows, frame
@@ -41,6 +47,14 @@ def test_a_fingerprint_depends_on_the_whole_text_and_on_nothing_else(spark):
     assert prints[0] == prints[1] == bytes(FINGERPRINT_BYTES) and len(set(prints)) == len(texts) - 1
 
 
+def test_verification_agrees_with_the_full_edit_distance(spark):
+    draw = random.Random(9)
+    texts = ["".join(draw.choices("aab😀", k=draw.randrange(12))) for _ in range(120)]
+    pairs = frame(spark, combinations([*texts, None], 2), "a string, b string")
+    expected = F.expr("if(levenshtein(a, b) <= 4, levenshtein(a, b), NULL)")
+    assert pairs.where(~edit_distance(F.col("a"), F.col("b"), 4).eqNullSafe(expected)).isEmpty()
+
+
 def test_classes_match_comparing_all_pairs(spark):
     draw, texts = random.Random(8), []
     for n in range(12):
