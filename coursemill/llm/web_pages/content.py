@@ -15,6 +15,8 @@ FURNITURE = frozenset(
     related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
     widget""".split()
 )
+# Those that mark the article's own parts.
+CONTENT = frozenset("article content entry main post story".split())
 MIN_TEMPLATE_SIGHTINGS = 3
 MAX_LINK_SHARE = 0.8
 MIN_PROSE_SHARE = 0.2
@@ -47,11 +49,10 @@ def article_blocks(wrapper: Node, n_pages: int) -> list[int]:
     ones stand. Inside the article, the host's fixed texts and lists of links are left out.
     """
     places = _without_furniture(list(_places(wrapper, (), n_pages)))
-    places = [place for place in places if any(e.tag == "main" for e in place.path)] or places
+    places = [place for place in places if _has_tag(place.path, "main")] or places
     chosen = _marked_article(places) or _heaviest_region(places)
     if not any(place.within("h1") for place in chosen):
-        headlines = (p for p in places if p.within("h1") and not p.template)
-        chosen += [p for p in headlines if p.within("main") or not p.within("header")][-1:]
+        chosen += list(filter(_is_headline, places))[-1:]
     if any(not place.template for place in chosen):
         chosen = [place for place in chosen if not place.template or place.within("h1")]
     return sorted(block for place in chosen if not _is_menu(place) for block in place.slot.blocks)
@@ -88,15 +89,28 @@ def _grouped(places: list[_Place], keys: Callable[[_Place], Iterable]) -> dict:
 
 
 def _without_furniture(places: list[_Place]) -> list[_Place]:
-    """An element that holds the headline and most of the text is a frame, whatever its name."""
+    """Whatever its name, an element is a frame if it has the headline and most unmarked text."""
     marked = _grouped(places, lambda p: (e for e in p.path if not e.words.isdisjoint(FURNITURE)))
-    furniture = {
+    frames = {
         element
         for element, inside in marked.items()
-        if not any(e.tag in ("h1", "main") for p in inside for e in p.path[p.path.index(element) :])
-        or _weight(inside) <= _weight(places) / 2
+        if any(_is_headline(p) or _has_tag(p.path[p.path.index(element) :], "main") for p in inside)
     }
-    return [place for place in places if furniture.isdisjoint(place.path)]
+    places = [place for place in places if (marked.keys() - frames).isdisjoint(place.path)]
+    light = {e for e in frames if 2 * _weight(p for p in places if e in p.path) <= _weight(places)}
+    return [place for place in places if light.isdisjoint(place.path)]
+
+
+def _has_tag(path: Iterable[_Element], tag: str) -> bool:
+    return any(element.tag == tag for element in path)
+
+
+def _is_headline(place: _Place) -> bool:
+    """An ``h1`` in the page's header is the site's name, unless it is known to vary."""
+    if place.template or not _has_tag(place.path, "h1"):
+        return False
+    varies = place.slot.lowest_hash != place.slot.highest_hash
+    return varies or place.within(*CONTENT) or not place.within("header", "banner")
 
 
 def _marked_article(places: list[_Place]) -> list[_Place]:

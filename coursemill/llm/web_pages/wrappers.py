@@ -169,8 +169,8 @@ def _fold_repeats(nodes: Sequence[Node]) -> tuple[Node, ...]:
                 start += 1
                 continue
             run = nodes[start:end]
-            rounds = run if period == 1 else [Node(GROUP, part) for part in batched(run, period)]
-            folded.append(_align_all(rounds)._replace(repeated=True))
+            copies = run if period == 1 else [Node(GROUP, part) for part in batched(run, period)]
+            folded.append(_align_all(copies)._replace(repeated=True))
             start = end
         nodes = folded
     return tuple(nodes)

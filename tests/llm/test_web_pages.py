@@ -26,6 +26,9 @@ LAYOUTS = {
         <div class=cookie-notice>OK</div></div><div class=comment><p>{noise}{noise}</div>""",
     "unnamed": """<div>{menu}</div><div><p>{fixed}</p></div><div class=x1>{title}{body}
         <div class=x2>Tell a friend</div>{menu}</div><div class=x3><p>{noise}</p></div>""",
+    "blog": """<div class=banner><h1>Site</h1></div><div class="post has-comments">
+        <div class=entry-header>{title}</div><div class=entry-content>{body}</div></div>
+        <ol class=commentList><li><p>{noise}{fixed}</ol>""",
     "table": """<form><table><tr><td>{menu}<td>{title}{body}<tr><td>{fixed}</table>
         <form><p>{noise}<button>Send</button></form></form>""",
 }
@@ -99,6 +102,12 @@ def test_the_article_and_nothing_else_is_extracted(spark, layout):
     assert_rows(extracted(spark, rows), [(n, site(layout, n)[1]) for n in range(8)])
 
 
+def test_a_page_that_names_its_parts_needs_no_other_page_of_its_host(spark):
+    sites = [site(layout, n) for layout in ("marked", "classes", "blog") for n in (0, 1)]
+    rows = [(n, f"//{n}.example", html) for n, (html, _) in enumerate(sites)]
+    assert_rows(extracted(spark, rows), [(n, text) for n, (_, text) in enumerate(sites)])
+
+
 def test_wrappers_do_not_depend_on_partitioning_and_a_full_one_loses_nothing(spark):
     sites = [site(layout, n) for layout in ("marked", "classes") for n in range(1, 9)]
     given = pages(spark, [(n, "//host.example", html) for n, (html, _) in enumerate(sites)])
