@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from coursemill.functions.deep_json import parse_any_depth
 from coursemill.functions.values import decode
+from coursemill.operators.joins import union_all
 from coursemill.operators.table_sets import stack_tables, summarize_tables
 from coursemill.plans.warehouse import detail, endpoints, marts, work_lists
 from coursemill.plans.warehouse.catalog import Warehouse, layer_of
@@ -42,24 +43,28 @@ def refresh(warehouse: Warehouse, transport: Transport) -> None:
     map_concurrently(warehouse.spark, lambda n: marts.reload_mart(warehouse, n, day), unfinished)
 
 
-def refresh_at(warehouse: Warehouse, transport: Transport, moment: datetime) -> None:
-    """Stage the newest answers and merge them into the two histories that are dated to the second.
+def refresh_at(warehouse: Warehouse, transports: Mapping[datetime, Transport]) -> None:
+    """Stage each moment's answers, and merge them into the two histories that keep the time of day.
 
-    ``moment`` is UTC, and moments must come in order. Unchanged answers add no version.
+    Moments are UTC and must come in order. Several of them are merged in one rewrite. Unchanged
+    answers add no version.
     """
-    moment = moment.replace(microsecond=0)
-    tables = {name: warehouse[f"{name}_intraday"] for name in HISTORIES}
-    for table in tables.values():
-        table.require_in_order(moment)
-    _refresh_staging(warehouse, transport, moment)
+    moments = sorted(transports)
+    pending = {name: warehouse[f"{name}_intraday"].dates_to_replay(moments) for name in HISTORIES}
+    for moment in moments:
+        _refresh_staging(warehouse, transports[moment], moment)
+
+    def stamped(staging: str, moment: datetime) -> DataFrame:
+        stamp = F.expr(f"TIMESTAMP_NTZ '{moment}'")
+        return _staged(warehouse, staging, moment).withColumn("crawl_date", stamp)
 
     def merge(name: str) -> None:
-        source = detail.TABLES[name]
-        snapshot = source.rows(*(_staged(warehouse, staging, moment) for staging in source.staging))
-        history = replace(HISTORIES[name], date_column="effective_at")
-        history.merge_into(tables[name], materialize(snapshot.drop("effective_date")), moment)
+        source, history = detail.TABLES[name], replace(HISTORIES[name], date_column="effective_at")
+        staged = (union_all(stamped(table, m) for m in pending[name]) for table in source.staging)
+        snapshots = source.rows(*staged).withColumnRenamed("effective_date", history.date_column)
+        history.merge_into(warehouse[f"{name}_intraday"], materialize(snapshots), pending[name])
 
-    map_concurrently(warehouse.spark, merge, [n for n in tables if not tables[n].holds(moment)])
+    map_concurrently(warehouse.spark, merge, filter(pending.get, pending))
 
 
 def _staged(warehouse: Warehouse, name: str, load: date) -> DataFrame:
@@ -115,8 +120,8 @@ def intraday_refresh(
     warehouse = Warehouse(spark, folder)
     days = [] if moment else RecordedTransport(spark, data_dir).crawl_dates()
     schedule = [datetime.combine(day, clock) for day in days for clock in INTRADAY_TIMES]
-    for due in [moment] if moment else schedule:
-        refresh_at(warehouse, MomentTransport(spark, data_dir, due), due)
+    moments = [moment.replace(microsecond=0)] if moment else schedule
+    refresh_at(warehouse, {due: MomentTransport(spark, data_dir, due) for due in moments})
 
     def versions(name: str, title: str, state: str) -> DataFrame:
         shown = "id", "version", f"{title} AS title", f"{state} AS state", "unit_id"
