@@ -52,7 +52,7 @@ def test_a_stopped_refresh_resumes_and_repeats_no_table(spark, odd_data, folder,
     warehouse, publish = Warehouse(spark, folder), Table.publish
 
     def stop_before_publishing(table, written, schema, mode, load):
-        if table.path.endswith("dds_plans") and load == DAY_2:
+        if table.path.endswith("dds_plans") and load == [DAY_2]:
             raise KeyboardInterrupt
         publish(table, written, schema, mode, load)
 
