@@ -16,7 +16,7 @@ SCHEMAS = {
 }
 
 SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-MAX_BROADCAST_IDS = 4_000_000
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
