@@ -9,8 +9,9 @@ most documents is all of them, and then for each passage.
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import OrderedDict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -37,7 +38,8 @@ def scan_licences(
 
     Returns ``doc_id``, the sorted ``licences`` found and their ``notices``: the licence, the
     coefficient and the passage's ``start`` and ``end`` in code points. Of overlapping notices the
-    closest match stays; a tie goes to the longer template, then to the first licence by name.
+    closest match stays; a tie goes to the longer template, then to the shorter passage, then to
+    the first licence by name.
 
     Texts of any length are scanned whole, and a null or empty one has no notice. Every row is
     judged by its text alone, whatever its id. Other columns are ignored, and no rows give no rows.
@@ -89,22 +91,34 @@ class _Scanner:
         """Every passage with every template that it is close enough to, as a rank and a notice."""
         cuts = [0, *(stop.end() for stop in _SENTENCE_END.finditer(text)), len(text)]
         words, grams = _bigrams(pa.array([text[start:end] for start, end in pairwise(cuts)]))
-        grams, offsets = grams.tolist(), words.offsets.tolist()
-        sentences = np.flatnonzero(words.counts).tolist()
         sizes = [len(template) for _, template in templates]
-        for place, first in enumerate(sentences):
-            for last in (sentences[n] for n in range(place, len(sentences))):
-                passage = grams[offsets[first] : offsets[last + 1] - 1]
-                if len(passage) > 2 * sizes[-1] * self.size_ratio:
-                    break
-                passage = set(passage)
-                smallest = bisect_left(sizes, len(passage) / self.size_ratio)
-                largest = bisect_right(sizes, len(passage) * self.size_ratio)
-                for name, template in templates[smallest:largest]:
-                    dice = 2 * len(passage & template) / (len(passage) + len(template))
-                    if dice >= self.min_dice:
-                        end = cuts[last] + len(text[cuts[last] : cuts[last + 1]].rstrip())
-                        yield (-dice, -len(template)), (name, dice, cuts[first], end)
+        for first, last, passage in _passages(words, grams, int(sizes[-1] * self.size_ratio)):
+            smallest = bisect_left(sizes, len(passage) / self.size_ratio)
+            largest = bisect_right(sizes, len(passage) * self.size_ratio)
+            for name, template in templates[smallest:largest]:
+                dice = 2 * len(passage & template) / (len(passage) + len(template))
+                if dice >= self.min_dice:
+                    end = cuts[last] + len(text[cuts[last] : cuts[last + 1]].rstrip())
+                    yield (-dice, -len(template), end - cuts[first]), (name, dice, cuts[first], end)
+
+
+def _passages(sentences: Words, grams: np.ndarray, most: int) -> Iterator[tuple[int, int, set]]:
+    """The first and last sentence, and the bigrams, of each run with up to ``most`` distinct ones.
+
+    A run whose last sentence adds no bigram equals a shorter one and is left out. Going backwards,
+    bigrams are kept in the order of their next occurrence, so repeated text is never walked again.
+    """
+    grams, offsets, owners = grams.tolist(), sentences.offsets.tolist(), sentences.rows.tolist()
+    next_ends_in = OrderedDict()
+    for first in np.flatnonzero(sentences.counts)[::-1].tolist():
+        for place in reversed(range(offsets[first], min(offsets[first + 1], len(grams)))):
+            next_ends_in[grams[place]] = owners[place + 1]
+            next_ends_in.move_to_end(grams[place], last=False)
+        passage = set()
+        for last, added in groupby(islice(next_ends_in, most + 1), next_ends_in.get):
+            passage = passage.union(added)
+            if len(passage) <= most:
+                yield first, last, passage
 
 
 def _without_overlaps(matches: Iterator[tuple]) -> list[tuple]:

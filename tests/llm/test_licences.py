@@ -50,6 +50,17 @@ def test_size_bounds_lose_no_match(spark):
         assert max(scores, default=0) == pytest.approx(best if best >= 0.8 else 0)
 
 
+def test_a_passage_is_bounded_by_its_distinct_bigrams_and_not_by_its_length(spark):
+    text = "a b c d e\n" + "x\n" * 20_000 + "f g h i j"
+    [row] = scan_licences(documents(spark, [(1, text)]), [("T", "a b c d e x f g h i j")]).collect()
+    assert row.notices == [("T", 20 / 21, 0, len(text))]
+
+
+def test_every_repeat_of_a_notice_is_found(spark):
+    found = scan_licences(documents(spark, [(1, "All rights reserved. " * 20_000)]))
+    assert_rows(found.selectExpr("size(notices)", "array_min(notices.dice)"), [(20_000, 1.0)])
+
+
 def test_odd_rows(spark):
     notice = "Licensed under CC BY-SA 4.0"
     docs = [
