@@ -26,7 +26,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Rows without words or id all stay."""
+    """Keep the smallest id of each group of near copies, once even if its row is repeated.
+
+    Rows without words or id all stay.
+    """
     return drop_near_duplicates(docs)
 
 

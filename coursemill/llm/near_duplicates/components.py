@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coursemill.llm.near_duplicates.crowds import links_between_components
 from coursemill.llm.near_duplicates.forest import find_neighbours, sketch
 from coursemill.llm.near_duplicates.shingles import Similarity
-from coursemill.llm.tables import join_ids, store, without_documents
+from coursemill.llm.tables import join_ids, store
 from coursemill.operators.graphs import connected_components
 from coursemill.operators.joins import skew_join
 
@@ -54,8 +54,18 @@ def find_components(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFrame:
-    """The rows that :func:`find_components` keeps, with all their columns."""
-    return without_documents(docs, find_components(docs, similarity).where("NOT kept"))
+    """The rows that :func:`find_components` keeps, with all their columns.
+
+    Rows that repeat an id and its text are copies too, and one of them stays. Rows without words or
+    without an id all stay.
+    """
+    found = find_components(docs, similarity).where("doc_id IS NOT NULL AND n_shingles > 0")
+    copied = store(found.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    single = join_ids(docs, copied.select("doc_id"), "left_anti").to(docs.schema)
+    if (repeated := copied.where("kept").select("doc_id")).isEmpty():
+        return single
+    once = join_ids(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.union(once.to(docs.schema))
 
 
 def _confirmed_links(neighbours: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -7,7 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursemill.llm import jobs, jobs_sql
-from coursemill.llm.near_duplicates.components import NEAR_COPY, find_components
+from coursemill.llm.near_duplicates.components import (
+    NEAR_COPY,
+    drop_near_duplicates,
+    find_components,
+)
 from coursemill.llm.near_duplicates.crowds import links_between_components
 from coursemill.llm.near_duplicates.forest import find_neighbours, sketch
 from coursemill.llm.tables import join_ids
@@ -91,6 +95,14 @@ def test_the_threshold_and_odd_rows(spark):
     assert find_components(documents(spark, [])).isEmpty()
 
 
+def test_one_row_of_a_group_stays_even_if_its_smallest_id_is_repeated(spark):
+    unlinked = [(4, ""), (4, ""), (None, "a b"), (None, "a b")]
+    docs = documents(spark, [*[(1, "a b")] * 3, *[(2, "A b")] * 2, (3, "c"), *unlinked])
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.select("doc_id", "text"), [(1, "a b"), (3, "c"), *unlinked])
+
+
 @pytest.mark.parametrize("max_broadcast", [1, 2])
 def test_ids_are_broadcast_only_up_to_their_bound(spark, max_broadcast):
     docs, ids = documents(spark, enumerate("abc")), spark.range(2).toDF("doc_id")
