@@ -78,8 +78,7 @@ def edit_classes(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     keyed = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
     texts = keyed.dropna().groupBy("digest", "text").agg(F.min("doc_id").alias("node"))
     texts = store(texts.withColumn("fingerprint", fingerprint("text")))
-    bands = F.transform(_runs(F.col("fingerprint"), BAND_BYTES), lambda b, n: F.xxhash64(n, b))
-    buckets = texts.select("node", F.explode(bands).alias("bucket"))
+    buckets = store(_buckets(texts, max_edits))
 
     firsts = buckets.groupBy("bucket").agg(F.min("node").alias("other"))
     early = _verified(skew_join(buckets, firsts, ["bucket"]), texts, max_edits)
@@ -95,6 +94,20 @@ def edit_classes(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     return skew_join(keyed, classes, ["digest"], "left").select("doc_id", "class_id")
 
 
+def _buckets(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Each ``node`` in a ``bucket`` for every band, with texts of about its length only.
+
+    An edit changes the length by one at most. So a text also enters the next range of lengths if
+    ``max_edits`` insertions reach it, and no two linked texts are kept apart.
+    """
+    width = 4 * (max_edits + 1)
+    ranges = f"sequence(length(text) div {width}, (length(text) + {max_edits}) div {width})"
+    ranged = texts.select("node", "fingerprint", F.explode(F.expr(ranges)).alias("lengths"))
+    bands = _runs(F.col("fingerprint"), BAND_BYTES)
+    keys = F.transform(bands, lambda band, n: F.xxhash64("lengths", n, band))
+    return ranged.select("node", F.explode(keys).alias("bucket"))
+
+
 def _verified(candidates: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     pairs = candidates.selectExpr("least(node, other) AS low", "greatest(node, other) AS high")
     pairs = pairs.where("low < high").distinct()

@@ -69,6 +69,12 @@ def test_classes_match_comparing_all_pairs(spark):
     assert_rows(edit_classes(documents(spark, enumerate(texts)), max_edits=4), expected.items())
 
 
+def test_a_text_that_keeps_growing_stays_one_class_over_all_its_lengths(spark):
+    text = " ".join(prose(3, 300))
+    rows = [(n, text[: 900 + 2 * n]) for n in range(30)]
+    assert_rows(edit_classes(documents(spark, rows), max_edits=2), [(n, 0) for n in range(30)])
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None), (2, ""), (3, "some text"), (3, "some text"), (None, "some text"), (None, "x")
