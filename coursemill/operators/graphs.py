@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.functions.values import set_fingerprint
-from coursemill.operators.joins import skew_join, union_all
+from coursemill.operators.joins import null_safe_join, skew_join, union_all
 from coursemill.runtime import materialize, scan_together
 
 
@@ -76,34 +76,44 @@ def earliest_stages(tasks: DataFrame) -> DataFrame:
 
     ``tasks`` has the columns ``id``, ``needs`` and ``gives``, the last two being arrays of distinct
     items. A task starts one stage after each of its needs has been given by some task. Needs that
-    no task gives are ignored, and counted in ``unmet``. Tasks meet only through items, never in
-    pairs, and each pass reads just the tasks that are not placed yet.
+    no task gives are ignored, and counted in ``unmet``.
+
+    Tasks meet only through items, never in pairs. Their needs are stored once. A pass looks at the
+    tasks that the last one's items woke, and writes just their ids and the items that are new.
     """
     tasks = materialize(tasks)
-    first = _with_missing(tasks, givers=tasks).selectExpr(
-        "id", "array_except(needs, missing) AS needs", "gives", "bigint(size(missing)) AS unmet"
-    )
-    passes = [materialize(first.withColumn("stage", F.lit(1)))]
-    is_ready = "needs IS NULL OR size(needs) = 0"
-    while not (ready := passes[-1].where(is_ready)).isEmpty():
-        blocked = _with_missing(passes[-1].where("size(needs) > 0"), givers=ready)
-        later = blocked.selectExpr("id", "missing AS needs", "gives", "unmet", "stage + 1 AS stage")
-        passes.append(materialize(later))
-    placed = scan_together(passes).where(is_ready).select("id", "stage", "unmet")
-    return union_all([placed, passes[-1].select("id", "unmet")])
-
-
-def _with_missing(tasks: DataFrame, givers: DataFrame) -> DataFrame:
-    """Add ``missing``: those of a task's needs that none of the givers gives."""
-    given = givers.selectExpr("explode(gives) AS item").distinct()
-    needs = tasks.selectExpr("id", "explode(needs) AS item")
-    missing = skew_join(needs, given, ["item"], "left_anti")
+    gives = tasks.selectExpr("id", "explode(gives) AS item", "false AS awaited")
+    givable = gives.selectExpr("item", "true AS awaited").distinct()
+    needs = tasks.selectExpr("id", "explode_outer(needs) AS item")
+    needs = materialize(skew_join(needs, givable, ["item"], "left"))
+    awaited = needs.where("awaited")
+    links = awaited.unionByName(gives)
+
+    passes = [materialize(_given_by_ready_tasks(links, stage=1))]
+    while not passes[-1].isEmpty():
+        woken = materialize(skew_join(awaited, passes[-1], ["item"], "left_semi").select("id"))
+        of_woken = null_safe_join(links, woken, ["id"], "left_semi")
+        still_open = skew_join(of_woken, scan_together(passes), ["item"], "left_anti")
+        passes.append(materialize(_given_by_ready_tasks(still_open, stage=len(passes) + 1)))
+
     return (
-        union_all([tasks.selectExpr("id", "struct(*) AS task"), missing])
+        skew_join(needs, scan_together(passes), ["item"], "left")
         .groupBy("id")
-        .agg(F.expr("first(task, true) AS task"), F.expr("collect_list(item) AS missing"))
-        .select("task.*", "missing")
+        .agg(
+            F.expr("if(count(stage) = count(awaited), nvl(max(stage), 0) + 1, NULL) AS stage"),
+            F.expr("count(item) - count(awaited) AS unmet"),
+        )
+    )
+
+
+def _given_by_ready_tasks(open_links: DataFrame, stage: int) -> DataFrame:
+    """Of tasks' links to items that nobody has given yet, the items of tasks that await none."""
+    ready = (
+        open_links.groupBy("id")
+        .agg(F.expr("bool_or(awaited) AS waits"), F.expr("collect_list(item) AS items"))
+        .where("NOT waits")
     )
+    return ready.selectExpr("explode(items) AS item", f"{stage} AS stage").distinct()
 
 
 def count_two_hop_targets(first: DataFrame, second: DataFrame, hub_size: int = 100) -> DataFrame:

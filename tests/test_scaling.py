@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursemill import runtime
-from coursemill.operators import joins
+from coursemill.operators import graphs, joins
 from coursemill.operators.dedupe import first_per_key
 from coursemill.operators.graphs import earliest_stages
 from coursemill.operators.history import History
@@ -105,6 +105,22 @@ def test_the_plan_of_the_stages_does_not_grow_with_the_chain(spark):
     assert_rows(stages.select("id", "stage"), [(n, n + 1) for n in range(6)])
 
 
+def test_tasks_that_only_wait_are_not_written_again_at_each_stage(spark, monkeypatch):
+    written = []
+
+    def counted(rows):
+        stored = runtime.materialize(rows)
+        written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(graphs, "materialize", counted)
+    tasks = spark.range(500).selectExpr(
+        "id", "array(if(id < 5, id - 1, id)) AS needs", "array(id) AS gives"
+    )
+    assert earliest_stages(tasks).where("stage IS NULL").count() == 495
+    assert written[:2] == [500, 500] and max(written[2:]) == 1
+
+
 def test_a_large_log_is_parsed_where_it_lies_with_the_same_result(spark, odd_data, monkeypatch):
     jobs = entities.extract_skills, discovery.dq_document_fields, work_lists.keys_external_ids
     spread = [job(spark, odd_data).collect() for job in jobs]
