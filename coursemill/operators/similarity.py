@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemill.functions.values import set_fingerprint
 from coursemill.operators.dedupe import with_group_totals
-from coursemill.operators.joins import skew_join
+from coursemill.operators.joins import fan_out_join, skew_join
 from coursemill.operators.numbering import number_within
 from coursemill.runtime import materialize
 
@@ -57,10 +57,10 @@ def _candidates(ranked: DataFrame, bound: Fraction) -> DataFrame:
     over, under = bound.numerator, bound.denominator
     larger = ranked.where(f"remaining * {under} >= size * {over}")
     smaller = ranked.where(f"remaining * {under + over} >= size * {2 * over}")
-    met = skew_join(
+    met = fan_out_join(
         smaller.toDF("a", "size_a", "element", "remaining_a"),
         larger.toDF("b", "size_b", "element", "remaining_b"),
-        ["element"],
+        "element",
     )
     return (
         met.where("size_a < size_b OR (size_a = size_b AND a < b)")
