@@ -36,7 +36,8 @@ def format_conversations(
 
     A conversation is one piece, number 0. One of more than ``piece_rows`` rows continues in pieces
     1, 2 and so on, so that no task ever holds more of it. ``loss_spans`` has the ``start``, from 0,
-    and the ``length``, in code points, of each text of ``trained_role``.
+    and the ``length``, in code points, of each text of ``trained_role``. A last column, ``whole``,
+    marks a conversation's only piece, so that readers need to gather just the others.
 
     Rows go by ``turn``, nulls last, then by role and text. A null role or text is empty. Repeated
     rows are all kept, texts of any length are whole, and rows without a ``conv_id`` are one
@@ -51,16 +52,15 @@ def format_conversations(
             escape(F.coalesce("text", F.lit(""))).alias("text"),
         ).alias("entry"),
     )
-    pieces = _in_pieces(entries, piece_rows).groupBy("conv_id", "piece")
+    pieces = _in_pieces(entries, piece_rows).groupBy("conv_id", "piece", "whole")
     merged = pieces.agg(_merge_roles(F.sort_array(F.collect_list("entry"))).alias("turns"))
-    laid_out = merged.select(
-        "conv_id", "piece", _parts(F.col("turns"), trained_role).alias("parts")
-    )
+    laid_out = merged.withColumn("parts", _parts(F.col("turns"), trained_role))
     return laid_out.select(
         "conv_id",
         "piece",
         F.array_join("parts.text", "").alias("text"),
         _trained_spans(F.col("parts")).alias("loss_spans"),
+        "whole",
     )
 
 
@@ -84,10 +84,10 @@ def read_loss_texts(formatted: Column, spans: Column) -> Column:
 
 
 def _in_pieces(entries: DataFrame, piece_rows: int) -> DataFrame:
-    """Add ``piece``. Only long conversations are numbered, in sorted ranges over many tasks."""
+    """Add ``piece`` and ``whole``. Only long conversations are numbered, over many tasks."""
     sizes = entries.groupBy("conv_id").count()
     long_ids = store(sizes.where(F.col("count") > piece_rows).select("conv_id"))
-    whole = entries.withColumn("piece", F.lit(0).cast("bigint"))
+    whole = entries.selectExpr("*", "0L AS piece", "true AS whole")
     if long_ids.isEmpty():
         return whole
     long = null_safe_join(entries, long_ids, ["conv_id"], "left_semi")
@@ -95,7 +95,7 @@ def _in_pieces(entries: DataFrame, piece_rows: int) -> DataFrame:
     numbered = number_rows(long, ["conv_id", "entry", "tie_break"], "place")
     firsts = numbered.groupBy("conv_id").agg(F.min("place").alias("first_place"))
     cut = null_safe_join(numbered, firsts, ["conv_id"]).selectExpr(
-        "conv_id", "entry", f"(place - first_place) div {piece_rows} AS piece"
+        "conv_id", "entry", f"(place - first_place) div {piece_rows} AS piece", "false AS whole"
     )
     return null_safe_join(whole, long_ids, ["conv_id"], "left_anti").unionByName(cut)
 

@@ -27,7 +27,7 @@ def test_adjacent_rows_of_one_role_merge_and_only_their_texts_are_trained(spark)
     rows = [(1, 2, "assistant", "b😀"), (1, 0, "user", "q"), (1, 1, "assistant", "a")]
     text = "<turn>user<text>q</turn>\n<turn>assistant<text>a<text>b😀</turn>\n"
     assert_rows(
-        format_conversations(conversations(spark, rows)), [(1, 0, text, [(46, 1), (53, 2)])]
+        format_conversations(conversations(spark, rows)), [(1, 0, text, [(46, 1), (53, 2)], True)]
     )
 
 
@@ -60,6 +60,7 @@ def test_a_hot_conversation_is_cut_into_bounded_pieces_even_among_equal_rows(spa
     )
     sizes = formatted.select("conv_id", "piece", F.size(read_rows(F.col("text"))))
     assert_rows(sizes, [*((1, piece, 10) for piece in range(4)), (1, 4, 3), (2, 0, 1)])
+    assert_rows(formatted.select("conv_id", "whole").distinct(), [(1, False), (2, True)])
     assert read_back(formatted)[1][0] == [row[2:] for row in hot]
 
 
