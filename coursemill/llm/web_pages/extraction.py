@@ -2,9 +2,11 @@
 
 Pages are reduced where they lie to one expression for each distinct shape. A host's shapes are
 aligned in several lanes and then the lanes with each other, so a hot host never meets in one task.
+A host whose wrapper would be too large to travel with each page has a row for each slot instead.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial, reduce
 from itertools import groupby
@@ -16,13 +18,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursemill.llm.batches import text_function
+from coursemill.llm.tables import store
 from coursemill.llm.web_pages.content import article_blocks
 from coursemill.llm.web_pages.markup import Page
-from coursemill.llm.web_pages.wrappers import PAGE, Node, Slot, align, expression_of, from_json
-from coursemill.operators.joins import skew_join
+from coursemill.llm.web_pages.wrappers import GROUP, Node, Slot, align, expression_of, from_json
+from coursemill.operators.joins import skew_join, union_all
 
 _WRAPPERS = "host string, shape bigint, n_pages bigint, wrapper string"
 _CACHED = 1024
+# What is known of a slot, and how the evidence of several pages adds up.
+_EVIDENCE = {
+    "sightings": F.sum,
+    "chars": F.sum,
+    "link_chars": F.sum,
+    "lowest_hash": F.min,
+    "highest_hash": F.max,
+}
+_SLOT = dict.fromkeys(["path", *_EVIDENCE], pa.int64())
+_SLOTS = f"array<struct<{', '.join(f'{name}: bigint' for name in _SLOT)}>>"
 
 
 def host_of(url: Column | str) -> Column:
@@ -34,16 +47,22 @@ def host_of(url: Column | str) -> Column:
 def infer_wrappers(pages: DataFrame, lanes: int = 32, max_nodes: int = 1000) -> DataFrame:
     """The ``wrapper``, as JSON, and the ``n_pages`` of each ``host`` among rows of ``url, html``.
 
-    Shapes are aligned in a fixed order, so the result does not depend on partitioning. A shape that
-    would grow a wrapper beyond ``max_nodes`` is aligned with it at extraction instead.
+    Shapes are aligned in a fixed order, so the result does not depend on partitioning. A wrapper
+    that would exceed ``max_nodes`` is null. Its host has a further row for each slot ``path``, with
+    the ``evidence`` of all its pages, so every page counts either way.
     """
-    shapes = pages.select(host_of("url").alias("host"), "html").dropna()
-    shapes = shapes.mapInArrow(_reduce_pages, _WRAPPERS)
+    hosted = pages.select(host_of("url").alias("host"), "html").dropna()
+    shapes = hosted.mapInArrow(_reduce_pages, _WRAPPERS)
     for width in (lanes, 1):
         laned = shapes.withColumn("lane", F.col("shape") % width).repartition("host", "lane")
         ordered = laned.sortWithinPartitions("host", "lane", "shape")
         shapes = ordered.mapInArrow(partial(_align_lanes, max_nodes), _WRAPPERS)
-    return shapes.drop("shape")
+    wrappers = store(shapes.drop("shape"))
+    oversized = wrappers.where("wrapper IS NULL").select("host")
+    spread = hosted.limit(0) if oversized.isEmpty() else skew_join(hosted, oversized, ["host"])
+    slots = spread.select("host", F.inline(text_function(_slots_of, _SLOTS)("html")))
+    evidence = F.array(*(total(name) for name, total in _EVIDENCE.items())).alias("evidence")
+    return union_all([wrappers, slots.groupBy("host", "path").agg(evidence)])
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -56,10 +75,27 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     other. Other columns are ignored, and no rows give no rows.
     """
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    text = text_function(_extract, "string")("html", "wrapper", "n_pages")
-    return skew_join(hosted, wrappers, ["host"], "left").select(
-        "page_id", "url", text.alias("text")
-    )
+    hosts = wrappers.where("path IS NULL").select("host", "wrapper", "n_pages")
+    wrapped = skew_join(hosted, hosts, ["host"], "left")
+    text = text_function(_extract, "string")("html", "wrapper", "n_pages").alias("text")
+    oversized = F.expr("wrapper IS NULL AND n_pages IS NOT NULL")
+    articles = wrapped.where(~oversized).select("page_id", "url", text)
+    if hosts.where(oversized).isEmpty():
+        return articles
+    informed = _with_evidence(wrapped.where(oversized), wrappers.select("host", "path", "evidence"))
+    text = text_function(_extract_by_paths, "string")("html", "known", "n_pages")
+    return articles.union(informed.select("page_id", "url", text))
+
+
+def _with_evidence(pages: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add what is ``known`` on its host of each slot that a page fills, and of no other."""
+    pages = pages.withColumn("paths", text_function(_slots_of, _SLOTS)("html")["path"])
+    pages = pages.withColumn("layout", F.xxhash64("paths"))
+    layouts = pages.select("host", "layout", "paths").distinct()
+    filled = layouts.select("host", "layout", F.explode("paths").alias("path"))
+    found = skew_join(filled, slots, ["host", "path"]).groupBy("host", "layout")
+    known = found.agg(F.collect_list(F.array_prepend("evidence", F.col("path"))).alias("known"))
+    return skew_join(pages.drop("paths"), known, ["host", "layout"], "left")
 
 
 def _hash(text: str) -> int:
@@ -106,22 +142,62 @@ def _reduce_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _row(host: str, shape: int, n_pages: int, wrapper: Node) -> dict:
-    return {"host": host, "shape": shape, "n_pages": n_pages, "wrapper": json.dumps(wrapper)}
+def _row(host: str, shape: int, n_pages: int, wrapper: Node | None) -> dict:
+    text = pa.scalar(wrapper and json.dumps(wrapper), pa.string())
+    return {"host": host, "shape": shape, "n_pages": n_pages, "wrapper": text}
 
 
 def _align_lanes(max_nodes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each lane's wrapper, or null if it or one of its parts exceeds ``max_nodes``."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for (host, lane), in_lane in groupby(rows, itemgetter("host", "lane")):
-        wrapper, n_pages = None, 0
-        for _, alike in groupby(in_lane, itemgetter("shape")):
-            counted = ((from_json(row["wrapper"]), row["n_pages"]) for row in alike)
-            shape, count = reduce(lambda a, b: (align(a[0], b[0]), a[1] + b[1]), counted)
-            grown = align(wrapper, shape) if wrapper else shape
-            if sum(1 for _ in grown.walk()) <= max_nodes:
-                wrapper = grown
+        wrapper, n_pages, fits = None, 0, True
+        for (_, given), alike in groupby(in_lane, lambda row: (row["shape"], bool(row["wrapper"]))):
+            if fits := fits and given:
+                counted = ((from_json(row["wrapper"]), row["n_pages"]) for row in alike)
+                shape, count = reduce(lambda a, b: (align(a[0], b[0]), a[1] + b[1]), counted)
+                wrapper = align(wrapper, shape) if wrapper else shape
+                fits = sum(1 for _ in wrapper.walk()) <= max_nodes
+            else:
+                count = sum(row["n_pages"] for row in alike)
             n_pages += count
-        yield pa.RecordBatch.from_pylist([_row(host, lane, n_pages, wrapper or Node(PAGE))])
+        yield pa.RecordBatch.from_pylist([_row(host, lane, n_pages, wrapper if fits else None)])
+
+
+def _paths(expression: Node) -> list[int]:
+    """For each slot, a hash of the labels around it and of its rank among slots with those."""
+    ranks = Counter()
+
+    def below(node: Node, labels: str) -> Iterator[int]:
+        if node.slot:
+            ranks[labels] += 1
+            yield _hash(f"{labels} {ranks[labels]}")
+        for child in node.children:
+            yield from below(child, labels if child.label == GROUP else f"{labels} {child.label}")
+
+    return list(below(expression, ""))
+
+
+def _slots_of(htmls: pa.Array) -> pa.Array:
+    read, found = _page_reader(), []
+    for html in htmls.to_pylist():
+        expression, _, slots = read(Page(html or ""))
+        placed = zip(_paths(expression), slots, strict=True)
+        found.append([(path, *slot[: len(_EVIDENCE)]) for path, slot in placed])
+    return pa.array(found, pa.list_(pa.struct(_SLOT)))
+
+
+def _extract_by_paths(htmls: pa.Array, evidence: pa.Array, page_counts: pa.Array) -> pa.Array:
+    read, texts = _page_reader(), []
+    for html, known, n_pages in zip(htmls, evidence, page_counts.to_pylist(), strict=True):
+        page = Page(html.as_py() or "")
+        expression, _, slots = read(page)
+        of_host = {path: Slot(*seen) for path, *seen in known.as_py() or ()}
+        placed = zip(_paths(expression), slots, strict=True)
+        slots = (of_host[path].merged(slot) if path in of_host else slot for path, slot in placed)
+        blocks = article_blocks(expression.with_slots(slots), n_pages)
+        texts.append("\n\n".join(page.blocks[block].text for block in blocks))
+    return pa.array(texts, pa.string())
 
 
 def _extract(htmls: pa.Array, wrappers: pa.Array, page_counts: pa.Array) -> pa.Array:

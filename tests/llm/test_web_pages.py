@@ -116,6 +116,18 @@ def test_wrappers_do_not_depend_on_partitioning_and_a_full_one_loses_nothing(spa
     assert_rows(found, [(n, text) for n, (_, text) in enumerate(sites)])
 
 
+@pytest.mark.parametrize("max_nodes", [5, 40])
+def test_every_page_counts_on_a_host_that_outgrows_its_wrapper(spark, max_nodes):
+    cases = [("//small.example", "<p>a", "a"), (None, "<p>b", "b"), ("//table.example", None, "")]
+    for layout in ("unnamed", "table"):
+        for n in range(40):
+            html, text = site(layout, n)
+            cases.append((f"//{layout}.example", f"<nav class=tab{n}>Up</nav>{html}", text))
+    given = pages(spark, [(n, url, html) for n, (url, html, _) in enumerate(cases)])
+    found = extract_articles(given, infer_wrappers(given, max_nodes=max_nodes))
+    assert_rows(found.select("page_id", "text"), [(n, case[2]) for n, case in enumerate(cases)])
+
+
 def test_odd_and_broken_pages(spark):
     cases = [
         (None, ""),
