@@ -4,11 +4,14 @@ A walk reads a character at each step and moves on or stays, by a coin that depe
 the character alone. All texts share the coins, so two walks that an edit has put out of step soon
 fall back into it: edit distance becomes Hamming distance between what they read (Chakraborty,
 Goldenberg and Koucký, 2016). A fingerprint samples several walks. Bands of its samples propose
-pairs, and the edit distance confirms them (Zhang and Zhang, 2017).
+pairs, and the edit distance confirms them (Zhang and Zhang, 2017). Walks seldom recover from a whole
+inserted phrase, so bands of min-hashes, which no shift disturbs, propose pairs as well.
 """
 
 from collections import defaultdict
+from functools import reduce
 from itertools import count
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +19,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursemill.llm.batches import text_function
+from coursemill.llm.batches import text_function, to_lists
 from coursemill.llm.tables import store
+from coursemill.llm.words import combine, gram_hashes
 from coursemill.operators.graphs import connected_components
 from coursemill.operators.joins import fan_out_join, skew_join
 
 WALKS, SAMPLES_PER_WALK, BAND_BYTES = 8, 16, 8
 FINGERPRINT_BYTES = WALKS * SAMPLES_PER_WALK
-MAX_EDITS = 8
+# Copies may differ in this share of the longer text, and in a few edits however short they are.
+MAX_EDIT_SHARE, FEW_EDITS = 0.2, 8
+GRAM_CHARS, GRAM_BANDS, HASHES_PER_BAND = 8, 24, 5
 
 # All texts of a slice walk in step, so a large slice shares the steps of its longest text.
 _SLICE_BYTES = 48 * 1024 * 1024
 _STEPS_PER_CHECK, _SEED = 64, 1
+_GRAMS_AT_ONCE, _STRIP_CHARS = 2048, 16_384
 # Characters are folded into the symbols from 1 to this prime. Symbol 0 ends a text.
 _SYMBOLS = 251
 
@@ -50,38 +57,45 @@ def shared_bands(left: Column, right: Column) -> Column:
     return _equal_runs(left, right, BAND_BYTES)
 
 
-def edit_distance(left: Column, right: Column, max_edits: int = MAX_EDITS) -> Column:
-    """The edit distance between two texts in code points, or null if it exceeds ``max_edits``.
+def edit_distance(left: Column, right: Column, max_edits: Column | int | None = None) -> Column:
+    """The edit distance between two texts in code points, or null if it exceeds a ``max_edits``.
 
     Spark's ``levenshtein`` takes time quadratic in the length, even with a threshold. This is
-    linear.
+    linear for a few edits, and beyond those fills whole columns of the table at once.
     """
 
-    def distances(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = zip(lefts.to_pylist(), rights.to_pylist(), strict=True)
-        return pa.array([None if None in p else _edits(*p, max_edits) for p in pairs], pa.int32())
+    def distances(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in columns), strict=True)
+        return pa.array([None if None in row[:2] else _edits(*row) for row in rows], pa.int32())
 
-    return text_function(distances, "int")(left, right)
+    return text_function(distances, "int")(left, right, F.lit(max_edits).cast("int"))
 
 
-def edit_classes(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def edit_classes(
+    docs: DataFrame, max_edits: int | None = None, max_share: float = MAX_EDIT_SHARE
+) -> DataFrame:
     """Give each row of ``doc_id, text`` a ``class_id``: the smallest id that its links reach.
 
-    Texts are linked if they share a band and are at most ``max_edits`` apart. Equal texts are
-    reduced to one first. The members of a band's bucket are checked against its first; after that
-    only those outside its largest class meet the others, in a grid of tasks.
+    Texts are linked if they share a band and their edit distance is at most ``max_share`` of the
+    longer one's length, or ``FEW_EDITS``. A ``max_edits`` sets one limit for all lengths instead.
+    Equal texts are reduced to one first. The members of a band's bucket are checked against its
+    first; after that only those outside its largest class meet the others, in a grid of tasks.
 
     A null text is empty. Repeated rows each get their result. A row without an id gets the class of
     an equal text, if one has an id, and else null. Other columns are ignored.
     """
+    if not 0 <= max_share < 1:
+        raise ValueError("max_share must be at least 0 and less than 1.")
+    limit = (FEW_EDITS, max_share) if max_edits is None else (max_edits, 0.0)
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
     texts = keyed.dropna().groupBy("digest", "text").agg(F.min("doc_id").alias("node"))
-    texts = store(texts.withColumn("fingerprint", fingerprint("text")))
-    buckets = store(_buckets(texts, max_edits))
+    gram_bands = text_function(_gram_bands, "array<int>")("text")
+    texts = store(texts.withColumns({"fingerprint": fingerprint("text"), "gram_bands": gram_bands}))
+    buckets = store(_buckets(texts, *limit))
 
     firsts = buckets.groupBy("bucket").agg(F.min("node").alias("other"))
-    early = _verified(skew_join(buckets, firsts, ["bucket"]), texts, max_edits)
+    early = _verified(skew_join(buckets, firsts, ["bucket"]), texts, *limit)
     placed = store(_with_class(buckets, connected_components(early)))
     sizes = placed.groupBy("bucket", "class_id").count().groupBy("bucket")
     largest = sizes.agg(F.expr("max(struct(count, class_id)).class_id AS largest"))
@@ -89,32 +103,39 @@ def edit_classes(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     outsiders = store(outsiders.selectExpr("bucket", "node AS other", "class_id AS other_class"))
     apart = fan_out_join(outsiders, placed, "bucket").where("class_id <> other_class")
 
-    components = connected_components(early.union(_verified(apart, texts, max_edits)))
+    components = connected_components(early.union(_verified(apart, texts, *limit)))
     classes = _with_class(texts.select("digest", "node"), components)
     return skew_join(keyed, classes, ["digest"], "left").select("doc_id", "class_id")
 
 
-def _buckets(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Each ``node`` in a ``bucket`` for every band, with texts of about its length only.
+def _buckets(texts: DataFrame, edits: int, share: float) -> DataFrame:
+    """Each ``node`` in a ``bucket`` for every band that it shares with a text of about its length.
 
-    An edit changes the length by one at most. So a text also enters the next range of lengths if
-    ``max_edits`` insertions reach it, and no two linked texts are kept apart.
+    Each range of lengths is twice as wide as the one before. An edit changes the length by one at
+    most, so a text enters all ranges up to that of its longest possible copy, and no two linked
+    texts are kept apart.
     """
-    width = 4 * (max_edits + 1)
-    ranges = f"sequence(length(text) div {width}, (length(text) + {max_edits}) div {width})"
-    ranged = texts.select("node", "fingerprint", F.explode(F.expr(ranges)).alias("lengths"))
-    bands = _runs(F.col("fingerprint"), BAND_BYTES)
-    keys = F.transform(bands, lambda band, n: F.xxhash64("lengths", n, band))
-    return ranged.select("node", F.explode(keys).alias("bucket"))
-
-
-def _verified(candidates: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    length = F.length("text").cast("bigint")
+    longest = F.greatest(length + edits, F.ceil(length / (1 - share)))
+    ranges = F.sequence(*(F.length(F.bin(chars)) for chars in (length, longest)))
+    ranged = texts.withColumn("lengths", F.explode(ranges))
+    keys = (
+        F.transform(bands, lambda band, n: F.xxhash64("lengths", n, band))
+        for bands in (_runs(F.col("fingerprint"), BAND_BYTES), "gram_bands")
+    )
+    members = ranged.select("node", F.explode(F.concat(*keys)).alias("bucket"))
+    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    return skew_join(members, store(shared), ["bucket"], "left_semi")
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, edits: int, share: float) -> DataFrame:
     pairs = candidates.selectExpr("least(node, other) AS low", "greatest(node, other) AS high")
     pairs = pairs.where("low < high").distinct()
     for side in ("low", "high"):
         pairs = skew_join(pairs, texts.select("node", "text").toDF(side, f"{side}_text"), [side])
-    edits = edit_distance(F.col("low_text"), F.col("high_text"), max_edits)
-    return store(pairs.where(edits.isNotNull()).select("low", "high"))
+    low, high = F.col("low_text"), F.col("high_text")
+    most = F.greatest(F.lit(edits), F.floor(F.greatest(F.length(low), F.length(high)) * share))
+    return store(pairs.where(edit_distance(low, high, most).isNotNull()).select("low", "high"))
 
 
 def _with_class(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -132,7 +153,56 @@ def _equal_runs(left: Column, right: Column, length: int) -> Column:
     return F.size(F.array_remove(agreements, False))
 
 
-def _edits(a: str, b: str, most: int) -> int | None:
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _common_start(a: np.ndarray, b: np.ndarray) -> int:
+    return int(np.append(a[: len(b)] != b[: len(a)], True).argmax())
+
+
+def _edits(a: str, b: str, most: int | None) -> int | None:
+    """Compare what lies between the equal ends, by diagonals for as long as that is cheap."""
+    most = max(len(a), len(b)) if most is None else most
+    if abs(len(a) - len(b)) > most:
+        return None
+    left, right = _code_points(a), _code_points(b)
+    start = _common_start(left, right)
+    tail = _common_start(left[start:][::-1], right[start:][::-1])
+    short, long = sorted((a[start : len(a) - tail], b[start : len(b) - tail]), key=len)
+    few = min(most, isqrt(len(short)) // 8)
+    edits = _edits_by_diagonals(short, long, few)
+    if edits is None and few < most:
+        edits = _edits_by_columns(short, long)
+    return edits if edits is not None and edits <= most else None
+
+
+def _edits_by_columns(a: str, b: str) -> int:
+    """Keep a column's rises and falls as the bits of two integers (Myers, 1999).
+
+    The table is filled in strips of ``b``. ``steps`` are the differences along a strip's edge.
+    """
+    steps = [1] * len(a)
+    for start in range(0, len(b), _STRIP_CHARS):
+        strip = b[start : start + _STRIP_CHARS]
+        letters = "".join(set(strip))
+        equal = _code_points(letters)[:, None] == _code_points(strip)
+        bits = (int.from_bytes(row, "little") for row in np.packbits(equal, 1, bitorder="little"))
+        places = defaultdict(int, zip(letters, bits, strict=True))
+        full, last = (1 << len(strip)) - 1, 1 << len(strip) - 1
+        rises, falls, above, steps = full, 0, steps, []
+        for letter, step in zip(a, above, strict=True):
+            match = places[letter] | 1 if step < 0 else places[letter]
+            level = (((match & rises) + rises) ^ rises | match | falls) & full
+            gains, losses = falls | (level | rises) ^ full, rises & level
+            steps.append(1 if gains >= last else -1 if losses >= last else 0)
+            gains = gains << 1 | 1 if step > 0 else gains << 1
+            losses = losses << 1 | 1 if step < 0 else losses << 1
+            rises, falls = (losses | (level | gains) ^ full) & full, gains & level
+    return len(b) + sum(steps)
+
+
+def _edits_by_diagonals(a: str, b: str, most: int) -> int | None:
     """Follow each diagonal as far as so many edits reach (Landau and Vishkin, 1989)."""
     goal, reach = len(b) - len(a), {0: -1}
     for edits in range(most + 1 if abs(goal) <= most else 0):
@@ -152,6 +222,24 @@ def _edits(a: str, b: str, most: int) -> int | None:
     return None
 
 
+def _gram_bands(texts: pa.Array) -> pa.Array:
+    """A key for each band of min-hashes over a text's runs of ``GRAM_CHARS`` characters."""
+    random, hashes = np.random.default_rng(_SEED + 2), GRAM_BANDS * HASHES_PER_BAND
+    factors = random.integers(2**32, size=(hashes, 1), dtype=np.uint32) | 1
+    lowest = np.full((len(texts), hashes), 2**32, np.uint64)
+    for own, text in zip(lowest, texts, strict=True):
+        points = _code_points(text.as_py().ljust(GRAM_CHARS)).astype(np.uint64)
+        grams = _halved(gram_hashes(points, GRAM_CHARS))
+        for start in range(0, len(grams), _GRAMS_AT_ONCE):
+            np.minimum(own, (factors * grams[start : start + _GRAMS_AT_ONCE]).min(axis=1), out=own)
+    return to_lists(_halved(reduce(combine, np.hsplit(lowest, HASHES_PER_BAND))).view(np.int32))
+
+
+def _halved(hashes: np.ndarray) -> np.ndarray:
+    """32 bits of each hash that depend on all 64."""
+    return (combine(hashes ^ hashes >> 32, hashes) >> 32).astype(np.uint32)
+
+
 def _sampled_steps() -> dict[int, list[tuple[int, int]]]:
     """The samples that each step overwrites, each with a chance of 1 in the steps so far.
 
@@ -172,7 +260,7 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = pc.utf8_length(texts).to_numpy().astype(np.int64) + 1
     symbols, starts = np.zeros(lengths.sum(), np.uint8), np.cumsum(lengths) - lengths
     for start, text in zip(starts.tolist(), texts, strict=True):
-        points = np.frombuffer(text.as_py().encode("utf-32-le"), np.uint32)
+        points = _code_points(text.as_py())
         symbols[start : start + len(points)] = points - points // _SYMBOLS * _SYMBOLS + 1
     return symbols, starts
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursemill.llm.chat import format_conversations
 from coursemill.llm.decontamination import find_overlaps
-from coursemill.llm.fingerprints import MAX_EDITS, edit_classes
+from coursemill.llm.fingerprints import MAX_EDIT_SHARE, edit_classes
 from coursemill.llm.language_model.scoring import score_texts
 from coursemill.llm.language_model.training import fit_language_model
 from coursemill.llm.licences import MIN_DICE, scan_licences
@@ -79,9 +79,14 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def edited_copies(spark: SparkSession, data_dir: str, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Each document's class of texts that are a few character edits apart."""
-    return edit_classes(read_corpus(spark, data_dir, "documents"), max_edits)
+def edited_copies(
+    spark: SparkSession,
+    data_dir: str,
+    max_edits: int | None = None,
+    max_share: float = MAX_EDIT_SHARE,
+) -> DataFrame:
+    """Each document's class of texts that differ in a small share of their characters."""
+    return edit_classes(read_corpus(spark, data_dir, "documents"), max_edits, max_share)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

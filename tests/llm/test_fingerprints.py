@@ -55,6 +55,26 @@ def test_verification_agrees_with_the_full_edit_distance(spark):
     assert pairs.where(~edit_distance(F.col("a"), F.col("b"), 4).eqNullSafe(expected)).isEmpty()
 
 
+def test_distances_of_any_size_are_exact(spark):
+    draw, texts = random.Random(5), [" ".join(prose(n, 1 + 9 * n)) for n in range(20)]
+    rows = [(text, edited(text, len(text) // k, draw)) for text in texts for k in (3, 20, 200)]
+    rows.append((" ".join(prose(1, 9000)), "q".join(texts[:5])))
+    pairs = frame(spark, rows, "a string, b string")
+    found = edit_distance(F.col("a"), F.col("b"))
+    assert pairs.where(~found.eqNullSafe(F.levenshtein("a", "b"))).isEmpty()
+
+
+def test_the_edit_limit_grows_with_the_text(spark):
+    draw, rows, expected = random.Random(6), [], []
+    for n, length in enumerate([480, 1000, 2000, 8000]):
+        text = " ".join(prose(n, length))[:length]
+        at_limit, beyond = "#" * (length // 4) + text, text + "%" * (length // 4 + 1)
+        reworded = text[: length // 2] + edited(text[length // 2 :], length // 25, draw)
+        rows += enumerate([text, at_limit, reworded, beyond], 4 * n)
+        expected += enumerate([4 * n] * 3 + [4 * n + 3], 4 * n)
+    assert_rows(edit_classes(documents(spark, rows)), expected)
+
+
 def test_classes_match_comparing_all_pairs(spark):
     draw, texts = random.Random(8), []
     for n in range(12):
