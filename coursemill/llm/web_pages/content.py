@@ -4,19 +4,9 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
-from coursemill.llm.web_pages.markup import CONTAINERS, HEADINGS
+from coursemill.llm.web_pages.markup import CONTAINERS, CONTENT, FURNITURE, HEADINGS
 from coursemill.llm.web_pages.wrappers import GROUP, Node, Slot
 
-# Tags, and words in a class, id or role, that mark what surrounds an article.
-FURNITURE = frozenset(
-    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
-    button comment comments complementary consent contentinfo cookie cookies dialog disqus footer
-    form hidden masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    widget""".split()
-)
-# Those that mark the article's own parts.
-CONTENT = frozenset("article content entry main post story".split())
 MIN_TEMPLATE_SIGHTINGS = 3
 MAX_LINK_SHARE = 0.8
 MIN_PROSE_SHARE = 0.2

@@ -5,13 +5,24 @@ closed as a browser would, and elements without text are left out.
 """
 
 import re
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
 TEXT, CLOSE = "#text", "/"
-# Elements nested deeper than this still divide blocks of text, but are not tokens.
-MAX_DEPTH = 64
-
+# So many levels are always tokens, from the page inwards and from its texts outwards.
+OUTER_LEVELS, INNER_LEVELS = 64, 32
+
+# Tags, and words in a class, id or role, that mark what surrounds an article.
+FURNITURE = frozenset(
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    button comment comments complementary consent contentinfo cookie cookies dialog disqus footer
+    form hidden masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    widget""".split()
+)
+# Those that mark the article's own parts.
+CONTENT = frozenset("article content entry main post story".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset(
     """article aside center details dialog div fieldset footer form header main menu nav section
@@ -22,6 +33,7 @@ _BLOCKS = HEADINGS.union(
     """address blockquote button caption dd dl dt figcaption figure hgroup legend li ol p pre
     summary ul""".split(),
 )
+_MARKS = FURNITURE | CONTENT | {"h1", "header"}
 _SPANS = frozenset("ins small span".split())
 _UNREAD = frozenset("ad ads advert advertisement hidden sponsored".split())
 # Elements whose content is never read as text, and where that content ends.
@@ -66,6 +78,35 @@ def label_of(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(words)])
 
 
+def _collapsed(tokens: list[str]) -> list[str]:
+    """Shorten the chains between the outer and the inner levels, since wrappers are recursive.
+
+    An element of such a chain stays if it is the first there to bear some mark of furniture or of
+    an article. So every text keeps all the marks around it, however deep it stands.
+    """
+    heights, unclosed = [0] * (len(tokens) + 1), [-1]
+    for place, token in enumerate(tokens):
+        if token == CLOSE:
+            inner = heights[unclosed.pop()] + 1
+            heights[unclosed[-1]] = max(heights[unclosed[-1]], inner)
+        elif token != TEXT:
+            unclosed.append(place)
+
+    kept, around = [], [(True, frozenset())]
+    for place, token in enumerate(tokens):
+        stays, marks = True, around[-1][1]
+        if token == CLOSE:
+            stays, _ = around.pop()
+        elif token != TEXT:
+            if len(around) > OUTER_LEVELS and heights[place] >= INNER_LEVELS:
+                new = _MARKS.intersection(token.split(".")) - marks
+                stays, marks = bool(new), marks | new
+            around.append((stays, marks))
+        if stays:
+            kept.append(token)
+    return kept
+
+
 class Page:
     """The ``tokens`` of some HTML, where an opening is a label, and its ``blocks`` of text."""
 
@@ -73,9 +114,10 @@ class Page:
         self.tokens: list[str] = []
         self.blocks: list[Block] = []
         self._open: list[str] = []
+        self._open_counts: dict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
-        self._too_deep = self._link_chars = 0
-        self._in_link = False
+        self._link_chars = 0
+        self._in_link = self._deep = False
         self._muted: list[str] = []
         place = 0
         while found := _MARKUP.search(html, place):
@@ -99,6 +141,8 @@ class Page:
         self._add_text(html[place:])
         self._end_block()
         self._close_down_to(0)
+        if self._deep:
+            self.tokens = _collapsed(self.tokens)
 
     def _span(self, tag: str, closing: str, attributes: str) -> None:
         """A hidden span or an advert is left out of its block, which goes on after it."""
@@ -122,22 +166,22 @@ class Page:
         self._end_block()
         while self._open and self._open[-1] in ("p", *_ENDS.get(tag, ())):
             self._close_down_to(len(self._open) - 1)
-        if len(self._open) < MAX_DEPTH:
-            self._open.append(tag)
-            self.tokens.append(label_of(tag, attributes) if attributes else tag)
-        else:
-            self._too_deep += tag in CONTAINERS
+        self._open.append(tag)
+        self._open_counts[tag] += 1
+        self._deep |= len(self._open) > OUTER_LEVELS
+        self.tokens.append(label_of(tag, attributes) if attributes else tag)
 
     def _close(self, tag: str) -> None:
         self._end_block()
-        if self._too_deep:
-            self._too_deep -= tag in CONTAINERS
-        elif tag in self._open:
-            self._close_down_to(len(self._open) - 1 - self._open[::-1].index(tag))
+        if self._open_counts[tag]:
+            depth = len(self._open) - 1
+            while self._open[depth] != tag:
+                depth -= 1
+            self._close_down_to(depth)
 
     def _close_down_to(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._open.pop()
+            self._open_counts[self._open.pop()] -= 1
             if self.tokens[-1] in (TEXT, CLOSE):
                 self.tokens.append(CLOSE)
             else:

@@ -145,6 +145,16 @@ def test_odd_and_broken_pages(spark):
     assert extracted(spark, []).isEmpty()
 
 
+def test_furniture_and_articles_are_told_apart_at_any_depth(spark):
+    sites = [site(layout, 1) for layout in ("marked", "classes", "blog")]
+    cases = [("<div>" * depth + html, text) for html, text in sites for depth in (70, 3000)]
+    chain, ends = "<div>" * 200, "</div>" * 200
+    advert = f"<div class=ad>{chain}Buy{ends}</div>"
+    cases.append((f"{chain}<article>{advert}{chain}<p>News</article><p>More", "News"))
+    rows = [(n, f"//{n}.example", html) for n, (html, _) in enumerate(cases)]
+    assert_rows(extracted(spark, rows), [(n, text) for n, (_, text) in enumerate(cases)])
+
+
 def test_the_sample_pages_give_the_blocks_of_their_article_element(spark, medium_data):
     found = by_id(jobs.page_articles(spark, medium_data))
     for page in read_corpus(spark, medium_data, "pages").collect():
