@@ -2,15 +2,18 @@
 
 Texts and templates are normalised alike: ASCII punctuation goes, A-Z are lower-cased, and "licence"
 is spelt with an s. A notice is a small part of a document, so every *passage*, a run of whole
-sentences or lines, is compared. A coefficient of ``t`` needs sizes within a factor of
+sentences, lines or words, is compared. A coefficient of ``t`` needs sizes within a factor of
 ``(2 - t) / t`` of each other. That bound first rules templates out for a whole document, which for
 most documents is all of them, and then for each passage.
+
+Words cut out of a sentence count only if they tell their licence from the others. "Released under
+the" is close to "Released under the GPLv2", but names nothing.
 """
 
 import re
 from bisect import bisect_left, bisect_right
 from collections import OrderedDict
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from itertools import groupby, islice, pairwise
 
 import numpy as np
@@ -27,6 +30,7 @@ from coursemill.llm.words import PUNCTUATION, Words, gram_hashes, split_words
 MIN_DICE = 0.8
 
 _SENTENCE_END = re.compile(r"[.!?:]\s+|\n\s*")
+_WORD = re.compile(f"[^{re.escape(PUNCTUATION.decode())}]+")
 _NOTICES = "array<struct<licence: string, dice: double, start: bigint, end: bigint>>"
 _NOTICE = {"licence": pa.string(), "dice": pa.float64(), "start": pa.int64(), "end": pa.int64()}
 
@@ -38,8 +42,8 @@ def scan_licences(
 
     Returns ``doc_id``, the sorted ``licences`` found and their ``notices``: the licence, the
     coefficient and the passage's ``start`` and ``end`` in code points. Of overlapping notices the
-    closest match stays; a tie goes to the longer template, then to the shorter passage, then to
-    the first licence by name.
+    closest match stays; a tie goes to the longer template, then to whole sentences, then to the
+    shorter passage, then to the first licence by name.
 
     Texts of any length are scanned whole, and a null or empty one has no notice. Every row is
     judged by its text alone, whatever its id. Other columns are ignored, and no rows give no rows.
@@ -91,29 +95,56 @@ class _Scanner:
         """Every passage with every template that it is close enough to, as a rank and a notice."""
         cuts = [0, *(stop.end() for stop in _SENTENCE_END.finditer(text)), len(text)]
         words, grams = _bigrams(pa.array([text[start:end] for start, end in pairwise(cuts)]))
+        for first, last, name, dice, template, _ in self._close(words, grams, templates):
+            start, end = cuts[first], cuts[last] + len(text[cuts[last] : cuts[last + 1]].rstrip())
+            yield (-dice, -len(template), 0, end - start), (name, dice, start, end)
+
+        # A run of words that starts with a bigram of no template is at least as close without it.
+        starts = set(np.flatnonzero(self.known.get_indexer(grams) >= 0).tolist())
+        spans = [word.span() for word in _WORD.finditer(text)]
+        each = words._replace(offsets=np.arange(len(spans) + 1))
+        for first, last, name, dice, template, own in self._close(each, grams, templates, starts):
+            if not self._is_ambiguous(name, template, own & template):
+                start, end = spans[first][0], spans[last][1]
+                yield (-dice, -len(template), 1, end - start), (name, dice, start, end)
+
+    def _close(
+        self, units: Words, grams: np.ndarray, templates: list, starts: Container[int] | None = None
+    ) -> Iterator[tuple[int, int, str, float, set, set]]:
+        """The first and last unit, licence, coefficient, template and passage of each match."""
         sizes = [len(template) for _, template in templates]
-        for first, last, passage in _passages(words, grams, int(sizes[-1] * self.size_ratio)):
+        most = int(sizes[-1] * self.size_ratio)
+        for first, last, passage in _passages(units, grams, most, starts):
             smallest = bisect_left(sizes, len(passage) / self.size_ratio)
             largest = bisect_right(sizes, len(passage) * self.size_ratio)
             for name, template in templates[smallest:largest]:
                 dice = 2 * len(passage & template) / (len(passage) + len(template))
                 if dice >= self.min_dice:
-                    end = cuts[last] + len(text[cuts[last] : cuts[last + 1]].rstrip())
-                    yield (-dice, -len(template), end - cuts[first]), (name, dice, cuts[first], end)
+                    yield first, last, name, dice, template, passage
+
+    def _is_ambiguous(self, name: str, template: set, shared: set) -> bool:
+        """Whether a match lacks all that sets its template apart from one of another licence."""
+        rivals = (grams for other, grams in self.templates if other != name)
+        return any(shared <= rival and not template <= rival for rival in rivals)
 
 
-def _passages(sentences: Words, grams: np.ndarray, most: int) -> Iterator[tuple[int, int, set]]:
-    """The first and last sentence, and the bigrams, of each run with up to ``most`` distinct ones.
+def _passages(
+    units: Words, grams: np.ndarray, most: int, starts: Container[int] | None
+) -> Iterator[tuple[int, int, set]]:
+    """The first and last unit, and the bigrams, of each run with up to ``most`` distinct ones.
 
-    A run whose last sentence adds no bigram equals a shorter one and is left out. Going backwards,
+    Units are sentences or words. Runs begin at any of them, or only at ``starts`` if given.
+    A run whose last unit adds no bigram equals a shorter one and is left out. Going backwards,
     bigrams are kept in the order of their next occurrence, so repeated text is never walked again.
     """
-    grams, offsets, owners = grams.tolist(), sentences.offsets.tolist(), sentences.rows.tolist()
+    grams, offsets, owners = grams.tolist(), units.offsets.tolist(), units.rows.tolist()
     next_ends_in = OrderedDict()
-    for first in np.flatnonzero(sentences.counts)[::-1].tolist():
+    for first in np.flatnonzero(units.counts)[::-1].tolist():
         for place in reversed(range(offsets[first], min(offsets[first + 1], len(grams)))):
             next_ends_in[grams[place]] = owners[place + 1]
             next_ends_in.move_to_end(grams[place], last=False)
+        if starts is not None and first not in starts:
+            continue
         passage = set()
         for last, added in groupby(islice(next_ends_in, most + 1), next_ends_in.get):
             passage = passage.union(added)

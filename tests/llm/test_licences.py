@@ -30,6 +30,21 @@ def test_neighbouring_notices_keep_their_places_whatever_their_spelling(spark):
     ]
 
 
+def test_a_notice_is_found_inside_a_longer_sentence_if_it_names_its_licence(spark):
+    cases = [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("Copyright 2024 Acmé😀, all rights reserved.", ["LicenseRef-All-Rights-Reserved"]),
+        ("We offer it under the Apache License, Version 2.0 to all who ask.", ["Apache-2.0"]),
+        ("The seal was released under the bridge.", []),
+        ("This work is licensed under the rules of our club.", []),
+    ]
+    found = scan_licences(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    rows = by_id(found)
+    assert [rows[n].licences for n in range(len(cases))] == [names for _, names in cases]
+    [notice] = rows[1].notices
+    assert cases[1][0][notice.start : notice.end] == "all rights reserved"
+
+
 def test_size_bounds_lose_no_match(spark):
     draw = random.Random(4)
 
@@ -40,12 +55,22 @@ def test_size_bounds_lose_no_match(spark):
         a, b = set(pairwise(a.split())), set(pairwise(b.split()))
         return 2 * len(a & b) / (len(a) + len(b))
 
+    def tells_apart(window, text):
+        seen, own = set(pairwise(window.split())), set(pairwise(text.split()))
+        differences = (own - set(pairwise(other.split())) for _, other in templates)
+        return all(seen & difference for difference in differences if difference)
+
     templates = [(str(n), line(14)) for n in range(8)]
     docs = [[line(7) for _ in range(5)] for _ in range(200)]
     found = by_id(scan_licences(documents(spark, enumerate(map("\n".join, docs))), templates))
     for n, lines in enumerate(docs):
         passages = [" ".join(lines[a:b]) for a, b in combinations(range(6), 2)]
         best = max(dice(passage, text) for passage in passages for _, text in templates)
+        words = " ".join(lines).split()
+        for window in {" ".join(words[a:b]) for a, b in combinations(range(len(words) + 1), 2)}:
+            for _, text in templates:
+                if dice(window, text) > best and tells_apart(window, text):
+                    best = dice(window, text)
         scores = [notice.dice for notice in found[n].notices]
         assert max(scores, default=0) == pytest.approx(best if best >= 0.8 else 0)
 
