@@ -17,6 +17,7 @@ TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 _BEFORE_CONTROL_NAME = r"(?=\\*+(?:turn|text|/turn)>)"
 _TURNS = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, length: int>>"
+_NEIGHBOURS = ("role_before", "role_after")
 
 
 def escape(text: Column) -> Column:
@@ -39,6 +40,9 @@ def format_conversations(
     and the ``length``, in code points, of each text of ``trained_role``. A last column, ``whole``,
     marks a conversation's only piece, so that readers need to gather just the others.
 
+    A turn may run on over several pieces, with its heading in the first and its end in the last.
+    Joined in order, the pieces give the same text whatever ``piece_rows`` is.
+
     Rows go by ``turn``, nulls last, then by role and text. A null role or text is empty. Repeated
     rows are all kept, texts of any length are whole, and rows without a ``conv_id`` are one
     conversation. Other columns are ignored, and no rows give no rows.
@@ -53,8 +57,13 @@ def format_conversations(
         ).alias("entry"),
     )
     pieces = _in_pieces(entries, piece_rows).groupBy("conv_id", "piece", "whole")
-    merged = pieces.agg(_merge_roles(F.sort_array(F.collect_list("entry"))).alias("turns"))
-    laid_out = merged.withColumn("parts", _parts(F.col("turns"), trained_role))
+    merged = pieces.agg(
+        _merge_roles(F.sort_array(F.collect_list("entry"))).alias("turns"),
+        F.count("entry").alias("n_rows"),
+        *(F.max(name).alias(name) for name in _NEIGHBOURS),
+    )
+    parts = _parts(F.col("turns"), trained_role, *map(F.col, _NEIGHBOURS))
+    laid_out = merged.where("n_rows > 0").withColumn("parts", parts)
     return laid_out.select(
         "conv_id",
         "piece",
@@ -65,10 +74,14 @@ def format_conversations(
 
 
 def read_rows(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of each row that went into a formatted text, in order."""
+    """The ``role`` and ``text`` of each row that went into a formatted text, in order.
+
+    The role is null for rows that continue the last turn of the piece before.
+    """
 
     def rows_of(fields: Column) -> Column:
-        role = unescape(F.substr(fields[0], F.lit(len(TURN_START) + 1))).alias("role")
+        named = unescape(F.substr(fields[0], F.lit(len(TURN_START) + 1)))
+        role = F.when(fields[0] != "", named).alias("role")
         texts = F.slice(fields, 2, F.size(fields))
         return F.transform(texts, lambda text: F.struct(role, unescape(text).alias("text")))
 
@@ -84,18 +97,34 @@ def read_loss_texts(formatted: Column, spans: Column) -> Column:
 
 
 def _in_pieces(entries: DataFrame, piece_rows: int) -> DataFrame:
-    """Add ``piece`` and ``whole``. Only long conversations are numbered, over many tasks."""
+    """Add ``piece`` and ``whole``. Only long conversations are numbered, over many tasks.
+
+    The rows at a cut hand their role to the piece across it, in a row without an ``entry``.
+    """
     sizes = entries.groupBy("conv_id").count()
     long_ids = store(sizes.where(F.col("count") > piece_rows).select("conv_id"))
     whole = entries.selectExpr("*", "0L AS piece", "true AS whole")
+    whole = whole.withColumns(dict.fromkeys(_NEIGHBOURS, F.lit(None).cast("string")))
     if long_ids.isEmpty():
         return whole
     long = null_safe_join(entries, long_ids, ["conv_id"], "left_semi")
     long = store(long.withColumn("tie_break", F.monotonically_increasing_id()))
     numbered = number_rows(long, ["conv_id", "entry", "tie_break"], "place")
     firsts = numbered.groupBy("conv_id").agg(F.min("place").alias("first_place"))
-    cut = null_safe_join(numbered, firsts, ["conv_id"]).selectExpr(
-        "conv_id", "entry", f"(place - first_place) div {piece_rows} AS piece", "false AS whole"
+    placed = null_safe_join(numbered, firsts, ["conv_id"]).selectExpr(
+        "conv_id",
+        "entry AS own",
+        f"(place - first_place) div {piece_rows} AS home",
+        f"(place - first_place) % {piece_rows} AS rank",
+    )
+    sides = f"sequence(if(rank = 0 AND home > 0, -1, 0), if(rank = {piece_rows - 1}, 1, 0))"
+    cut = placed.withColumn("side", F.explode(F.expr(sides))).selectExpr(
+        "conv_id",
+        "if(side = 0, own, NULL) AS entry",
+        "home + side AS piece",
+        "false AS whole",
+        "if(side = 1, own.role, NULL) AS role_before",
+        "if(side = -1, own.role, NULL) AS role_after",
     )
     return null_safe_join(whole, long_ids, ["conv_id"], "left_anti").unionByName(cut)
 
@@ -114,19 +143,22 @@ def _merge_roles(entries: Column) -> Column:
     return F.aggregate(entries, F.array().cast(_TURNS), add)
 
 
-def _parts(turns: Column, trained_role: str) -> Column:
+def _parts(turns: Column, trained_role: str, role_before: Column, role_after: Column) -> Column:
     """The strings that make up the output, each with whether the loss covers it."""
 
     def part(text: Column, trained: Column | bool = False) -> Column:
         return F.array(F.struct(text.alias("text"), F.lit(trained).alias("trained")))
 
-    def parts_of(turn: Column) -> Column:
+    def parts_of(turn: Column, place: Column) -> Column:
         trained = turn["role"] == trained_role
         texts = F.transform(
             turn["texts"], lambda text: F.concat(part(F.lit(TEXT_START)), part(text, trained))
         )
-        heading = F.concat(F.lit(TURN_START), turn["role"])
-        return F.concat(part(heading), F.flatten(texts), part(F.lit(TURN_END)))
+        resumes = (place == 0) & role_before.eqNullSafe(turn["role"])
+        runs_on = role_after.eqNullSafe(turn["role"]) & (place == F.size(turns) - 1)
+        heading = F.when(resumes, "").otherwise(F.concat(F.lit(TURN_START), turn["role"]))
+        ending = F.when(runs_on, "").otherwise(TURN_END)
+        return F.concat(part(heading), F.flatten(texts), part(ending))
 
     return F.flatten(F.transform(turns, parts_of))
 

@@ -18,7 +18,8 @@ def read_back(formatted):
     columns = "conv_id", read_rows(text), read_loss_texts(text, F.col("loss_spans"))
     for conv_id, rows, losses in formatted.orderBy("piece").select(*columns).collect():
         known = found.setdefault(conv_id, ([], []))
-        known[0].extend(map(tuple, rows))
+        for role, said in rows:
+            known[0].append((known[0][-1][0] if role is None else role, said))
         known[1].extend(losses)
     return found
 
@@ -64,6 +65,17 @@ def test_a_hot_conversation_is_cut_into_bounded_pieces_even_among_equal_rows(spa
     assert read_back(formatted)[1][0] == [row[2:] for row in hot]
 
 
+def test_a_run_of_one_role_is_one_turn_wherever_it_is_cut(spark):
+    roles = ["user"] * 2 + ["assistant"] * 5 + [""] * 3
+    given = conversations(spark, [(None, n, role, str(n)) for n, role in enumerate(roles)])
+    whole = format_conversations(given)
+    text, rows = whole.first().text, read_back(whole)
+    for piece_rows in (1, 4):
+        pieces = format_conversations(given, piece_rows=piece_rows)
+        assert "".join(row.text for row in pieces.orderBy("piece").collect()) == text
+        assert read_back(pieces) == rows
+
+
 def test_no_rows_give_no_rows(spark):
     assert format_conversations(conversations(spark, [])).isEmpty()
 
