@@ -4,8 +4,8 @@ A walk reads a character at each step and moves on or stays, by a coin that depe
 the character alone. All texts share the coins, so two walks that an edit has put out of step soon
 fall back into it: edit distance becomes Hamming distance between what they read (Chakraborty,
 Goldenberg and Koucký, 2016). A fingerprint samples several walks. Bands of its samples propose
-pairs, and the edit distance confirms them (Zhang and Zhang, 2017). Walks seldom recover from a whole
-inserted phrase, so bands of min-hashes, which no shift disturbs, propose pairs as well.
+pairs, and the edit distance confirms them (Zhang and Zhang, 2017). Walks seldom recover from a
+whole inserted phrase, so bands of min-hashes, which no shift disturbs, propose pairs as well.
 """
 
 from collections import defaultdict
