@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from coursemill.plans.documents import collection
+from coursemill.plans.documents import collection, versioning
+from coursemill.sources.store import Table
 from coursemill.sources.transport import RecordedTransport
 from tests.support import DAY_1, DAY_2, CrawlLog, assert_rows, executed_plan, frame, write_tables
 
@@ -34,3 +35,17 @@ def test_fetched_bodies_are_not_broadcast_however_small_the_log_looks(spark, por
         (3, "missing", 0, None, None, "no response", None),
     ]
     assert_rows(fetched, expected)
+
+
+def test_no_write_from_the_list_to_the_histories_broadcasts_bodies(spark, portal, monkeypatch):
+    plans, write = [], Table._write
+
+    def watched(table, rows, folder):
+        if "body" in rows.columns:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(table, rows, folder)
+
+    monkeypatch.setattr(Table, "_write", watched)
+    versions = versioning.collect_shred_version(spark, portal)
+    assert plans and not any(map(BROADCAST_OF_ROWS.search, plans))
+    assert_rows(versions, [("academic_plans", 1, 1, DAY_1, DAY_1, True)])
