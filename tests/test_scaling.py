@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursemill import runtime
-from coursemill.operators import graphs, joins
+from coursemill.operators import graphs, joins, profiling
 from coursemill.operators.dedupe import first_per_key
 from coursemill.operators.graphs import earliest_stages
 from coursemill.operators.history import History
@@ -19,7 +19,7 @@ from coursemill.plans.warehouse import detail_rows, endpoints, reports, work_lis
 from coursemill.session import session_settings
 from coursemill.sources import tables
 from coursemill.sources.jdbc import Database
-from tests.support import DAY_1, assert_rows, executed_plan
+from tests.support import DAY_1, assert_rows, executed_plan, frame
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -172,6 +172,20 @@ def test_a_profile_scans_its_table_once(spark, small_data):
     assert executed_plan(profiles.dq_profile(spark, small_data)).count("FileScan") == 1
 
 
+def test_copies_are_compared_without_sorting_their_cells(spark):
+    disputed = [(1, 1, None, 5), (1, 2, "a", 5), (1, 3, "a", None), (1, 4, "b", 5), (1, 5, "a", 5)]
+    others = [(2, 6, "a", 1), (2, 7, "a", 1), (None, 8, "a", 1), (None, 9, "b", 2)]
+    copies = frame(spark, disputed + others, "id bigint, place int, name string, size int")
+    copies = copies.withColumn("place", F.array("place"))
+    tables = {"all": copies, "later": copies.where("place[0] > 2").drop("name")}
+    conflicts = profiling.copy_conflicts(tables, "id", "place")
+    assert "Sort" not in executed_plan(conflicts).partition("Generate posexplode")[0]
+    assert_rows(
+        conflicts,
+        [("all", 1, "name", 5, 4, 3), ("all", 1, "size", 5, 1, 2), ("later", 1, "size", 3, 2, 2)],
+    )
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in runtime.materialize(spark.range(3)).inputFiles())
