@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 from coursemill.functions.deep_json import parse_any_depth
 from coursemill.functions.values import decode
 from coursemill.operators.joins import union_all
+from coursemill.operators.nested import variants_as_text
 from coursemill.operators.table_sets import stack_tables, summarize_tables
 from coursemill.plans.warehouse import detail, endpoints, marts, work_lists
 from coursemill.plans.warehouse.catalog import Warehouse, layer_of
 from coursemill.plans.warehouse.detail import DETAILS, LISTED, UNITS
 from coursemill.plans.warehouse.detail_rows import HISTORIES
 from coursemill.runtime import map_concurrently, materialize
-from coursemill.sources.transport import MomentTransport, RecordedTransport, Transport
+from coursemill.sources.transport import (
+    MOMENTS,
+    BacklogTransport,
+    MomentTransport,
+    RecordedTransport,
+    Transport,
+    stamp,
+)
 
 STAGED_LISTS = {
     LISTED: tuple(endpoints.PLAN_LISTS),
@@ -47,16 +55,18 @@ def refresh_at(warehouse: Warehouse, transports: Mapping[datetime, Transport]) -
     """Stage each moment's answers, and merge them into the two histories that keep the time of day.
 
     Moments are UTC and must come in order. Several of them are merged in one rewrite. Unchanged
-    answers add no version.
+    answers add no version. Moments that share a :class:`BacklogTransport` are fetched together.
     """
     moments = sorted(transports)
     pending = {name: warehouse[f"{name}_intraday"].dates_to_replay(moments) for name in HISTORIES}
     for moment in moments:
-        _refresh_staging(warehouse, transports[moment], moment)
+        if isinstance(transport := transports[moment], BacklogTransport):
+            _stage_backlog(warehouse, transport)
+        else:
+            _refresh_staging(warehouse, transport, moment)
 
     def stamped(staging: str, moment: datetime) -> DataFrame:
-        stamp = F.expr(f"TIMESTAMP_NTZ '{moment}'")
-        return _staged(warehouse, staging, moment).withColumn("crawl_date", stamp)
+        return _staged(warehouse, staging, moment).withColumn("crawl_date", stamp(moment))
 
     def merge(name: str) -> None:
         source, history = detail.TABLES[name], replace(HISTORIES[name], date_column="effective_at")
@@ -89,6 +99,34 @@ def _refresh_staging(warehouse: Warehouse, transport: Transport, load: date) ->
     stage({DETAILS: plan_details})
 
 
+def _stage_backlog(warehouse: Warehouse, transport: BacklogTransport) -> None:
+    """Reload each staging table for every moment that it lacks, from one pass over its answers."""
+
+    def requests_at(moment: datetime) -> DataFrame:
+        asked = {"crawl_date": F.lit(transport.crawl_date), MOMENTS: F.array(stamp(moment))}
+        listed = _staged(warehouse, LISTED, moment)
+        return work_lists.listed_plan_requests(listed).withColumns(asked)
+
+    def fetch(name: str, moments: list[datetime]) -> DataFrame:
+        if name == DETAILS:
+            return endpoints.plan_details(transport, union_all(map(requests_at, moments)))
+        return {LISTED: endpoints.listed_plans, UNITS: endpoints.listed_units}[name](transport)
+
+    def stage(names: tuple[str, ...]) -> None:
+        for name in names:
+            if lacking := warehouse[name].dates_lacking(transport.moments):
+                rows = materialize(variants_as_text(fetch(name, lacking)))
+                for moment in lacking:
+                    warehouse[name].reload(_holding_at(rows, moment), moment)
+
+    map_concurrently(warehouse.spark, stage, [(LISTED, DETAILS), (UNITS,)])
+
+
+def _holding_at(backlog: DataFrame, moment: datetime) -> DataFrame:
+    rows = backlog.where(F.array_contains(MOMENTS, stamp(moment))).drop(MOMENTS)
+    return rows.withColumn("crawl_date", F.lit(moment.date()))
+
+
 def warehouse_refresh(
     spark: SparkSession, data_dir: str, folder: str | None = None, load_date: date | None = None
 ) -> DataFrame:
@@ -118,10 +156,14 @@ def intraday_refresh(
     The programme and work program histories of this job are stamped to the second.
     """
     warehouse = Warehouse(spark, folder)
-    days = [] if moment else RecordedTransport(spark, data_dir).crawl_dates()
-    schedule = [datetime.combine(day, clock) for day in days for clock in INTRADAY_TIMES]
-    moments = [moment.replace(microsecond=0)] if moment else schedule
-    refresh_at(warehouse, {due: MomentTransport(spark, data_dir, due) for due in moments})
+    if moment:
+        due = moment.replace(microsecond=0)
+        transports = {due: MomentTransport(spark, data_dir, due)}
+    else:
+        days = RecordedTransport(spark, data_dir).crawl_dates()
+        schedule = tuple(datetime.combine(day, clock) for day in days for clock in INTRADAY_TIMES)
+        transports = dict.fromkeys(schedule, BacklogTransport(spark, data_dir, schedule))
+    refresh_at(warehouse, transports)
 
     def versions(name: str, title: str, state: str) -> DataFrame:
         shown = "id", "version", f"{title} AS title", f"{state} AS state", "unit_id"

@@ -9,10 +9,11 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursemill.operators.joins import skew_join, union_all
+from coursemill.runtime import materialize
 from coursemill.sources.plan_log import all_crawls
 from coursemill.sources.tables import distinct_dates, latest_date, read_spread, read_table
 
@@ -20,6 +21,8 @@ PLAN_DETAIL = "plan_detail"
 # The portal sends these lists in pages of this many rows.
 PAGED_ENDPOINTS = ("plan_list", "practice", "evaluation_tools")
 PAGE_SIZE = 10
+# In a backlog, the column with the ascending moments for which a row holds.
+MOMENTS = "moments"
 
 
 class Transport(Protocol):
@@ -106,3 +109,53 @@ class MomentTransport:
         attempts = log.where(f"fetched_at <= TIMESTAMP_NTZ '{self.moment}'")
         attempts = attempts.withColumn("crawl_date", F.lit(self.crawl_date))
         return skew_join(attempts, keys.distinct(), keys.columns, "left_semi")
+
+
+@dataclass(frozen=True)
+class BacklogTransport:
+    """Answers as a :class:`MomentTransport` would at each of some ascending moments, in one log.
+
+    An attempt comes once, with the ``moments`` that see it, so its body is parsed only once.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    moments: tuple[datetime, ...]
+
+    @property
+    def crawl_date(self) -> date:
+        """The last moment's day."""
+        return self.moments[-1].date()
+
+    def listing(self, endpoint: str) -> DataFrame:
+        """The attempts at each page and a blank one, on the days whose crawl asks for it."""
+        log, page = self._recorded(endpoint), ["portal_id", "request_key"]
+        asking = F.filter(self._all_moments(), lambda m: F.array_contains("days", m.cast("date")))
+        pages = log.groupBy(*page).agg(F.collect_set("crawl_date").alias("days"))
+        pages = pages.select(*page, asking.alias(MOMENTS)).where(F.size(MOMENTS) > 0)
+        attempts = self._once_made(skew_join(log, pages, page))
+        return union_all([attempts, pages.withColumn("crawl_date", F.lit(self.crawl_date))])
+
+    def lookup(self, endpoint: str, keys: DataFrame) -> DataFrame:
+        """The attempts at the keys."""
+        log = self._recorded(endpoint).withColumn(MOMENTS, self._all_moments())
+        # Each moment repeats most keys. Stored without the repeats, they show their true size.
+        wanted = materialize(keys.distinct())
+        return skew_join(self._once_made(log), wanted, keys.columns, "left_semi")
+
+    def _recorded(self, endpoint: str) -> DataFrame:
+        return RecordedTransport(self.spark, self.data_dir).listing(endpoint)
+
+    def _all_moments(self) -> Column:
+        return F.array(*map(stamp, self.moments))
+
+    def _once_made(self, attempts: DataFrame) -> DataFrame:
+        """Of each attempt's moments, keep those by which it had been made."""
+        seeing = F.filter(MOMENTS, lambda moment: F.col("fetched_at") <= moment)
+        attempts = attempts.withColumns({MOMENTS: seeing, "crawl_date": F.lit(self.crawl_date)})
+        return attempts.where(F.size(MOMENTS) > 0)
+
+
+def stamp(moment: datetime) -> Column:
+    """A moment as a literal that does not depend on any time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
