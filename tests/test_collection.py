@@ -1,10 +1,12 @@
 """Collected documents stay on the executors. The responses are made up for the tests."""
 
 import re
+import time
 
 import pytest
 
-from coursemill.plans.documents import collection, versioning
+from coursemill.operators.history import History
+from coursemill.plans.documents import collection, layout, versioning
 from coursemill.sources.store import Table
 from coursemill.sources.transport import RecordedTransport
 from tests.support import DAY_1, DAY_2, CrawlLog, assert_rows, executed_plan, frame, write_tables
@@ -49,3 +51,40 @@ def test_no_write_from_the_list_to_the_histories_broadcasts_bodies(spark, portal
     versions = versioning.collect_shred_version(spark, portal)
     assert plans and not any(map(BROADCAST_OF_ROWS.search, plans))
     assert_rows(versions, [("academic_plans", 1, 1, DAY_1, DAY_1, True)])
+
+
+def test_requested_keys_are_not_broadcast_however_small_they_look(spark, portal):
+    keys = frame(spark, zip([1, 3]), "plan_id bigint")
+    fetched = collection.fetch_documents(RecordedTransport(spark, portal).on(DAY_1), keys)
+    assert "Broadcast" not in fetched._jdf.queryExecution().executedPlan().toString()
+    assert_rows(fetched.select("plan_id", "outcome"), [(1, "ok"), (3, "missing")])
+
+
+def test_the_totals_of_each_id_are_not_broadcast_to_number_its_versions(spark):
+    snapshot = frame(spark, [(1, "a"), (1, "b"), (2, "a")], "id bigint, title string")
+    versions = History().start(snapshot, DAY_1).drop("effective_date")
+    assert "Broadcast" not in executed_plan(versions)
+    assert_rows(versions, [(1, "a", 1, False), (1, "b", 2, True), (2, "a", 1, True)])
+
+
+def test_days_share_one_reader_and_few_tables_are_merged_at_once(spark, portal, monkeypatch):
+    plans, running, crowds = [], set(), []
+    all_tables, merge_into = versioning.all_tables, History.merge_into
+
+    def watched_tables(log):
+        plans.append(log._jdf.queryExecution().optimizedPlan().toString())
+        return all_tables(log)
+
+    def watched_merge(rules, table, snapshots, as_of):
+        running.add(table.path)
+        time.sleep(0.5)
+        crowds.append(len(running))
+        merge_into(rules, table, snapshots, as_of)
+        running.remove(table.path)
+
+    monkeypatch.setattr(versioning, "all_tables", watched_tables)
+    monkeypatch.setattr(History, "merge_into", watched_merge)
+    versions = versioning.collect_shred_version(spark, portal)
+    assert [plan.count("concat([, keys#") for plan in plans] == [1]
+    assert len(crowds) == len(layout.TABLES) and max(crowds) <= 4
+    assert_rows(versions, [("academic_plans", 1, 1, DAY_1, DAY_1, True)])
